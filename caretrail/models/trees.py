@@ -1,0 +1,90 @@
+"""Looking inside a boosted model: its splits, and its scores after each of its trees."""
+
+from collections import defaultdict
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caretrail.features.layout import FeatureLayout
+from caretrail.frames import completed, local_frame
+from caretrail.functions.numbers import constant_array
+from caretrail.models.risk import classifier_path
+from caretrail.sources import filesystem
+from caretrail.sources.workspace import fresh_folder
+
+_SPLIT_DDL = "feature_no int, threshold double, gain double, cover double"
+
+
+def _saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(filesystem.join(path, "data")).select("treeID", "nodeData.*")
+
+
+def read_splits(spark: SparkSession, model_dir: str) -> DataFrame:
+    """One row per split of a saved model, from the node table that MLlib wrote.
+
+    `cover` is the example weight that reaches the split, and `gain` the loss that it removes.
+    """
+    if not filesystem.exists(spark, classifier_path(model_dir)):
+        return local_frame(spark, [], _SPLIT_DDL)
+    return (
+        _saved_nodes(spark, classifier_path(model_dir))
+        .where("leftChild >= 0")
+        .selectExpr(
+            "split.featureIndex AS feature_no",
+            "split.leftCategoriesOrThreshold[0] AS threshold",
+            "greatest(gain, 0D) * impurityStats[0] AS gain",
+            "impurityStats[0] AS cover",
+        )
+    )
+
+
+def summarize_splits(splits: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Per predictor, used or not: its number of splits (`weight`), and their gain and cover."""
+    figures = splits.groupBy("feature_no").agg(
+        F.count("*").alias("weight"),
+        F.avg("gain").alias("gain"),
+        F.avg("cover").alias("cover"),
+        F.sum("gain").alias("total_gain"),
+        F.sum("cover").alias("total_cover"),
+    )
+    names = local_frame(splits.sparkSession, list(enumerate(layout.names)), "feature_no int, feature string")
+    return completed(figures, names, ["weight", "total_gain", "total_cover"]).drop("feature_no")
+
+
+def threshold_histogram(splits: DataFrame, low: float, high: float, bins: int) -> DataFrame:
+    """Count thresholds in equal bins from `low` to `high`, the last one closed. No rows without a range."""
+    edges = [low + (high - low) * index / bins for index in range(bins)] + [high]
+    rows = [(index + 1, edges[index], edges[index + 1]) for index in range(bins) if low < high]
+    every_bin = local_frame(splits.sparkSession, rows, "bin int, low_edge double, high_edge double")
+    passed = F.filter(constant_array(edges[1:-1]), lambda edge: edge <= F.col("threshold"))
+    counts = splits.groupBy((F.array_size(passed) + 1).alias("bin")).agg(F.count("*").alias("splits"))
+    return completed(counts, every_bin).withColumn("total_splits", F.expr("sum(splits) OVER ()"))
+
+
+def with_tree_steps(model: GBTClassificationModel | None, vectors: DataFrame) -> DataFrame:
+    """Replace `features` by `steps`: what each tree in turn adds to the row's log-odds. Takes one pass."""
+    if model is None:
+        return vectors.drop("features").withColumn("steps", constant_array([]))
+    spark = vectors.sparkSession
+    path = fresh_folder(spark, "trees")
+    model.write().save(path)
+    weights, leaf_steps = model.treeWeights, defaultdict(list)
+    leaves = _saved_nodes(spark, path).where("leftChild < 0").select("treeID", "id", "prediction")
+    for tree, _, prediction in sorted(leaves.collect()):
+        leaf_steps[tree].append(2 * weights[tree] * prediction)
+
+    steps = F.zip_with(
+        constant_array(list(leaf_steps.values()), "array<double>"),
+        vector_to_array(F.col("_leaves")),
+        lambda of_tree, leaf: of_tree[leaf.cast("int")],
+    )
+    reached = model.transform(vectors, {model.leafCol: "_leaves"})
+    return reached.select(*vectors.drop("features").columns, steps.alias("steps"))
+
+
+def score_after(trees: Column) -> Column:
+    """The probability that the first `trees` entries of `steps` give."""
+    log_odds = F.aggregate(F.slice("steps", 1, trees), F.lit(0.0), lambda so_far, step: so_far + step)
+    return 1 / (1 + F.exp(-log_odds))
