@@ -73,14 +73,15 @@ def category_codes(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def aligned_scoring_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put each person's latest window into exactly the training columns, sorted by name.
+    """Put each person's latest window into exactly the training numbers and indicators, sorted by name.
 
     The layout is fitted on training people and applied from `layout.json` alone. What a row lacks is
     0, and `dropped_features` counts its indicators that training never saw.
     """
     output = OutputFolder(spark, output_dir, "aligned_matrix")
     rows = output.write_table(window_table(InputFolder(spark, input_dir)), "windows_train")
-    fitted = FeatureLayout.fit(rows.where(~sampling.is_test_person()), exclude=[*Tumbling.keys, LABEL])
+    training = rows.where(~sampling.is_test_person())
+    fitted = FeatureLayout.fit(training, exclude=[*Tumbling.keys, LABEL, "race_concept_name"])
     output.write_json(asdict(fitted), "layout")
     aligned = FeatureLayout(**output.read_json("layout")).align(latest_windows(rows))
     return aligned.select("person_id", "features", "dropped_features")
