@@ -1,36 +1,45 @@
-"""One builder for all feature tables: a visit block and a block per event domain, over a time scope.
+"""One builder for all feature tables: a summary of visits and one of events, over a time scope.
 
-Every table is reduced to the scope's keys before anything is joined by person, so the joins see at
-most one row per person and window however many records a person has.
+Both are reduced to the scope's keys before anything is joined to them, starting in the tasks that
+scan the records. So the joins see one row per person and window however many records a person has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.features.scopes import Scope
-from caretrail.frames import Tables
+from caretrail.frames import Tables, union_all
 from caretrail.functions.dates import HORIZON_DAYS, calendar_age, visit_days, within_days
 from caretrail.functions.indicators import LIST_PREFIXES
-from caretrail.functions.numbers import flag, total
+from caretrail.functions.numbers import flag
 from caretrail.operators.concepts import UNKNOWN_RACE, VISIT_TYPE_COUNTS, ConceptNames, visit_type_counts
-from caretrail.operators.joins import lookup
-from caretrail.schema import CONCEPT, DEATH, DOMAINS, PERSON, VISIT, Domain
+from caretrail.schema import CONCEPT, CONDITIONS, DEATH, DOMAINS, DRUGS, PERSON, VISIT, Domain
 
 LABEL = "death_in_next_window"
 DEMOGRAPHICS = ("ethnicity_concept_id", "race_concept_id", "gender_concept_id")
 VISIT_TOTALS = ("number_of_visits", "named_visit_count", "visit_duration")
 
-type Measures = Mapping[str, Mapping[str, Column]]
 
+@dataclass(frozen=True)
+class Measure:
+    """A feature column `name`: the `aggregate` of a SQL `value` over a row's events of one domain.
+
+    For the events of other domains the aggregate is given null.
+    """
+
+    name: str
+    domain: Domain
+    value: str
+    aggregate: Callable[[str], Column]
 
-def standard_measures() -> Measures:
-    """The aggregates that a domain gets besides recency and lists, by domain and output column."""
-    return {
-        "condition": {"condition_status_concept_id": F.max("condition_status_concept_id")},
-        "drug": {"total_quantity_of_drugs": total("quantity").cast("double")},
-    }
+
+STANDARD_MEASURES = (
+    Measure("condition_status_concept_id", CONDITIONS, "condition_status_concept_id", F.max),
+    Measure("total_quantity_of_drugs", DRUGS, "nvl(quantity, 0)", lambda value: F.sum(value).cast("double")),
+)
 
 
 def earliest_deaths(death: DataFrame) -> DataFrame:
@@ -38,13 +47,8 @@ def earliest_deaths(death: DataFrame) -> DataFrame:
     return death.groupBy("person_id").agg(F.min("death_date").alias("death_date"))
 
 
-def _with_label(rows: DataFrame, death: DataFrame, horizon_days: int) -> DataFrame:
-    died = F.exists("_label_days", lambda day: within_days(day, "death_date", horizon_days))
-    labelled = rows.join(earliest_deaths(death), "person_id", "left").withColumn(LABEL, flag(died))
-    return labelled.drop("_label_days", "death_date")
-
-
-def _visits_in(scope: Scope, tables: Tables) -> DataFrame:
+def visits_in(scope: Scope, tables: Tables) -> DataFrame:
+    """The visit rows that count in a scope, with their `day` and the scope's keys."""
     return scope.place(tables[VISIT.name].withColumn("day", F.col(VISIT.date_column)))
 
 
@@ -52,101 +56,99 @@ def _of_known_people(summaries: DataFrame, people: DataFrame, scope: Scope) -> D
     return people.join(summaries, "person_id", "left" if scope.keeps_people_without_visits else "inner")
 
 
+def _with_label(rows: DataFrame, death: DataFrame, horizon_days: int) -> DataFrame:
+    died = F.exists("_label_days", lambda day: within_days(day, "death_date", horizon_days))
+    labelled = rows.join(earliest_deaths(death), "person_id", "left").withColumn(LABEL, flag(died))
+    return labelled.drop("_label_days", "death_date")
+
+
 def labels(tables: Tables, scope: Scope, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Only the keys and the label of a feature table, as `label`."""
     label_days = scope.label_days(horizon_days).alias("_label_days")
-    summaries = scope.choose(_visits_in(scope, tables).groupBy(*scope.keys).agg(label_days))
+    summaries = scope.choose(visits_in(scope, tables).groupBy(*scope.keys).agg(label_days))
     rows = _of_known_people(summaries, tables[PERSON.name].select("person_id"), scope)
     return _with_label(rows, tables[DEATH.name], horizon_days).withColumnRenamed(LABEL, "label")
 
 
-def _visit_block(visits: DataFrame, scope: Scope, horizon_days: int) -> DataFrame:
-    measures = [
+def _visit_summaries(visits: DataFrame, scope: Scope, horizon_days: int) -> DataFrame:
+    summaries = visits.groupBy(*scope.keys).agg(
         F.count_distinct(VISIT.key).alias("number_of_visits"),
         F.count("visit_concept_name").alias("named_visit_count"),
         F.sum(visit_days()).alias("visit_duration"),
         *visit_type_counts(),
+        *scope.visit_figures(),
         scope.age_day().alias("_age_day"),
         scope.label_days(horizon_days).alias("_label_days"),
-    ]
-    if scope.reports_visit_recency:
-        measures.append(scope.recency(F.max("day")).alias("days_since_latest_visit"))
-    return scope.choose(visits.groupBy(*scope.keys).agg(*measures))
-
-
-def _domain_block(
-    events: DataFrame, domain: Domain, scope: Scope, allow_list: DataFrame | None, extra: Mapping[str, Column]
-) -> DataFrame:
-    events = scope.place(events.withColumn("day", F.col(domain.table.date_column)))
-    code = domain.code
-    if allow_list is not None:
-        # The list trims the code set only: recency, types and measures still see every event.
-        allowed = allow_list.where(F.col("domain") == domain.name)
-        events = lookup(events, allowed.selectExpr(f"concept_id AS {code}", "concept_id AS _allowed"), code)
-        code = "_allowed"
-    measures = {
-        domain.recency_column: scope.recency(F.max("day")),
-        domain.code_list: F.sort_array(F.collect_set(code)),
-        domain.type_list: F.sort_array(F.collect_set(domain.type)),
-        **extra,
-    }
-    return events.groupBy(*scope.keys).agg(
-        *[measure.alias(name) for name, measure in measures.items() if measure is not None]
     )
+    return scope.choose(summaries)
 
 
-def with_domain_blocks(
+def with_event_summaries(
     rows: DataFrame,
     tables: Tables,
     scope: Scope,
-    allow_list: DataFrame | None = None,
     domains: Sequence[Domain] = DOMAINS,
-    measures: Measures | None = None,
+    measures: Sequence[Measure] = (),
 ) -> DataFrame:
-    """Add each domain's recency, lists and `measures` to rows that carry the scope's keys."""
+    """Add each domain's recency, lists and `measures` to rows that carry the scope's keys.
+
+    The domains are appended, each with columns of its own, so that they share one shuffle and one join.
+    """
+    if not domains:
+        return rows
+    events, figures = [], []
     for domain in domains:
-        extra = (measures or {}).get(domain.name, {})
-        block = _domain_block(tables[domain.table.name], domain, scope, allow_list, extra)
-        rows = rows.join(block, list(scope.keys), "left")
+        date, own_day = domain.table.date_column, f"{domain.name}_day"
+        own_measures = [measure for measure in measures if measure.domain == domain]
+        values = [f"{measure.value} AS {measure.name}" for measure in own_measures]
+        columns = ["person_id", f"{date} AS day", f"{date} AS {own_day}", domain.code, domain.type, *values]
+        events.append(tables[domain.table.name].selectExpr(*columns))
+
+        figures += [measure.aggregate(measure.name).alias(measure.name) for measure in own_measures]
+        figures.append(F.expr(f"sort_array(collect_set({domain.code})) AS {domain.code_list}"))
+        figures.append(F.expr(f"sort_array(collect_set({domain.type})) AS {domain.type_list}"))
+        if (recency := scope.recency(own_day)) is not None:
+            figures.append(recency.alias(domain.recency_column))
+
+    summaries = scope.place(union_all(events)).groupBy(*scope.keys).agg(*figures)
     lists = [name for domain in domains for name in (domain.code_list, domain.type_list)]
-    return rows.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
+    joined = rows.join(summaries, list(scope.keys), "left")
+    return joined.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
 
 
 def build_features(
     tables: Tables,
     scope: Scope,
-    allow_list: DataFrame | None = None,
     *,
     labelled: bool = True,
     horizon_days: int = HORIZON_DAYS,
     domains: Sequence[Domain] = DOMAINS,
-    measures: Measures | None = None,
+    measures: Sequence[Measure] = STANDARD_MEASURES,
+    names: ConceptNames | None = None,
 ) -> DataFrame:
     """Demographics, care use, recency and code lists of known people, one row per key of the scope.
 
     Rows count as they are, repeats included, and events attach by person and date, never by visit
-    id. A domain without events leaves null scalars and empty lists. `allow_list`, from
-    `parse_feature_list`, restricts the code lists. The label is 1 if the person's earliest death
+    id. A domain without events leaves null scalars and empty lists. The code lists hold all codes,
+    unless the tables come from `AllowList.applied_to`. The label is 1 if the person's earliest death
     falls within `horizon_days` of a visit that the scope looks out from; unless `labelled`, the
-    death table is never opened. `measures` replaces `standard_measures`.
+    death table is never opened. Without `names`, they are read from the concept table.
     """
-    measures = standard_measures() if measures is None else measures
-    names = ConceptNames(tables[CONCEPT.name])
-
-    visits = _visit_block(names.with_visit_name(_visits_in(scope, tables)), scope, horizon_days)
+    names = names or ConceptNames(tables[CONCEPT.name])
+    visits = _visit_summaries(names.with_visit_name(visits_in(scope, tables)), scope, horizon_days)
     people = tables[PERSON.name].select("person_id", "year_of_birth", *DEMOGRAPHICS)
     rows = _of_known_people(visits, names.with_race_name(people, UNKNOWN_RACE), scope)
     rows = rows.withColumn("old", calendar_age("_age_day"))
     if labelled:
         rows = _with_label(rows, tables[DEATH.name], horizon_days)
-    rows = with_domain_blocks(rows, tables, scope, allow_list, domains, measures)
-    return _in_published_form(rows, scope, measures)
+    return _in_published_form(with_event_summaries(rows, tables, scope, domains, measures), scope, measures)
 
 
-def _in_published_form(rows: DataFrame, scope: Scope, measures: Measures) -> DataFrame:
+def _in_published_form(rows: DataFrame, scope: Scope, measures: Sequence[Measure]) -> DataFrame:
     """Put the columns that the scope produced in their fixed order, with visit counts never null."""
     order = [
         *scope.keys,
+        "anchor_date",
         *DEMOGRAPHICS,
         "race_concept_name",
         "days_since_latest_visit",
@@ -155,7 +157,7 @@ def _in_published_form(rows: DataFrame, scope: Scope, measures: Measures) -> Dat
         *VISIT_TYPE_COUNTS,
         LABEL,
         *[domain.recency_column for domain in DOMAINS],
-        *[name for of_domain in measures.values() for name in of_domain],
+        *[measure.name for measure in measures],
         *LIST_PREFIXES,
     ]
     present = set(rows.columns)

@@ -6,32 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.indicators import indicator_name
+from caretrail.operators.codes import MEMBER, event_members
 from caretrail.operators.joins import lookup
 from caretrail.operators.ordering import numbered
+from caretrail.schema import STRING
 
-_MEMBER = ("domain", "kind", "concept_id")
 
-
-def row_members(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """The codes and types, as `(domain, kind, concept_id)`, of the `events` whose key is one of `rows`."""
-    keys = rows.columns
-    members = lookup(events, rows, keys, "left_semi").selectExpr(
-        *keys, "domain", "stack(2, 'concept', concept_id, 'type', type_concept_id) AS (kind, concept_id)"
-    )
-    return members.where("concept_id IS NOT NULL")
-
-
-def fit_vocabulary(members: DataFrame) -> DataFrame:
-    """Name the distinct members as `feature` and number them from 0, as `index`, in the order of the names."""
-    features = members.select(*_MEMBER).distinct().withColumn("feature", indicator_name(*_MEMBER))
+def fit_vocabulary(events: DataFrame) -> DataFrame:
+    """Name the codes and types of `all_events` as `feature`, and `index` them from 0 in that order."""
+    members = event_members(events).distinct().withColumn("feature", indicator_name(*MEMBER))
     index = (F.col("position") - 1).cast("int").alias("index")
-    return numbered(features, ["feature"]).select(index, "feature", *_MEMBER)
+    return numbered(members, ["feature"]).select(index, "feature", *MEMBER)
 
 
-def multi_hot(rows: DataFrame, members: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add each row's sparse 0/1 vector as `vector_size` and `indices`. Unlisted members are dropped."""
+def multi_hot(rows: DataFrame, events: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Give each of `rows` the sparse 0/1 vector, as `vector_size` and `indices`, of the events with its key.
+
+    Codes and types that the vocabulary lacks are dropped.
+    """
     keys = rows.columns
-    indexed = lookup(members, vocabulary.select(*_MEMBER, "index"), _MEMBER, "inner")
+    indexed = lookup(event_members(events, *keys), vocabulary.select(*MEMBER, "index"), MEMBER, "inner")
     vectors = indexed.groupBy(*keys).agg(F.sort_array(F.collect_set("index")).alias("indices"))
     return rows.join(vectors, keys, "left").selectExpr(
         *keys, f"{vocabulary.count()} AS vector_size", "coalesce(indices, array()) AS indices"
@@ -44,22 +38,24 @@ def fit_category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Integer columns fill `number` and sort as numbers; text columns fill `text`.
     """
     types = dict(rows.dtypes)
-    entries = [
-        f"'{name}', bigint(NULL), {name}" if types[name] == "string" else f"'{name}', bigint({name}), string(NULL)"
-        for name in columns
-    ]
-    values = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, number, text)")
-    present = values.dropna(how="all", subset=["number", "text"]).distinct()
+
+    def entry(name: str) -> str:
+        number, text = ("NULL", name) if types[name] == STRING else (name, "NULL")
+        return f"'{name}', bigint({number}), string({text})"
+
+    stacked = f"stack({len(columns)}, {', '.join(map(entry, columns))}) AS (column_name, number, text)"
+    present = rows.selectExpr(stacked).dropna(how="all", subset=["number", "text"]).distinct()
     ranked = numbered(present, ["number", "text"], by=["column_name"])
     return ranked.selectExpr("column_name", "number", "text", "int(position - 1) AS code")
 
 
 def apply_category_codes(rows: DataFrame, codes: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-    """Add the code of each column of `outputs` under the given name. With k codes, an unseen value gets k."""
+    """Add each column's code under the name that `outputs` gives. With k codes, an unseen value gets k."""
     sizes = dict(codes.groupBy("column_name").count().collect())
     types = dict(rows.dtypes)
     for name, output in outputs.items():
-        value = "text" if types[name] == "string" else f"try_cast(number AS {types[name]})"
-        of_column = codes.where(F.col("column_name") == name).selectExpr(f"{value} AS {name}", f"code AS {output}")
-        rows = lookup(rows, of_column, name).fillna(sizes.get(name, 0), output)
+        value = "text" if types[name] == STRING else f"try_cast(number AS {types[name]})"
+        of_column = codes.where(F.col("column_name") == name)
+        table = of_column.selectExpr(f"{value} AS {name}", f"code AS {output}")
+        rows = lookup(rows, table, name).fillna(sizes.get(name, 0), output)
     return rows

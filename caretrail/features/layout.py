@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.concurrency import run_concurrently
 from caretrail.functions.indicators import LIST_PREFIXES, row_indicators
 from caretrail.functions.numbers import constant_array
+from caretrail.operators.joins import collect_if_small
 from caretrail.operators.profiling import numeric_columns
+from caretrail.schema import STRING
 
 # A layout travels to every task, so its size is checked. Beyond this, `multi_hot` still works.
 MAX_LAYOUT_ENTRIES = 1_000_000
@@ -20,20 +24,34 @@ def _list_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in LIST_PREFIXES]
 
 
-def _distinct_values(rows: DataFrame, lists: Sequence[str], texts: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct members of list columns and the distinct values of text columns, in one pass."""
-    found = {name: [] for name in (*lists, *texts)}
-    if not found:
-        return found
-    arrays = [*[f"CAST({name} AS array<string>)" for name in lists], *[f"array({name})" for name in texts]]
-    values = rows.selectExpr(f"posexplode(array({', '.join(arrays)}))").selectExpr("pos", "explode(col) AS value")
-    entries = values.dropna().distinct().limit(MAX_LAYOUT_ENTRIES + 1).collect()
-    if len(entries) > MAX_LAYOUT_ENTRIES:
-        raise ValueError(f"more than {MAX_LAYOUT_ENTRIES} columns would be needed; use an allow-list")
-    names = list(found)
-    for position, value in entries:
-        found[names[position]].append(value)
-    return found
+def _collect_entries(entries: DataFrame) -> list[dict]:
+    found = collect_if_small(entries, MAX_LAYOUT_ENTRIES)
+    if found is None:
+        raise ValueError("too many columns for one layout; use an allow-list, or encode with multi_hot")
+    return found.to_pylist()
+
+
+def _fit_indicators(rows: DataFrame, min_rows: int) -> list[str]:
+    """The sorted names of the list members that at least `min_rows` rows have."""
+    lists = _list_columns(rows)
+    if not lists:
+        return []
+    members = rows.select(F.posexplode(F.array(*lists))).selectExpr("pos", "explode(col) AS member")
+    common = members.groupBy("pos", "member").count().where(f"count >= {min_rows}").drop("count")
+    prefixes = [LIST_PREFIXES[name] for name in lists]
+    return sorted(f"{prefixes[entry['pos']]}{entry['member']}" for entry in _collect_entries(common))
+
+
+def _fit_categories(rows: DataFrame) -> dict[str, list[str]]:
+    """The sorted values of each text column."""
+    texts = [name for name, data_type in rows.dtypes if data_type == STRING]
+    if not texts:
+        return {}
+    entries = _collect_entries(rows.select(F.posexplode(F.array(*texts))).dropna().distinct())
+    return {
+        name: sorted(entry["col"] for entry in entries if entry["pos"] == position)
+        for position, name in enumerate(texts)
+    }
 
 
 @dataclass(frozen=True)
@@ -49,14 +67,16 @@ class FeatureLayout:
     indicators: list[str]
 
     @classmethod
-    def fit(cls, rows: DataFrame, exclude: Sequence[str] = ()) -> "FeatureLayout":
-        """Take in all numeric, text and list columns of `rows` but those in `exclude`."""
+    def fit(cls, rows: DataFrame, exclude: Sequence[str] = (), min_rows: int = 1) -> Self:
+        """Take in the numeric, text and list columns of stored `rows`, but for those in `exclude`.
+
+        A list member gets an indicator if at least `min_rows` rows have it.
+        """
         rows = rows.drop(*exclude)
-        lists = _list_columns(rows)
-        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-        found = _distinct_values(rows, lists, texts)
-        indicators = sorted(LIST_PREFIXES[name] + member for name in lists for member in found[name])
-        return cls(numeric_columns(rows), {name: sorted(found[name]) for name in texts}, indicators)
+        categories, indicators = run_concurrently(
+            rows.sparkSession, lambda: _fit_categories(rows), lambda: _fit_indicators(rows, min_rows)
+        )
+        return cls(numeric_columns(rows), categories, indicators)
 
     @property
     def names(self) -> list[str]:

@@ -1,5 +1,6 @@
 """Time scopes: which visits and events go into which row of a feature table."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,31 +31,23 @@ def visit_grid(tables: Tables, days: int = WINDOW_DAYS) -> WindowGrid:
     return WindowGrid(known.agg(F.min("first")).first()[0], days)
 
 
-class Scope:
-    """The base scope takes in a person's whole history, undated rows included.
-
-    Rows reach a scope with a `person_id` and a `day`.
-    """
+class Scope(ABC):
+    """Sorts visits and events, which reach it with a `person_id` and a `day`, into feature rows."""
 
     keys: tuple[str, ...] = ("person_id",)
-    keeps_people_without_visits = True
-    reports_visit_recency = False
+    keeps_people_without_visits = False
 
+    @abstractmethod
     def place(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that count, and give them the `keys` of their feature row."""
-        return rows
-
-    def choose(self, summaries: DataFrame) -> DataFrame:
-        """Keep those per-key visit summaries that become feature rows."""
-        return summaries
-
-    def recency(self, latest_day: Column) -> Column | None:
-        """Days from the latest counted day to the row's point of view, if the scope has one."""
-        return None
 
+    @abstractmethod
     def age_day(self) -> Column:
         """An aggregate over a row's visits: the day on which the person's age is taken."""
-        return F.max("day")
+
+    def recency(self, day: str) -> Column | None:
+        """An aggregate: the days from the latest `day` to the row's point of view, if it has one."""
+        return None
 
     def label_days(self, horizon_days: int) -> Column:
         """An aggregate over a row's visits: the days from which a death within the horizon counts.
@@ -63,8 +56,25 @@ class Scope:
         """
         return F.collect_set("day")
 
+    def visit_figures(self) -> list[Column]:
+        """Named aggregates over a row's visits that only this scope reports."""
+        return []
+
+    def choose(self, summaries: DataFrame) -> DataFrame:
+        """Keep those per-key visit summaries that become feature rows."""
+        return summaries
+
 
-WHOLE_HISTORY = Scope()
+class WholeHistory(Scope):
+    """A row for every person, over all of their records, undated ones included."""
+
+    keeps_people_without_visits = True
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def age_day(self) -> Column:
+        return F.max("day")
 
 
 @dataclass(frozen=True)
@@ -75,27 +85,28 @@ class Tumbling(Scope):
     latest_only: bool = False
 
     keys = ("person_id", "window_id")
-    keeps_people_without_visits = False
-    reports_visit_recency = True
 
     def place(self, rows: DataFrame) -> DataFrame:
         return rows.where("day IS NOT NULL").withColumn("window_id", self.grid.window_of("day"))
 
-    def choose(self, summaries: DataFrame) -> DataFrame:
-        return latest_windows(summaries) if self.latest_only else summaries
-
-    def recency(self, latest_day: Column) -> Column:
-        return self.grid.days_left(latest_day)
-
     def age_day(self) -> Column:
         return self.grid.start_of(F.col("window_id"))
 
+    def recency(self, day: str) -> Column:
+        return self.grid.days_left(F.max(day))
+
     def label_days(self, horizon_days: int) -> Column:
         if self.grid.days > horizon_days:
             return super().label_days(horizon_days)
         # The horizons of the first and last visit overlap, and so cover those of all visits between.
         return F.array(F.min("day"), F.max("day"))
 
+    def visit_figures(self) -> list[Column]:
+        return [self.recency("day").alias("days_since_latest_visit")]
+
+    def choose(self, summaries: DataFrame) -> DataFrame:
+        return latest_windows(summaries) if self.latest_only else summaries
+
 
 @dataclass(frozen=True)
 class Lookback(Scope):
@@ -104,18 +115,18 @@ class Lookback(Scope):
     anchors: DataFrame
     days: int = WINDOW_DAYS
 
-    keys = ("person_id", "anchor_date")
-    keeps_people_without_visits = False
-
     def place(self, rows: DataFrame) -> DataFrame:
         anchored = lookup(rows, self.anchors, "person_id", "inner")
         return anchored.where(within_days("day", "anchor_date", self.days))
 
-    def recency(self, latest_day: Column) -> Column:
-        return F.datediff("anchor_date", latest_day)
-
     def age_day(self) -> Column:
-        return F.col("anchor_date")
+        return F.max("anchor_date")
+
+    def recency(self, day: str) -> Column:
+        return F.datediff(F.max("anchor_date"), F.max(day))
 
     def label_days(self, horizon_days: int) -> Column:
-        return F.array("anchor_date")
+        return F.array(F.max("anchor_date"))
+
+    def visit_figures(self) -> list[Column]:
+        return [F.max("anchor_date").alias("anchor_date")]

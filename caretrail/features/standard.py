@@ -1,40 +1,59 @@
 """The three standard feature tables of an input folder, restricted to the folder's allow-list."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from caretrail.features.builder import Measures, build_features
-from caretrail.features.scopes import WHOLE_HISTORY, Lookback, Tumbling, last_visits, visit_grid
+from caretrail.concurrency import run_concurrently
+from caretrail.features.allow_list import AllowList
+from caretrail.features.builder import build_features
+from caretrail.features.scopes import Lookback, Scope, Tumbling, WholeHistory, last_visits, visit_grid
 from caretrail.functions.dates import HORIZON_DAYS, WINDOW_DAYS
-from caretrail.schema import VISIT
-from caretrail.sources.side_files import ALLOW_LIST, parse_feature_list
+from caretrail.operators.concepts import ConceptNames
+from caretrail.schema import CONCEPT, VISIT
 from caretrail.sources.tables import InputFolder
 
 
-def read_allow_list(tables: InputFolder) -> DataFrame:
-    return parse_feature_list(tables.side_file(ALLOW_LIST))
+def _feature_table(
+    tables: InputFolder,
+    find_scope: Callable[[], Scope],
+    labelled: bool,
+    horizon_days: int = HORIZON_DAYS,
+    allow_list: AllowList | None = None,
+) -> DataFrame:
+    scope, allowed, names = run_concurrently(
+        tables.spark,
+        find_scope,
+        lambda: allow_list or AllowList.of_folder(tables),
+        lambda: ConceptNames(tables[CONCEPT.name]),
+    )
+    return build_features(
+        allowed.applied_to(tables), scope, labelled=labelled, horizon_days=horizon_days, names=names
+    )
 
 
 def window_table(
     tables: InputFolder,
     labelled: bool = True,
     window_days: int = WINDOW_DAYS,
-    allow_list: DataFrame | None = None,
-    measures: Measures | None = None,
+    allow_list: AllowList | None = None,
 ) -> DataFrame:
     """All windows with their labels, for training, or each person's latest without one, for scoring."""
-    scope = Tumbling(visit_grid(tables, window_days), latest_only=not labelled)
-    allowed = read_allow_list(tables) if allow_list is None else allow_list
-    return build_features(tables, scope, allowed, labelled=labelled, measures=measures)
+
+    def find_scope() -> Scope:
+        return Tumbling(visit_grid(tables, window_days), latest_only=not labelled)
+
+    return _feature_table(tables, find_scope, labelled, allow_list=allow_list)
 
 
 def lookback_table(
     tables: InputFolder, labelled: bool = True, days: int = WINDOW_DAYS, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each person's `days` days up to their last visit."""
-    scope, allowed = Lookback(last_visits(tables[VISIT.name]), days), read_allow_list(tables)
-    return build_features(tables, scope, allowed, labelled=labelled, horizon_days=horizon_days)
+    anchors = last_visits(tables[VISIT.name])
+    return _feature_table(tables, lambda: Lookback(anchors, days), labelled, horizon_days)
 
 
 def history_table(tables: InputFolder, labelled: bool = True) -> DataFrame:
     """Each person's whole history."""
-    return build_features(tables, WHOLE_HISTORY, read_allow_list(tables), labelled=labelled)
+    return _feature_table(tables, WholeHistory, labelled)

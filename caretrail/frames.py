@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that come from fewer files than there are cores, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few rows of settings or results as a local relation, which needs no Python worker."""
     schema = StructType.fromDDL(ddl)

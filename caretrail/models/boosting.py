@@ -1,23 +1,28 @@
 """Boosted trees, fitted at once or stopped early on a holdout."""
 
-import uuid
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.ml.wrapper import JavaWrapper
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.concurrency import run_concurrently
+from caretrail.models.classifiers import BoostedTrees
 from caretrail.models.risk import RiskModel
-from caretrail.models.training import cached_vectors, class_imbalance, fit_layout
+from caretrail.models.training import ClassCounts, TrainingSet, fit_layout
 from caretrail.operators.sampling import SEED
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted-tree fit, which makes `rounds * max_depth` passes over cached rows."""
+    """The settings of a boosted-tree fit, which makes up to `rounds * max_depth` passes over its rows.
+
+    A leaf holds at least `min_leaf_rows` rows and at least `min_leaf_share` of the training set. The
+    share keeps a deep tree, which travels to every task, from growing with the data.
+    """
 
     rounds: int = 20
     max_depth: int = 4
@@ -27,63 +32,65 @@ class Boosting:
     column_share: float = 0.7
     max_bins: int = 64
     min_leaf_rows: int = 20
+    min_leaf_share: float = 0.0
     seed: int = SEED
 
-    def class_weighted(self, examples: DataFrame) -> "Boosting":
+    def class_weighted(self, counts: ClassCounts) -> Self:
         """These settings with positives weighing as much as there are rows per positive."""
-        return replace(self, positive_weight=float(class_imbalance(examples) or 1))
+        return replace(self, positive_weight=float(counts.imbalance or 1))
+
+    def smallest_leaf(self, counts: ClassCounts) -> int:
+        return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * counts.rows))
 
     def row_weight(self) -> Column:
-        return F.when(F.col("label") == 1, float(self.positive_weight)).otherwise(1.0)
+        return F.expr(f"IF(label = 1, {float(self.positive_weight)}D, 1D)")
 
-    def tree_parameters(self) -> dict:
+    def tree_parameters(self, counts: ClassCounts) -> dict:
         """The MLlib parameters that shape one tree."""
         return {
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
-            "minInstancesPerNode": self.min_leaf_rows,
+            "minInstancesPerNode": self.smallest_leaf(counts),
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": repr(float(self.column_share)),
             "weightCol": "weight",
         }
 
-
-def fit_boosted(vectors: DataFrame, settings: Boosting) -> GBTClassificationModel | None:
-    if vectors.isEmpty():
-        return None
-    trainer = GBTClassifier(
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        **settings.tree_parameters(),
-    )
-    return trainer.fit(vectors.withColumn("weight", settings.row_weight()))
-
-
-def train_boosted(examples: DataFrame, settings: Boosting) -> RiskModel:
-    """Fit the layout and the trees on labelled feature rows."""
-    layout = fit_layout(examples)
-    with cached_vectors(examples, layout) as vectors:
-        return RiskModel(layout, fit_boosted(vectors, settings))
-
-
-def combine_trees(
-    trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTClassificationModel | None:
-    """An ordinary MLlib model, whose log-odds are twice the weighted sum of the given trees.
-
-    MLlib's constructor for this is public in Scala but has no Python wrapper.
-    """
-    if not trees:
-        return None
-    jvm = SparkSession.active()._jvm
-    tree_type = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    combined = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"GBTClassifier_{uuid.uuid4().hex[:12]}",
-        JavaWrapper._new_java_array([tree._java_obj for tree in trees], tree_type),
-        JavaWrapper._new_java_array(list(weights), jvm.double),
-    )
-    return GBTClassificationModel(combined)
+    def prepare(
+        self, examples: DataFrame, split: Callable[[DataFrame], DataFrame] = lambda examples: examples
+    ) -> TrainingSet:
+        """The training set of stored examples, to which `split` may add folds or a holdout.
+
+        No tree can split on an indicator that has fewer rows than the smallest leaf. Such indicators
+        are left out, since MLlib would still visit them for every row in every pass.
+        """
+        counts = ClassCounts.of(examples)
+        assigned, layout = run_concurrently(
+            examples.sparkSession,
+            lambda: split(examples),
+            lambda: fit_layout(examples, min_rows=self.smallest_leaf(counts)),
+        )
+        return TrainingSet.of(assigned, layout, counts)
+
+    def fit(self, data: TrainingSet, rows: str = "true") -> BoostedTrees:
+        """Fit on those rows of the set that meet the SQL condition `rows`."""
+        train = data.vectors.where(rows)
+        if train.isEmpty():
+            return BoostedTrees()
+        trainer = GBTClassifier(
+            maxIter=self.rounds,
+            stepSize=self.learning_rate,
+            seed=self.seed,
+            **self.tree_parameters(data.counts),
+        )
+        return BoostedTrees(trainer.fit(train.withColumn("weight", self.row_weight())))
+
+
+def train_boosted(examples: DataFrame, settings: Boosting, class_weighted: bool = False) -> RiskModel:
+    """Fit the layout and the trees on stored, labelled feature rows."""
+    data = settings.prepare(examples)
+    weighted = settings.class_weighted(data.counts) if class_weighted else settings
+    return RiskModel(data.layout, weighted.fit(data))
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
@@ -98,19 +105,20 @@ def best_round(losses: Sequence[float], patience: int) -> int:
 
 
 def fit_with_early_stopping(
-    train: DataFrame, valid: DataFrame, settings: Boosting, patience: int
-) -> GBTClassificationModel | None:
-    """Boost until `patience` rounds bring no gain in validation loss, and keep the trees up to the best.
+    data: TrainingSet, settings: Boosting, valid: DataFrame, patience: int
+) -> BoostedTrees:
+    """Boost until `patience` rounds bring no gain on the `valid` examples, and keep the trees up to the best.
 
     MLlib's own stopping has no patience. So the trees are fitted in runs of doubling length, up to
     `settings.rounds`; each run repeats the trees of the one before and goes on from there.
     """
-    if valid.isEmpty() or train.isEmpty():
-        return fit_boosted(train, settings)
+    if data.counts.rows == 0 or valid.isEmpty():
+        return settings.fit(data)
+    held_out = data.layout.vectorize(valid).withColumn("weight", F.lit(1.0))
     rounds = max(patience, 1)
     while True:
         rounds = min(2 * rounds, settings.rounds)
-        model = fit_boosted(train, replace(settings, rounds=rounds))
-        kept = best_round(model.evaluateEachIteration(valid.withColumn("weight", F.lit(1.0))), patience)
+        trees = replace(settings, rounds=rounds).fit(data)
+        kept = best_round(trees.ensemble.evaluateEachIteration(held_out), patience)
         if kept + patience <= rounds or rounds == settings.rounds:
-            return combine_trees(model.trees[:kept], model.treeWeights[:kept])
+            return trees.first(kept)

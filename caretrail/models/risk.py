@@ -1,22 +1,15 @@
 """A classifier together with the layout that it was trained on: all that scoring needs."""
 
 from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caretrail.features.layout import FeatureLayout
-from caretrail.functions.numbers import clip
+from caretrail.models.classifiers import BoostedTrees, Classifier, LinearModel
 from caretrail.sources import filesystem
 
-# A trainer that was given nothing to learn from returns None, which scores every row alike.
-type Classifier = GBTClassificationModel | LogisticRegressionModel | None
-
-UNINFORMED_SCORE = 0.5
-
-_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, LogisticRegressionModel)}
+_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (BoostedTrees, LinearModel)}
 _DESCRIPTION = "model.json"
 
 
@@ -24,14 +17,6 @@ def classifier_path(model_dir: str) -> str:
     return filesystem.join(model_dir, "classifier")
 
 
-def with_score(classifier: Classifier, vectors: DataFrame, name: str = "score") -> DataFrame:
-    """Add the probability of label 1 that the classifier gives to each row's `features`."""
-    if classifier is None:
-        return vectors.withColumn(name, F.lit(UNINFORMED_SCORE))
-    scored = classifier.transform(vectors).withColumn(name, vector_to_array(F.col("probability"))[1])
-    return scored.drop("rawPrediction", "probability", "prediction")
-
-
 @dataclass(frozen=True)
 class RiskModel:
     layout: FeatureLayout
@@ -39,16 +24,15 @@ class RiskModel:
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add each feature row's risk, which depends on that row alone. Works on streams."""
-        scored = with_score(self.classifier, self.layout.vectorize(rows), name)
-        return scored.drop("features").withColumn(name, clip(F.col(name), 0.0, 1.0))
+        return self.classifier.with_score(self.layout.vectorize(rows), name).drop("features")
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Write the classifier and then the description, whose presence marks a whole model."""
-        kind = None
-        if self.classifier is not None:
-            self.classifier.write().overwrite().save(classifier_path(model_dir))
-            kind = type(self.classifier).__name__
-        description = {"classifier": kind, "layout": asdict(self.layout)}
+        description = {
+            "kind": type(self.classifier).__name__,
+            "classifier": self.classifier.save(spark, classifier_path(model_dir)),
+            "layout": asdict(self.layout),
+        }
         filesystem.write_json(spark, filesystem.join(model_dir, _DESCRIPTION), description)
 
     @staticmethod
@@ -56,8 +40,8 @@ class RiskModel:
         return filesystem.exists(spark, filesystem.join(model_dir, _DESCRIPTION))
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "RiskModel":
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
         description = filesystem.read_json(spark, filesystem.join(model_dir, _DESCRIPTION))
-        kind = description["classifier"]
-        classifier = _CLASSIFIER_TYPES[kind].load(classifier_path(model_dir)) if kind else None
+        kind = _CLASSIFIER_TYPES[description["kind"]]
+        classifier = kind.load(spark, classifier_path(model_dir), description["classifier"])
         return cls(FeatureLayout(**description["layout"]), classifier)

@@ -1,14 +1,15 @@
-"""What all trainers share: the cached vectors that they iterate over, and the class weight."""
+"""What all trainers start from: examples turned into vectors once, with their layout and class counts."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caretrail.features.layout import FeatureLayout
+from caretrail.sources.workspace import checkpointed
 
 # Columns that say whose example a row is, what happened, or what it is used for.
 BOOKKEEPING = ("window_id", "person_id", "anchor_date", "label", "is_test", "split", "fold", "copies")
@@ -18,33 +19,56 @@ _MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
-def fit_layout(examples: DataFrame, also_predictors: Sequence[str] = ()) -> FeatureLayout:
+def task_count(rows: DataFrame, row_count: int) -> int:
+    """The number of partitions over which a trainer should make its many passes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    return max(1, busy, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+
+
+def fit_layout(examples: DataFrame, also_predictors: Sequence[str] = (), min_rows: int = 1) -> FeatureLayout:
     """The layout of every column that is not bookkeeping, or is named in `also_predictors`."""
-    return FeatureLayout.fit(examples, [name for name in BOOKKEEPING if name not in also_predictors])
-
-
-@contextmanager
-def cached_vectors(examples: DataFrame, layout: FeatureLayout) -> Iterator[DataFrame]:
-    """The bookkeeping columns and `features` of stored examples, cached while the block runs.
-
-    Rows are placed and ordered by their values. MLlib samples by position, so this makes a fit the
-    same however the input was split, and lets a lost partition be rebuilt exactly.
-    """
-    count = examples.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
-    kept = [name for name in BOOKKEEPING if name in examples.columns]
-    identity = kept if "person_id" in kept else examples.columns
-    placed = examples.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    vectors = layout.vectorize(placed).select(*kept, "features").persist()
-    try:
-        vectors.count()
-        yield vectors
-    finally:
-        vectors.unpersist()
-
-
-def class_imbalance(examples: DataFrame) -> int | None:
-    """All rows per positive row, rounded half to even; None without positives."""
-    rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    return round(Fraction(rows, positives)) if positives else None
+    exclude = [name for name in BOOKKEEPING if name not in also_predictors]
+    return FeatureLayout.fit(examples, exclude, min_rows)
+
+
+@dataclass(frozen=True)
+class ClassCounts:
+    rows: int
+    positives: int
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> Self:
+        return cls(*examples.selectExpr("count(*)", "count_if(label = 1)").first())
+
+    @property
+    def has_both(self) -> bool:
+        return 0 < self.positives < self.rows
+
+    @property
+    def imbalance(self) -> int | None:
+        """All rows per positive row, rounded half to even; None without positives."""
+        return round(Fraction(self.rows, self.positives)) if self.positives else None
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """`vectors` holds the examples' bookkeeping columns and their `features`."""
+
+    layout: FeatureLayout
+    vectors: DataFrame
+    counts: ClassCounts
+
+    @classmethod
+    def of(cls, examples: DataFrame, layout: FeatureLayout, counts: ClassCounts | None = None) -> Self:
+        """Encode stored examples and checkpoint them.
+
+        Rows are placed and ordered by their values. MLlib samples by position, so this makes a fit
+        the same however the input was split into files.
+        """
+        counts = counts or ClassCounts.of(examples)
+        kept = [name for name in BOOKKEEPING if name in examples.columns]
+        identity = kept if "person_id" in kept else examples.columns
+        placed = examples.repartition(task_count(examples, counts.rows), *identity)
+        vectors = layout.vectorize(placed.sortWithinPartitions(*identity)).select(*kept, "features")
+        return cls(layout, checkpointed(vectors), counts)

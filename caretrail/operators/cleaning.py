@@ -6,22 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.frames import Tables, quoted
-from caretrail.schema import LOAD_SEQ, Table
+from caretrail.schema import LOAD_SEQ, STRING, Table
 
 
 def _row_per_key(
     pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     rank = quoted(order[0]) if len(order) == 1 else f"struct({', '.join(map(quoted, order))})"
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[F.expr(f"{pick}({name}, {rank}) AS {name}") for name in others], *measures)
+    others = {quoted(name): data_type for name, data_type in rows.dtypes if name not in keys}
+    groups = rows.groupBy(*keys)
+    if STRING not in others.values():
+        return groups.agg(*[F.expr(f"{pick}({name}, {rank}) AS {name}") for name in others], *measures)
+    # Spark aggregates text by sorting, and then one value for the whole row is twice as fast.
+    packed = groups.agg(F.expr(f"{pick}(struct({', '.join(others)}), {rank}) AS _row"), *measures)
+    return packed.selectExpr(*["_row.*" if name == "_row" else quoted(name) for name in packed.columns])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """The row of each key that comes first along `order`, plus any aggregates over all of its rows.
 
-    This is an aggregate rather than a window: repeats collapse before the shuffle, columns that
-    nobody reads are pruned from the scan, and it also runs on a stream.
+    This is an aggregate rather than a window: repeats collapse before the shuffle, however many a
+    key has, and it also runs on a stream.
     """
     return _row_per_key("min_by", rows, keys, order, measures)
 
@@ -31,15 +36,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *me
     return _row_per_key("max_by", rows, keys, order, measures)
 
 
-def clean_table(rows: DataFrame, table: Table) -> DataFrame:
-    """Drop rows without a key and, in a deduplicated table, keep the first stored row of each key."""
-    keyed = rows.where(F.col(table.key).isNotNull())
-    return first_per_key(keyed, [table.key], [LOAD_SEQ]) if table.deduplicated else keyed
+def clean_table(rows: DataFrame, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows without a key and, in a deduplicated table, keep the first stored row of each key.
+
+    Only `columns`, by default all of the table's, are read, shuffled and returned.
+    """
+    columns = columns or table.columns
+    keyed = rows.where(f"{table.key} IS NOT NULL")
+    if table.deduplicated:
+        needed = keyed.selectExpr(*dict.fromkeys([table.key, LOAD_SEQ, *columns]))
+        keyed = first_per_key(needed, [table.key], [LOAD_SEQ])
+    return keyed.selectExpr(*columns)
 
 
-def cleaned(tables: Tables, table: Table) -> DataFrame:
+def cleaned(tables: Tables, table: Table, *columns: str) -> DataFrame:
     """One of the given tables after `clean_table`."""
-    return clean_table(tables[table.name], table)
+    return clean_table(tables[table.name], table, columns)
 
 
 def fill_end_date(rows: DataFrame, start: str, end: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.numbers import constant_array
 from caretrail.operators.cleaning import clean_table
-from caretrail.operators.joins import broadcast_if_small, lookup
+from caretrail.operators.joins import INLINE_MAX_ROWS, collect_if_small, lookup
 from caretrail.schema import CONCEPT
 
 UNKNOWN_RACE = "Unknown"
@@ -17,38 +18,48 @@ VISIT_TYPE_COUNTS = {
 }
 
 
+def _first_entries(concept: DataFrame) -> DataFrame:
+    return clean_table(concept, CONCEPT, ["concept_id", "concept_name", "vocabulary_id"])
+
+
 class ConceptNames:
-    """The Race and Visit vocabularies, cut out of the dictionary once and then joined where needed.
+    """The Race and Visit vocabularies, which are inlined if they prove short and joined otherwise.
 
     A code is named by its first stored row, and only if that row is in the right vocabulary.
     Rows with other codes stay, with a null name.
     """
 
-    def __init__(self, concept: DataFrame):
-        names = clean_table(concept, CONCEPT).select("concept_id", "concept_name", "vocabulary_id")
-        self._names = broadcast_if_small(names.where("vocabulary_id IN ('Race', 'Visit')"))
+    def __init__(self, concept: DataFrame, inline_max_rows: int = INLINE_MAX_ROWS):
+        self._entries = _first_entries(concept).where("vocabulary_id IN ('Race', 'Visit')")
+        self._inlined = collect_if_small(self._entries, inline_max_rows)
 
-    def _attach(self, rows: DataFrame, vocabulary: str, prefix: str) -> DataFrame:
-        names = self._names.where(F.col("vocabulary_id") == vocabulary).selectExpr(
-            f"concept_id AS {prefix}_concept_id", f"concept_name AS {prefix}_concept_name"
+    def _attach(self, rows: DataFrame, vocabulary: str, code: str, name: str) -> DataFrame:
+        if self._inlined is None:
+            table = self._entries.where(F.col("vocabulary_id") == vocabulary)
+            return lookup(rows, table.selectExpr(f"concept_id AS {code}", f"concept_name AS {name}"), code)
+        entries = [entry for entry in self._inlined.to_pylist() if entry["vocabulary_id"] == vocabulary]
+        names = F.map_from_arrays(
+            constant_array([entry["concept_id"] for entry in entries], "bigint"),
+            constant_array([entry["concept_name"] for entry in entries], "string"),
         )
-        return lookup(rows, names, f"{prefix}_concept_id")
+        return rows.withColumn(name, F.try_element_at(names, code))
 
     def with_race_name(self, rows: DataFrame, default: str | None = None) -> DataFrame:
-        named = self._attach(rows, "Race", "race")
+        named = self._attach(rows, "Race", "race_concept_id", "race_concept_name")
         return named if default is None else named.fillna({"race_concept_name": default})
 
     def with_visit_name(self, rows: DataFrame) -> DataFrame:
-        return self._attach(rows, "Visit", "visit")
+        return self._attach(rows, "Visit", "visit_concept_id", "visit_concept_name")
 
 
 def visit_type_counts() -> list[Column]:
     """Aggregates that count inpatient, outpatient and emergency rows by their exact visit name."""
-    name = F.col("visit_concept_name")
-    return [F.count_if(name == visit_name).alias(column) for column, visit_name in VISIT_TYPE_COUNTS.items()]
+    return [
+        F.expr(f"count_if(visit_concept_name = '{visit_name}') AS {column}")
+        for column, visit_name in VISIT_TYPE_COUNTS.items()
+    ]
 
 
 def describe_concepts(rows: DataFrame, concept: DataFrame) -> DataFrame:
     """Add `concept_name` and `vocabulary_id` for the rows' `concept_id`; null for an unlisted code."""
-    entries = clean_table(concept, CONCEPT).select("concept_id", "concept_name", "vocabulary_id")
-    return lookup(rows, entries, "concept_id")
+    return lookup(rows, _first_entries(concept), "concept_id")

@@ -54,6 +54,11 @@ FOREIGN_KEYS = tuple(
 )
 
 
+def linking_columns(table: Table) -> list[str]:
+    """A table's own key and its foreign keys: all that `check_foreign_keys` reads of it."""
+    return [table.key, *[key.column_name for key in FOREIGN_KEYS if key.table_name == table.name]]
+
+
 def enforce(report: DataFrame, failed: str = "violations > 0") -> DataFrame:
     """Return the report if none of its rows has `failed`; otherwise raise and quote the first ones."""
     failures = report.where(failed).take(_FAILURES_SHOWN)

@@ -1,27 +1,35 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows, and size checks for small sides."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 50_000
 BROADCAST_MAX_BYTES = 16 << 20
+
+# A code table of at most this many rows is written into the plan as constants, which saves its join.
+INLINE_MAX_ROWS = 2_000
+
 ROWS_PER_CHUNK = 512
 MAX_CHUNKS = 16_384
 
 
+def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
+    """The whole frame if it has at most `max_rows` rows and is fit to be sent to every task, else None."""
+    head = frame.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_MAX_BYTES else None
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The frame marked for broadcast if it proves small; otherwise unchanged, for a shuffle join.
 
     Meant for small slices of large tables, whose size Spark overestimates until it has already
     shuffled the other side.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    rows = collect_if_small(frame, max_rows)
+    return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,44 +40,39 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Joining on the key's hash as well changes no result, but gives the join a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    types = {key: rows.schema[key].dataType for key in keys}
-    if any(table.schema[key].dataType != data_type for key, data_type in types.items()):
+    if any(table.schema[key].dataType != rows.schema[key].dataType for key in keys):
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
+    key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-@dataclass(frozen=True)
-class SaltedTable:
-    """The many-side of a left join, with its heavy keys cut into chunks.
+def find_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK
+) -> DataFrame | None:
+    """The keys with more than `rows_per_chunk` rows, for `salted_left_join`; None if there are none."""
+    chunks = F.expr(f"int(least(ceil(count(*) / {rows_per_chunk}), {MAX_CHUNKS})) AS _chunks")
+    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(chunks)
+    heavy_keys = broadcast_if_small(sizes.where("_chunks > 1"))
+    return None if heavy_keys.isEmpty() else heavy_keys
 
-    Spark cannot split the right side of a left join by itself. Here a left row is repeated once
-    per chunk of its key, so the rows that a heavy key produces are spread over many tasks.
-    """
 
-    rows: DataFrame
-    heavy_keys: DataFrame
-    keys: tuple[str, ...]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK
-    ) -> "SaltedTable":
-        """Count the rows of each key, in one pass over the key columns, and salt the heavy ones."""
-        chunks = F.least(F.ceil(F.count("*") / rows_per_chunk), F.lit(MAX_CHUNKS)).cast("int")
-        matchable = rows.dropna(subset=list(keys))
-        heavy_keys = broadcast_if_small(
-            matchable.groupBy(*keys).agg(chunks.alias("_chunks")).where("_chunks > 1")
-        )
-        salt = F.when(F.col("_chunks").isNotNull(), F.pmod(F.hash(*rows.columns), F.col("_chunks")))
-        salted = lookup(matchable, heavy_keys, keys).withColumn("_chunk", salt.otherwise(0))
-        return cls(salted.drop("_chunks"), heavy_keys, tuple(keys))
-
-    def attach_to(self, left: DataFrame) -> DataFrame:
-        """`left LEFT JOIN` this table on its keys."""
-        every_chunk = F.explode(F.sequence(F.lit(0), F.coalesce("_chunks", F.lit(1)) - 1))
-        repeated = lookup(left, self.heavy_keys, self.keys).withColumn("_chunk", every_chunk)
-        joined = repeated.join(self.rows.withColumn("_matched", F.lit(True)), [*self.keys, "_chunk"], "left")
-        # A heavy key has matches, so a chunk that happens to be empty must not add a row of nulls.
-        return joined.where("_chunks IS NULL OR _matched").drop("_chunks", "_chunk", "_matched")
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_keys: DataFrame | None, salt: Column
+) -> DataFrame:
+    """`left LEFT JOIN right`, where `right` may have any number of rows per key.
+
+    Spark cannot split the right side of a left join by itself. Here the rows of its `heavy_keys` are
+    dealt into chunks by `salt`, and a left row is repeated once per chunk of its key, so the rows
+    that a heavy key produces are spread over many tasks.
+    """
+    if heavy_keys is None:
+        return left.join(right, list(keys), "left")
+    own_chunk = F.expr("pmod(hash(_salt), nvl(_chunks, 1))")
+    every_chunk = F.expr("explode(sequence(0, nvl(_chunks, 1) - 1))")
+    dealt = lookup(right.withColumn("_salt", salt), heavy_keys, keys)
+    dealt = dealt.withColumns({"_chunk": own_chunk, "_matched": F.lit(True)}).drop("_salt", "_chunks")
+    repeated = lookup(left, heavy_keys, keys).withColumn("_chunk", every_chunk)
+    joined = repeated.join(dealt, [*keys, "_chunk"], "left")
+    # A heavy key has matches, so a chunk that happens to be empty must not add a row of nulls.
+    return joined.where("_chunks IS NULL OR _matched").drop("_chunks", "_chunk", "_matched")

@@ -6,11 +6,12 @@ is binned. Rows without a label or a score are ignored.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.frames import union_all
-from caretrail.functions.numbers import clip, total, whole_quotient
+from caretrail.frames import local_frame, quoted, union_all
+from caretrail.functions.numbers import clip, constant_array
 from caretrail.operators.ordering import running_totals
 
 DECISION_THRESHOLD = 0.5
@@ -19,37 +20,51 @@ MIN_PROBABILITY = 1e-15
 _SKETCH_POINTS = 2000
 _SKETCH_ACCURACY = 10_000
 
+# The pairs in which a positive outscores one of a threshold's own negatives, ties counting half.
+_ORDERED_PAIRS = "negatives * (true_positives - positives / 2)"
+_LOG_LOSS = f"""-positives * ln(greatest(score, {MIN_PROBABILITY}))
+                - negatives * ln(greatest(1 - score, {MIN_PROBABILITY}))"""
 
-def _score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    positive = F.col("label").cast("int") == 1
-    return (
-        scored.where("score IS NOT NULL AND label IS NOT NULL")
-        .groupBy(*by, "score")
-        .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
+
+def _examples(scored: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
+    """Each usable row's group and score, and the `positives` and `negatives` that it stands for."""
+    count = f"bigint({quoted(copies)})" if copies else "1L"
+    return scored.where("score IS NOT NULL AND label IS NOT NULL").selectExpr(
+        *map(quoted, by),
+        "double(score) AS score",
+        f"IF(int(label) = 1, {count}, 0) AS positives",
+        f"IF(int(label) = 1, 0, {count}) AS negatives",
     )
 
 
-def threshold_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _accumulated(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    counts = examples.groupBy(*by, "score").agg(
+        F.expr("sum(positives) AS positives"), F.expr("sum(negatives) AS negatives"), F.expr("1 AS _one")
+    )
+    sums = {"point": "_one", "true_positives": "positives", "false_positives": "negatives"}
+    return running_totals(counts, [F.desc_nulls_first("score")], sums, by).drop("_one")
+
+
+def threshold_counts(scored: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """One row per group and distinct score, numbered by `point` from the highest down.
 
     `positives` and `negatives` count the rows with that score, `true_positives` and `false_positives`
-    those scoring at least that, and the `_total` of the latter two those of the whole group.
+    those scoring at least that, and the `_total` of the latter two those of the whole group. The
+    column `copies`, if given, counts its row that many times.
     """
-    counts = _score_counts(scored, by).withColumn("_one", F.lit(1))
-    sums = {"point": "_one", "true_positives": "positives", "false_positives": "negatives"}
-    return running_totals(counts, [F.desc("score")], sums, by)
+    return _accumulated(_examples(scored, by, copies), by)
 
 
-def _with_starting_point(counts: DataFrame) -> DataFrame:
-    """Add point 0, at which nothing is flagged."""
-    totals = counts.agg(*[F.max(name).alias(name) for name in ("true_positives_total", "false_positives_total")])
-    start = totals.selectExpr("*", "0L AS point", "0L AS true_positives", "0L AS false_positives")
-    return union_all([counts, start]).withColumn("threshold", F.col("score").cast("double"))
+def _curve_points(scored: DataFrame) -> DataFrame:
+    """`threshold_counts` after a point 0 without a threshold, at which nothing is flagged."""
+    start = local_frame(scored.sparkSession, [(0, 0)], "positives bigint, negatives bigint")
+    counts = _accumulated(union_all([_examples(scored), start]))
+    return counts.withColumn("point", F.expr("point - 1")).withColumnRenamed("score", "threshold")
 
 
 def roc_points(scored: DataFrame) -> DataFrame:
     """The ROC curve at every threshold. A rate is null if its class is absent."""
-    return _with_starting_point(threshold_counts(scored)).selectExpr(
+    return _curve_points(scored).selectExpr(
         "point",
         "threshold",
         "true_positives",
@@ -61,7 +76,7 @@ def roc_points(scored: DataFrame) -> DataFrame:
 
 def precision_recall_points(scored: DataFrame) -> DataFrame:
     """Precision and recall at every threshold, starting from a precision of 1."""
-    return _with_starting_point(threshold_counts(scored)).selectExpr(
+    return _curve_points(scored).selectExpr(
         "point",
         "threshold",
         "true_positives + false_positives AS flagged",
@@ -71,88 +86,86 @@ def precision_recall_points(scored: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_pairs() -> Column:
-    """The pairs in which a positive outscores one of this threshold's negatives, ties counting half."""
-    return F.expr("negatives * (true_positives - positives / 2)")
-
-
-def score_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_summary(scored: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """Per group: `examples`, `positives`, `negatives` and five metrics, each null where undefined.
 
     `auc` is the area under the ROC curve. `average_precision` sums recall steps times the precision
     reached, and `pr_area` sums trapezoids instead. `error_rate` calls scores above 0.5 positive.
     """
-    positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
-    found = F.col("true_positives")
-    flagged = found + F.col("false_positives")
-    precision = found / flagged
-    precision_before = F.coalesce(F.try_divide(found - positives, flagged - positives - negatives), F.lit(1.0))
-    errors = F.when(score > DECISION_THRESHOLD, negatives).otherwise(positives)
-    floor = F.lit(MIN_PROBABILITY)
-    loss = -positives * F.log(F.greatest(score, floor)) - negatives * F.log(F.greatest(1 - score, floor))
-
-    all_positives, all_negatives = total(positives), total(negatives)
-    examples = all_positives + all_negatives
-    return (
-        threshold_counts(scored, by)
-        .groupBy(*by)
-        .agg(
-            examples.alias("examples"),
-            all_positives.alias("positives"),
-            all_negatives.alias("negatives"),
-            F.try_divide(F.sum(_ordered_pairs()), all_positives.cast("double") * all_negatives).alias("auc"),
-            F.try_divide(F.sum(errors), examples).alias("error_rate"),
-            F.try_divide(F.sum(loss), examples).alias("log_loss"),
-            F.try_divide(F.sum(positives * precision), all_positives).alias("average_precision"),
-            F.try_divide(F.sum(positives * (precision + precision_before) / 2), all_positives).alias("pr_area"),
-        )
-    )
+    flagged = "(true_positives + false_positives)"
+    precision = f"(true_positives / {flagged})"
+    precision_before = f"nvl(try_divide(true_positives - positives, {flagged} - positives - negatives), 1D)"
+    errors = f"IF(score > {DECISION_THRESHOLD}D, negatives, positives)"
+    figures = {
+        "examples": "nvl(sum(positives + negatives), 0)",
+        "positives": "nvl(sum(positives), 0)",
+        "negatives": "nvl(sum(negatives), 0)",
+        "auc": f"try_divide(sum({_ORDERED_PAIRS}), double(sum(positives)) * sum(negatives))",
+        "error_rate": f"try_divide(sum({errors}), sum(positives + negatives))",
+        "log_loss": f"try_divide(sum({_LOG_LOSS}), sum(positives + negatives))",
+        "average_precision": f"try_divide(sum(positives * {precision}), sum(positives))",
+        "pr_area": f"try_divide(sum(positives * ({precision} + {precision_before}) / 2), sum(positives))",
+    }
+    groups = threshold_counts(scored, by, copies).groupBy(*by)
+    return groups.agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])
 
 
 def auc_of(scored: DataFrame) -> float | None:
     return score_summary(scored).select("auc").first()[0]
 
 
-def mean_log_loss(scored: DataFrame) -> float | None:
-    """Only the log loss, which needs no ordering. A `copies` column counts its row that many times."""
-    copies = "copies" if "copies" in scored.columns else "1"
-    loss = f"-ln(greatest(IF(label = 1, score, 1 - score), {MIN_PROBABILITY}))"
-    return scored.selectExpr(f"sum({copies} * {loss}) / sum({copies})").first()[0]
+def log_losses(scored: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
+    """Only the `log_loss` of `score_summary`, which needs no ordering."""
+    mean_loss = F.expr(f"try_divide(sum({_LOG_LOSS}), sum(positives + negatives)) AS log_loss")
+    return _examples(scored, by, copies).groupBy(*by).agg(mean_loss)
+
+
+def _fold_readings(scored: DataFrame, fold: str, last: int) -> DataFrame:
+    """`(fold, point, tpr, auc)`: each fold's ROC curve at the rates `point / last`, and its exact area.
+
+    Each segment of a curve works out, in integers, which points it spans, so no grid is joined.
+    """
+    segments = threshold_counts(scored, [fold]).where("true_positives_total > 0 AND negatives > 0")
+    start, end, all_negatives = "(false_positives - negatives)", "false_positives", "false_positives_total"
+
+    def first_point_from(false_positives: str) -> str:
+        return f"(({false_positives} * {last} + {all_negatives} - 1) div {all_negatives})"
+
+    first = first_point_from(start)
+    beyond = f"IF({end} = {all_negatives}, {last + 1}, {first_point_from(end)})"
+    spanned = f"posexplode_outer(IF({first} < {beyond}, sequence({first}, {beyond} - 1), NULL))"
+    along = f"(spanned * {all_negatives} - {start} * {last}) / (negatives * {last})"
+    height = f"(true_positives - positives * (1 - {along})) / true_positives_total"
+    area = f"{_ORDERED_PAIRS} / true_positives_total / {all_negatives}"
+
+    # Segments that span no point gather under a null point, to which they add only their area.
+    return (
+        segments.selectExpr("*", f"{spanned} AS (nth, spanned)")
+        .groupBy(fold, F.expr("int(spanned) AS point"))
+        .agg(
+            F.expr(f"max(CASE spanned WHEN 0 THEN 0D WHEN {last} THEN 1D ELSE {height} END) AS tpr"),
+            F.expr(f"sum(IF(nvl(nth, 0) = 0, {area}, 0)) AS area"),
+        )
+        .withColumn("auc", F.sum("area").over(Window.partitionBy(fold)))
+        .where("point IS NOT NULL")
+    )
 
 
 def mean_roc(scored: DataFrame, fold: str = "fold", points: int = 100) -> DataFrame:
     """The folds' ROC curves read at evenly spaced false positive rates, with a one-deviation band.
 
     Folds that lack a class are skipped. A curve is read at the top of a vertical step, but as 0 at
-    rate 0. Each segment works out which grid points it spans, so the grid is never joined.
+    rate 0.
     """
     last = points - 1
-    counts = threshold_counts(scored, [fold]).where("true_positives_total > 0 AND negatives > 0")
-    positives, negatives, point = F.col("positives"), F.col("negatives"), F.col("grid_point")
-    all_positives, all_negatives = F.col("true_positives_total"), F.col("false_positives_total")
-    end = F.col("false_positives")
-    start = end - negatives
-
-    def first_point_from(false_positives: Column) -> Column:
-        return whole_quotient(false_positives * last + all_negatives - 1, all_negatives)
-
-    first, beyond = first_point_from(start), F.when(end == all_negatives, points).otherwise(first_point_from(end))
-    along = (point * all_negatives - start * last) / (negatives * last)
-    height = (F.col("true_positives") - positives * (1 - along)) / all_positives
-    reading = F.when(point == 0, 0.0).when(point == last, 1.0).otherwise(height)
-    area = _ordered_pairs() / all_positives / all_negatives
-
-    # Segments that span no grid point gather under a null point, to which they add only their area.
-    spanned = F.posexplode_outer(F.when(first < beyond, F.sequence(first, beyond - 1))).alias("nth", "grid_point")
-    readings = (
-        counts.select("*", spanned)
-        .groupBy(fold, point.cast("int").alias("point"))
-        .agg(F.max(reading).alias("tpr"), F.sum(F.when(F.expr("nvl(nth, 0) = 0"), area)).alias("area"))
-        .withColumn("auc", F.sum("area").over(Window.partitionBy(fold)))
-        .where("point IS NOT NULL")
-    )
-    band = readings.groupBy("point").agg(
-        F.avg("tpr").alias("mean_tpr"), F.stddev_pop("tpr").alias("std_tpr"), F.stddev_pop("auc").alias("std_auc")
+    band = (
+        _fold_readings(scored, fold, last)
+        .groupBy("point")
+        .agg(
+            F.avg("tpr").alias("mean_tpr"),
+            F.stddev_pop("tpr").alias("std_tpr"),
+            F.stddev_pop("auc").alias("std_auc"),
+        )
     )
     mean, deviation = F.col("mean_tpr"), F.col("std_tpr")
     trapezoid_share = F.when(F.col("point").isin(0, last), 0.5).otherwise(1.0) / last
@@ -174,32 +187,18 @@ def approx_roc(scored: DataFrame, steps: int = 100) -> DataFrame:
     Each class is summarized by 2,000 evenly spaced quantiles from a mergeable sketch, and the curve
     is that of those quantiles. Rates and area are within 0.001. Empty if a class is absent.
     """
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / _SKETCH_POINTS}D' for i in range(_SKETCH_POINTS))})")
-    label, score = F.col("label").cast("int"), F.col("score").cast("double")
-    figures = []
-    for name, of_class in (("positives", F.when(label == 1, score)), ("negatives", F.when(label != 1, score))):
-        figures.append(F.count(of_class).alias(name))
-        figures.append(F.percentile_approx(of_class, shares, _SKETCH_ACCURACY).alias(f"{name}_at"))
-    sketch = scored.agg(*figures).where("positives > 0 AND negatives > 0")
-
-    def share(quantiles: str, comparison: str) -> str:
-        return f"(size(filter({quantiles}, other -> other {comparison} cut)) / {_SKETCH_POINTS})"
-
-    # One row per negative quantile, highest first: the rate that it stands for, and the curve there.
-    cuts = sketch.selectExpr("*", "posexplode(reverse(negatives_at)) AS (rank, cut)").selectExpr(
-        "positives",
-        "negatives",
-        f"int(ceil(rank * {steps} / {_SKETCH_POINTS})) AS point",
-        f"int(ceil((rank + 1) * {steps} / {_SKETCH_POINTS})) AS next_point",
-        f"{share('positives_at', '>')} AS tpr_above",
-        f"{share('positives_at', '=')} AS tpr_tied",
-        f"{share('negatives_at', '>')} AS fpr_above",
-        f"{share('negatives_at', '=')} AS fpr_tied",
-    )
-    return (
-        cuts.withColumn("auc", F.expr("avg(tpr_above + tpr_tied / 2) OVER ()"))
-        .where(f"point < next_point AND point BETWEEN 1 AND {steps - 1}")
-        .withColumn("fpr", F.col("point") / steps)
-        .withColumn("tpr", F.expr("tpr_above + tpr_tied * (fpr - fpr_above) / fpr_tied"))
-        .select("point", "fpr", "tpr", "auc", "positives", "negatives")
-    )
+    shares = constant_array([(index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS)])
+    classes = _examples(scored).groupBy("positives")
+    sketches = classes.agg(F.count("*"), F.percentile_approx("score", shares, _SKETCH_ACCURACY)).collect()
+    points = []
+    if len(sketches) == 2:
+        _, (negatives, positives), quantiles = zip(*sorted(sketches))
+        thresholds = np.unique(quantiles)[::-1]
+        fpr, tpr = (np.r_[0, 1 - np.searchsorted(cuts, thresholds) / _SKETCH_POINTS] for cuts in quantiles)
+        area = np.trapezoid(tpr, fpr)
+        points = [
+            (point, point / steps, np.interp(point / steps, fpr, tpr), area, positives, negatives)
+            for point in range(1, steps)
+        ]
+    ddl = "point int, fpr double, tpr double, auc double, positives bigint, negatives bigint"
+    return local_frame(scored.sparkSession, points, ddl)

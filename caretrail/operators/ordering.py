@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretrail.frames import union_all
 from caretrail.sources.workspace import staged
 
 
@@ -16,30 +17,34 @@ def running_totals(
     `sums` maps each new column to the non-null column that it accumulates. Next to every new column
     `x` comes `x_total`, the group's final value.
 
-    The rows are cut into sorted ranges and written once, which pins the cuts against retries. The
-    window then runs inside each range, on top of the sums of the ranges before it.
+    The rows are cut into sorted slices and written once, which pins the cuts against retries. Each
+    slice then gets an opening row with the sums of the slices before it, and a window of its own.
     """
     sliced = staged(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    keys = [*by, "_slice"]
+    keys = ["_slice", *by]
 
-    # These windows see one row per range and group.
+    # These windows see one row per slice and group.
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    openings = (
         sliced.groupBy(*keys)
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .agg(*[F.sum(value).alias(value) for value in sums.values()])
         .select(
-            F.struct(*keys).alias("_part"),
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}_before") for name in sums],
-            *[F.sum(name).over(every).alias(f"{name}_total") for name in sums],
+            *keys,
+            F.lit(True).alias("_opening"),
+            *[F.sum(value).over(every).alias(f"{name}_total") for name, value in sums.items()],
+            *[F.sum(value).over(earlier).alias(value) for value in sums.values()],
         )
     )
 
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(f"_{name}_before") + F.sum(value).over(so_far) for name, value in sums.items()}
-    placed = sliced.withColumn("_part", F.struct(*keys)).join(offsets, "_part")
-    return placed.withColumns(running).drop("_part", "_slice", *[f"_{name}_before" for name in sums])
+    in_slice = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("_opening"), *order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in sums}
+    # One task per slice, each of which was written as a file. Hashing would give some tasks several.
+    placed = union_all([sliced, openings]).repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    return placed.withColumns(running | totals).where("_opening IS NULL").drop("_slice", "_opening")
 
 
 def numbered(

@@ -1,5 +1,8 @@
 """The joined tables of the warehouse: the visit spine, the person profile and the wide table."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from caretrail.functions.dates import calendar_age, visit_days
 from caretrail.functions.numbers import total
 from caretrail.operators.cleaning import cleaned
 from caretrail.operators.concepts import VISIT_TYPE_COUNTS, ConceptNames, visit_type_counts
-from caretrail.operators.joins import SaltedTable
+from caretrail.operators.joins import find_heavy_keys, salted_left_join
 from caretrail.schema import (
     CONCEPT,
     CONDITION,
@@ -53,38 +56,47 @@ _NOT_IN_WIDE_TABLE = (
 )
 
 
+class _Part(NamedTuple):
+    """The `columns` of a cleaned table, to be joined on `keys`."""
+
+    table: Table
+    keys: tuple[str, ...]
+    columns: Sequence[str]
+
+    def heavy_keys(self, tables: Tables) -> DataFrame | None:
+        return find_heavy_keys(cleaned(tables, self.table, *self.keys), self.keys)
+
+    def attach_to(self, rows: DataFrame, tables: Tables, heavy_keys: DataFrame | None) -> DataFrame:
+        own_rows = cleaned(tables, self.table, *self.keys, *self.columns).dropna(subset=list(self.keys))
+        # Copies of a row differ only by their place in the scan, which a retried task finds again.
+        salt = F.col(self.table.key) if self.table.deduplicated else F.monotonically_increasing_id()
+        return salted_left_join(rows, own_rows, self.keys, heavy_keys, salt)
+
+
 def build_spine(tables: Tables) -> DataFrame:
     """One row per person, cleaned visit and death report, with nulls where a person has none."""
-    death_columns = ("death_date", "death_datetime", "death_type_concept_id")
-    visits = cleaned(tables, VISIT).select(
-        *BY_VISIT,
-        "preceding_visit_occurrence_id",
-        "visit_start_date",
-        "visit_end_date",
-        "visit_concept_id",
-        "visit_type_concept_id",
-        "discharge_to_concept_id",
-    )
-    names, salted_visits, salted_deaths = run_concurrently(
-        visits.sparkSession,
+    ids_and_dates = (VISIT.key, "preceding_visit_occurrence_id", "visit_start_date", "visit_end_date")
+    other_codes = ("visit_type_concept_id", "discharge_to_concept_id")
+    visits = _Part(VISIT, BY_PERSON, (*ids_and_dates, "visit_concept_id", *other_codes))
+    deaths = _Part(DEATH, BY_PERSON, ("death_date", "death_datetime", "death_type_concept_id"))
+
+    people = tables[PERSON.name]
+    names, frequent_visitors, often_reported = run_concurrently(
+        people.sparkSession,
         lambda: ConceptNames(tables[CONCEPT.name]),
-        lambda: SaltedTable.of(visits, BY_PERSON),
-        lambda: SaltedTable.of(tables[DEATH.name].select("person_id", *death_columns), BY_PERSON),
+        lambda: visits.heavy_keys(tables),
+        lambda: deaths.heavy_keys(tables),
     )
-    people = salted_deaths.attach_to(names.with_race_name(tables[PERSON.name]).select(*PERSON_COLUMNS))
-    return names.with_visit_name(salted_visits.attach_to(people)).select(
+    rows = deaths.attach_to(names.with_race_name(people).select(*PERSON_COLUMNS), tables, often_reported)
+    return names.with_visit_name(visits.attach_to(rows, tables, frequent_visitors)).select(
         *PERSON_COLUMNS,
-        "visit_occurrence_id",
-        "preceding_visit_occurrence_id",
-        "visit_start_date",
-        "visit_end_date",
+        *ids_and_dates,
         F.coalesce("visit_end_date", "visit_start_date").alias("filled_end_date"),
         visit_days().alias("visit_duration"),
         "visit_concept_id",
         "visit_concept_name",
-        "visit_type_concept_id",
-        "discharge_to_concept_id",
-        *death_columns,
+        *other_codes,
+        *deaths.columns,
     )
 
 
@@ -92,11 +104,12 @@ def profile_people(tables: Tables) -> DataFrame:
     """Summarize each person's spine rows, without forming them.
 
     The spine repeats a visit once per death report. Here both sides are first reduced to one row
-    per person and day, and the repetition becomes a multiplication.
+    per person and day, which the calendar bounds, and the repetition becomes a multiplication.
     """
     names = ConceptNames(tables[CONCEPT.name])
+    visits = cleaned(tables, VISIT, "person_id", "visit_concept_id", "visit_start_date", "visit_end_date")
     days = (
-        names.with_visit_name(cleaned(tables, VISIT))
+        names.with_visit_name(visits)
         .groupBy("person_id", "visit_start_date")
         .agg(F.count("*").alias("visits"), total(visit_days()).alias("stay_days"), *visit_type_counts())
     )
@@ -153,19 +166,21 @@ def denormalize(tables: Tables, drugs_by_visit: bool = False) -> DataFrame:
     """
     sources = _wide_column_sources()
 
-    def part(table: Table, keys: tuple[str, ...]) -> DataFrame:
+    def part(table: Table, keys: tuple[str, ...]) -> _Part:
         own = [column for column, source in sources.items() if source is table and column not in keys]
-        return cleaned(tables, table).selectExpr(*keys, *own)
+        return _Part(table, keys, own)
 
     # Joins that multiply rows most come last, so that the product is written rather than shuffled.
-    by_person = [(table, BY_PERSON) for table in (DEATH, OBSERVATION_PERIOD, VISIT)]
-    by_visit = [(table, BY_VISIT) for table in (OBSERVATION, MEASUREMENT, PROCEDURE, CONDITION)]
-    steps = [*by_person, *by_visit, (DRUG, BY_VISIT if drugs_by_visit else BY_PERSON)]
-
-    rows = part(PERSON, BY_PERSON)
-    salted = map_concurrently(rows.sparkSession, lambda step: SaltedTable.of(part(*step), step[1]), steps)
-    for (table, _), many in zip(steps, salted):
-        rows = many.attach_to(rows)
-        if table is VISIT:
+    parts = [
+        *[part(table, BY_PERSON) for table in (DEATH, OBSERVATION_PERIOD, VISIT)],
+        *[part(table, BY_VISIT) for table in (OBSERVATION, MEASUREMENT, PROCEDURE, CONDITION)],
+        part(DRUG, BY_VISIT if drugs_by_visit else BY_PERSON),
+    ]
+    rows = cleaned(tables, PERSON)
+    heavy_keys = map_concurrently(rows.sparkSession, lambda joined: joined.heavy_keys(tables), parts)
+    for joined, heavy in zip(parts, heavy_keys):
+        rows = joined.attach_to(rows, tables, heavy)
+        if joined.table is VISIT:
+            # This spreads a person's visits, and all joins by visit then share the one shuffle.
             rows = rows.repartition(*BY_VISIT)
     return rows.selectExpr(*sources)

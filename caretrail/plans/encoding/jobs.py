@@ -5,24 +5,20 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.features.builder import LABEL, labels, with_domain_blocks
-from caretrail.features.encoding import (
-    apply_category_codes,
-    fit_category_codes,
-    fit_vocabulary,
-    multi_hot,
-    row_members,
-)
+from caretrail.features.allow_list import AllowList
+from caretrail.features.builder import LABEL, labels, visits_in, with_event_summaries
+from caretrail.features.encoding import apply_category_codes, fit_category_codes, fit_vocabulary, multi_hot
 from caretrail.features.layout import FeatureLayout
 from caretrail.features.matrix import count_cells, read_matrix, write_matrix
-from caretrail.features.scopes import WHOLE_HISTORY, Tumbling, latest_windows, visit_grid
-from caretrail.features.standard import read_allow_list, window_table
+from caretrail.features.scopes import Tumbling, WholeHistory, latest_windows, visit_grid
+from caretrail.features.standard import window_table
 from caretrail.functions.dates import visit_days
 from caretrail.functions.indicators import codes_from_text, codes_to_text, days_from_text, days_to_text
 from caretrail.operators import sampling
 from caretrail.operators.codes import all_events
 from caretrail.operators.concepts import UNKNOWN_RACE, ConceptNames
-from caretrail.schema import CONCEPT, CONDITION, DOMAINS, PERSON, VISIT
+from caretrail.operators.joins import lookup
+from caretrail.schema import CONCEPT, CONDITION, CONDITIONS, PERSON, VISIT
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder
 from caretrail.sources.workspace import staged
@@ -41,18 +37,18 @@ def multi_hot_vectors(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Encode every code and type as one sparse 0/1 vector per person and window, and write the vocabulary."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "multi_hot")
     scope = Tumbling(visit_grid(tables))
-    windows = scope.place(tables[VISIT.name].withColumn("day", F.col(VISIT.date_column))).select(*scope.keys)
-    rows = staged(windows.distinct().join(tables[PERSON.name], "person_id", "left_semi"))
-    members = staged(row_members(rows, scope.place(all_events(tables))))
-    vocabulary = output.write_table(fit_vocabulary(members), "vocabulary")
-    return output.write_table(multi_hot(rows, members, vocabulary), "vectors")
+    windows = visits_in(scope, tables).select(*scope.keys).distinct()
+    rows = staged(windows.join(tables[PERSON.name], "person_id", "left_semi"))
+    events = staged(lookup(scope.place(all_events(tables)).drop("day"), rows, scope.keys, "left_semi"))
+    vocabulary = output.write_table(fit_vocabulary(events), "vocabulary")
+    return output.write_table(multi_hot(rows, events, vocabulary), "vectors")
 
 
 def wide_matrix_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write everyone's indicators as a wide gzip CSV, read it back without a schema, and count its cells."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "wide_matrix")
-    people = tables[PERSON.name].select("person_id")
-    lists = staged(with_domain_blocks(people, tables, WHOLE_HISTORY, read_allow_list(tables)))
+    allowed = AllowList.of_folder(tables).applied_to(tables)
+    lists = staged(with_event_summaries(tables[PERSON.name].select("person_id"), allowed, WholeHistory()))
     return count_cells(read_matrix(spark, write_matrix(lists, output, "indicator_matrix")))
 
 
@@ -91,7 +87,7 @@ def stratified_folds(
     spark: SparkSession, input_dir: str, folds: int = sampling.FOLDS, seed: int = sampling.SEED
 ) -> DataFrame:
     """Deal all people into shuffled folds that keep the class ratio exactly."""
-    return sampling.assign_folds(labels(InputFolder(spark, input_dir), WHOLE_HISTORY), folds, seed)
+    return sampling.assign_folds(labels(InputFolder(spark, input_dir), WholeHistory()), folds, seed)
 
 
 def stratified_holdout(
@@ -104,12 +100,12 @@ def stratified_holdout(
 
 def text_feature_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and read back the older feature format: code sets as comma text, durations as day text."""
-    tables, conditions = InputFolder(spark, input_dir), DOMAINS[0]
+    tables = InputFolder(spark, input_dir)
     stays = tables[VISIT.name].groupBy("person_id").agg(F.sum(visit_days()).alias("days"))
     people = tables[PERSON.name].select("person_id").join(stays, "person_id", "left").fillna(0, "days")
-    texts = with_domain_blocks(people, tables, WHOLE_HISTORY, domains=[conditions]).select(
+    texts = with_event_summaries(people, tables, WholeHistory(), domains=[CONDITIONS]).select(
         "person_id",
-        codes_to_text(F.col(conditions.code_list)).alias("codes_text"),
+        codes_to_text(F.col(CONDITIONS.code_list)).alias("codes_text"),
         days_to_text(F.col("days")).alias("duration_text"),
     )
     written = OutputFolder(spark, output_dir, "text_features").write_csv(texts, "text_features")

@@ -5,11 +5,13 @@ without losing or doubling a row. To follow a feed continuously, call `start` on
 `caretrail.streaming.tables`.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.concurrency import map_concurrently, run_concurrently
+from caretrail.features.allow_list import AllowList
 from caretrail.features.scopes import latest_windows
-from caretrail.features.standard import read_allow_list
 from caretrail.frames import Tables
 from caretrail.models.risk import RiskModel
 from caretrail.plans.training.examples import MODEL, train_window_model, window_examples
@@ -21,10 +23,16 @@ from caretrail.streaming import tables as maintained
 from caretrail.streaming.feeds import BACKFILL_BATCHES, replay_rows, table_feed
 from caretrail.streaming.merges import DrugWindows, MergedTable
 
+_VISIT_COLUMNS = (VISIT.key, "person_id", "visit_concept_id", "visit_start_date", "visit_end_date")
+
+
+def _feeds(
+    tables: InputFolder, output: OutputFolder, batches: int, columns: Mapping[Table, Sequence[str]]
+) -> Tables:
+    def named_feed(table: Table) -> tuple[str, DataFrame]:
+        return table.name, table_feed(tables, table, output, batches, columns[table])
 
-def _feeds(tables: InputFolder, output: OutputFolder, batches: int, *wanted: Table) -> Tables:
-    feeds = map_concurrently(output.spark, lambda table: table_feed(tables, table, output, batches), wanted)
-    return {table.name: feed for table, feed in zip(wanted, feeds)}
+    return dict(map_concurrently(output.spark, named_feed, columns))
 
 
 def stream_window_visits(
@@ -32,7 +40,7 @@ def stream_window_visits(
 ) -> DataFrame:
     """Keep each person's visit counts per 180-day window up to date as visit rows arrive."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "window_visits")
-    visits = table_feed(tables, VISIT, output, batches)
+    visits = table_feed(tables, VISIT, output, batches, _VISIT_COLUMNS)
     return maintained.window_visits(visits, tables[CONCEPT.name], output.path("window_visits")).catch_up()
 
 
@@ -41,8 +49,13 @@ def stream_window_codes(
 ) -> DataFrame:
     """Turn the four event feeds into one table of allow-listed indicators per person and window."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "window_codes")
-    feeds = _feeds(tables, output, batches, *[domain.table for domain in DOMAINS])
-    return maintained.window_codes(feeds, read_allow_list(tables), output.path("window_codes")).catch_up()
+    columns = {
+        domain.table: ("person_id", domain.table.date_column, domain.code, domain.type) for domain in DOMAINS
+    }
+    feeds, allow_list = run_concurrently(
+        spark, lambda: _feeds(tables, output, batches, columns), lambda: AllowList.of_folder(tables)
+    )
+    return maintained.window_codes(feeds, allow_list, output.path("window_codes")).catch_up()
 
 
 def stream_clean_drugs(
@@ -51,11 +64,7 @@ def stream_clean_drugs(
     """Maintain the cleaned drug table from an out-of-order feed, and quarantine rows without an id."""
     output = OutputFolder(spark, output_dir, "clean_drugs")
     feed = table_feed(InputFolder(spark, input_dir), DRUG, output, batches)
-    drugs, _ = run_concurrently(
-        spark,
-        maintained.cleaned_rows(feed, DRUG, output.path("clean_drugs")).catch_up,
-        maintained.keyless_rows(feed, DRUG, output.path("quarantined_drugs")).catch_up,
-    )
+    drugs = maintained.cleaned_rows(feed, DRUG, output.path("clean_drugs")).catch_up()
     prescription = ("drug_concept_id", DRUG.date_column, "quantity", "days_supply")
     return drugs.select(DRUG.key, "person_id", *prescription, VISIT.key, LOAD_SEQ)
 
@@ -65,7 +74,7 @@ def stream_lookback_state(
 ) -> DataFrame:
     """Keep each person's last visit, and their care use in the 180 days up to it, current."""
     output = OutputFolder(spark, output_dir, "lookback_state")
-    visits = table_feed(InputFolder(spark, input_dir), VISIT, output, batches)
+    visits = table_feed(InputFolder(spark, input_dir), VISIT, output, batches, _VISIT_COLUMNS)
     return maintained.lookback_visits(visits, output.path("lookback_state")).catch_up()
 
 
@@ -74,7 +83,8 @@ def stream_outcome_labels(
 ) -> DataFrame:
     """Label visit days as the visit and death feeds arrive, revising labels when a death is reported late."""
     output = OutputFolder(spark, output_dir, "outcome_labels")
-    visits, deaths = _feeds(InputFolder(spark, input_dir), output, batches, VISIT, DEATH).values()
+    columns = {table: ("person_id", table.date_column) for table in (VISIT, DEATH)}
+    visits, deaths = _feeds(InputFolder(spark, input_dir), output, batches, columns).values()
     return maintained.visit_labels(visits, deaths, output.path("outcome_labels")).catch_up()
 
 

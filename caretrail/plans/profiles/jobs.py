@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import map_concurrently
-from caretrail.features.builder import LABEL, build_features
+from caretrail.features.builder import LABEL, Measure, build_features
 from caretrail.features.scopes import Tumbling, visit_grid
 from caretrail.features.standard import window_table
 from caretrail.frames import local_frame, stack_reports
@@ -21,7 +21,7 @@ from caretrail.operators.profiling import (
     numeric_columns,
     with_narrow_types,
 )
-from caretrail.schema import CONDITION, DOMAINS, MEASUREMENT, PERSON, TABLES, VISIT
+from caretrail.schema import CONDITION, DOMAINS, DRUGS, MEASUREMENT, PERSON, TABLES, VISIT
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder
 from caretrail.sources.workspace import staged
@@ -32,14 +32,16 @@ OUTCOME_FEATURES = ("old", "outpatient_visit_count")
 
 def feature_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe the training table's numeric columns: counts, mode, mean, deviation and exact quartiles."""
-    rows = window_table(InputFolder(spark, input_dir))
+    tables = InputFolder(spark, input_dir)
+    rows = build_features(tables, Tumbling(visit_grid(tables)))
     return describe_numbers(rows, numeric_columns(rows, exclude=Tumbling.keys))
 
 
 def feature_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the training rows in equal-width bins of outpatient visits, age and drug quantity."""
-    exact_quantity = {"drug": {"total_quantity_of_drugs": F.sum("quantity")}}
-    rows = window_table(InputFolder(spark, input_dir), measures=exact_quantity)
+    tables = InputFolder(spark, input_dir)
+    exact_quantity = Measure("total_quantity_of_drugs", DRUGS, "quantity", F.sum)
+    rows = build_features(tables, Tumbling(visit_grid(tables)), domains=[DRUGS], measures=[exact_quantity])
     return value_histograms(rows, HISTOGRAM_BINS)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caretrail.frames import stack_reports
 from caretrail.operators.cleaning import cleaned
 from caretrail.operators.constraints import (
+    CONCEPT_RULES,
     KEYED_TABLES,
     check_concept_values,
     check_foreign_keys,
@@ -12,6 +13,7 @@ from caretrail.operators.constraints import (
     check_required_columns,
     check_text_lengths,
     enforce,
+    linking_columns,
 )
 from caretrail.schema import CONCEPT, DRUG, VISIT
 from caretrail.sources.deliveries import check_lines, rule_violations
@@ -27,13 +29,15 @@ def primary_key_check(spark: SparkSession, input_dir: str, strict: bool = False)
 def foreign_key_check(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """Check the 48 links from the cleaned tables to people, visits and concepts."""
     tables = InputFolder(spark, input_dir)
-    report = check_foreign_keys({table.name: cleaned(tables, table) for table in KEYED_TABLES})
+    links = {table.name: cleaned(tables, table, *linking_columns(table)) for table in KEYED_TABLES}
+    report = check_foreign_keys(links)
     return enforce(report) if strict else report
 
 
 def concept_value_check(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """Check the cleaned dictionary for empty names and codes, and for flags outside their value sets."""
-    report = check_concept_values(cleaned(InputFolder(spark, input_dir), CONCEPT))
+    concepts = cleaned(InputFolder(spark, input_dir), CONCEPT, CONCEPT.key, *CONCEPT_RULES)
+    report = check_concept_values(concepts)
     return enforce(report) if strict else report
 
 

@@ -33,7 +33,8 @@ def _with_death_reports(people: DataFrame, tables: Tables) -> DataFrame:
 def _care_per_person(tables: Tables) -> DataFrame:
     """Every person with their number of cleaned `visits` and the `span_days` from first start to last end."""
     span = F.datediff(F.max("visit_end_date"), F.min("visit_start_date")).alias("span_days")
-    care = cleaned(tables, VISIT).groupBy("person_id").agg(F.count("*").alias("visits"), span)
+    visits = cleaned(tables, VISIT, "person_id", "visit_start_date", "visit_end_date")
+    care = visits.groupBy("person_id").agg(F.count("*").alias("visits"), span)
     return tables[PERSON.name].join(care, "person_id", "left").fillna(0, ["visits", "span_days"])
 
 
@@ -69,7 +70,8 @@ def death_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def visits_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the cleaned visits of known people per visit name, for everyone and for those who died."""
     tables = InputFolder(spark, input_dir)
-    visits = cleaned(tables, VISIT).groupBy("person_id", "visit_concept_id").agg(F.count("*").alias("visits"))
+    keys = ("person_id", "visit_concept_id")
+    visits = cleaned(tables, VISIT, *keys).groupBy(*keys).agg(F.count("*").alias("visits"))
     people = _with_death_reports(tables[PERSON.name], tables).join(visits, "person_id", "left")
     counts = (
         ConceptNames(tables[CONCEPT.name])
@@ -167,9 +169,9 @@ def event_date_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def visit_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each cleaned visit's preceding visits back to the first, and find chains that dangle or loop."""
-    visits = cleaned(InputFolder(spark, input_dir), VISIT)
-    walks = follow_links(visits, VISIT.key, "preceding_visit_occurrence_id")
-    return walks.withColumnRenamed("end_key", "first_visit_id")
+    link = "preceding_visit_occurrence_id"
+    visits = cleaned(InputFolder(spark, input_dir), VISIT, VISIT.key, link)
+    return follow_links(visits, VISIT.key, link).withColumnRenamed("end_key", "first_visit_id")
 
 
 def last_visit_calendar(spark: SparkSession, input_dir: str) -> DataFrame:

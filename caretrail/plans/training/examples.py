@@ -35,7 +35,7 @@ def window_examples(
 def train_window_model(input_dir: str, output: OutputFolder, trees: Boosting = STANDARD_TREES) -> str:
     """Fit class-weighted trees on all windows of the training people, and return the model's folder."""
     training = window_examples(input_dir, output).where("NOT is_test")
-    train_boosted(training, trees.class_weighted(training)).save(output.spark, output.path(MODEL))
+    train_boosted(training, trees, class_weighted=True).save(output.spark, output.path(MODEL))
     return output.path(MODEL)
 
 

@@ -55,11 +55,13 @@ def _build_summary(raw: Tables, stored: Tables) -> DataFrame:
         F.count_distinct("person_id").alias("people"),
         F.sum(F.pmod(LOAD_SEQ, F.lit(CHECKSUM_MODULUS))).alias("seq_checksum"),
     )
-    keys = after.agg(F.count_distinct("key").alias("distinct_keys"))
+    with_repeats = [name for name, table in TABLES.items() if not table.deduplicated]
+    repeating = _identities(stored).where(F.col("table_name").isin(with_repeats)).groupBy("table_name")
+    keys = repeating.agg(F.count_distinct("key").alias("distinct_keys"))
     expected = local_frame(
         read.sparkSession,
-        [(name, "person_id" in table.columns, table.sequenced) for name, table in TABLES.items()],
-        "table_name string, personal boolean, sequenced boolean",
+        [(t.name, "person_id" in t.columns, t.sequenced, t.deduplicated) for t in TABLES.values()],
+        "table_name string, personal boolean, sequenced boolean, deduplicated boolean",
     )
     figures = read.join(kept, "table_name", "left").join(keys, "table_name", "left")
     return completed(figures, expected).selectExpr(
@@ -68,7 +70,7 @@ def _build_summary(raw: Tables, stored: Tables) -> DataFrame:
         "null_key_rows",
         "rows_in - null_key_rows - rows_stored AS repeated_rows",
         "rows_stored",
-        "distinct_keys",
+        "IF(deduplicated, rows_stored, distinct_keys) AS distinct_keys",
         "IF(personal, people, NULL) AS people",
         "IF(sequenced, seq_checksum, NULL) AS seq_checksum",
     )

@@ -323,9 +323,9 @@ class Domain:
         return f"{self.type}_list"
 
 
-DOMAINS = (
-    Domain("condition", CONDITION, "days_since_latest_condition"),
-    Domain("procedure", PROCEDURE, "days_since_latest_procedure"),
-    Domain("drug", DRUG, "days_since_latest_drug_exposure"),
-    Domain("observation", OBSERVATION, "days_since_latest_observation"),
-)
+CONDITIONS = Domain("condition", CONDITION, "days_since_latest_condition")
+PROCEDURES = Domain("procedure", PROCEDURE, "days_since_latest_procedure")
+DRUGS = Domain("drug", DRUG, "days_since_latest_drug_exposure")
+OBSERVATIONS = Domain("observation", OBSERVATION, "days_since_latest_observation")
+
+DOMAINS = (CONDITIONS, PROCEDURES, DRUGS, OBSERVATIONS)

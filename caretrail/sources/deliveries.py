@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.frames import on_all_cores
 from caretrail.functions.parsing import field_text, parse_value, split_record, strip_quotes
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import broadcast_if_small, lookup
 from caretrail.schema import STRING, Field, Table
 from caretrail.sources.outputs import OutputFolder
 
@@ -44,7 +45,8 @@ def check_lines(lines: DataFrame, table: Table, columns: Sequence[str] | None =
     are `required`, `type` and `length`; a line that is no record of its file breaks `*:malformed`.
     """
     fields = table.fields if columns is None else [table.field(name) for name in columns]
-    records = lookup(lines.where("line_no > 1"), _header_layouts(lines, fields), "file_id")
+    layouts = broadcast_if_small(_header_layouts(lines, fields))
+    records = lookup(on_all_cores(lines.where("line_no > 1")), layouts, "file_id")
     records = records.withColumn("_fields", split_record(F.col("line")))
     texts = records.select(
         *LINE_KEY,

@@ -3,6 +3,7 @@
 import json
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,30 +11,31 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a path. PySpark has no wrapper for them."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    store, hadoop_path = _resolve(spark, path)
+    store, hadoop_path = resolve(spark, path)
     return store.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, hadoop_path = _resolve(spark, path)
+    store, hadoop_path = resolve(spark, path)
     return store.exists(hadoop_path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    store, hadoop_path = _resolve(spark, path)
+    store, hadoop_path = resolve(spark, path)
     return store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    store, hadoop_path = _resolve(spark, folder)
+    store, hadoop_path = resolve(spark, folder)
     if not store.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(hadoop_path))
@@ -41,12 +43,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write a small document, such as fitted settings, as one file."""
-    store, hadoop_path = _resolve(spark, path)
+    store, hadoop_path = resolve(spark, path)
     with closing(store.create(hadoop_path, True)) as stream:
         stream.write(json.dumps(document, indent=1).encode())
 
 
 def read_json(spark: SparkSession, path: str):
-    store, hadoop_path = _resolve(spark, path)
+    store, hadoop_path = resolve(spark, path)
     with closing(store.open(hadoop_path)) as stream:
         return json.loads(stream.readAllBytes())

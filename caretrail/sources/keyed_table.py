@@ -53,11 +53,12 @@ class KeyedTable:
     def _load(self, kind: str, version: int) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(self._folder(kind, version))
 
-    def _merged(self, snapshot: int | None, changes: Sequence[int]) -> DataFrame:
+    def _layers(self, snapshot: int | None, changes: Sequence[int]) -> list[DataFrame]:
         layers = [self._load(_SNAPSHOT, snapshot)] if snapshot is not None else []
         layers += [self._load(_CHANGES, version) for version in changes]
-        if not layers:
-            return local_frame(self.spark, [], self.ddl)
+        return layers or [local_frame(self.spark, [], self.ddl)]
+
+    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         base, *newer = layers
         if not newer or not self.keys:
             return union_all(layers)
@@ -71,7 +72,11 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as version `as_of` left them."""
-        return self._merged(*self._live(as_of))
+        return self._merged(self._layers(*self._live(as_of)))
+
+    def read_unmerged(self, as_of: int | None = None) -> DataFrame:
+        """Like `read`, but without a shuffle, as it may also return rows that have been replaced."""
+        return union_all(self._layers(*self._live(as_of)))
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store `changes`, which hold one row per key, as `version`; return them as stored."""
@@ -79,7 +84,7 @@ class KeyedTable:
         changes.selectExpr(*columns).write.parquet(self._folder(_CHANGES, version), mode="overwrite")
         snapshot, earlier = self._live(version - 1)
         if len(earlier) + 1 >= self.compact_every:
-            rows = self._merged(snapshot, [*earlier, version])
+            rows = self._merged(self._layers(snapshot, [*earlier, version]))
             rows = self.retain(rows) if self.retain else rows
             rows.write.parquet(self._folder(_SNAPSHOT, version), mode="overwrite")
         return self._load(_CHANGES, version)

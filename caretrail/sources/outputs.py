@@ -19,16 +19,28 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Indicator matrices are mostly runs of zeros, which even the fastest level of gzip shrinks well.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+_OWNER_MARK = "_caretrail.json"
+
 
 class OutputFolder:
     """Writes named outputs. A rerun replaces those of the same name and touches nothing else.
 
-    Without a `path`, a fresh folder named after the `job` is taken under the shared root.
+    The folder at `path` must be new, empty, or one that a job has written before, so nobody else's
+    files are ever replaced. Without a `path`, a fresh one named after the `job` is taken under the
+    shared root.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, job: str = "output"):
         self.spark = spark
         self.root = str(path) if path else fresh_folder(spark, job)
+        names = filesystem.children(spark, self.root)
+        if not names:
+            filesystem.write_json(spark, self.path(_OWNER_MARK), {"created_by": job})
+        elif _OWNER_MARK not in names:
+            raise FileExistsError(f"{self.root} holds files that no caretrail job wrote")
 
     def path(self, name: str) -> str:
         return filesystem.join(self.root, name)
@@ -70,13 +82,10 @@ class OutputFolder:
         stored.createOrReplaceTempView(name)
         return stored
 
-    def write_csv(
-        self, frame: DataFrame, name: str, gzip: bool = False, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def write_csv(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write headed CSV files into the folder `<name>.csv` and return what they hold."""
         path = self.path(f"{name}.csv")
-        writer = frame.write.options(**CSV_OPTIONS).partitionBy(*partition_by)
-        writer.csv(path, mode="overwrite", compression="gzip" if gzip else None)
+        frame.write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path, mode="overwrite")
         has_text = any(data_type == "string" for _, data_type in frame.dtypes)
         return self.spark.read.options(**CSV_OPTIONS, multiLine=has_text).csv(path, frame.schema)
 
@@ -94,6 +103,6 @@ class OutputFolder:
     def write_lines(self, lines: DataFrame, file_name: str, gzip: bool = False) -> str:
         """Write a single text column, one file per partition, and return the path of their folder."""
         path = self.path(file_name)
-        writer = lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
-        writer.text(path, compression="gzip" if gzip else None)
+        options = _GZIP_OPTIONS if gzip else {}
+        lines.write.mode("overwrite").options(maxRecordsPerFile=0, **options).text(path)
         return path

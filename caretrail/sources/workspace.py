@@ -1,4 +1,4 @@
-"""Fresh folders and intermediate tables in the shared folder that `spark.checkpoint.dir` names."""
+"""Fresh folders and intermediate results in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
 import uuid
@@ -17,13 +17,11 @@ def _local_root() -> str:
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(_local_root())
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,11 +30,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a shared Parquet table and read it from there.
+    """Compute a frame once into a new shared Parquet table, and read it from there.
 
-    This cuts the lineage, survives the loss of executors, and gives later joins a true size.
+    This cuts the lineage, survives the loss of executors, and gives later joins a true size. The
+    table is removed again when the application ends.
     """
     spark = frame.sparkSession
     path = fresh_folder(spark, "staged")
-    frame.write.parquet(path)
+    frame.write.parquet(path, mode="errorifexists")
+    store, written = filesystem.resolve(spark, path)
+    store.deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like `staged`, for rows that must keep their partitions and their order within them."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return frame.checkpoint()

@@ -1,6 +1,7 @@
 """Folders of arriving Parquet files as streams, and backfilling a stream from stored rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ def read_feed(
 
 def _in_batches(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return read_feed(spark, path, schema, max(1, round(files / batches)))
+    return read_feed(spark, path, schema, max(1, math.ceil(files / batches)))
 
 
 def replay_rows(
@@ -40,14 +41,18 @@ def replay_rows(
 
 
 def table_feed(
-    tables: InputFolder, table: Table, output: OutputFolder, batches: int = BACKFILL_BATCHES
+    tables: InputFolder,
+    table: Table,
+    output: OutputFolder,
+    batches: int = BACKFILL_BATCHES,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """An input table as a stream.
+    """The `columns` of an input table, by default all, as a stream in their declared types.
 
     A folder of Parquet files is read in place, and a later run picks up the files added since. A
     table in any other form cannot grow by files, and is replayed from a copy.
     """
-    rows = tables[table.name]
+    rows = tables.scan(table.name, columns or table.columns)
     path = filesystem.join(tables.root, f"{table.name}.parquet")
     if filesystem.is_folder(tables.spark, path):
         return _in_batches(tables.spark, path, rows.schema, batches)

@@ -2,17 +2,18 @@
 
 No row is ever too late, so nothing here has a watermark, and every result is the same for any
 arrival order, batch split or restart. Where a small value per key is enough, it lives in Spark's
-state store and the query emits changed keys. Where one person's state would be unbounded, it lives
-in a stored ledger, which a batch reads with ordinary, splittable joins.
+state store and the query emits changed keys. Where the state is whole rows, or one person's would be
+unbounded, it lives in a stored table, which a batch reads with ordinary, splittable joins.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretrail.features.allow_list import AllowList
 from caretrail.features.builder import earliest_deaths
 from caretrail.features.scopes import last_visits
 from caretrail.frames import Tables, union_all
@@ -25,13 +26,14 @@ from caretrail.functions.dates import (
     visit_days,
     within_days,
 )
+from caretrail.functions.indicators import indicator_name
 from caretrail.functions.numbers import total
 from caretrail.models.risk import RiskModel
 from caretrail.operators.cleaning import clean_table, last_per_key
 from caretrail.operators.codes import all_events
 from caretrail.operators.concepts import ConceptNames, visit_type_counts
-from caretrail.operators.joins import broadcast_if_small, lookup
-from caretrail.schema import Table
+from caretrail.operators.joins import lookup
+from caretrail.schema import LOAD_SEQ, Table
 from caretrail.sources import filesystem
 from caretrail.sources.keyed_table import KeyedTable
 
@@ -94,26 +96,47 @@ def window_visits(
 
 
 def window_codes(
-    feeds: Tables, allow_list: DataFrame, path: str, grid: WindowGrid = FIXED_GRID
+    feeds: Tables, allow_list: AllowList, path: str, grid: WindowGrid = FIXED_GRID
 ) -> MaintainedTable:
     """The count and date range of each allow-listed indicator per person and window, from four feeds."""
+    listed = all_events(allow_list.applied_to(feeds)).dropna(subset=["day", "concept_id"])
+    feature = indicator_name("domain", F.lit("concept"), "concept_id")
     keys = ["person_id", "window_id", "feature"]
-    events = all_events(feeds).where("day IS NOT NULL").withColumn("window_id", grid.window_of("day"))
-    listed = lookup(events, broadcast_if_small(allow_list), ["domain", "concept_id"], "inner")
-    counts = listed.groupBy(*keys).agg(
-        F.count("*").alias("event_rows"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    counts = (
+        listed.withColumns({"window_id": grid.window_of("day"), "feature": feature})
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("event_rows"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
     )
     return _upserted(counts, keys, path)
 
 
+def keyless_rows(spark: SparkSession, table: Table, path: str) -> KeyedTable:
+    """The quarantine of the `cleaned_rows` at `path`: the rows that arrived without a key."""
+    return KeyedTable(spark, filesystem.join(path, "quarantine"), table.ddl)
+
+
 def cleaned_rows(feed: DataFrame, table: Table, path: str) -> MaintainedTable:
-    """A table as `clean_table` leaves it: a late row with a lower `load_seq` replaces the kept one."""
-    return _upserted(clean_table(feed, table), [table.key] if table.deduplicated else [], path)
+    """A table as `clean_table` leaves it: a late row with a lower `load_seq` replaces the kept one.
 
+    The stored table is its own state. A batch reads only its keys and their `load_seq`.
+    """
+    key = table.key
+    kept = KeyedTable(feed.sparkSession, path, table.ddl, [key] if table.deduplicated else [])
+    quarantine = keyless_rows(feed.sparkSession, table, path)
 
-def keyless_rows(feed: DataFrame, table: Table, path: str) -> MaintainedTable:
-    """The quarantine for rows that arrive without a key."""
-    return _upserted(feed.where(F.col(table.key).isNull()), [], path)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        offers = clean_table(batch, table)
+        if table.deduplicated:
+            stored = kept.read_unmerged(batch_id - 1).selectExpr(f"{key} AS _key", f"{LOAD_SEQ} AS _seq")
+            offers = offers.join(stored, F.expr(f"_key = {key} AND _seq <= {LOAD_SEQ}"), "left_anti")
+        kept.upsert(offers, batch_id)
+        quarantine.upsert(batch.where(f"{key} IS NULL"), batch_id)
+
+    return MaintainedTable(feed, kept, apply_batch)
 
 
 def latest_risks(features: DataFrame, model: RiskModel, path: str) -> MaintainedTable:
