@@ -6,8 +6,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
 from caretrail.plans.catalog import all_jobs
 from caretrail.session import build_session
 from caretrail.sources.outputs import OutputFolder
@@ -37,17 +35,18 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="%(default)s")
     else:
-        parser.add_argument(flag, type=str if default is None else type(default), default=default, help="%(default)s")
+        value_type = str if default is None else type(default)
+        parser.add_argument(flag, type=value_type, default=default, help="%(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="caretrail", description="Spark jobs on longitudinal health records.")
+    parser = argparse.ArgumentParser(prog="caretrail", description="Spark jobs on health records.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="the folder with the tables and side files")
-        command.add_argument("--output-dir", help="where the job's outputs and result.parquet go")
+        command.add_argument("--output-dir", help="where the job's outputs and its result go")
         for parameter in _own_parameters(job):
             _add_option(command, parameter.name, parameter.default)
     return parser
@@ -70,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark, job = build_session(), all_jobs()[options.job]
-    result: DataFrame = job(spark, **job_arguments(job, options))
+    result = job(spark, **job_arguments(job, options))
     if options.output_dir:
-        result = OutputFolder(spark, options.output_dir).write_table(result, "result")
+        result = OutputFolder(spark, options.output_dir).write_table(result, f"results/{options.job}")
     result.show(PREVIEW_ROWS)

@@ -13,8 +13,7 @@ from caretrail.concurrency import run_concurrently
 from caretrail.functions.indicators import LIST_PREFIXES, row_indicators
 from caretrail.functions.numbers import constant_array
 from caretrail.operators.joins import collect_if_small
-from caretrail.operators.profiling import numeric_columns
-from caretrail.schema import STRING
+from caretrail.operators.profiling import numeric_columns, text_columns
 
 # A layout travels to every task, so its size is checked. Beyond this, `multi_hot` still works.
 MAX_LAYOUT_ENTRIES = 1_000_000
@@ -44,7 +43,7 @@ def _fit_indicators(rows: DataFrame, min_rows: int) -> list[str]:
 
 def _fit_categories(rows: DataFrame) -> dict[str, list[str]]:
     """The sorted values of each text column."""
-    texts = [name for name, data_type in rows.dtypes if data_type == STRING]
+    texts = text_columns(rows)
     if not texts:
         return {}
     entries = _collect_entries(rows.select(F.posexplode(F.array(*texts))).dropna().distinct())
@@ -83,8 +82,9 @@ class FeatureLayout:
         return [*self.numeric, *self.categories, *self.indicators]
 
     def _with_indicator_vector(self, rows: DataFrame) -> DataFrame:
-        encoder = CountVectorizerModel.from_vocabulary(self.indicators, "_members", "_indicators", binary=True)
-        return encoder.transform(rows.withColumn("_members", row_indicators(_list_columns(rows)))).drop("_members")
+        encoder = CountVectorizerModel.from_vocabulary(self.indicators, "_names", "_indicators", binary=True)
+        named = rows.withColumn("_names", row_indicators(_list_columns(rows)))
+        return encoder.transform(named).drop("_names")
 
     def with_indicator_indices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the ascending positions in `indicators` of those that a row has."""

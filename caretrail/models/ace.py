@@ -1,9 +1,9 @@
 """Ranking predictors by alternating conditional expectations (Breiman and Friedman, 1985).
 
-ACE looks for a transformation of the label and one of each predictor such that the predictors'
-transformations add up to the label's as closely as possible. A label with two values has only one
-standardized transformation. What remains is to set each predictor's transformation, again and again,
-to the expectation of what the others leave unexplained, given that predictor.
+ACE looks for a transformation of the label and one of each predictor, all with mean 0, such that the
+predictors' transformations add up to the label's as closely as possible. A label with two values has
+only one standardized transformation. What remains is to set each predictor's transformation, again
+and again, to the expectation of what the others leave unexplained, given that predictor.
 
 A transformation is one effect per cell: a quantile bin of a number, a category, or the presence of
 an indicator. Updating predictors one at a time would cost a pass over the table for each of
@@ -12,6 +12,7 @@ combine these updates so that they reach the same fixed point.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from caretrail.features.layout import FeatureLayout
 from caretrail.frames import local_frame
 from caretrail.functions.numbers import constant_array
+from caretrail.models.training import ClassCounts
 from caretrail.operators.ordering import with_position
 from caretrail.sources.workspace import staged
 
@@ -36,33 +38,42 @@ class _CellTable:
     """Examples as `(label, cells)`. `owners` holds, for every cell, the number of its predictor."""
 
     rows: DataFrame
+    row_count: int
     owners: np.ndarray
 
     def sums(self, value: Column) -> np.ndarray:
         """The sum of a value over the rows of every cell."""
-        cells = self.rows.withColumn("value", value).select(F.explode("cells").alias("cell"), "value")
+        cells = self.rows.withColumn("value", value).selectExpr("explode(cells) AS cell", "value")
         found = cells.groupBy("cell").sum("value").toArrow()
         return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(self.owners))
 
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return self.sums(F.lit(1))
+
     def explained(self, effects: np.ndarray) -> np.ndarray:
-        """Per cell, the sum over its rows of all of those rows' effects."""
+        """Per cell, the sum over its rows of how far each row's effects add up to more than the mean."""
         table = constant_array(effects.tolist())
-        return self.sums(F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + table[cell]))
+        sums = self.sums(F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + table[cell]))
+        return sums - self.sizes * (self.sizes @ effects) / self.row_count
+
+    def per_predictor(self, cell_values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners, cell_values)
 
 
 def _bin_of(value: Column, edges: list[float]) -> Column:
     return F.array_size(F.filter(constant_array(edges), lambda edge: edge < value))
 
 
-def _to_cells(examples: DataFrame, layout: FeatureLayout) -> _CellTable:
+def _to_cells(examples: DataFrame, row_count: int, layout: FeatureLayout) -> _CellTable:
     scalars = layout.scalar_values(examples)
     shares = constant_array([index / BINS for index in range(1, BINS)])
-    numbers = scalars[: len(layout.numeric)]
-    quantiles = examples.agg(F.array(*[F.percentile_approx(value, shares) for value in numbers])).first()[0]
+    sketches = [F.percentile_approx(value, shares) for value in scalars[: len(layout.numeric)]]
+    quantiles = examples.agg(*sketches).first() if sketches else []
     codes = [range(len(texts)) for texts in layout.categories.values()]
 
     owners, cells = [], []
-    for number, (value, cuts) in enumerate(zip(scalars, [*quantiles, *codes])):
+    for number, (value, cuts) in enumerate(zip(scalars, [*quantiles, *codes], strict=True)):
         edges = sorted(set(cuts or []))
         cells.append(_bin_of(value, edges) + len(owners))
         owners += [number] * (len(edges) + 1)
@@ -71,13 +82,13 @@ def _to_cells(examples: DataFrame, layout: FeatureLayout) -> _CellTable:
 
     indexed = layout.with_indicator_indices(examples, "_present")
     rows = indexed.select("label", F.concat(F.array(*cells), present).alias("cells"))
-    return _CellTable(staged(rows), np.array(owners))
+    return _CellTable(staged(rows), row_count, np.array(owners))
 
 
-def _backfit(table: _CellTable, target: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _backfit(table: _CellTable, target: np.ndarray) -> np.ndarray:
     """The effects at which no cell's conditional expectation has anything left to add."""
     effects, unexplained = np.zeros_like(target), target.copy()
-    direction = unexplained / (sizes + PRIOR_ROWS)
+    direction = unexplained / (table.sizes + PRIOR_ROWS)
     remaining = initial = unexplained @ direction
     for _ in range(MAX_PASSES):
         if remaining <= TOLERANCE * initial:
@@ -86,35 +97,36 @@ def _backfit(table: _CellTable, target: np.ndarray, sizes: np.ndarray) -> np.nda
         step = remaining / (direction @ response)
         effects += step * direction
         unexplained -= step * response
-        expectation = unexplained / (sizes + PRIOR_ROWS)
+        expectation = unexplained / (table.sizes + PRIOR_ROWS)
         remaining, before = unexplained @ expectation, remaining
         direction = expectation + remaining / before * direction
     return effects
 
 
+def _strengths(table: _CellTable, effects: np.ndarray) -> np.ndarray:
+    shares = table.sizes / table.row_count
+    variances = table.per_predictor(shares * effects**2) - table.per_predictor(shares * effects) ** 2
+    return np.sqrt(np.maximum(variances, 0))
+
+
+def _maximal_correlations(table: _CellTable, target: np.ndarray) -> np.ndarray:
+    within_cells = table.per_predictor(target**2 / np.maximum(table.sizes, 1))
+    # The rows that lack an indicator are one more cell, whose target sum is the opposite of the rest.
+    lacking = np.maximum(table.row_count - table.per_predictor(table.sizes), 1)
+    return np.sqrt((within_cells + table.per_predictor(target) ** 2 / lacking) / table.row_count)
+
+
 def rank_by_ace(examples: DataFrame, layout: FeatureLayout) -> DataFrame:
     """`(position, feature, strength, maximal_correlation)` for every predictor, strongest first.
 
     `strength` is the standard deviation of the predictor's transformation in the joint fit.
     `maximal_correlation` is what ACE reaches with that predictor alone.
     """
-    table = _to_cells(examples, layout)
-    sizes, positives = table.sums(F.lit(1)), table.sums(F.col("label"))
-
-    def per_predictor(cell_values: np.ndarray) -> np.ndarray:
-        return np.bincount(table.owners, cell_values, len(layout.names))
-
-    rows, rate = table.rows.selectExpr("greatest(count(*), 1)", "nvl(avg(label), 0D)").first()
-    target = (positives - rate * sizes) / (np.sqrt(rate * (1 - rate)) or 1)
-    effects = _backfit(table, target, sizes)
-
-    variance = per_predictor(sizes * effects**2) / rows - (per_predictor(sizes * effects) / rows) ** 2
-    # The rows that lack an indicator are one more cell, whose target sum is the opposite of the rest.
-    absent = per_predictor(target) ** 2 / np.maximum(rows - per_predictor(sizes), 1)
-    alone = (per_predictor(target**2 / np.maximum(sizes, 1)) + absent) / rows
-    ranking = local_frame(
-        examples.sparkSession,
-        list(zip(layout.names, np.sqrt(np.maximum(variance, 0)).tolist(), np.sqrt(alone).tolist())),
-        "feature string, strength double, maximal_correlation double",
-    )
+    counts = ClassCounts.of(examples)
+    table = _to_cells(examples, max(counts.rows, 1), layout)
+    rate = counts.positives / table.row_count
+    target = table.sums((F.col("label") - rate) / ((rate * (1 - rate)) ** 0.5 or 1)).astype(float)
+    figures = _strengths(table, _backfit(table, target)), _maximal_correlations(table, target)
+    ddl = "feature string, strength double, maximal_correlation double"
+    ranking = local_frame(examples.sparkSession, list(zip(layout.names, *figures, strict=True)), ddl)
     return with_position(ranking, [F.desc("strength"), "feature"])

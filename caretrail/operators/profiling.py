@@ -25,9 +25,13 @@ def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [field.name for field in fields if field.name not in exclude]
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+
+
 def per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
     """One scan, and one row for each column of `figures`, which holds its named SQL aggregates."""
-    entries = [f"struct({sql_text(name)} AS column_name, {aggregates})" for name, aggregates in figures.items()]
+    entries = [f"struct({sql_text(name)} AS column_name, {wanted})" for name, wanted in figures.items()]
     return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
 
 
@@ -58,7 +62,7 @@ def _frequency_figures() -> list[Column]:
 
 def describe_texts(rows: DataFrame) -> DataFrame:
     """Per text column: nulls, values, exact distinct values, and the most frequent one."""
-    columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    columns = text_columns(rows)
     counts = _stacked(rows, [quoted(name) for name in columns], "value").groupBy("entry_no", "value").count()
     return _with_column_names(counts.groupBy("entry_no").agg(*_frequency_figures()), columns)
 
@@ -102,6 +106,10 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def find_constants(rows: DataFrame) -> DataFrame:
     """Per column, whether it holds exactly one value, null counting as one. Needs no distinct count."""
+    # A text is compared with any one value of its column: `min` of a text would rule out generated code.
+    if texts := text_columns(rows):
+        some_row = rows.select(F.struct(*texts)).limit(1).scalar()
+        rows = rows.withColumns({name: F.col(name) == F.nvl(some_row[name], F.lit("")) for name in texts})
 
     def figures(column: str) -> str:
         all_null = f"count(*) > 0 AND count({column}) = 0"
@@ -146,7 +154,8 @@ def find_redundant(rows: DataFrame) -> DataFrame:
         if pair_sizes.get((earlier, later), sizes[later]) == sizes[later]:
             same_as.setdefault(later, earlier)
     findings = [(name, sizes[name], same_as.get(name)) for name in columns]
-    return local_frame(rows.sparkSession, findings, "column_name string, distinct_values bigint, same_as string")
+    ddl = "column_name string, distinct_values bigint, same_as string"
+    return local_frame(rows.sparkSession, findings, ddl)
 
 
 class ColumnRange(NamedTuple):
@@ -171,19 +180,20 @@ def find_narrow_types(rows: DataFrame) -> list[ColumnRange]:
 
     def figures(name: str) -> str:
         column = quoted(name)
-        return f"""min({column}) AS low, max({column}) AS high, every({column} % 1 = 0) AS whole,
-                   every(try_cast(double(float({column})) AS {types[name]}) <=> {column}) AS fits_float,
-                   every(try_cast(double({column}) AS {types[name]}) <=> {column}) AS fits_double"""
+        return f"""struct(min({column}), max({column}), every({column} % 1 = 0),
+                          every(try_cast(double(float({column})) AS {types[name]}) <=> {column}),
+                          every(try_cast(double({column}) AS {types[name]}) <=> {column})) AS {column}"""
 
-    profile = per_column(rows, {name: figures(name) for name in numeric_columns(rows)}).where("low IS NOT NULL")
+    profile = rows.selectExpr(*map(figures, numeric_columns(rows))).first().asDict()
     return [
         ColumnRange(name, float(low), float(high), _narrowest_type(low, high, *fits, types[name]))
-        for name, low, high, *fits in profile.collect()
+        for name, (low, high, *fits) in profile.items()
+        if low is not None
     ]
 
 
 def with_narrow_types(rows: DataFrame, ranges: Sequence[ColumnRange]) -> DataFrame:
-    return rows.withColumns({entry.column_name: F.col(entry.column_name).cast(entry.narrow_type) for entry in ranges})
+    return rows.withColumns({name: F.col(name).cast(narrow_type) for name, *_, narrow_type in ranges})
 
 
 def approx_distinct(column: str) -> Column:

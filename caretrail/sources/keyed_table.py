@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,10 @@ class KeyedTable:
     path: str
     ddl: str
     keys: Sequence[str] = ()
-    compact_every: int = 16
     retain: Callable[[DataFrame], DataFrame] | None = None
 
+    compact_every: ClassVar[int] = 16
+
     def _folder(self, kind: str, version: int) -> str:
         return filesystem.join(self.path, f"{kind}-{version:010d}")
 

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from caretrail.frames import local_frame
 from caretrail.session import build_session
-from tests.records import awkward_records, write_records
+from caretrail.sources.outputs import OutputFolder
+from tests.records import awkward_records, planted_records, write_records
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tiny tables never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -38,11 +43,27 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_records(tmp_path_factory.mktemp("awkward"), **awkward_records())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    return write_records(tmp_path_factory.mktemp("planted"), **planted_records())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_records(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def output(spark, tmp_path) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def frame(spark):
+    """Build a DataFrame from its column definitions and rows."""
+    return lambda ddl, rows: local_frame(spark, list(rows), ddl)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -1,5 +1,7 @@
 """Comparing results, and running SQL definitions in DuckDB."""
 
+import csv
+import gzip
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -28,8 +30,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that rounding errors do not change."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
-    rows = zip(*[column.to_pylist() for column in result.columns]) if isinstance(result, pa.Table) else result
-    return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
+    if isinstance(result, pa.Table):
+        result = zip(*[column.to_pylist() for column in result.columns])
+    return sorted(map(tuple, result), key=lambda row: [_sort_key(value) for value in row])
 
 
 def _sort_key(value) -> tuple:
@@ -62,6 +65,15 @@ def assert_as_defined(result: DataFrame, input_dir: str, name: str) -> None:
     assert_same_rows(result, expected)
 
 
+def read_csv_files(folder: str) -> list[dict[str, str]]:
+    """The records of all CSV files that Spark wrote into a folder, each file with its own header."""
+    records = []
+    for path in sorted(Path(folder).glob("part-*")):
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The area under the ROC curve by its definition, from all pairs of a positive and a negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)

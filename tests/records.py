@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from caretrail.schema import (
     BIGINT,
+    CONDITION,
     DATE,
     DECIMAL,
     DOMAINS,
@@ -41,6 +42,8 @@ FILLERS = {BIGINT: 0, STRING: "x", DATE: date(2010, 1, 1), TIMESTAMP: datetime(2
 FIRST_DAY = date(2009, 6, 1)
 HOT_PERSON = 7
 UNKNOWN_PERSON = 999
+RISKY_CODE = 501
+HARMLESS_CODES = (11, 12, 13, 14)
 CODES = (0, -4, 5, 7, 50, 501, 1000, 2**53 + 1, 2**53 + 2)
 TEXTS = ("", " ", "null", "a", "A", "é", "é", "～", "😀" * 20, "😀" * 51, 'say "x", y', "two\nlines")
 
@@ -53,7 +56,9 @@ def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(filled, schema)
 
 
-def write_records(folder: Path, side_files: dict | None = None, deliveries: dict | None = None, **tables) -> str:
+def write_records(
+    folder: Path, side_files: dict | None = None, deliveries: dict | None = None, **tables: list[dict]
+) -> str:
     """Write all tables of an input folder; those that are not given are empty.
 
     `side_files` maps a file name to its lines, and `deliveries` maps `(file_id, table_name)` to its lines.
@@ -135,8 +140,9 @@ def _delivered_file(generator: random.Random, table: Table, people: list[int]) -
     odd_numbers = ["2.5", "3.5", "-0.5", "2.5" + "0" * 60 + "1", "0" * 50 + "7", "9007199254740993.0", "nan"]
     odd_numbers += [" 7", "+7", "7.", ".5", "1e3", "٣", "7\n", "2147483647.5", "9223372036854775807.4"]
     odd_numbers += ["9223372036854775808", "-9223372036854775808.5", "9" * 18 + ".99999999995", "9" * 45]
+    odd_days = ["2021-02-30", "2020-5-6", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31"]
     odd_values = {
-        DATE: ["2021-02-30", "2020-5-6", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2020-01-01 "],
+        DATE: [*odd_days, "2020-01-01 "],
         TIMESTAMP: ["2020-01-01", "2020-01-01 24:00:00", "2020-01-01 23:59:60", "2020-03-08 02:30:00"],
         STRING: [*TEXTS, "back\\slash\\", '"', '""', ","],
         DECIMAL: [*odd_numbers, "0.00000000005", "0.00000000015", "0.000000000050001"],
@@ -145,8 +151,10 @@ def _delivered_file(generator: random.Random, table: Table, people: list[int]) -
     def text(field: Field) -> str:
         if generator.random() < 0.04:
             return generator.choice(["", *odd_values.get(field.type, odd_numbers)])
-        if field.name in (table.key, "person_id"):
-            return f"{generator.choice(people) if field.name == 'person_id' else generator.randrange(1500, 1700)}.0"
+        if field.name == "person_id":
+            return f"{generator.choice(people)}.0"
+        if field.name == table.key:
+            return f"{generator.randrange(1500, 1700)}.0"
         value = "ok" if field.type == STRING else _value(generator, field)
         return "" if value is None else str(value)[:19]
 
@@ -228,6 +236,10 @@ def awkward_records(seed: int = 1) -> dict:
     generator = random.Random(seed)
     people = [-10, -3, 2**53 + 1, *range(60)]
     visitors = [*people[:-6], UNKNOWN_PERSON]
+    births = [datetime(year, 3, 1) for year in range(1860, 2030, 20)]
+
+    def link_from(number: int) -> int | None:
+        return generator.choices((number - 1, None, number + 2, number), (96, 2, 1, 1))[0]
 
     person = [
         _row(
@@ -238,7 +250,7 @@ def awkward_records(seed: int = 1) -> dict:
             ethnicity_concept_id=generator.choice((None, 0, 9, 10, person_id % 50)),
             race_concept_id=generator.choice((None, 50, 1, 8515, 8516, 8527, 8557, 8657)),
             year_of_birth=generator.choice((None, 0, 1, 10_000, 2030, *range(1920, 2000, 7))),
-            birth_datetime=generator.choice((None, *[datetime(year, 3, 1) for year in range(1860, 2030, 20)])),
+            birth_datetime=generator.choice((None, *births)),
         )
         for person_id in people
     ]
@@ -249,7 +261,7 @@ def awkward_records(seed: int = 1) -> dict:
             visit_occurrence_id=number if generator.random() < 0.95 else generator.randrange(1600),
             person_id=HOT_PERSON if number >= 350 else generator.choice(visitors),
             visit_concept_id=generator.randrange(7),
-            preceding_visit_occurrence_id=generator.choices((number - 1, None, number + 2, number), (96, 2, 1, 1))[0],
+            preceding_visit_occurrence_id=link_from(number),
         )
         for number in (*range(900), *range(1550, 1600))
     ]
@@ -268,9 +280,10 @@ def awkward_records(seed: int = 1) -> dict:
         table.name: [event(table, number, generator.choice(visits[:352])) for number in range(250)]
         for table in (*[domain.table for domain in DOMAINS], MEASUREMENT)
     }
-    events[DOMAINS[0].table.name] += [event(DOMAINS[0].table, number, visits[400]) for number in range(300, 1100)]
+    events[CONDITION.name] += [event(CONDITION, number, visits[400]) for number in range(300, 1100)]
     periods = [
-        _row(generator, OBSERVATION_PERIOD, observation_period_id=number % 60, person_id=generator.choice(visitors))
+        _row(generator, OBSERVATION_PERIOD, person_id=generator.choice(visitors))
+        | {OBSERVATION_PERIOD.key: number % 60}
         for number in range(70)
     ]
     sequenced = {VISIT.name: visits, OBSERVATION_PERIOD.name: periods, **events}
@@ -282,3 +295,51 @@ def awkward_records(seed: int = 1) -> dict:
         "side_files": SIDE_FILES,
         "deliveries": _deliveries(generator, visitors),
     }
+
+
+def planted_records(seed: int = 2) -> dict:
+    """1,200 people over three windows, whose deaths follow from their age and from `RISKY_CODE`.
+
+    Odd rows are mixed in: repeats, missing birth years, dates and codes, an unknown person, and a
+    race and an event type that only a test person has. The fourth window has no death.
+    """
+    generator = random.Random(seed)
+    person, visits, conditions, death = [], [], [], []
+    for person_id in range(1, 1201):
+        born = generator.randrange(1920, 1990)
+        person.append(
+            {
+                "person_id": person_id,
+                "year_of_birth": born if person_id % 97 else None,
+                "gender_concept_id": generator.choice((8507, 8532)),
+                "race_concept_id": 8557 if person_id == 5 else generator.choice((None, 8515, 8527)),
+            }
+        )
+        for window in sorted(generator.sample(range(3), generator.randint(1, 2))):
+            day = FIRST_DAY + timedelta(180 * window + generator.randrange(3))
+            sick = generator.random() < 0.2
+            visits.append({"person_id": person_id, "visit_start_date": day, "visit_concept_id": 2})
+            for code in (RISKY_CODE if sick else None, generator.choice(HARMLESS_CODES)):
+                conditions.append(
+                    {"person_id": person_id, "condition_start_date": day, "condition_concept_id": code}
+                )
+            if generator.random() < 0.02 + 0.6 * sick + 0.35 * (born < 1940):
+                death.append({"person_id": person_id, "death_date": day + timedelta(30)})
+                break
+
+    visits += [
+        {"person_id": 1, "visit_start_date": None},
+        {"person_id": 2, "visit_start_date": FIRST_DAY + timedelta(700)},
+        {"person_id": -1, "visit_start_date": FIRST_DAY - timedelta(99)},
+    ]
+    conditions += [row | {"condition_type_concept_id": 77} for row in conditions if row["person_id"] == 5]
+    return {
+        "person": person,
+        "concept": _concepts(generator),
+        "death": death + death[:3],
+        VISIT.name: _with_repeats(generator, [row | {VISIT.key: index} for index, row in enumerate(visits)]),
+        CONDITION.name: _with_repeats(generator, conditions),
+        "side_files": {
+            "allow_list.txt": [f"condition_concept_{code}" for code in (RISKY_CODE, *HARMLESS_CODES)]
+        },
+    }
