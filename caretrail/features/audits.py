@@ -28,8 +28,8 @@ def days_to_death(tables: Tables, cap: int) -> DataFrame:
 
     Survivors get the cap, so these columns give the label away and must never feed a model.
     """
-    latest = _all_records(tables).groupBy("person_id")
-    latest = latest.agg(*[F.expr(f"max(IF(domain = '{name}', day, NULL)) AS last_{name}") for name in _SOURCE_TABLES])
+    last_days = [F.expr(f"max(IF(domain = '{name}', day, NULL)) AS last_{name}") for name in _SOURCE_TABLES]
+    latest = _all_records(tables).groupBy("person_id").agg(*last_days)
     people = tables[PERSON.name].join(earliest_deaths(tables[DEATH.name]), "person_id", "left")
     return people.join(latest, "person_id", "left").selectExpr(
         "person_id",
@@ -48,24 +48,30 @@ def sweep_lookbacks(tables: Tables, lengths: Sequence[int], horizon_days: int) -
     side and become rows only at the end.
     """
     lengths = sorted(set(lengths))
-    scope = Lookback(last_visits(tables[VISIT.name]), lengths[-1])
+    keys = ("person_id", "anchor_date")
     per_id = (
-        scope.place(_all_records(tables))
-        .groupBy(*scope.keys, "domain", "concept_id")
+        Lookback(last_visits(tables[VISIT.name]), lengths[-1])
+        .place(_all_records(tables))
+        .groupBy(*keys, "domain", "concept_id")
         .agg(*[F.expr(f"count_if(datediff(anchor_date, day) < {days}) AS rows_{days}") for days in lengths])
     )
 
     def figures(days: int) -> str:
-        rows = [f"sum(IF(domain = '{domain.name}', rows_{days}, 0)) AS {domain.name}_rows" for domain in DOMAINS]
-        return f"""struct({days} AS lookback_days,
-                          count_if(domain = 'visit' AND rows_{days} > 0) AS number_of_visits,
-                          {", ".join(rows)},
-                          count(IF(domain <> 'visit' AND rows_{days} > 0, concept_id, NULL)) AS distinct_codes)"""
-
-    sweep = F.expr(f"array({', '.join(map(figures, lengths))})").alias("sweep")
-    known = per_id.groupBy(*scope.keys).agg(sweep).join(tables[PERSON.name].select("person_id"), "person_id")
-    return known.join(earliest_deaths(tables[DEATH.name]), "person_id", "left").select(
-        "person_id", F.inline("sweep"), outcome_label("anchor_date", "death_date", horizon_days).alias(LABEL)
+        rows = f"rows_{days}"
+        fields = [
+            f"{days} AS lookback_days",
+            f"count_if(domain = 'visit' AND {rows} > 0) AS number_of_visits",
+            *[f"sum(IF(domain = '{domain.name}', {rows}, 0)) AS {domain.name}_rows" for domain in DOMAINS],
+            f"count(IF(domain <> 'visit' AND {rows} > 0, concept_id, NULL)) AS distinct_codes",
+        ]
+        return f"struct({', '.join(fields)})"
+
+    sweeps = per_id.groupBy(*keys).agg(F.expr(f"array({', '.join(map(figures, lengths))}) AS sweep"))
+    label = outcome_label("anchor_date", "death_date", horizon_days).alias(LABEL)
+    return (
+        sweeps.join(tables[PERSON.name], "person_id", "left_semi")
+        .join(earliest_deaths(tables[DEATH.name]), "person_id", "left")
+        .select("person_id", F.inline("sweep"), label)
     )
 
 
@@ -74,7 +80,7 @@ def audit_window_losses(tables: Tables, grid: WindowGrid) -> DataFrame:
     names = list(_SOURCE_TABLES.values())
     per_window = (
         _all_records(tables)
-        .groupBy("person_id", F.col("day").isNull().alias("undated"), grid.window_of("day").alias("window_id"))
+        .groupBy("person_id", F.isnull("day").alias("undated"), grid.window_of("day").alias("window_id"))
         .agg(*[F.expr(f"count_if(domain = '{source}') AS {name}") for source, name in _SOURCE_TABLES.items()])
     )
     fate = (

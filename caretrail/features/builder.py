@@ -22,6 +22,9 @@ LABEL = "death_in_next_window"
 DEMOGRAPHICS = ("ethnicity_concept_id", "race_concept_id", "gender_concept_id")
 VISIT_TOTALS = ("number_of_visits", "named_visit_count", "visit_duration")
 
+# All that the feature tables read of a visit.
+VISIT_COLUMNS = (VISIT.key, "person_id", "visit_concept_id", "visit_start_date", "visit_end_date")
+
 
 @dataclass(frozen=True)
 class Measure:

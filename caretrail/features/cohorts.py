@@ -1,17 +1,19 @@
 """Choosing the people and dates that a model learns from, and the demographic baseline's predictors."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.features.builder import earliest_deaths
+from caretrail.features.builder import VISIT_COLUMNS, earliest_deaths
 from caretrail.frames import Tables, union_all
 from caretrail.functions.dates import HORIZON_DAYS, exact_age
 from caretrail.functions.numbers import flag
 from caretrail.operators.joins import lookup
 from caretrail.operators.sampling import exact_sample, seeded_draw
 from caretrail.schema import DEATH, LOAD_SEQ, PERSON, VISIT
+from caretrail.sources.workspace import staged
 
 CONTROL_SAMPLE_SIZE = 30_000
 CONTROL_SEED = 42
@@ -20,8 +22,6 @@ CONTROL_SEED = 42
 FLAGGED_CODES = {"gender": (8532,), "race": (8516, 8515, 8527, 8557, 8657)}
 FLAGS = tuple(f"{trait}_{code}" for trait, codes in FLAGGED_CODES.items() for code in codes)
 
-_SAMPLED_VISIT_COLUMNS = ("person_id", VISIT.key, "visit_concept_id", "visit_start_date", "visit_end_date", LOAD_SEQ)
-
 
 def _near_death(days: int) -> Column:
     return F.datediff("death_date", "visit_start_date") <= days
@@ -74,7 +74,7 @@ class ValueRange:
     high: float | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> "ValueRange":
+    def fit(cls, rows: DataFrame, column: str) -> Self:
         return cls(*rows.agg(F.min(column), F.max(column)).first())
 
     def scale(self, column: str) -> Column:
@@ -98,9 +98,9 @@ def downsample_controls(
     With `unit="row"` the sample is `size` visit rows, a person without visits taking up one place.
     Controls then lose part of their history; `unit="person"` draws `size` people and keeps them whole.
     """
-    visits = tables[VISIT.name].select(*_SAMPLED_VISIT_COLUMNS)
-    people, deaths = tables[PERSON.name].select("person_id"), tables[DEATH.name].select("person_id").distinct()
-    cases, controls = (people.join(deaths, "person_id", how) for how in ("left_semi", "left_anti"))
+    visits = tables[VISIT.name].select(*VISIT_COLUMNS, LOAD_SEQ)
+    people = staged(mark_cases(tables[PERSON.name].select("person_id"), tables[DEATH.name]))
+    cases, controls = (people.where(side).drop("is_case") for side in ("is_case", "NOT is_case"))
 
     def visits_of(group: DataFrame) -> DataFrame:
         return lookup(visits, group, "person_id", "left_semi")

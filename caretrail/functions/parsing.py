@@ -60,8 +60,8 @@ def parse_value(column: str, data_type: str) -> Column:
     text = quoted(column)
     if data_type == STRING:
         return F.expr(text)
-    if data_type in _CALENDAR_FORMS:
-        return F.expr(f"IF({text} RLIKE r'{_CALENDAR_FORMS[data_type]}', try_cast({text} AS {data_type}), NULL)")
+    if form := _CALENDAR_FORMS.get(data_type):
+        return F.expr(f"IF({text} RLIKE r'{form}', try_cast({text} AS {data_type}), NULL)")
     scale = _SCALES[data_type]
     # Past the digit that decides the rounding, all that matters is whether anything but zeros follows.
     shortened = rf"regexp_replace({text}, r'(?<=\.[0-9]{{{scale + 1}}})0*+[1-9][0-9]*+', '1')"

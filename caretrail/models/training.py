@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from caretrail.concurrency import MAX_CONCURRENT_ACTIONS
 from caretrail.features.layout import FeatureLayout
 from caretrail.sources.workspace import checkpointed
 
@@ -19,10 +20,13 @@ _MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
-def task_count(rows: DataFrame, row_count: int) -> int:
-    """The number of partitions over which a trainer should make its many passes."""
+def task_count(rows: DataFrame, row_count: int, concurrent_fits: int = 1) -> int:
+    """The number of partitions over which a trainer should make its many passes.
+
+    Every partition ships its own statistics in every pass, so there are just enough to keep the cores busy.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    busy = min(cores, math.ceil(2 * cores / concurrent_fits), math.ceil(row_count / _MIN_ROWS_PER_TASK))
     return max(1, busy, math.ceil(row_count / _MAX_ROWS_PER_TASK))
 
 
@@ -72,3 +76,8 @@ class TrainingSet:
         placed = examples.repartition(task_count(examples, counts.rows), *identity)
         vectors = layout.vectorize(placed.sortWithinPartitions(*identity)).select(*kept, "features")
         return cls(layout, checkpointed(vectors), counts)
+
+    def shared_by(self, fits: int) -> Self:
+        """The same rows in fewer partitions, for each of several fits that run side by side."""
+        tasks = task_count(self.vectors, self.counts.rows, min(fits, MAX_CONCURRENT_ACTIONS))
+        return replace(self, vectors=self.vectors.coalesce(tasks))

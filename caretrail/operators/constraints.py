@@ -3,7 +3,6 @@
 Every check counts violations and carries on; `enforce` turns a report into a failure.
 """
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,33 +66,32 @@ def enforce(report: DataFrame, failed: str = "violations > 0") -> DataFrame:
     return report
 
 
-def check_primary_keys(tables: Tables, checked: Iterable[Table] = KEYED_TABLES) -> DataFrame:
+def check_primary_keys(tables: Tables) -> DataFrame:
     """Null and repeated keys per table: as given (stage `raw`), and as cleaning leaves them (`cleaned`).
 
     One count of the rows per key serves both, as cleaning leaves a key none, one or all of them.
     """
-    checked = list(checked)
+    checked = list(enumerate(KEYED_TABLES))
     keys = union_all(
-        tables[table.name].selectExpr(f"{index} AS table_no", f"{table.key} AS key")
-        for index, table in enumerate(checked)
+        tables[table.name].selectExpr(f"{number} AS table_no", f"{table.key} AS key")
+        for number, table in checked
     )
-    deduplicated = F.col("table_no").isin([index for index, table in enumerate(checked) if table.deduplicated])
+    deduplicated = F.col("table_no").isin([number for number, table in checked if table.deduplicated])
     lost, rows = F.col("key").isNull(), F.col("rows")
-    kept = F.when(lost, 0).when(deduplicated, 1).otherwise(F.col("raw"))
     counts = (
         keys.groupBy("table_no", "key")
         .agg(F.count("*").alias("raw"))
-        .withColumn("cleaned", kept)
+        .where("key IS NULL OR raw > 1")
+        .withColumn("cleaned", F.when(lost, 0).when(deduplicated, 1).otherwise(F.col("raw")))
         .unpivot(["table_no", "key"], ["raw", "cleaned"], "stage", "rows")
-        .where(lost | (rows > 1))
         .groupBy("table_no", "stage")
         .agg(
             total(F.when(lost, rows)).alias("null_key_rows"),
-            F.count("key").alias("repeated_keys"),
+            F.count_if(~lost & (rows > 1)).alias("repeated_keys"),
             total(F.when(~lost, rows - 1)).alias("surplus_rows"),
         )
     )
-    stages = [(index, table.name, stage) for index, table in enumerate(checked) for stage in ("raw", "cleaned")]
+    stages = [(number, table.name, stage) for number, table in checked for stage in ("raw", "cleaned")]
     expected = local_frame(keys.sparkSession, stages, "table_no int, table_name string, stage string")
     passed = F.expr("null_key_rows = 0 AND repeated_keys = 0")
     return completed(counts, expected).drop("table_no").withColumn("passed", passed)
@@ -155,7 +153,8 @@ def check_concept_values(concept: DataFrame) -> DataFrame:
 
 
 def _per_table_column(tables: Tables, figures: dict[str, dict[str, str]]) -> DataFrame:
-    return stack_reports({name: per_column(tables[name], wanted) for name, wanted in figures.items() if wanted})
+    reports = {name: per_column(tables[name], wanted) for name, wanted in figures.items() if wanted}
+    return stack_reports(reports)
 
 
 def check_text_lengths(tables: Tables) -> DataFrame:

@@ -9,8 +9,6 @@ from caretrail.frames import quoted, sql_text
 from caretrail.functions.numbers import equal_width_bucket, text_bar
 from caretrail.sources.workspace import staged
 
-_WHOLE_NUMBER = "decimal(30,0)"
-
 
 def bar_histogram(rows: DataFrame, value: str, weight: str | None = None, buckets: int = 9) -> DataFrame:
     """`(bucket, low, high, freq, bar)` for a count of days or years, which the calendar bounds.
@@ -30,19 +28,22 @@ def bar_histogram(rows: DataFrame, value: str, weight: str | None = None, bucket
     )
 
 
+def _truncated(name: str) -> str:
+    """SQL for a numeric column without its fraction, as an exact number, and 0 for null."""
+    return f"CAST(coalesce({quoted(name)} - {quoted(name)} % 1, 0) AS decimal(30,0))"
+
+
 def value_histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """`(column_name, bin, low_edge, high_edge, row_count)` for each column of `bins`, empty bins included.
 
     Nulls count as 0 and fractions are cut off, so that bins are found in exact integer arithmetic.
     The last bin includes its high edge. A constant column gets a range of width 1 around its value.
     """
-    entries = ", ".join(
-        f"{sql_text(name)}, {count}, CAST(coalesce({quoted(name)} - {quoted(name)} % 1, 0) AS {_WHOLE_NUMBER})"
-        for name, count in bins.items()
-    )
+    entries = ", ".join(f"{sql_text(name)}, {count}, {_truncated(name)}" for name, count in bins.items())
     values = rows.selectExpr(f"stack({len(bins)}, {entries}) AS (column_name, bins, value)")
     counts = staged(values.groupBy("column_name", "bins", "value").count())
-    ranges = counts.groupBy("column_name", "bins").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = F.min("value").alias("low"), F.max("value").alias("high")
+    ranges = counts.groupBy("column_name", "bins").agg(*extremes)
 
     low, high, count, index = F.col("low"), F.col("high"), F.col("bins"), F.col("bin")
     constant = low == high

@@ -58,7 +58,7 @@ def find_heavy_keys(
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_keys: DataFrame | None, salt: Column
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_keys: DataFrame, salt: Column
 ) -> DataFrame:
     """`left LEFT JOIN right`, where `right` may have any number of rows per key.
 
@@ -66,8 +66,6 @@ def salted_left_join(
     dealt into chunks by `salt`, and a left row is repeated once per chunk of its key, so the rows
     that a heavy key produces are spread over many tasks.
     """
-    if heavy_keys is None:
-        return left.join(right, list(keys), "left")
     own_chunk = F.expr("pmod(hash(_salt), nvl(_chunks, 1))")
     every_chunk = F.expr("explode(sequence(0, nvl(_chunks, 1) - 1))")
     dealt = lookup(right.withColumn("_salt", salt), heavy_keys, keys)

@@ -88,7 +88,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     # `digits` keeps apart the integers above 2^53 that share a double.
     counts = _stacked(rows, entries, "value, digits").groupBy("entry_no", "value", "digits").count()
-    weighted = counts.selectExpr("*", "IF(value IS NULL, 0, count) AS weight", "nvl(value * count, 0) AS mass")
+    weighted = counts.selectExpr("*", "nvl2(value, count, 0) AS weight", "nvl(value * count, 0) AS mass")
     ranked = running_totals(weighted, ["value", "digits"], {"seen": "weight", "sum": "mass"}, by=["entry_no"])
 
     mean = F.try_divide("sum_total", "seen_total")

@@ -24,30 +24,27 @@ def is_test_person() -> Column:
     return F.col("person_id") % TEST_MODULUS == 0
 
 
-def _shuffled_within_class(rows: DataFrame, key: str, label: str, seed: int) -> DataFrame:
-    classes = rows.groupBy(key).agg(F.max(label).alias(label))
-    return numbered(classes, [F.xxhash64(F.lit(seed), key), key], "_draw", by=[label])
+def _shuffled_within_class(rows: DataFrame, seed: int) -> DataFrame:
+    """Each person with their class, which is their highest `label`, and their number `_draw` in it."""
+    people = rows.groupBy("person_id").agg(F.max("label").alias("label"))
+    return numbered(people, [F.xxhash64(F.lit(seed), "person_id"), "person_id"], "_draw", by=["label"])
 
 
-def assign_folds(
-    rows: DataFrame, folds: int = FOLDS, seed: int = SEED, key: str = "person_id", label: str = "label"
-) -> DataFrame:
-    """`(key, label, fold)`, a key's class being its highest label. A class's folds differ by one at most."""
+def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """`(person_id, label, fold)` for the people of labelled rows. A class's folds differ by one at most."""
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
     fold = ((F.col("_draw") - 1) % folds).cast("int")
-    return _shuffled_within_class(rows, key, label, seed).select(key, label, fold.alias("fold"))
+    return _shuffled_within_class(rows, seed).select("person_id", "label", fold.alias("fold"))
 
 
-def assign_holdout(
-    rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, key: str = "person_id", label: str = "label"
-) -> DataFrame:
-    """`(key, label, split)`: `share` of each class's keys, to the nearest one, are `valid`, the rest `train`."""
+def assign_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
+    """`(person_id, label, split)`: `valid` for `share` of each class, to the nearest person, else `train`."""
     if not 0 <= share <= 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
     quota = F.round(F.col("_draw_total") * F.lit(Decimal(f"{share:.12f}")))
     split = F.when(F.col("_draw") <= quota, "valid").otherwise("train")
-    return _shuffled_within_class(rows, key, label, seed).select(key, label, split.alias("split"))
+    return _shuffled_within_class(rows, seed).select("person_id", "label", split.alias("split"))
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -77,8 +74,8 @@ def exact_sample(pool: DataFrame, draw: Column, size: int, estimated_rows: int)
         whole_pool = share >= 1
         cutoff = f"{int(min(share, 1) * 16**_CUTOFF_DIGITS):0{_CUTOFF_DIGITS}x}"
         candidates = pool if whole_pool else pool.where(draw < cutoff)
-        entries = candidates.groupBy(*pool.columns).agg(F.count("*").alias("_copies")).withColumn("_draw", draw)
-        ranked = running_totals(entries, ["_draw"], {"_taken": "_copies"})
+        entries = candidates.groupBy(*pool.columns).agg(F.count("*").alias("_copies"))
+        ranked = running_totals(entries.withColumn("_draw", draw), ["_draw"], {"_taken": "_copies"})
         if whole_pool or not ranked.where(F.col("_taken_total") >= size).isEmpty():
             break
         share *= 4

@@ -1,38 +1,19 @@
-"""The joined tables of the warehouse: the visit spine, the person profile and the wide table."""
-
-from collections.abc import Sequence
-from typing import NamedTuple
+"""The visit spine, which joins people, visits and deaths, and its summary per person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.concurrency import map_concurrently, run_concurrently
+from caretrail.concurrency import run_concurrently
 from caretrail.frames import Tables
 from caretrail.functions.dates import calendar_age, visit_days
 from caretrail.functions.numbers import total
 from caretrail.operators.cleaning import cleaned
 from caretrail.operators.concepts import VISIT_TYPE_COUNTS, ConceptNames, visit_type_counts
-from caretrail.operators.joins import find_heavy_keys, salted_left_join
-from caretrail.schema import (
-    CONCEPT,
-    CONDITION,
-    DEATH,
-    DRUG,
-    LOAD_SEQ,
-    MEASUREMENT,
-    OBSERVATION,
-    OBSERVATION_PERIOD,
-    PERSON,
-    PROCEDURE,
-    VISIT,
-    Table,
-)
+from caretrail.operators.record_joins import BY_PERSON, Part, RecordJoins
+from caretrail.schema import CONCEPT, DEATH, PERSON, VISIT
 
 LAST_YEAR_DAYS = 365
 
-BY_PERSON = ("person_id",)
-BY_VISIT = ("person_id", "visit_occurrence_id")
-
 PERSON_COLUMNS = (
     "person_id",
     "year_of_birth",
@@ -45,52 +26,25 @@ PERSON_COLUMNS = (
     "race_concept_name",
 )
 
-# Where two tables of the wide table have a column of the same name, the earlier one here supplies it.
-_PRECEDENCE = (PERSON, VISIT, CONDITION, OBSERVATION, OBSERVATION_PERIOD, MEASUREMENT, PROCEDURE, DRUG, DEATH)
-_NOT_IN_WIDE_TABLE = (
-    LOAD_SEQ,
-    "death_datetime",
-    "observation_event_id",
-    "obs_event_field_concept_id",
-    "value_as_datetime",
-)
-
-
-class _Part(NamedTuple):
-    """The `columns` of a cleaned table, to be joined on `keys`."""
-
-    table: Table
-    keys: tuple[str, ...]
-    columns: Sequence[str]
-
-    def heavy_keys(self, tables: Tables) -> DataFrame | None:
-        return find_heavy_keys(cleaned(tables, self.table, *self.keys), self.keys)
-
-    def attach_to(self, rows: DataFrame, tables: Tables, heavy_keys: DataFrame | None) -> DataFrame:
-        own_rows = cleaned(tables, self.table, *self.keys, *self.columns).dropna(subset=list(self.keys))
-        # Copies of a row differ only by their place in the scan, which a retried task finds again.
-        salt = F.col(self.table.key) if self.table.deduplicated else F.monotonically_increasing_id()
-        return salted_left_join(rows, own_rows, self.keys, heavy_keys, salt)
-
 
 def build_spine(tables: Tables) -> DataFrame:
     """One row per person, cleaned visit and death report, with nulls where a person has none."""
-    ids_and_dates = (VISIT.key, "preceding_visit_occurrence_id", "visit_start_date", "visit_end_date")
+    link_and_dates = ("preceding_visit_occurrence_id", "visit_start_date", "visit_end_date")
     other_codes = ("visit_type_concept_id", "discharge_to_concept_id")
-    visits = _Part(VISIT, BY_PERSON, (*ids_and_dates, "visit_concept_id", *other_codes))
-    deaths = _Part(DEATH, BY_PERSON, ("death_date", "death_datetime", "death_type_concept_id"))
+    visits = Part(VISIT, BY_PERSON, (*link_and_dates, "visit_concept_id", *other_codes))
+    deaths = Part(DEATH, BY_PERSON, ("death_date", "death_datetime", "death_type_concept_id"))
 
     people = tables[PERSON.name]
-    names, frequent_visitors, often_reported = run_concurrently(
+    names, joins = run_concurrently(
         people.sparkSession,
         lambda: ConceptNames(tables[CONCEPT.name]),
-        lambda: visits.heavy_keys(tables),
-        lambda: deaths.heavy_keys(tables),
+        lambda: RecordJoins(tables, [deaths, visits]),
     )
-    rows = deaths.attach_to(names.with_race_name(people).select(*PERSON_COLUMNS), tables, often_reported)
-    return names.with_visit_name(visits.attach_to(rows, tables, frequent_visitors)).select(
+    rows = joins.attach(names.with_race_name(people).select(*PERSON_COLUMNS), [deaths, visits])
+    return names.with_visit_name(joins.unpacked(rows)).select(
         *PERSON_COLUMNS,
-        *ids_and_dates,
+        VISIT.key,
+        *link_and_dates,
         F.coalesce("visit_end_date", "visit_start_date").alias("filled_end_date"),
         visit_days().alias("visit_duration"),
         "visit_concept_id",
@@ -146,41 +100,3 @@ def profile_people(tables: Tables) -> DataFrame:
         (F.col("stay_days_last_year") / (LAST_YEAR_DAYS / 100)).alias("stay_percent_last_year"),
         calendar_age("death_datetime").alias("age_at_death"),
     )
-
-
-def _wide_column_sources() -> dict[str, Table]:
-    sources = {}
-    for table in _PRECEDENCE:
-        for column in table.columns:
-            if column not in _NOT_IN_WIDE_TABLE:
-                sources.setdefault(column, table)
-    return sources
-
-
-def denormalize(tables: Tables, drugs_by_visit: bool = False) -> DataFrame:
-    """Every combination of a person's cleaned records, as one wide table.
-
-    Conditions, observations, measurements and procedures attach to their visit. Periods, death
-    reports and, unless `drugs_by_visit`, drugs attach to the person and so repeat under every visit.
-    The result is a product by definition; it is an export and never feeds a feature table.
-    """
-    sources = _wide_column_sources()
-
-    def part(table: Table, keys: tuple[str, ...]) -> _Part:
-        own = [column for column, source in sources.items() if source is table and column not in keys]
-        return _Part(table, keys, own)
-
-    # Joins that multiply rows most come last, so that the product is written rather than shuffled.
-    parts = [
-        *[part(table, BY_PERSON) for table in (DEATH, OBSERVATION_PERIOD, VISIT)],
-        *[part(table, BY_VISIT) for table in (OBSERVATION, MEASUREMENT, PROCEDURE, CONDITION)],
-        part(DRUG, BY_VISIT if drugs_by_visit else BY_PERSON),
-    ]
-    rows = cleaned(tables, PERSON)
-    heavy_keys = map_concurrently(rows.sparkSession, lambda joined: joined.heavy_keys(tables), parts)
-    for joined, heavy in zip(parts, heavy_keys):
-        rows = joined.attach_to(rows, tables, heavy)
-        if joined.table is VISIT:
-            # This spreads a person's visits, and all joins by visit then share the one shuffle.
-            rows = rows.repartition(*BY_VISIT)
-    return rows.selectExpr(*sources)

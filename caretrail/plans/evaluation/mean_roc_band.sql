@@ -23,7 +23,9 @@ readings AS (
     GROUP BY ALL
 ),
 band AS (
-    SELECT point, point / 99 AS fpr, avg(tpr) AS mean_tpr, stddev_pop(tpr) AS std_tpr FROM readings GROUP BY point
+    SELECT point, point / 99 AS fpr, avg(tpr) AS mean_tpr, stddev_pop(tpr) AS std_tpr
+    FROM readings
+    GROUP BY point
 ),
 areas AS (SELECT sum((fp - fp0) / n * (tp + tp0) / p / 2) AS area FROM segments GROUP BY fold)
 SELECT *,

@@ -1,7 +1,8 @@
 WITH points AS (
     SELECT 0 AS point, NULL AS threshold, 0 AS true_positives, 0 AS false_positives
     UNION
-    SELECT dense_rank() OVER downward, score, sum(label) OVER downward::BIGINT, sum(1 - label) OVER downward::BIGINT
+    SELECT dense_rank() OVER downward, score,
+        sum(label) OVER downward::BIGINT, sum(1 - label) OVER downward::BIGINT
     FROM $age_scores
     WINDOW downward AS (ORDER BY score DESC)
 )

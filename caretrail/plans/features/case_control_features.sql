@@ -11,7 +11,8 @@ frames AS (
 ),
 events AS (FROM $clinical_events),
 care AS (
-    SELECT frames.person_id, frames.is_case, frames.anchor_date, ethnicity_concept_id, race_concept_id, gender_concept_id,
+    SELECT frames.person_id, frames.is_case, frames.anchor_date,
+        ethnicity_concept_id, race_concept_id, gender_concept_id,
         coalesce(race_concept_name, 'Unknown') AS race_concept_name,
         count(DISTINCT visit_occurrence_id) AS number_of_visits,
         count(visit_concept_name) AS named_visit_count,

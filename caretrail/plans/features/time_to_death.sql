@@ -2,7 +2,7 @@ WITH gaps AS (
     SELECT person_id, death_date, domain,
         CASE WHEN day IS NOT NULL THEN least(coalesce(death_date - day, 1000), 1000)::INTEGER END AS days
     FROM person
-    LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM death GROUP BY person_id) USING (person_id)
+    LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM death GROUP BY ALL) USING (person_id)
     LEFT JOIN $dated_records USING (person_id)
 )
 SELECT person_id, death_date,

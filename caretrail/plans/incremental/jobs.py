@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.concurrency import map_concurrently, run_concurrently
 from caretrail.features.allow_list import AllowList
+from caretrail.features.builder import VISIT_COLUMNS
 from caretrail.features.scopes import latest_windows
 from caretrail.frames import Tables
 from caretrail.models.risk import RiskModel
@@ -23,8 +24,6 @@ from caretrail.streaming import tables as maintained
 from caretrail.streaming.feeds import BACKFILL_BATCHES, replay_rows, table_feed
 from caretrail.streaming.merges import DrugWindows, MergedTable
 
-_VISIT_COLUMNS = (VISIT.key, "person_id", "visit_concept_id", "visit_start_date", "visit_end_date")
-
 
 def _feeds(
     tables: InputFolder, output: OutputFolder, batches: int, columns: Mapping[Table, Sequence[str]]
@@ -40,7 +39,7 @@ def stream_window_visits(
 ) -> DataFrame:
     """Keep each person's visit counts per 180-day window up to date as visit rows arrive."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "window_visits")
-    visits = table_feed(tables, VISIT, output, batches, _VISIT_COLUMNS)
+    visits = table_feed(tables, VISIT, output, batches, VISIT_COLUMNS)
     return maintained.window_visits(visits, tables[CONCEPT.name], output.path("window_visits")).catch_up()
 
 
@@ -74,7 +73,7 @@ def stream_lookback_state(
 ) -> DataFrame:
     """Keep each person's last visit, and their care use in the 180 days up to it, current."""
     output = OutputFolder(spark, output_dir, "lookback_state")
-    visits = table_feed(InputFolder(spark, input_dir), VISIT, output, batches, _VISIT_COLUMNS)
+    visits = table_feed(InputFolder(spark, input_dir), VISIT, output, batches, VISIT_COLUMNS)
     return maintained.lookback_visits(visits, output.path("lookback_state")).catch_up()
 
 

@@ -11,6 +11,6 @@ WITH groupings AS (
     GROUP BY ALL
 )
 SELECT table_name, column_name, distinct_values,
-    nullif(first(column_name) OVER (PARTITION BY table_name, row_groups ORDER BY ordinal_position), column_name)
-        AS same_as
+    nullif(first(column_name) OVER alike, column_name) AS same_as
 FROM groupings
+WINDOW alike AS (PARTITION BY table_name, row_groups ORDER BY ordinal_position)

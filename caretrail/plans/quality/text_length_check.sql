@@ -3,8 +3,9 @@ WITH limits AS (
         CASE
             WHEN column_name = 'concept_name' THEN 2000
             WHEN column_name = 'value_as_string' THEN 60
-            WHEN column_name IN ('domain_id', 'vocabulary_id', 'table_name', 'concept_class_id', 'stop_reason')
-                THEN 20
+            WHEN column_name IN (
+                'domain_id', 'vocabulary_id', 'table_name', 'concept_class_id', 'stop_reason'
+            ) THEN 20
             WHEN column_name = 'measurement_time' THEN 10
             WHEN column_name IN ('standard_concept', 'invalid_reason') THEN 1
             ELSE 50

@@ -1,5 +1,7 @@
 -- Chains are grown outward from their first visits; whatever that never reaches is in or behind a loop.
-WITH RECURSIVE visits AS (SELECT visit_occurrence_id, preceding_visit_occurrence_id AS link FROM $first_visits),
+WITH RECURSIVE visits AS (
+    SELECT visit_occurrence_id, preceding_visit_occurrence_id AS link FROM $first_visits
+),
 chains AS (
     SELECT visit_occurrence_id, if(link IS NULL, 'complete', 'broken') AS status,
         visit_occurrence_id AS first_visit_id, 0::BIGINT AS depth

@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY number_of_visits DESC, visit_concept_name NULLS LAST)::INTEGER AS position, *
+SELECT
+    row_number() OVER (ORDER BY number_of_visits DESC, visit_concept_name NULLS LAST)::INTEGER AS position, *
 FROM (
     SELECT visit_concept_name,
         count(DISTINCT visit_occurrence_id) AS number_of_visits,

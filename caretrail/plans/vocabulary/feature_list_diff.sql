@@ -1,7 +1,10 @@
 WITH compared AS (
     SELECT feature,
-        CASE WHEN count(*) = 2 THEN 'kept' WHEN min(file_name) = 'allow_list.txt' THEN 'dropped' ELSE 'added' END
-            AS status
+        CASE
+            WHEN count(*) = 2 THEN 'kept'
+            WHEN min(file_name) = 'allow_list.txt' THEN 'dropped'
+            ELSE 'added'
+        END AS status
     FROM $listed_features
     WHERE file_name IN ('allow_list.txt', 'selected_list.txt')
     GROUP BY feature

@@ -28,5 +28,6 @@ LEFT JOIN observations USING (person_id, visit_occurrence_id)
 LEFT JOIN periods USING (person_id)
 LEFT JOIN (FROM measurement WHERE measurement_id IS NOT NULL) USING (person_id, visit_occurrence_id)
 LEFT JOIN procedures USING (person_id, visit_occurrence_id)
-LEFT JOIN (SELECT person_id, visit_occurrence_id, drug_exposure_id FROM drugs) USING (person_id, visit_occurrence_id)
+LEFT JOIN (SELECT person_id, visit_occurrence_id, drug_exposure_id FROM drugs)
+    USING (person_id, visit_occurrence_id)
 LEFT JOIN death USING (person_id)

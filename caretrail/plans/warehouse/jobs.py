@@ -11,7 +11,8 @@ from caretrail.frames import Tables, completed, local_frame, stack_reports
 from caretrail.operators.cleaning import cleaned, fill_end_date, first_per_key
 from caretrail.operators.constraints import check_all, enforce
 from caretrail.operators.profiling import per_column
-from caretrail.operators.spine import build_spine, denormalize, profile_people
+from caretrail.operators.spine import build_spine, profile_people
+from caretrail.operators.wide_table import denormalize
 from caretrail.schema import CONCEPT, CONDITION, DRUG, LOAD_SEQ, TABLES, VISIT, Table
 from caretrail.sources.deliveries import LINE_KEY, load_delivery
 from caretrail.sources.outputs import OutputFolder

@@ -16,10 +16,12 @@ SELECT file_id, line_no, ok AS accepted,
     max(number) FILTER (ok AND column_name = 'care_site_id')::BIGINT AS care_site_id,
     max(text) FILTER (ok AND column_name = 'visit_source_value') AS visit_source_value,
     max(number) FILTER (ok AND column_name = 'visit_source_concept_id')::BIGINT AS visit_source_concept_id,
-    max(number) FILTER (ok AND column_name = 'admitting_source_concept_id')::BIGINT AS admitting_source_concept_id,
+    max(number) FILTER (ok AND column_name = 'admitting_source_concept_id')::BIGINT
+        AS admitting_source_concept_id,
     max(text) FILTER (ok AND column_name = 'admitting_source_value') AS admitting_source_value,
     max(text) FILTER (ok AND column_name = 'discharge_to_source_value') AS discharge_to_source_value,
     max(number) FILTER (ok AND column_name = 'discharge_to_concept_id')::BIGINT AS discharge_to_concept_id,
-    max(number) FILTER (ok AND column_name = 'preceding_visit_occurrence_id')::BIGINT AS preceding_visit_occurrence_id
+    max(number) FILTER (ok AND column_name = 'preceding_visit_occurrence_id')::BIGINT
+        AS preceding_visit_occurrence_id
 FROM cells
 GROUP BY file_id, line_no, ok

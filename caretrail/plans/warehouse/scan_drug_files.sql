@@ -12,7 +12,8 @@ SELECT file_id, line_no,
     max(number) FILTER (column_name = 'drug_concept_id')::BIGINT AS drug_concept_id,
     max(text) FILTER (column_name = 'drug_exposure_start_date')::DATE AS drug_exposure_start_date,
     max(number) FILTER (column_name = 'drug_type_concept_id')::BIGINT AS drug_type_concept_id,
-    (max(number) FILTER (column_name = 'quantity')::DECIMAL(28, 0) * 0.0000000001)::DECIMAL(28, 10) AS quantity,
+    (max(number) FILTER (column_name = 'quantity')::DECIMAL(28, 0) * 0.0000000001)::DECIMAL(28, 10)
+        AS quantity,
     max(number) FILTER (column_name = 'days_supply')::INTEGER AS days_supply,
     max(number) FILTER (column_name = 'visit_occurrence_id')::BIGINT AS visit_occurrence_id
 FROM cells

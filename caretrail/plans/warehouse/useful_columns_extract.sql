@@ -1,6 +1,8 @@
 WITH useful AS (
     SELECT DISTINCT entry[1] AS table_name, entry[2] AS column_name
-    FROM (SELECT split(line, ',') AS entry FROM side_file WHERE file_name = 'column_catalog.csv' AND line_no > 1)
+    FROM (
+        SELECT split(line, ',') AS entry FROM side_file WHERE file_name = 'column_catalog.csv' AND line_no > 1
+    )
     WHERE len(entry) = 4 AND entry[4] = 'TRUE'
 ),
 fill AS (

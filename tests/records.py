@@ -224,7 +224,14 @@ SIDE_FILES = {
         "50\tshort\tDrug",
         f"{2**63}\ttoo large\tDrug\tV",
     ],
-    "vocabulary_extra.csv": ["v,1,header", 'V,"5","a, ""b"""', ",501,name", 'V,1000,""', 'V,0,a"b', "V,0,a,b"],
+    "vocabulary_extra.csv": [
+        "v,1,header",
+        'V,"5","a, ""b"""',
+        ",501,name",
+        'V,1000,""',
+        'V,0,a"b',
+        "V,0,a,b",
+    ],
 }
 
 
@@ -265,11 +272,14 @@ def awkward_records(seed: int = 1) -> dict:
         )
         for number in (*range(900), *range(1550, 1600))
     ]
-    visits.append(_row(generator, VISIT, visit_occurrence_id=-7, person_id=people[-1], visit_start_date=None))
-    visits.append(_row(generator, VISIT, person_id=UNKNOWN_PERSON, visit_start_date=FIRST_DAY - timedelta(33)))
+    visits += [
+        _row(generator, VISIT, visit_occurrence_id=-7, person_id=people[-1], visit_start_date=None),
+        _row(generator, VISIT, person_id=UNKNOWN_PERSON, visit_start_date=FIRST_DAY - timedelta(33)),
+    ]
 
     def event(table: Table, number: int, visit: dict) -> dict:
-        row = _row(generator, table, person_id=generator.choices((visit["person_id"], people[-2]), (19, 1))[0])
+        person_id = generator.choices((visit["person_id"], people[-2]), (19, 1))[0]
+        row = _row(generator, table, person_id=person_id)
         row[VISIT.key] = generator.choices((visit[VISIT.key], None), (9, 1))[0]
         row[table.key] = generator.choices((number, None, generator.randrange(50)), (18, 1, 1))[0]
         if row[table.date_column] and generator.random() < 0.1:

@@ -3,7 +3,9 @@
 import shutil
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from caretrail.features.allow_list import AllowList
 from caretrail.features.builder import LABEL, Measure, build_features
 from caretrail.features.cohorts import ValueRange, downsample_controls
 from caretrail.features.layout import FeatureLayout
-from caretrail.features.matrix import matrix_columns, read_matrix, write_matrix
+from caretrail.features.matrix import as_feature_rows, matrix_columns, read_matrix, write_matrix
 from caretrail.features.scopes import Tumbling, WholeHistory, visit_grid
 from caretrail.features.standard import history_table, lookback_table, window_table
 from caretrail.functions.indicators import LIST_PREFIXES
 from caretrail.operators.concepts import ConceptNames
 from caretrail.plans.catalog import sql_definition
 from caretrail.plans.features import jobs
-from caretrail.schema import DRUGS
+from caretrail.schema import DRUGS, TABLES
 from caretrail.sources.side_files import ALLOW_LIST
 from caretrail.sources.tables import InputFolder
 from tests.helpers import assert_as_defined, assert_same_rows, final_plan, read_csv_files, rows_of, run_sql
@@ -97,7 +99,7 @@ def test_a_window_longer_than_the_horizon_looks_out_from_every_visit(spark, tmp_
         tmp_path,
         person=records("person_id", (1,), (2,)),
         death=records("person_id death_date", (1, "2010-10-01"), (2, "2010-08-01")),
-        visit_occurrence=records("person_id visit_start_date", *[(who, day) for who in (1, 2) for day in days]),
+        visit_occurrence=records("person_id visit_start_date", *product((1, 2), days)),
     )
     rows = window_table(InputFolder(spark, folder), window_days=720)
     assert rows_of(rows.select("person_id", LABEL)) == [(1, 1), (2, 0)]
@@ -147,6 +149,29 @@ def test_the_exported_matrix_holds_exactly_the_table(spark, awkward_dir, output)
         assert line == dict.fromkeys(line, "0") | dict.fromkeys(ones, "1")
 
 
+def test_a_matrix_folds_back_into_the_table_that_it_came_from(spark, awkward_dir, output):
+    table = jobs.window_features_train(spark, awkward_dir, output.root)
+    again = as_feature_rows(read_matrix(spark, output.path("windows_train.csv")))
+    assert again.columns == table.columns
+    assert_same_rows(again.fillna(""), table.fillna(0))
+
+
+def test_matrices_of_other_tools_may_name_indicators_after_their_list(spark, tmp_path):
+    path = tmp_path / "matrix.csv"
+    header = "person_id,old,dose,drug_concept_id_list_10,drug_concept_id_list_9"
+    path.write_text(f"{header}\n1,70.0,,1,1\n2,,,0,\n")
+    rows = as_feature_rows(read_matrix(spark, str(path)))
+    assert rows_of(rows.select("old", "dose", "drug_concept_id_list")) == [(0, 0, []), (70, 0, [9, 10])]
+
+
+def test_csv_tables_give_the_same_features_as_parquet(spark, data_root, tmp_path):
+    sample = data_root / "sf0.001"
+    shutil.copyfile(sample / "side_file.parquet", tmp_path / "side_file.parquet")
+    for name in TABLES:
+        duckdb.execute(f"COPY (FROM '{sample / name}.parquet') TO '{tmp_path / name}.csv'")
+    assert_as_defined(window_table(InputFolder(spark, tmp_path)), sample, "window_features_train")
+
+
 def test_every_file_of_a_large_matrix_has_the_header(spark, output):
     rows = spark.range(8000).selectExpr("id AS person_id", "array(id % 200) AS drug_concept_id_list")
     path = write_matrix(rows, output, "matrix")

@@ -134,8 +134,8 @@ def test_a_stage_is_judged_without_later_windows(data):
 
 
 def test_a_stage_stops_when_its_trees_harm_the_held_out_people(data):
-    first_window = data.vectors.where("window_id = 0")
-    contrary = replace(data, vectors=first_window.withColumn("label", F.expr("IF(fold = 0, 1 - label, label)")))
+    flipped = F.expr("IF(fold = 0, 1 - label, label)")
+    contrary = replace(data, vectors=data.vectors.where("window_id = 0").withColumn("label", flipped))
     assert len(grow_by_window(contrary, "fold = 0", replace(TREES, rounds=500), patience=2).trees) == 1
 
 
@@ -153,7 +153,8 @@ def test_grid_samples_differ_from_each_other_and_repeat():
 
 
 def test_ranges_reach_their_bounds():
-    assert [Range(0.01, 1.0, log_scale=True).at(share) for share in (0, 0.5, 1)] == pytest.approx([0.01, 0.1, 1])
+    rates = Range(0.01, 1.0, log_scale=True)
+    assert [rates.at(share) for share in (0, 0.5, 1)] == pytest.approx([0.01, 0.1, 1])
     assert [Range(1, 30).at(share) for share in (0, 0.1, 1)] == [1, 4, 30]
     assert [Choice("ab").at(share) for share in (0, 0.5, 1)] == ["a", "b", "b"]
 
