@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args, get_origin
 
 from caretrail.plans.catalog import all_jobs
 from caretrail.session import build_session
@@ -12,31 +13,31 @@ from caretrail.sources.outputs import OutputFolder
 
 PREVIEW_ROWS = 20
 
+_HELP = {
+    "input_dir": "the folder with the tables and side files",
+    "output_dir": "where the job's outputs and its result go",
+}
 
-def _own_parameters(job: Callable) -> list[inspect.Parameter]:
-    """The job's parameters that can be given as text, apart from those that every job has."""
-    return [
-        parameter
-        for name, parameter in inspect.signature(job).parameters.items()
-        if name not in ("spark", "input_dir", "output_dir")
-        and (parameter.default is not None or parameter.annotation == str | None)
-    ]
 
-
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag = "--" + name.replace("_", "-")
+def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+    """Add a parameter, or each field of a settings object. What can't be given as text is left out."""
+    flag, description = "--" + name.replace("_", "-"), _HELP.get(name, "default: %(default)s")
+    # Of `Sequence[int]` and `int | None` alike, this is `int`.
+    value_type = next(iter(get_args(annotation)), annotation)
     if default is inspect.Parameter.empty:
-        parser.add_argument(name)
+        parser.add_argument(name, help=_HELP.get(name))
     elif dataclasses.is_dataclass(default):
-        for field, value in dataclasses.asdict(default).items():
-            _add_option(parser, field, value)
-    elif isinstance(default, bool):
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif isinstance(default, tuple):
-        parser.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="%(default)s")
-    else:
-        value_type = str if default is None else type(default)
-        parser.add_argument(flag, type=value_type, default=default, help="%(default)s")
+        for field in dataclasses.fields(default):
+            _add_option(parser, field.name, field.type, getattr(default, field.name))
+    elif value_type is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=description)
+    elif value_type in (str, int, float):
+        count = "+" if get_origin(annotation) is Sequence else None
+        parser.add_argument(flag, type=value_type, nargs=count, default=default, help=description)
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,21 +46,22 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("input_dir", help="the folder with the tables and side files")
-        command.add_argument("--output-dir", help="where the job's outputs and its result go")
-        for parameter in _own_parameters(job):
-            _add_option(command, parameter.name, parameter.default)
+        _add_option(command, "output_dir", str, None)
+        for parameter in _parameters(job):
+            if parameter.name != "output_dir":
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
 def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments of a job, with its settings objects put together from their fields."""
-    given = vars(options)
-    arguments = {name: given[name] for name in inspect.signature(job).parameters if name in given}
-    for parameter in _own_parameters(job):
+    given, arguments = vars(options), {}
+    for parameter in _parameters(job):
         if dataclasses.is_dataclass(settings := parameter.default):
-            fields = {field: given[field] for field in dataclasses.asdict(settings)}
+            fields = {field.name: given[field.name] for field in dataclasses.fields(settings)}
             arguments[parameter.name] = dataclasses.replace(settings, **fields)
+        elif parameter.name in given:
+            arguments[parameter.name] = given[parameter.name]
     return arguments
 
 

@@ -1,6 +1,7 @@
 """Restricting the event codes that become predictors to those of a feature list."""
 
 from collections import ChainMap
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ class AllowList:
         self._inlined = collect_if_small(self._codes, inline_max_rows)
 
     @classmethod
-    def of_folder(cls, tables: InputFolder) -> "AllowList":
-        return cls(tables.side_file(ALLOW_LIST))
+    def read(cls, tables: InputFolder, source: str = ALLOW_LIST) -> Self:
+        """The list in the folder's side file of that name or, if `source` has a slash, at that path."""
+        return cls(tables.spark.read.text(source).toDF("line") if "/" in source else tables.side_file(source))
 
     def _restricted(self, events: DataFrame, domain: Domain) -> DataFrame:
         code = domain.code

@@ -1,4 +1,8 @@
-"""The three standard feature tables of an input folder, restricted to the folder's allow-list."""
+"""The three standard feature tables of an input folder.
+
+Their code lists are restricted to an `allow_list`, as `AllowList.read` finds it. Without one, they
+hold all codes.
+"""
 
 from collections.abc import Callable
 
@@ -11,6 +15,7 @@ from caretrail.features.scopes import Lookback, Scope, Tumbling, WholeHistory, l
 from caretrail.functions.dates import HORIZON_DAYS, WINDOW_DAYS
 from caretrail.operators.concepts import ConceptNames
 from caretrail.schema import CONCEPT, VISIT
+from caretrail.sources.side_files import ALLOW_LIST
 from caretrail.sources.tables import InputFolder
 
 
@@ -18,42 +23,46 @@ def _feature_table(
     tables: InputFolder,
     find_scope: Callable[[], Scope],
     labelled: bool,
+    allow_list: str | None,
     horizon_days: int = HORIZON_DAYS,
-    allow_list: AllowList | None = None,
 ) -> DataFrame:
     scope, allowed, names = run_concurrently(
         tables.spark,
         find_scope,
-        lambda: allow_list or AllowList.of_folder(tables),
+        lambda: AllowList.read(tables, allow_list).applied_to(tables) if allow_list else tables,
         lambda: ConceptNames(tables[CONCEPT.name]),
     )
-    return build_features(
-        allowed.applied_to(tables), scope, labelled=labelled, horizon_days=horizon_days, names=names
-    )
+    return build_features(allowed, scope, labelled=labelled, horizon_days=horizon_days, names=names)
 
 
 def window_table(
     tables: InputFolder,
     labelled: bool = True,
     window_days: int = WINDOW_DAYS,
-    allow_list: AllowList | None = None,
+    allow_list: str | None = ALLOW_LIST,
 ) -> DataFrame:
     """All windows with their labels, for training, or each person's latest without one, for scoring."""
 
     def find_scope() -> Scope:
         return Tumbling(visit_grid(tables, window_days), latest_only=not labelled)
 
-    return _feature_table(tables, find_scope, labelled, allow_list=allow_list)
+    return _feature_table(tables, find_scope, labelled, allow_list)
 
 
 def lookback_table(
-    tables: InputFolder, labelled: bool = True, days: int = WINDOW_DAYS, horizon_days: int = HORIZON_DAYS
+    tables: InputFolder,
+    labelled: bool = True,
+    days: int = WINDOW_DAYS,
+    horizon_days: int = HORIZON_DAYS,
+    allow_list: str | None = ALLOW_LIST,
 ) -> DataFrame:
     """Each person's `days` days up to their last visit."""
     anchors = last_visits(tables[VISIT.name])
-    return _feature_table(tables, lambda: Lookback(anchors, days), labelled, horizon_days)
+    return _feature_table(tables, lambda: Lookback(anchors, days), labelled, allow_list, horizon_days)
 
 
-def history_table(tables: InputFolder, labelled: bool = True) -> DataFrame:
+def history_table(
+    tables: InputFolder, labelled: bool = True, allow_list: str | None = ALLOW_LIST
+) -> DataFrame:
     """Each person's whole history."""
-    return _feature_table(tables, WholeHistory, labelled)
+    return _feature_table(tables, WholeHistory, labelled, allow_list)

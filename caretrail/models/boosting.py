@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from caretrail.operators.sampling import SEED
 class Boosting:
     """The settings of a boosted-tree fit, which makes up to `rounds * max_depth` passes over its rows.
 
+    Without a `positive_weight`, a positive weighs as much as there are training rows per positive.
     A leaf holds at least `min_leaf_rows` rows and at least `min_leaf_share` of the training set. The
     share keeps a deep tree, which travels to every task, from growing with the data.
     """
@@ -27,30 +27,26 @@ class Boosting:
     rounds: int = 20
     max_depth: int = 4
     learning_rate: float = 0.05
-    positive_weight: float = 1.0
+    positive_weight: float | None = None
     row_share: float = 1.0
-    column_share: float = 0.7
+    column_share: float = 0.3
     max_bins: int = 64
     min_leaf_rows: int = 20
     min_leaf_share: float = 0.0
     seed: int = SEED
 
-    def class_weighted(self, counts: ClassCounts) -> Self:
-        """These settings with positives weighing as much as there are rows per positive."""
-        return replace(self, positive_weight=float(counts.imbalance or 1))
+    def smallest_leaf(self, rows: int) -> int:
+        return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * rows))
 
-    def smallest_leaf(self, counts: ClassCounts) -> int:
-        return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * counts.rows))
+    def row_weight(self, counts: ClassCounts) -> Column:
+        return F.expr(f"IF(label = 1, {float(self.positive_weight or counts.imbalance or 1)}D, 1D)")
 
-    def row_weight(self) -> Column:
-        return F.expr(f"IF(label = 1, {float(self.positive_weight)}D, 1D)")
-
-    def tree_parameters(self, counts: ClassCounts) -> dict:
+    def tree_parameters(self, data: TrainingSet) -> dict:
         """The MLlib parameters that shape one tree."""
         return {
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
-            "minInstancesPerNode": self.smallest_leaf(counts),
+            "minInstancesPerNode": self.smallest_leaf(data.source_rows),
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": repr(float(self.column_share)),
             "weightCol": "weight",
@@ -62,35 +58,30 @@ class Boosting:
         """The training set of stored examples, to which `split` may add folds or a holdout.
 
         No tree can split on an indicator that has fewer rows than the smallest leaf. Such indicators
-        are left out, since MLlib would still visit them for every row in every pass.
+        are left out, since MLlib would still visit them for every row in every pass. Fits on parts of
+        the set keep this leaf size.
         """
         counts = ClassCounts.of(examples)
         assigned, layout = run_concurrently(
             examples.sparkSession,
             lambda: split(examples),
-            lambda: fit_layout(examples, min_rows=self.smallest_leaf(counts)),
+            lambda: fit_layout(examples, min_rows=self.smallest_leaf(counts.rows)),
         )
         return TrainingSet.of(assigned, layout, counts)
 
-    def fit(self, data: TrainingSet, rows: str = "true") -> BoostedTrees:
-        """Fit on those rows of the set that meet the SQL condition `rows`."""
-        train = data.vectors.where(rows)
-        if train.isEmpty():
+    def fit(self, data: TrainingSet) -> BoostedTrees:
+        if data.counts.rows == 0:
             return BoostedTrees()
         trainer = GBTClassifier(
-            maxIter=self.rounds,
-            stepSize=self.learning_rate,
-            seed=self.seed,
-            **self.tree_parameters(data.counts),
+            maxIter=self.rounds, stepSize=self.learning_rate, seed=self.seed, **self.tree_parameters(data)
         )
-        return BoostedTrees(trainer.fit(train.withColumn("weight", self.row_weight())))
+        return BoostedTrees(trainer.fit(data.vectors.withColumn("weight", self.row_weight(data.counts))))
 
 
-def train_boosted(examples: DataFrame, settings: Boosting, class_weighted: bool = False) -> RiskModel:
+def train_boosted(examples: DataFrame, settings: Boosting) -> RiskModel:
     """Fit the layout and the trees on stored, labelled feature rows."""
     data = settings.prepare(examples)
-    weighted = settings.class_weighted(data.counts) if class_weighted else settings
-    return RiskModel(data.layout, weighted.fit(data))
+    return RiskModel(data.layout, settings.fit(data))
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:

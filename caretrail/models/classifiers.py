@@ -29,7 +29,7 @@ class Classifier(ABC):
 
     @abstractmethod
     def save(self, spark: SparkSession, path: str) -> dict:
-        """Write what is large to the folder `path`, and return the rest as a JSON description."""
+        """Write what is large to the new folder `path`, and return the rest as a JSON description."""
 
     @classmethod
     @abstractmethod
@@ -136,7 +136,7 @@ class BoostedTrees(Classifier):
 
     def save(self, spark: SparkSession, path: str) -> dict:
         if self.ensemble is not None:
-            self.ensemble.write().session(spark).overwrite().save(path)
+            self.ensemble.write().session(spark).save(path)
         return {"trees": self.size}
 
     @classmethod

@@ -1,5 +1,6 @@
 """A classifier together with the layout that it was trained on: all that scoring needs."""
 
+import uuid
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -13,8 +14,10 @@ _CLASSIFIER_TYPES = {kind.__name__: kind for kind in (BoostedTrees, LinearModel)
 _DESCRIPTION = "model.json"
 
 
-def classifier_path(model_dir: str) -> str:
-    return filesystem.join(model_dir, "classifier")
+def classifier_path(spark: SparkSession, model_dir: str) -> str:
+    """The folder that holds the large parts of a saved model's classifier."""
+    description = filesystem.read_json(spark, filesystem.join(model_dir, _DESCRIPTION))
+    return filesystem.join(model_dir, description["folder"])
 
 
 @dataclass(frozen=True)
@@ -27,10 +30,15 @@ class RiskModel:
         return self.classifier.with_score(self.layout.vectorize(rows), name).drop("features")
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Write the classifier and then the description, whose presence marks a whole model."""
+        """Write the classifier to a new subfolder, and then the description that names it.
+
+        Until then, a model that was saved here before stays whole and can still be loaded.
+        """
+        folder = f"classifier-{uuid.uuid4().hex}"
         description = {
             "kind": type(self.classifier).__name__,
-            "classifier": self.classifier.save(spark, classifier_path(model_dir)),
+            "folder": folder,
+            "classifier": self.classifier.save(spark, filesystem.join(model_dir, folder)),
             "layout": asdict(self.layout),
         }
         filesystem.write_json(spark, filesystem.join(model_dir, _DESCRIPTION), description)
@@ -42,6 +50,5 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         description = filesystem.read_json(spark, filesystem.join(model_dir, _DESCRIPTION))
-        kind = _CLASSIFIER_TYPES[description["kind"]]
-        classifier = kind.load(spark, classifier_path(model_dir), description["classifier"])
-        return cls(FeatureLayout(**description["layout"]), classifier)
+        kind, path = _CLASSIFIER_TYPES[description["kind"]], filesystem.join(model_dir, description["folder"])
+        return cls(FeatureLayout(**description["layout"]), kind.load(spark, path, description["classifier"]))

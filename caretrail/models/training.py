@@ -57,11 +57,15 @@ class ClassCounts:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`vectors` holds the examples' bookkeeping columns and their `features`."""
+    """`vectors` holds the examples' bookkeeping columns and their `features`.
+
+    `source_rows` is the size of the set as it was first made, which its subsets remember.
+    """
 
     layout: FeatureLayout
     vectors: DataFrame
     counts: ClassCounts
+    source_rows: int
 
     @classmethod
     def of(cls, examples: DataFrame, layout: FeatureLayout, counts: ClassCounts | None = None) -> Self:
@@ -75,7 +79,11 @@ class TrainingSet:
         identity = kept if "person_id" in kept else examples.columns
         placed = examples.repartition(task_count(examples, counts.rows), *identity)
         vectors = layout.vectorize(placed.sortWithinPartitions(*identity)).select(*kept, "features")
-        return cls(layout, checkpointed(vectors), counts)
+        return cls(layout, checkpointed(vectors), counts, counts.rows)
+
+    def where(self, condition: str) -> Self:
+        vectors = self.vectors.where(condition)
+        return replace(self, vectors=vectors, counts=ClassCounts.of(vectors))
 
     def shared_by(self, fits: int) -> Self:
         """The same rows in fewer partitions, for each of several fits that run side by side."""

@@ -47,7 +47,7 @@ def multi_hot_vectors(spark: SparkSession, input_dir: str, output_dir: str | Non
 def wide_matrix_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write everyone's indicators as a wide gzip CSV, read it back without a schema, and count its cells."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "wide_matrix")
-    allowed = AllowList.of_folder(tables).applied_to(tables)
+    allowed = AllowList.read(tables).applied_to(tables)
     lists = staged(with_event_summaries(tables[PERSON.name].select("person_id"), allowed, WholeHistory()))
     return count_cells(read_matrix(spark, write_matrix(lists, output, "indicator_matrix")))
 

@@ -2,7 +2,8 @@
 
 A feature job stores its table twice: as `<name>.parquet` with code lists, which models train on and
 a rerun can `resume` from, and as `<name>.csv` with one 0/1 column per indicator. In mode `score`
-there is no label, and the input folder needs no death table.
+there is no label, and the input folder needs no death table. `allow_list` is the name of a side file
+or the path of any text file; if it is empty, all codes are kept.
 """
 
 from collections import ChainMap
@@ -33,6 +34,7 @@ from caretrail.functions.dates import HORIZON_DAYS, WINDOW_DAYS
 from caretrail.functions.numbers import rounded_ratio
 from caretrail.schema import DEATH, PERSON, VISIT
 from caretrail.sources.outputs import OutputFolder
+from caretrail.sources.side_files import ALLOW_LIST
 from caretrail.sources.tables import InputFolder
 
 LOOKBACK_LENGTHS = (30, 90, 180, 365)
@@ -58,10 +60,11 @@ def window_features(
     mode: str = "train",
     name: str | None = None,
     window_days: int = WINDOW_DAYS,
+    allow_list: str | None = ALLOW_LIST,
     resume: bool = False,
 ) -> DataFrame:
     """Build care use, recency and code lists per person and tumbling window; only the latest to `score`."""
-    build = partial(window_table, InputFolder(spark, input_dir), _is_labelled(mode), window_days)
+    build = partial(window_table, InputFolder(spark, input_dir), _is_labelled(mode), window_days, allow_list)
     return _publish(build, OutputFolder(spark, output_dir, "windows"), name or f"windows_{mode}", resume)
 
 
@@ -82,11 +85,12 @@ def lookback_features(
     mode: str = "train",
     lookback_days: int = WINDOW_DAYS,
     horizon_days: int = HORIZON_DAYS,
+    allow_list: str | None = ALLOW_LIST,
     resume: bool = False,
 ) -> DataFrame:
     """Build one row per person from the days up to their last visit, labelled by death soon after it."""
     tables = InputFolder(spark, input_dir)
-    build = partial(lookback_table, tables, _is_labelled(mode), lookback_days, horizon_days)
+    build = partial(lookback_table, tables, _is_labelled(mode), lookback_days, horizon_days, allow_list)
     return _publish(build, OutputFolder(spark, output_dir, "lookback"), f"lookback_{mode}", resume)
 
 
@@ -100,10 +104,11 @@ def history_features(
     input_dir: str,
     output_dir: str | None = None,
     mode: str = "train",
+    allow_list: str | None = ALLOW_LIST,
     resume: bool = False,
 ) -> DataFrame:
     """Build one row per person over their whole history, labelled by death soon after any visit."""
-    build = partial(history_table, InputFolder(spark, input_dir), _is_labelled(mode))
+    build = partial(history_table, InputFolder(spark, input_dir), _is_labelled(mode), allow_list)
     return _publish(build, OutputFolder(spark, output_dir, "history"), f"history_{mode}", resume)
 
 

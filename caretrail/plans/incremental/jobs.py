@@ -14,8 +14,9 @@ from caretrail.features.allow_list import AllowList
 from caretrail.features.builder import VISIT_COLUMNS
 from caretrail.features.scopes import latest_windows
 from caretrail.frames import Tables
+from caretrail.models.boosting import Boosting
 from caretrail.models.risk import RiskModel
-from caretrail.plans.training.examples import MODEL, train_window_model, window_examples
+from caretrail.plans.training.examples import CLASS_WEIGHTED_TREES, MODEL, train_window_model, window_examples
 from caretrail.schema import CONCEPT, DEATH, DOMAINS, DRUG, LOAD_SEQ, VISIT, Table
 from caretrail.sources.deliveries import LINE_KEY, load_delivery
 from caretrail.sources.outputs import OutputFolder
@@ -52,7 +53,7 @@ def stream_window_codes(
         domain.table: ("person_id", domain.table.date_column, domain.code, domain.type) for domain in DOMAINS
     }
     feeds, allow_list = run_concurrently(
-        spark, lambda: _feeds(tables, output, batches, columns), lambda: AllowList.of_folder(tables)
+        spark, lambda: _feeds(tables, output, batches, columns), lambda: AllowList.read(tables)
     )
     return maintained.window_codes(feeds, allow_list, output.path("window_codes")).catch_up()
 
@@ -88,7 +89,11 @@ def stream_outcome_labels(
 
 
 def stream_risk_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    trees: Boosting = CLASS_WEIGHTED_TREES,
 ) -> DataFrame:
     """Score feature rows with the saved model as they arrive, and keep each patient's latest risk.
 
@@ -97,7 +102,7 @@ def stream_risk_scores(
     """
     output = OutputFolder(spark, output_dir, "risk_scores")
     if not RiskModel.is_saved(spark, output.path(MODEL)):
-        train_window_model(input_dir, output)
+        train_window_model(input_dir, output, trees)
     model = RiskModel.load(spark, output.path(MODEL))
     features = window_examples(input_dir, output, resume=True).drop("label", "is_test")
     feed = replay_rows(features, output, "feeds/windows", batches)

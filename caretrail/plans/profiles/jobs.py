@@ -32,8 +32,7 @@ OUTCOME_FEATURES = ("old", "outpatient_visit_count")
 
 def feature_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe the training table's numeric columns: counts, mode, mean, deviation and exact quartiles."""
-    tables = InputFolder(spark, input_dir)
-    rows = build_features(tables, Tumbling(visit_grid(tables)))
+    rows = window_table(InputFolder(spark, input_dir), allow_list=None)
     return describe_numbers(rows, numeric_columns(rows, exclude=Tumbling.keys))
 
 

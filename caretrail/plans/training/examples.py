@@ -15,7 +15,8 @@ from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder
 
 MODEL = "model"
-STANDARD_TREES = Boosting()
+CLASS_WEIGHTED_TREES = Boosting()
+UNWEIGHTED_TREES = Boosting(positive_weight=1.0)
 
 
 def as_examples(features: DataFrame, label: str = LABEL) -> DataFrame:
@@ -32,10 +33,10 @@ def window_examples(
     return as_examples(output.write_or_resume(build, name, resume))
 
 
-def train_window_model(input_dir: str, output: OutputFolder, trees: Boosting = STANDARD_TREES) -> str:
-    """Fit class-weighted trees on all windows of the training people, and return the model's folder."""
+def train_window_model(input_dir: str, output: OutputFolder, trees: Boosting = CLASS_WEIGHTED_TREES) -> str:
+    """Fit trees on all windows of the training people, and return the model's folder."""
     training = window_examples(input_dir, output).where("NOT is_test")
-    train_boosted(training, trees, class_weighted=True).save(output.spark, output.path(MODEL))
+    train_boosted(training, trees).save(output.spark, output.path(MODEL))
     return output.path(MODEL)
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     # No row is ever too late for a stream, so its state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job plans much the same queries for every batch, fold and tree; the default of 100 forgets them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,6 +43,8 @@ class OutputFolder:
             raise FileExistsError(f"{self.root} holds files that no caretrail job wrote")
 
     def path(self, name: str) -> str:
+        if ".." in name.split("/"):
+            raise ValueError(f"an output must stay inside its folder: {name}")
         return filesystem.join(self.root, name)
 
     def require_apart_from(self, input_dir: str) -> None:

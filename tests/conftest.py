@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from caretrail.frames import local_frame
 from caretrail.session import build_session
 from caretrail.sources.outputs import OutputFolder
+from tests.helpers import AS_ON_A_CLUSTER
 from tests.records import awkward_records, planted_records, write_records
 
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             # Tiny tables never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -84,10 +86,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Plan small tables as if they were large: nothing is broadcast unasked, no shuffle is merged."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    settings(AS_ON_A_CLUSTER)

@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame
 
 from caretrail.plans.catalog import sql_definition
 
+# Plans small tables as if they were large: nothing is broadcast unasked, and no shuffle is merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(input_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -80,7 +86,11 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result)

@@ -87,6 +87,13 @@ def test_whole_histories_keep_everyone_and_count_each_drug_once(patients):
     assert rows_of(rows) == [(1, 3, 15, 1), (2, 1, 7, 0), (3, 1, None, 0), (4, 0, None, 0)]
 
 
+def test_the_allow_list_may_be_another_file_or_none(patients, tmp_path):
+    (tmp_path / "list.txt").write_text("olddrug_concept_502drug_concept_7")
+    for allow_list, codes in ((str(tmp_path / "list.txt"), [502]), (None, [501, 502])):
+        rows = history_table(patients, allow_list=allow_list).where("person_id = 1")
+        assert rows_of(rows.select(DRUGS.code_list)) == [(codes,)]
+
+
 def test_callers_can_add_their_own_measures(patients):
     largest = Measure("largest_dose", DRUGS, "double(quantity)", F.max)
     rows = build_features(patients, WholeHistory(), measures=[largest])

@@ -20,7 +20,7 @@ from caretrail.models.validation import out_of_fold_scores
 from caretrail.operators.sampling import with_folds
 from tests.helpers import assert_same_rows, pairwise_auc, rows_of
 
-TREES = Boosting(rounds=3, max_depth=2, min_leaf_rows=5, column_share=1.0)
+TREES = Boosting(rounds=3, max_depth=2, positive_weight=1.0, column_share=1.0, min_leaf_rows=5)
 KEYS = ("person_id", "window_id")
 
 
@@ -51,6 +51,14 @@ def test_the_imbalance_is_rows_per_positive_rounded_half_to_even():
     assert [ClassCounts(*counts).imbalance for counts in ((5, 2), (7, 2), (7, 0))] == [2, 4, None]
 
 
+def test_without_a_weight_positives_weigh_the_imbalance_of_the_training_rows(data):
+    train = data.where("window_id = 0")
+    weights = (None, train.counts.imbalance, data.counts.imbalance)
+    models = [replace(TREES, positive_weight=weight).fit(train) for weight in weights]
+    automatic, own, overall = (scores_of(model, data.vectors) for model in models)
+    assert automatic == own != overall
+
+
 def test_leaving_out_indicators_too_rare_for_a_leaf_changes_no_score(examples, data):
     whole = TrainingSet.of(examples, fit_layout(examples))
     assert set(whole.layout.names) - set(data.layout.names) == {"drug_concept_99"}
@@ -80,7 +88,7 @@ def test_traced_log_odds_are_those_of_the_first_trees(data):
 @pytest.mark.parametrize("rows", ["true", "label = 1", "false"], ids=["mixed", "one class", "no rows"])
 @pytest.mark.parametrize("trainer", [TREES, Logistic(0.01)], ids=["trees", "logistic"])
 def test_a_saved_model_scores_the_same(spark, examples, data, tmp_path, trainer, rows):
-    model = RiskModel(data.layout, trainer.fit(data, rows))
+    model = RiskModel(data.layout, trainer.fit(data.where(rows)))
     assert not RiskModel.is_saved(spark, str(tmp_path))
     model.save(spark, str(tmp_path))
     scored = RiskModel.load(spark, str(tmp_path)).score(model.score(examples), "again")
@@ -142,7 +150,7 @@ def test_a_stage_stops_when_its_trees_harm_the_held_out_people(data):
 def test_out_of_fold_scores_come_from_models_that_never_saw_the_fold(data):
     stumps = replace(TREES, max_depth=1)
     scores = out_of_fold_scores(data, [TREES, stumps]).where("fold = 2 AND candidate = 1")
-    expected = scores_of(stumps.fit(data, "fold <> 2"), data.vectors.where("fold = 2"))
+    expected = scores_of(stumps.fit(data.where("fold <> 2")), data.vectors.where("fold = 2"))
     assert_same_rows(scores.select(*KEYS, "score"), expected)
 
 

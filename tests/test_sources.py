@@ -89,6 +89,11 @@ def test_somebody_elses_folder_is_refused(spark, tmp_path):
         OutputFolder(spark, str(tmp_path))
 
 
+def test_an_output_cannot_leave_its_folder(spark, output):
+    with pytest.raises(ValueError, match="inside its folder"):
+        output.write_table(spark.range(1), "../person")
+
+
 def test_only_a_finished_table_is_resumed(spark, output):
     Path(output.path("numbers.parquet")).mkdir()
     assert output.write_or_resume(lambda: spark.range(3), "numbers", resume=True).count() == 3
