@@ -1,6 +1,6 @@
-"""One builder for all feature tables: a summary of visits and one of events, over a time scope.
+"""One builder for all feature tables: a summary of visits and one per event domain, over a time scope.
 
-Both are reduced to the scope's keys before anything is joined to them, starting in the tasks that
+All are reduced to the scope's keys before anything is joined to them, starting in the tasks that
 scan the records. So the joins see one row per person and window however many records a person has.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.features.scopes import Scope
-from caretrail.frames import Tables, union_all
+from caretrail.frames import Tables
 from caretrail.functions.dates import HORIZON_DAYS, calendar_age, visit_days, within_days
 from caretrail.functions.indicators import LIST_PREFIXES
 from caretrail.functions.numbers import flag
@@ -28,10 +28,7 @@ VISIT_COLUMNS = (VISIT.key, "person_id", "visit_concept_id", "visit_start_date",
 
 @dataclass(frozen=True)
 class Measure:
-    """A feature column `name`: the `aggregate` of a SQL `value` over a row's events of one domain.
-
-    For the events of other domains the aggregate is given null.
-    """
+    """A feature column `name`: the `aggregate` of a SQL `value` over a row's events of one domain."""
 
     name: str
     domain: Domain
@@ -86,6 +83,25 @@ def _visit_summaries(visits: DataFrame, scope: Scope, horizon_days: int) -> Data
     return scope.choose(summaries)
 
 
+def _event_summaries(tables: Tables, scope: Scope, domain: Domain, measures: Sequence[Measure]) -> DataFrame:
+    own_measures = [measure for measure in measures if measure.domain == domain]
+    events = tables[domain.table.name].selectExpr(
+        "person_id",
+        f"{domain.table.date_column} AS day",
+        domain.code,
+        domain.type,
+        *[f"{measure.value} AS {measure.name}" for measure in own_measures],
+    )
+    figures = [
+        *[measure.aggregate(measure.name).alias(measure.name) for measure in own_measures],
+        F.expr(f"sort_array(collect_set({domain.code})) AS {domain.code_list}"),
+        F.expr(f"sort_array(collect_set({domain.type})) AS {domain.type_list}"),
+    ]
+    if (recency := scope.recency("day")) is not None:
+        figures.append(recency.alias(domain.recency_column))
+    return scope.place(events).groupBy(*scope.keys).agg(*figures)
+
+
 def with_event_summaries(
     rows: DataFrame,
     tables: Tables,
@@ -95,28 +111,12 @@ def with_event_summaries(
 ) -> DataFrame:
     """Add each domain's recency, lists and `measures` to rows that carry the scope's keys.
 
-    The domains are appended, each with columns of its own, so that they share one shuffle and one join.
+    A summary leaves its aggregate partitioned by those keys, so the joins shuffle only `rows`, and once.
     """
-    if not domains:
-        return rows
-    events, figures = [], []
     for domain in domains:
-        date, own_day = domain.table.date_column, f"{domain.name}_day"
-        own_measures = [measure for measure in measures if measure.domain == domain]
-        values = [f"{measure.value} AS {measure.name}" for measure in own_measures]
-        columns = ["person_id", f"{date} AS day", f"{date} AS {own_day}", domain.code, domain.type, *values]
-        events.append(tables[domain.table.name].selectExpr(*columns))
-
-        figures += [measure.aggregate(measure.name).alias(measure.name) for measure in own_measures]
-        figures.append(F.expr(f"sort_array(collect_set({domain.code})) AS {domain.code_list}"))
-        figures.append(F.expr(f"sort_array(collect_set({domain.type})) AS {domain.type_list}"))
-        if (recency := scope.recency(own_day)) is not None:
-            figures.append(recency.alias(domain.recency_column))
-
-    summaries = scope.place(union_all(events)).groupBy(*scope.keys).agg(*figures)
+        rows = rows.join(_event_summaries(tables, scope, domain, measures), list(scope.keys), "left")
     lists = [name for domain in domains for name in (domain.code_list, domain.type_list)]
-    joined = rows.join(summaries, list(scope.keys), "left")
-    return joined.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
+    return rows.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
 
 
 def build_features(

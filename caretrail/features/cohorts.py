@@ -60,10 +60,10 @@ def with_demographic_flags(rows: DataFrame) -> DataFrame:
 
 
 def cohort_demographics(cohort: DataFrame, person: DataFrame) -> DataFrame:
-    """Label, age at the prediction date and `FLAGS` of the cohort's known people with a usable birth year."""
+    """The cohort's known people with a usable birth year, with `FLAGS` and `age` for the prediction date."""
     people = with_demographic_flags(person.where("year_of_birth BETWEEN 1 AND 9999"))
     age = exact_age("prediction_date").alias("age")
-    return cohort.join(people, "person_id").select("person_id", "death", age, *FLAGS)
+    return cohort.join(people, "person_id").select(*cohort.drop("prediction_date").columns, age, *FLAGS)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from caretrail.functions.dates import WINDOW_DAYS, WindowGrid, within_days
 from caretrail.operators.joins import lookup
 from caretrail.schema import PERSON, VISIT
 
+_ORIGIN_CANDIDATES = 100
+
 
 def last_visits(visits: DataFrame, name: str = "anchor_date") -> DataFrame:
     """Each person's latest visit start, for those who have a dated visit."""
@@ -25,10 +28,18 @@ def latest_windows(rows: DataFrame) -> DataFrame:
 
 
 def visit_grid(tables: Tables, days: int = WINDOW_DAYS) -> WindowGrid:
-    """Windows that start at the earliest visit of any known person."""
-    firsts = tables[VISIT.name].groupBy("person_id").agg(F.min("visit_start_date").alias("first"))
-    known = firsts.join(tables[PERSON.name], "person_id", "left_semi")
-    return WindowGrid(known.agg(F.min("first")).first()[0], days)
+    """Windows that start at the earliest visit of any known person.
+
+    That is nearly always among the earliest few visits of anyone, which take no shuffle to find.
+    """
+    starts = tables[VISIT.name].select("person_id", F.col("visit_start_date").alias("day")).dropna()
+
+    def first_known(candidates: DataFrame) -> date | None:
+        return tables[PERSON.name].join(candidates, "person_id").agg(F.min("day")).first()[0]
+
+    earliest = F.broadcast(starts.orderBy("day").limit(_ORIGIN_CANDIDATES))
+    origin = first_known(earliest) or first_known(starts.groupBy("person_id").agg(F.min("day").alias("day")))
+    return WindowGrid(origin, days)
 
 
 class Scope(ABC):

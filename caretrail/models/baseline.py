@@ -1,21 +1,25 @@
-"""The demographic baseline: a logistic model on age, gender and race, which any clinical model must beat."""
+"""What any clinical model must beat: age alone, and a logistic model on age, gender and race."""
 
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import map_concurrently
+from caretrail.features.builder import earliest_deaths
 from caretrail.features.cohorts import FLAGS, ValueRange
 from caretrail.features.layout import FeatureLayout
-from caretrail.frames import local_frame
+from caretrail.frames import Tables, local_frame
+from caretrail.functions.dates import outcome_label
 from caretrail.functions.numbers import clip
 from caretrail.models.logistic import Logistic
-from caretrail.models.risk import RiskModel
+from caretrail.models.risk import ModelInput, RiskModel
 from caretrail.models.training import ClassCounts, TrainingSet
+from caretrail.operators.joins import lookup
 from caretrail.operators.metrics import MIN_PROBABILITY, log_losses
 from caretrail.operators.sampling import with_folds
+from caretrail.schema import DEATH, PERSON, VISIT
 from caretrail.sources import filesystem
 from caretrail.sources.workspace import staged
 
@@ -25,9 +29,27 @@ INVERSE_STRENGTHS = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 SCALED_AGE_LAYOUT = FeatureLayout(["scaled_age", *FLAGS], {}, [])
 CALENDAR_AGE_LAYOUT = FeatureLayout(["old", *FLAGS], {}, [])
 
+# The age, about 127 years, at which the age score reaches 1.
+FULL_RISK_SECONDS = 4_000_000_000
+
 _DESCRIPTION = "baseline.json"
 
 
+def age_scores(tables: Tables) -> DataFrame:
+    """Every dated visit of a person with a known birth, scored by age and labelled by death soon after it."""
+    born = tables[PERSON.name].where("birth_datetime IS NOT NULL").select("person_id", "birth_datetime")
+    lives = born.join(earliest_deaths(tables[DEATH.name]), "person_id", "left")
+    visits = lookup(tables[VISIT.name].where("visit_start_date IS NOT NULL"), lives, "person_id", "inner")
+    seconds = F.expr("bigint(CAST(visit_start_datetime - birth_datetime AS INTERVAL SECOND))")
+    return visits.select(
+        "person_id",
+        F.year("visit_start_date").alias("year"),
+        F.col("care_site_id").alias("care_site"),
+        outcome_label("visit_start_date", "death_date").alias("label"),
+        clip(seconds / FULL_RISK_SECONDS, 0.0, 1.0).alias("score"),
+    )
+
+
 def _collapsed(examples: DataFrame, layout: FeatureLayout) -> TrainingSet:
     """Merge examples that are equal in predictors, label and fold into one row that counts its `copies`.
 
@@ -45,6 +67,8 @@ class BaselineModel:
     penalty: float
     model: RiskModel
 
+    reads: ClassVar[ModelInput] = ModelInput.DEMOGRAPHICS
+
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         age_range = ValueRange.fit(examples, "age")
@@ -52,7 +76,7 @@ class BaselineModel:
         data, count = _collapsed(scaled, SCALED_AGE_LAYOUT), max(examples.count(), 1)
         penalties = [1 / (c * count) for c in INVERSE_STRENGTHS]
         best = Logistic(standardize=False).with_best_penalty(data, penalties)
-        return cls(age_range, best.penalty, RiskModel(data.layout, best.fit(data)))
+        return cls(age_range, best.penalty, RiskModel(data.layout, best.fit(data), cls.reads))
 
     def score(self, demographics: DataFrame) -> DataFrame:
         """Add `score`, strictly between 0 and 1."""
@@ -70,10 +94,11 @@ class BaselineModel:
         return cls(ValueRange(**fitted["age_range"]), fitted["penalty"], RiskModel.load(spark, model_dir))
 
 
-def fit_feature_row_baseline(examples: DataFrame) -> RiskModel:
+def fit_feature_row_baseline(examples: DataFrame, reads: ModelInput) -> RiskModel:
     """The baseline for the rows of a feature table, once they have `with_demographic_flags`; c is 1."""
     data = _collapsed(examples, CALENDAR_AGE_LAYOUT)
-    return RiskModel(data.layout, Logistic(penalty=1 / max(examples.count(), 1)).fit(data))
+    solver = Logistic(penalty=1 / max(examples.count(), 1))
+    return RiskModel(data.layout, solver.fit(data), reads)
 
 
 def penalty_path(examples: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretrail.concurrency import run_concurrently
 from caretrail.models.classifiers import BoostedTrees
-from caretrail.models.risk import RiskModel
+from caretrail.models.risk import ModelInput, RiskModel
 from caretrail.models.training import ClassCounts, TrainingSet, fit_layout
 from caretrail.operators.sampling import SEED
 
@@ -78,10 +78,12 @@ class Boosting:
         return BoostedTrees(trainer.fit(data.vectors.withColumn("weight", self.row_weight(data.counts))))
 
 
-def train_boosted(examples: DataFrame, settings: Boosting) -> RiskModel:
-    """Fit the layout and the trees on stored, labelled feature rows."""
+def train_boosted(
+    examples: DataFrame, settings: Boosting, reads: ModelInput = ModelInput.WINDOWS
+) -> RiskModel:
+    """Fit the layout and the trees on stored, labelled rows of the table that the model then `reads`."""
     data = settings.prepare(examples)
-    return RiskModel(data.layout, settings.fit(data))
+    return RiskModel(data.layout, settings.fit(data), reads)
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:

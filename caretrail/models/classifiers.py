@@ -1,7 +1,6 @@
 """Fitted classifiers. Each turns a `features` vector into the log-odds of label 1."""
 
 import re
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -80,12 +79,13 @@ class BoostedTrees(Classifier):
             return cls()
         jvm = SparkSession.active()._jvm
         tree_type = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
-        ensemble = getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel")(
-            f"GBTClassifier_{uuid.uuid4().hex[:12]}",
+        ensemble = GBTClassificationModel()
+        ensemble._java_obj = getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel")(
+            ensemble.uid,
             JavaWrapper._new_java_array([tree._java_obj for tree in trees], tree_type),
             JavaWrapper._new_java_array(list(weights), jvm.double),
         )
-        return cls(GBTClassificationModel(ensemble))
+        return cls(ensemble)
 
     @property
     def size(self) -> int:
@@ -113,26 +113,26 @@ class BoostedTrees(Classifier):
         leaves = vector_to_array(F.col("leaves")).cast("array<int>")
         return reached.select(*others.columns, leaves.alias("leaves"))
 
+    def log_odds_of_first(self, count: Column) -> Column:
+        """From `leaves`, the log-odds that the first `count` trees give."""
+        return F.aggregate(F.slice(self._steps(), 1, count), F.lit(0.0), lambda so_far, step: so_far + step)
+
     def log_odds_by_size(self) -> Column:
         """From `leaves`, an array whose entry n is the log-odds that the first n trees give, from n = 0."""
-        steps = F.zip_with(
-            constant_array(self._leaf_steps(), "array<double>"), "leaves", lambda tree, leaf: tree[leaf]
-        )
 
         def extended(so_far: Column, step: Column) -> Column:
-            return F.array_append(so_far, F.element_at(so_far, -1) + step)
+            return F.concat(so_far, F.array(F.element_at(so_far, -1) + step))
 
-        return F.aggregate(steps, constant_array([0.0]), extended)
+        return F.aggregate(self._steps(), constant_array([0.0]), extended)
 
-    def _leaf_steps(self) -> list[list[float]]:
-        """What each leaf of each tree adds to the log-odds. MLlib shows leaves only in a tree's listing."""
-        if self.ensemble is None:
-            return []
-        listings = re.split(r"Tree \d+ \(weight", self.ensemble.toDebugString)[1:]
-        return [
-            [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)]
-            for listing, weight in zip(listings, self.ensemble.treeWeights, strict=True)
-        ]
+    def _steps(self) -> Column:
+        """From `leaves`, what each tree adds to the log-odds. MLlib shows leaves only in a tree's listing."""
+        steps = []
+        if self.ensemble is not None:
+            listings = re.split(r"Tree \d+ \(weight", self.ensemble.toDebugString)[1:]
+            for listing, weight in zip(listings, self.ensemble.treeWeights, strict=True):
+                steps.append([2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)])
+        return F.zip_with(constant_array(steps, "array<double>"), "leaves", lambda tree, leaf: tree[leaf])
 
     def save(self, spark: SparkSession, path: str) -> dict:
         if self.ensemble is not None:

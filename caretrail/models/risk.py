@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import asdict, dataclass
+from enum import StrEnum, auto
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,20 @@ def classifier_path(spark: SparkSession, model_dir: str) -> str:
     return filesystem.join(model_dir, description["folder"])
 
 
+class ModelInput(StrEnum):
+    """The tables that a model can be trained on. Their columns are alike, but mean different things."""
+
+    WINDOWS = auto()
+    LOOKBACK = auto()
+    HISTORY = auto()
+    DEMOGRAPHICS = auto()
+
+
 @dataclass(frozen=True)
 class RiskModel:
     layout: FeatureLayout
     classifier: Classifier
+    reads: ModelInput = ModelInput.WINDOWS
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add each feature row's risk, which depends on that row alone. Works on streams."""
@@ -37,6 +48,7 @@ class RiskModel:
         folder = f"classifier-{uuid.uuid4().hex}"
         description = {
             "kind": type(self.classifier).__name__,
+            "reads": self.reads,
             "folder": folder,
             "classifier": self.classifier.save(spark, filesystem.join(model_dir, folder)),
             "layout": asdict(self.layout),
@@ -51,4 +63,5 @@ class RiskModel:
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         description = filesystem.read_json(spark, filesystem.join(model_dir, _DESCRIPTION))
         kind, path = _CLASSIFIER_TYPES[description["kind"]], filesystem.join(model_dir, description["folder"])
-        return cls(FeatureLayout(**description["layout"]), kind.load(spark, path, description["classifier"]))
+        classifier = kind.load(spark, path, description["classifier"])
+        return cls(FeatureLayout(**description["layout"]), classifier, ModelInput(description["reads"]))

@@ -30,6 +30,14 @@ def task_count(rows: DataFrame, row_count: int, concurrent_fits: int = 1) -> int
     return max(1, busy, math.ceil(row_count / _MAX_ROWS_PER_TASK))
 
 
+def in_fixed_order(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
+    """Place and order rows by the values that tell them apart.
+
+    MLlib samples by position, so this makes a fit the same however the input was split into files.
+    """
+    return rows.repartition(task_count(rows, row_count), *identity).sortWithinPartitions(*identity)
+
+
 def fit_layout(examples: DataFrame, also_predictors: Sequence[str] = (), min_rows: int = 1) -> FeatureLayout:
     """The layout of every column that is not bookkeeping, or is named in `also_predictors`."""
     exclude = [name for name in BOOKKEEPING if name not in also_predictors]
@@ -69,16 +77,11 @@ class TrainingSet:
 
     @classmethod
     def of(cls, examples: DataFrame, layout: FeatureLayout, counts: ClassCounts | None = None) -> Self:
-        """Encode stored examples and checkpoint them.
-
-        Rows are placed and ordered by their values. MLlib samples by position, so this makes a fit
-        the same however the input was split into files.
-        """
+        """Encode stored examples, and checkpoint them in a fixed order."""
         counts = counts or ClassCounts.of(examples)
         kept = [name for name in BOOKKEEPING if name in examples.columns]
-        identity = kept if "person_id" in kept else examples.columns
-        placed = examples.repartition(task_count(examples, counts.rows), *identity)
-        vectors = layout.vectorize(placed.sortWithinPartitions(*identity)).select(*kept, "features")
+        placed = in_fixed_order(examples, counts.rows, kept if "person_id" in kept else examples.columns)
+        vectors = layout.vectorize(placed).select(*kept, "features")
         return cls(layout, checkpointed(vectors), counts, counts.rows)
 
     def where(self, condition: str) -> Self:

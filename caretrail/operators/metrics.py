@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.frames import local_frame, quoted, union_all
+from caretrail.frames import local_frame, quoted, sql_text, union_all
 from caretrail.functions.numbers import clip, constant_array
 from caretrail.operators.ordering import running_totals
 
@@ -114,6 +114,15 @@ def auc_of(scored: DataFrame) -> float | None:
     return score_summary(scored).select("auc").first()[0]
 
 
+def auc_by_dimension(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Class counts and AUC overall (`all`), and per `group_value` of each whole-number `dimension` column."""
+    entries = ["'all', bigint(NULL)", *[f"{sql_text(name)}, bigint({quoted(name)})" for name in dimensions]]
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (dimension, group_value)"
+    keys = ["dimension", "group_value"]
+    summary = score_summary(scored.selectExpr("label", "score", stacked), keys)
+    return summary.select(*keys, "positives", "negatives", "auc")
+
+
 def log_losses(scored: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """Only the `log_loss` of `score_summary`, which needs no ordering."""
     mean_loss = F.expr(f"try_divide(sum({_LOG_LOSS}), sum(positives + negatives)) AS log_loss")

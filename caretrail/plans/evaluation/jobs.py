@@ -1,69 +1,63 @@
-"""Jobs that evaluate the age score: the yardstick that needs no training, which any model must beat.
+"""Jobs that evaluate a risk score.
 
-To evaluate other scores, hand them to the functions of `caretrail.operators.metrics`.
+`scores` is the path of any Parquet table with a 0/1 `label` and a `score`, such as the `scores.parquet`
+of a training job. Without it, they evaluate the `age_scores` of the input folder: the yardstick that
+needs no training, which any model must beat.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.features.builder import earliest_deaths
-from caretrail.functions.dates import outcome_label
-from caretrail.functions.numbers import clip
+from caretrail.models.baseline import age_scores
 from caretrail.operators import metrics
-from caretrail.operators.joins import lookup
 from caretrail.operators.sampling import FOLDS
-from caretrail.schema import DEATH, PERSON, VISIT
 from caretrail.sources.tables import InputFolder
 
-# The age, about 127 years, at which the age score reaches 1.
-FULL_RISK_SECONDS = 4_000_000_000
-
 
-def _age_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every dated visit of a person with a known birth, scored by age and labelled by death soon after it."""
-    tables = InputFolder(spark, input_dir)
-    born = tables[PERSON.name].where("birth_datetime IS NOT NULL").select("person_id", "birth_datetime")
-    lives = born.join(earliest_deaths(tables[DEATH.name]), "person_id", "left")
-    visits = lookup(tables[VISIT.name].where("visit_start_date IS NOT NULL"), lives, "person_id", "inner")
-    seconds = F.expr("bigint(CAST(visit_start_datetime - birth_datetime AS INTERVAL SECOND))")
-    score = clip(seconds / FULL_RISK_SECONDS, 0.0, 1.0)
-    return visits.withColumns({"label": outcome_label("visit_start_date", "death_date"), "score": score})
+def _scored(spark: SparkSession, input_dir: str, scores: str | None) -> DataFrame:
+    return spark.read.parquet(scores) if scores else age_scores(InputFolder(spark, input_dir))
 
 
-def roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, input_dir: str, scores: str | None = None) -> DataFrame:
     """Compute the exact ROC curve at every threshold."""
-    return metrics.roc_points(_age_scores(spark, input_dir))
+    return metrics.roc_points(_scored(spark, input_dir, scores))
 
 
-def precision_recall_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, input_dir: str, scores: str | None = None) -> DataFrame:
     """Compute exact precision and recall at every threshold."""
-    return metrics.precision_recall_points(_age_scores(spark, input_dir))
+    return metrics.precision_recall_points(_scored(spark, input_dir, scores))
 
 
-def auc_by_group(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute the exact area under the ROC curve overall, per visit year and per care site."""
-    grouped = _age_scores(spark, input_dir).selectExpr(
-        "label",
-        "score",
-        """stack(3, 'all', bigint(NULL),
-                    'year', bigint(year(visit_start_date)),
-                    'care_site', care_site_id) AS (dimension, group_value)""",
-    )
-    keys = ["dimension", "group_value"]
-    return metrics.score_summary(grouped, keys).select(*keys, "positives", "negatives", "auc")
+def auc_by_group(
+    spark: SparkSession, input_dir: str, scores: str | None = None, by: Sequence[str] = ("year", "care_site")
+) -> DataFrame:
+    """Compute the exact area under the ROC curve overall, per visit year and per care site.
 
+    For other `scores`, `by` names their whole-number columns to group by.
+    """
+    return metrics.auc_by_dimension(_scored(spark, input_dir, scores), by)
 
-def score_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+
+def score_metrics(spark: SparkSession, input_dir: str, scores: str | None = None) -> DataFrame:
     """Summarize the score by error rate, log loss, average precision and the precision-recall area."""
-    return metrics.score_summary(_age_scores(spark, input_dir)).drop("negatives", "auc")
+    return metrics.score_summary(_scored(spark, input_dir, scores)).drop("negatives", "auc")
+
 
+def mean_roc_band(
+    spark: SparkSession, input_dir: str, scores: str | None = None, folds: int = FOLDS
+) -> DataFrame:
+    """Average the ROC curves of the folds on a common grid, with a one-deviation band.
 
-def mean_roc_band(spark: SparkSession, input_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Average the ROC curves of the folds of `person_id` on a common grid, with a one-deviation band."""
-    scored = _age_scores(spark, input_dir).withColumn("fold", F.pmod("person_id", F.lit(folds)))
+    Scores that carry no `fold` of their own are dealt into `folds` by `person_id`.
+    """
+    scored = _scored(spark, input_dir, scores)
+    if "fold" not in scored.columns:
+        scored = scored.withColumn("fold", F.pmod("person_id", F.lit(folds)))
     return metrics.mean_roc(scored)
 
 
-def approx_roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_roc_curve(spark: SparkSession, input_dir: str, scores: str | None = None) -> DataFrame:
     """Give a 99-point ROC curve and its area from a single pass, for very many scores."""
-    return metrics.approx_roc(_age_scores(spark, input_dir))
+    return metrics.approx_roc(_scored(spark, input_dir, scores))

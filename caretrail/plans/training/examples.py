@@ -18,6 +18,10 @@ MODEL = "model"
 CLASS_WEIGHTED_TREES = Boosting()
 UNWEIGHTED_TREES = Boosting(positive_weight=1.0)
 
+# Trees that are fitted together differ only by their columns, so each gets a small share of them.
+TREES_PER_FIT = 8
+TREES_PER_WINDOW = Boosting(rounds=TREES_PER_FIT, column_share=0.15)
+
 
 def as_examples(features: DataFrame, label: str = LABEL) -> DataFrame:
     """Name the label `label`, and mark the people that nothing may be fitted on as `is_test`."""

@@ -12,18 +12,20 @@ from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder
 
 BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The files that are in a folder or will arrive there, in batches of bounded size."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _in_batches(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    """A feed that takes in its backlog in about `batches` batches, or in more if those would be too large."""
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return read_feed(spark, path, schema, max(1, math.ceil(files / batches)))
+    return read_feed(spark, path, schema, min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH))
 
 
 def replay_rows(

@@ -112,6 +112,17 @@ def test_a_window_longer_than_the_horizon_looks_out_from_every_visit(spark, tmp_
     assert rows_of(rows.select("person_id", LABEL)) == [(1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("strangers", [1, 500])
+def test_windows_start_with_known_people_however_many_others_came_first(spark, tmp_path, strangers):
+    visits = [(1, "2010-03-01"), (1, None), *[(-number, "2010-01-01") for number in range(strangers)]]
+    folder = write_records(
+        tmp_path,
+        person=records("person_id", (1,)),
+        visit_occurrence=records("person_id visit_start_date", *visits),
+    )
+    assert visit_grid(InputFolder(spark, folder)).origin == date(2010, 3, 1)
+
+
 def test_long_code_lists_are_joined_to_the_same_result(spark, awkward_dir, as_on_a_cluster):
     tables = InputFolder(spark, awkward_dir)
     allowed = AllowList(tables.side_file(ALLOW_LIST), inline_max_rows=1).applied_to(tables)

@@ -83,6 +83,7 @@ def test_traced_log_odds_are_those_of_the_first_trees(data):
     for size in range(4):
         expected = trees.first(size).with_log_odds(data.vectors).select(*KEYS, "log_odds")
         assert_same_rows(traced.select(*KEYS, F.col("by_size")[size]), expected)
+        assert_same_rows(traced.select(*KEYS, trees.log_odds_of_first(F.lit(size))), expected)
 
 
 @pytest.mark.parametrize("rows", ["true", "label = 1", "false"], ids=["mixed", "one class", "no rows"])
@@ -133,6 +134,17 @@ def test_each_added_tree_corrects_the_ones_before(data):
     assert mean_score == pytest.approx(mean_label, abs=0.01)
 
 
+@pytest.mark.parametrize(("trees_per_fit", "fits"), [(2, 4), (8, 2)])
+def test_trees_fitted_together_share_a_step_that_never_overshoots(data, trees_per_fit, fits):
+    """With all columns such trees are equal, and so stand for one tree at the sum of their rates."""
+    first_window = replace(data, vectors=data.vectors.where("window_id = 0"))
+    slow, fast = (replace(TREES, rounds=size, max_depth=1, learning_rate=2 / size) for size in (8, fits))
+    together = grow_by_window(first_window, "false", slow, trees_per_fit=trees_per_fit).classifier()
+    singly = grow_by_window(first_window, "false", fast).classifier()
+    assert together.size == 8
+    assert_same_rows(scores_of(together, data.vectors), scores_of(singly, data.vectors))
+
+
 def test_a_stage_is_judged_without_later_windows(data):
     early = replace(data, vectors=data.vectors.where("window_id = 0"))
     one_tree = replace(TREES, rounds=1)
