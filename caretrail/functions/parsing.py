@@ -75,10 +75,18 @@ def parse_value(column: str, data_type: str) -> Column:
 
 
 def parse_or_fail(column: str, data_type: str) -> Column:
-    """Like `parse_value`, but a text that is not valid stops the job and names itself."""
+    """A trusted text column as `data_type`. A text that is no such value stops the job and names itself.
+
+    Beyond what `parse_value` takes, this reads the forms that other tools export: a bare date as a
+    timestamp, fractions of a second, and numbers with an exponent.
+    """
     text = F.col(quoted(column))
-    complaint = F.concat(F.lit(f"{column}: not a valid {data_type}: "), text)
-    return F.coalesce(parse_value(column, data_type), F.when(text.isNotNull(), F.raise_error(complaint)))
+    if data_type == STRING:
+        return text
+    loose = F.bround(text.try_cast("decimal(38,18)"), _SCALES[data_type]) if data_type in _SCALES else text
+    failure = F.raise_error(F.concat(F.lit(f"{column}: not a valid {data_type}: "), text))
+    value = F.coalesce(parse_value(column, data_type), loose.try_cast(data_type), failure)
+    return F.when(text.isNotNull(), value)
 
 
 def parse_digits(text: Column) -> Column:

@@ -94,11 +94,11 @@ class BaselineModel:
         return cls(ValueRange(**fitted["age_range"]), fitted["penalty"], RiskModel.load(spark, model_dir))
 
 
-def fit_feature_row_baseline(examples: DataFrame, reads: ModelInput) -> RiskModel:
+def fit_feature_row_baseline(examples: DataFrame) -> RiskModel:
     """The baseline for the rows of a feature table, once they have `with_demographic_flags`; c is 1."""
     data = _collapsed(examples, CALENDAR_AGE_LAYOUT)
     solver = Logistic(penalty=1 / max(examples.count(), 1))
-    return RiskModel(data.layout, solver.fit(data), reads)
+    return RiskModel(data.layout, solver.fit(data), ModelInput.of(examples))
 
 
 def penalty_path(examples: DataFrame) -> DataFrame:
@@ -106,7 +106,8 @@ def penalty_path(examples: DataFrame) -> DataFrame:
 
     There are no rows unless both labels occur.
     """
-    counts, data = ClassCounts.of(examples), _collapsed(examples, SCALED_AGE_LAYOUT)
+    counts = ClassCounts.of(examples)
+    data = _collapsed(examples, SCALED_AGE_LAYOUT).shared_by(len(INVERSE_STRENGTHS))
 
     def solve(step: int) -> tuple:
         c = INVERSE_STRENGTHS[step]

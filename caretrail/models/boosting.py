@@ -78,12 +78,10 @@ class Boosting:
         return BoostedTrees(trainer.fit(data.vectors.withColumn("weight", self.row_weight(data.counts))))
 
 
-def train_boosted(
-    examples: DataFrame, settings: Boosting, reads: ModelInput = ModelInput.WINDOWS
-) -> RiskModel:
-    """Fit the layout and the trees on stored, labelled rows of the table that the model then `reads`."""
+def train_boosted(examples: DataFrame, settings: Boosting) -> RiskModel:
+    """Fit the layout and the trees on stored, labelled feature rows."""
     data = settings.prepare(examples)
-    return RiskModel(data.layout, settings.fit(data), reads)
+    return RiskModel(data.layout, settings.fit(data), ModelInput.of(examples))
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:

@@ -29,6 +29,13 @@ class ModelInput(StrEnum):
     HISTORY = auto()
     DEMOGRAPHICS = auto()
 
+    @classmethod
+    def of(cls, feature_rows: DataFrame) -> Self:
+        """Which of the three feature tables the rows are from."""
+        if "window_id" in feature_rows.columns:
+            return cls.WINDOWS
+        return cls.LOOKBACK if "anchor_date" in feature_rows.columns else cls.HISTORY
+
 
 @dataclass(frozen=True)
 class RiskModel:

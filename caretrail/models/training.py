@@ -26,7 +26,8 @@ def task_count(rows: DataFrame, row_count: int, concurrent_fits: int = 1) -> int
     Every partition ships its own statistics in every pass, so there are just enough to keep the cores busy.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(2 * cores / concurrent_fits), math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    tasks_of_all_fits = min(2 * cores, row_count / _MIN_ROWS_PER_TASK)
+    busy = min(cores, math.ceil(tasks_of_all_fits / concurrent_fits))
     return max(1, busy, math.ceil(row_count / _MAX_ROWS_PER_TASK))
 
 

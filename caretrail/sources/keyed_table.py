@@ -76,9 +76,12 @@ class KeyedTable:
         """The current rows, or the rows as version `as_of` left them."""
         return self._merged(self._layers(*self._live(as_of)))
 
-    def read_unmerged(self, as_of: int | None = None) -> DataFrame:
-        """Like `read`, but without a shuffle, as it may also return rows that have been replaced."""
-        return union_all(self._layers(*self._live(as_of)))
+    def matching(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that agree with some row of `keys` in its columns; replaced ones may be among them.
+
+        If Spark finds `keys` small enough to broadcast, the table is only scanned and never shuffled.
+        """
+        return union_all(self._layers(*self._live(as_of))).join(keys.distinct(), keys.columns, "left_semi")
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store `changes`, which hold one row per key, as `version`; return them as stored."""

@@ -34,7 +34,8 @@ class MergedTable:
     def merge(self, offers: DataFrame) -> None:
         """Append the first offer of each key that is not stored yet. A repeated offer changes nothing."""
         key = self._table.key
-        new = first_per_key(offers, [key], LINE_KEY).join(self.rows.read().select(key), key, "left_anti")
+        stored = self.rows.matching(offers.select(key))
+        new = first_per_key(offers, [key], LINE_KEY).join(stored, key, "left_anti")
         self.rows.upsert(new.withColumn(LOAD_SEQ, F.lit(None).cast("bigint")), self.next_version)
 
 

@@ -6,9 +6,10 @@ state store and the query emits changed keys. Where the state is whole rows, or
 unbounded, it lives in a stored table, which a batch reads with ordinary, splittable joins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,6 +74,20 @@ def _upserted(changes: DataFrame, keys: Sequence[str], path: str) -> MaintainedT
     return MaintainedTable(changes, table, table.upsert)
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    On a stream `dropDuplicates` shuffles all copies of a row to one task, so each task drops its own first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()
+
+
 def window_visits(
     visits: DataFrame, concept: DataFrame, path: str, grid: WindowGrid = FIXED_GRID
 ) -> MaintainedTable:
@@ -80,7 +95,7 @@ def window_visits(
     keys, start = ["person_id", "window_id"], F.col("visit_start_date")
     dated = visits.where(start.isNotNull()).withColumn("window_id", grid.window_of(start))
     # A stream has no exact distinct count, so each id's first sighting is sent along as a row of its own.
-    sightings = dated.select(*keys, F.col("visit_occurrence_id").alias("new_visit_id")).dropDuplicates()
+    sightings = _first_sightings(dated.select(*keys, F.col("visit_occurrence_id").alias("new_visit_id")))
     counts = (
         union_all([ConceptNames(concept).with_visit_name(dated), sightings])
         .groupBy(*keys)
@@ -131,7 +146,7 @@ def cleaned_rows(feed: DataFrame, table: Table, path: str) -> MaintainedTable:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         offers = clean_table(batch, table)
         if table.deduplicated:
-            stored = kept.read_unmerged(batch_id - 1).selectExpr(f"{key} AS _key", f"{LOAD_SEQ} AS _seq")
+            stored = kept.matching(batch.select(key), batch_id - 1).select(key, LOAD_SEQ).toDF("_key", "_seq")
             offers = offers.join(stored, F.expr(f"_key = {key} AND _seq <= {LOAD_SEQ}"), "left_anti")
         kept.upsert(offers, batch_id)
         quarantine.upsert(batch.where(f"{key} IS NULL"), batch_id)

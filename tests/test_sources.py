@@ -1,7 +1,8 @@
 """Reading and writing. The records and broken lines here are made up for the tests."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from caretrail.sources.keyed_table import KeyedTable
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder, read_lines
 from caretrail.sources.workspace import checkpointed, shared_root, staged
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, final_plan, rows_of
 
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
@@ -47,6 +48,16 @@ def test_a_bad_value_in_a_trusted_csv_stops_only_jobs_that_read_it(spark, tmp_pa
         tables[DEATH.name].collect()
 
 
+def test_a_trusted_csv_may_use_the_looser_forms_of_other_tools(spark, tmp_path):
+    columns = ["person_id", "quantity", "drug_exposure_start_date", "drug_exposure_start_datetime"]
+    lines = [",".join(columns), "1e3,2.5e-05,2020-01-02 00:00:00,2020-01-02", "2,,,2020-01-02T03:04:05.5"]
+    (tmp_path / "drug_exposure.csv").write_text("\n".join(lines))
+    assert rows_of(InputFolder(spark, tmp_path).scan(DRUG.name, columns)) == [
+        (2, None, None, datetime(2020, 1, 2, 3, 4, 5, 500_000)),
+        (1000, Decimal("0.000025"), date(2020, 1, 2), datetime(2020, 1, 2)),
+    ]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="death.parquet"):
         InputFolder(spark, tmp_path)[DEATH.name]
@@ -144,3 +155,11 @@ def test_the_newest_row_of_a_key_counts_across_retries_and_snapshots(spark, fram
     assert_same_rows(table.read(), states[-1].items())
     assert_same_rows(table.read(as_of=1), states[1].items())
     assert not any("changes-0000000001" in path for path in table.read().inputFiles())
+
+
+def test_looking_up_a_few_keys_does_not_shuffle_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(1000), 0)
+    found = table.matching(spark.range(998, 1002))
+    assert rows_of(found) == [(998,), (999,)]
+    assert "BroadcastHashJoin" in final_plan(found)

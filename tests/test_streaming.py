@@ -19,7 +19,7 @@ from caretrail.sources.tables import InputFolder
 from caretrail.streaming import tables as maintained
 from caretrail.streaming.feeds import read_feed, table_feed
 from tests.helpers import assert_as_defined, assert_same_rows, defined_result, rows_of, run_sql
-from tests.records import arrow_table
+from tests.records import arrow_table, write_records
 
 FEEDS = [table.name for table in (VISIT, DEATH, *[domain.table for domain in DOMAINS])]
 
@@ -87,6 +87,28 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
     assert table.table.latest_version() == 2
 
 
+def test_copies_of_a_visit_collapse_before_they_reach_the_state(spark, tmp_path, output):
+    visit = {"person_id": 1, "visit_start_date": date(2010, 1, 1)}
+    visits = [visit | {VISIT.key: number % 2} for number in range(3000)]
+    tables = InputFolder(spark, write_records(tmp_path / "input", visit_occurrence=visits))
+    feed = table_feed(tables, VISIT, output, batches=1)
+    counts = maintained.window_visits(feed, tables["concept"], output.path("table"))
+    query = counts.start()
+    query.awaitTermination()
+    assert rows_of(counts.table.read().select("visit_rows", "number_of_visits")) == [(3000, 2)]
+    (sightings,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert sightings.customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_a_large_backlog_is_taken_in_more_batches(spark, awkward_dir, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("caretrail.streaming.feeds.MAX_FILES_PER_BATCH", 2)
+    deliver(awkward_dir, tmp_path, range(4))
+    feed = table_feed(InputFolder(spark, tmp_path), DRUG, output, batches=1)
+    drugs = maintained.cleaned_rows(feed, DRUG, output.path("table"))
+    assert drugs.catch_up().count() == defined_result(awkward_dir, "stream_clean_drugs").num_rows
+    assert drugs.table.latest_version() == 1
+
+
 def test_drugs_without_an_id_are_quarantined_whole(spark, awkward_dir, maintained_table):
     drugs = maintained_table("clean_drugs")
     assert drugs.catch_up().columns == DRUG.columns
