@@ -5,31 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.indicators import indicator_name
-from caretrail.operators.codes import MEMBER, event_members
+from caretrail.functions.indicators import row_indicators
 from caretrail.operators.joins import lookup
 from caretrail.operators.ordering import numbered
 from caretrail.schema import STRING
 
 
-def fit_vocabulary(events: DataFrame) -> DataFrame:
-    """Name the codes and types of `all_events` as `feature`, and `index` them from 0 in that order."""
-    members = event_members(events).distinct().withColumn("feature", indicator_name(*MEMBER))
-    index = (F.col("position") - 1).cast("int").alias("index")
-    return numbered(members, ["feature"]).select(index, "feature", *MEMBER)
+def fit_vocabulary(rows: DataFrame) -> DataFrame:
+    """`(index, feature)`: the indicators of a feature table's lists, numbered from 0 in name order."""
+    names = rows.select(F.explode(row_indicators()).alias("feature")).distinct()
+    return numbered(names, ["feature"]).selectExpr("int(position - 1) AS index", "feature")
 
 
-def multi_hot(rows: DataFrame, events: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Give each of `rows` the sparse 0/1 vector, as `vector_size` and `indices`, of the events with its key.
+def multi_hot(rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """The `keys` of each feature row, and its lists as a sparse 0/1 vector: `vector_size` and `indices`.
 
     Codes and types that the vocabulary lacks are dropped.
     """
-    keys = rows.columns
-    indexed = lookup(event_members(events, *keys), vocabulary.select(*MEMBER, "index"), MEMBER, "inner")
-    vectors = indexed.groupBy(*keys).agg(F.sort_array(F.collect_set("index")).alias("indices"))
-    return rows.join(vectors, keys, "left").selectExpr(
-        *keys, f"{vocabulary.count()} AS vector_size", "coalesce(indices, array()) AS indices"
-    )
+    members = rows.select(*keys, F.explode_outer(row_indicators()).alias("feature"))
+    size = F.lit(vocabulary.count()).alias("vector_size")
+    indices = F.sort_array(F.collect_list("index")).alias("indices")
+    return lookup(members, vocabulary, "feature").groupBy(*keys).agg(size, indices)
 
 
 def fit_category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

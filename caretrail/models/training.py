@@ -90,6 +90,10 @@ class TrainingSet:
         return replace(self, vectors=vectors, counts=ClassCounts.of(vectors))
 
     def shared_by(self, fits: int) -> Self:
-        """The same rows in fewer partitions, for each of several fits that run side by side."""
-        tasks = task_count(self.vectors, self.counts.rows, min(fits, MAX_CONCURRENT_ACTIONS))
-        return replace(self, vectors=self.vectors.coalesce(tasks))
+        """The same rows in fewer partitions, for each of several fits that run side by side.
+
+        Each new partition takes about equally many old ones, so that no pass waits for a double one.
+        """
+        present = task_count(self.vectors, self.source_rows)
+        wanted = task_count(self.vectors, self.counts.rows, min(fits, MAX_CONCURRENT_ACTIONS))
+        return replace(self, vectors=self.vectors.coalesce(math.ceil(present / max(present // wanted, 1))))

@@ -11,8 +11,12 @@ JUMPS_PER_PASS = 3
 
 
 def _jump(walks: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    """Extend every open walk by all that is known of the walk from the row that it stands on."""
-    return lookup(walks, shortcuts, "reached").selectExpr(
+    """Extend every open walk by all that is known of the walk from the row that it stands on.
+
+    Ended walks pass through the join under their own start, as very many of them may share one end.
+    """
+    routed = walks.withColumn("via", F.expr("IF(status IS NULL, reached, start)"))
+    return lookup(routed, shortcuts, "via").selectExpr(
         "start",
         "IF(status IS NULL, onward, reached) AS reached",
         "IF(status IS NULL, depth + onward_depth, depth) AS depth",
@@ -48,7 +52,7 @@ def follow_links(rows: DataFrame, key: str, link: str) -> DataFrame:
     )
     ended = []
     while go_on:
-        shortcuts = union_all([*ended, walks]).toDF("reached", "onward", "onward_depth", "onward_status")
+        shortcuts = union_all([*ended, walks]).toDF("via", "onward", "onward_depth", "onward_status")
         ended.append(walks.where("status IS NOT NULL"))
         walks = walks.where("status IS NULL")
         for _ in range(JUMPS_PER_PASS):

@@ -19,9 +19,6 @@ CODE_COLUMNS = {
     MEASUREMENT.name: "measurement_concept_id",
 }
 
-# What identifies an indicator. Its `kind` is `concept` for an event's code and `type` for its type.
-MEMBER = ("domain", "kind", "concept_id")
-
 
 def all_events(tables: Tables) -> DataFrame:
     """The four event tables as `(domain, person_id, day, concept_id, type_concept_id)`. Works on streams."""
@@ -37,12 +34,6 @@ def all_events(tables: Tables) -> DataFrame:
     )
 
 
-def event_members(events: DataFrame, *kept: str) -> DataFrame:
-    """A row of the `kept` columns and `MEMBER` for every non-null code and type of `all_events`."""
-    both = "stack(2, 'concept', concept_id, 'type', type_concept_id) AS (kind, concept_id)"
-    return events.selectExpr(*kept, "domain", both).where("concept_id IS NOT NULL")
-
-
 def people_per_code(tables: Tables) -> DataFrame:
     """`(table_name, concept_id, people)`, exactly, for every code in `CODE_COLUMNS`."""
     holdings = union_all(
@@ -55,11 +46,14 @@ def people_per_code(tables: Tables) -> DataFrame:
 
 def people_per_indicator(events: DataFrame) -> DataFrame:
     """`(feature, concept_id, people)` for every code and type of `all_events`."""
+    both = "stack(2, 'concept', concept_id, 'type', type_concept_id) AS (kind, concept_id)"
+    indicator = ("domain", "kind", "concept_id")
     return (
-        event_members(events, "person_id")
-        .groupBy(*MEMBER)
+        events.selectExpr("person_id", "domain", both)
+        .where("concept_id IS NOT NULL")
+        .groupBy(*indicator)
         .agg(F.count_distinct("person_id").alias("people"))
-        .select(indicator_name(*MEMBER).alias("feature"), "concept_id", "people")
+        .select(indicator_name(*indicator).alias("feature"), "concept_id", "people")
     )
 
 

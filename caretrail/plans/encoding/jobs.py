@@ -15,7 +15,6 @@ from caretrail.features.standard import window_table
 from caretrail.functions.dates import visit_days
 from caretrail.functions.indicators import codes_from_text, codes_to_text, days_from_text, days_to_text
 from caretrail.operators import sampling
-from caretrail.operators.codes import all_events
 from caretrail.operators.concepts import UNKNOWN_RACE, ConceptNames
 from caretrail.operators.joins import lookup
 from caretrail.schema import CONCEPT, CONDITION, CONDITIONS, PERSON, VISIT
@@ -38,10 +37,10 @@ def multi_hot_vectors(spark: SparkSession, input_dir: str, output_dir: str | Non
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "multi_hot")
     scope = Tumbling(visit_grid(tables))
     windows = visits_in(scope, tables).select(*scope.keys).distinct()
-    rows = staged(windows.join(tables[PERSON.name], "person_id", "left_semi"))
-    events = staged(lookup(scope.place(all_events(tables)).drop("day"), rows, scope.keys, "left_semi"))
-    vocabulary = output.write_table(fit_vocabulary(events), "vocabulary")
-    return output.write_table(multi_hot(rows, events, vocabulary), "vectors")
+    known = windows.join(tables[PERSON.name], "person_id", "left_semi")
+    rows = staged(with_event_summaries(known, tables, scope))
+    vocabulary = output.write_table(fit_vocabulary(rows), "vocabulary")
+    return output.write_table(multi_hot(rows, scope.keys, vocabulary), "vectors")
 
 
 def wide_matrix_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

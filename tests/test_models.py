@@ -71,6 +71,14 @@ def test_a_fit_does_not_depend_on_how_the_input_is_split(examples):
     assert scores_of(sampled.fit(first), first.vectors) == scores_of(sampled.fit(second), second.vectors)
 
 
+@pytest.mark.parametrize("fits", [1, 3, 5, 30])
+def test_fits_side_by_side_get_even_partitions(spark, data, monkeypatch, fits):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = 240_000
+    shared = TrainingSet(data.layout, spark.range(0, rows, 1, 8), ClassCounts(rows, 1), rows).shared_by(fits)
+    assert len({size for _, size in shared.vectors.groupBy(F.spark_partition_id()).count().collect()}) == 1
+
+
 def test_tree_scores_are_those_of_mllib(data):
     trees = TREES.fit(data)
     expected = trees.ensemble.transform(data.vectors).select(*KEYS, vector_to_array(F.col("probability"))[1])

@@ -105,6 +105,11 @@ def test_links_are_followed_as_by_walking_them(frame):
     assert_same_rows(follow_links(table, "key", "link"), map(walk, links))
 
 
+def test_walks_that_share_their_end_are_stored_evenly(spark):
+    star = spark.range(8000).selectExpr("id AS key", "IF(id = 0, NULL, 0L) AS link")
+    assert largest_task_share(follow_links(star, "key", "link")) < 0.4
+
+
 @pytest.mark.parametrize(("data_type", "value"), [("int", 5), ("string", "five")])
 def test_a_kept_row_stays_whole_with_its_nulls(frame, data_type, value):
     rows = frame(f"key int, place int, value {data_type}", [(1, 2, value), (1, 1, None), (1, 1, None)])
