@@ -1,37 +1,59 @@
-"""Tokenizing many texts by tokenizing each distinct blank-separated piece of them once."""
+"""Tokenizing many texts by tokenizing each distinct piece of them, mostly a word, once."""
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain
+import string
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from caretrail.llm.ragged import Ragged, offsets_of
+from caretrail.llm.ragged import Ragged
+from caretrail.llm.words import byte_set
 
-# A slice's pieces are hashed along with all remembered ones, which repays large slices.
+# A slice looks up each of its distinct pieces, which repays large slices.
 SLICE_BYTES = 4 << 20
-MEMORY_BYTES = 24 << 20
+MEMORY_BYTES = 160 << 20
 MAX_DEFINITION_BYTES = 64 << 20
 
-_PROBE = "It's 12 o'clock,  isn't it? \n Très bien . (x) 3 4\t- end "
+# What Python spends on one remembered piece, apart from its bytes and ids.
+_ENTRY_BYTES = 130
+
+_BREAKS, _MARKS, _LETTERS = byte_set(" \n"), byte_set(".,;:!?#$%&*"), byte_set(string.ascii_letters)
+_PROBE = "It's 12 o'clock,  isn't it?\nTrès bien.\n\nCafé! \n (x) 3.5 4\t- a*b;\nend "
 
 
 def split_pieces(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each blank that surely follows no other white space.
+    """Cut texts where a word-wise tokenizer surely begins a new token, whatever else is around.
 
-    Returns all pieces, and where each text's pieces begin among them.
+    That is before white space begins, between a letter and a punctuation mark, and between a lone line break
+    and a letter. Returns all pieces, and where each text's pieces begin among them.
     """
     data = texts.values
-    blanks = np.flatnonzero(data == ord(" "))
-    last, second, third = (data.take(blanks - distance, mode="clip") for distance in (1, 2, 3))
+
+    def before(places: np.ndarray, distance: int) -> np.ndarray:
+        return data.take(places - distance, mode="clip")
+
+    def after_letter(places: np.ndarray) -> np.ndarray:
+        # The characters whose two bytes begin with C3 are letters, except the signs for times and divided by.
+        last = before(places, 1)
+        return _LETTERS[last] | ((before(places, 2) == 0xC3) & (last != 0x97) & (last != 0xB7))
+
+    places = np.flatnonzero(np.frombuffer(data.tobytes().translate((_BREAKS | _MARKS).tobytes()), bool))
+    is_break = _BREAKS[data[places]]
+    breaks, marks = places[is_break], places[~is_break]
+    last, second, third = (before(breaks, distance) for distance in (1, 2, 3))
     # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
     maybe_wide_space = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
+    breaks = breaks[(last > ord(" ")) & ~maybe_wide_space]
+    lines = breaks[data[breaks] == ord("\n")] + 1
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[(last > ord(" ")) & ~maybe_wide_space]] = True
-    is_cut[texts.offsets] = True
+    for cuts in (texts.offsets, breaks, marks[after_letter(marks)], lines[_LETTERS[before(lines, 0)]]):
+        is_cut[cuts] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(data, cuts).as_binary(), np.searchsorted(cuts, texts.offsets)
 
@@ -39,32 +61,32 @@ def split_pieces(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 class PieceMemory:
     """Encodes texts with a function for pieces, and remembers up to `MEMORY_BYTES` of its answers."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]):
         self._encode_pieces = encode_pieces
-        self._pieces = pa.array([], pa.binary())
-        self._ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        self._known: dict[bytes, bytes] = {}
+        self._weight = 0
 
     def encode(self, column: pa.Array) -> Ragged:
         """The token ids of every text. Null is empty, and bytes that are not UTF-8 read as U+FFFD."""
         pieces, text_offsets = split_pieces(Ragged.of_texts(column))
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        new = self._encode_pieces([piece.decode(errors="replace") for piece in self._pieces[known:].to_pylist()])
-        self._ids = Ragged(
-            np.concatenate([self._ids.values, np.fromiter(chain.from_iterable(new), np.int32)]),
-            offsets_of(np.concatenate([self._ids.lengths, np.fromiter(map(len, new), np.int64)])),
-        )
-        ids = self._ids.as_lists().take(numbered.indices[known:])
-        self._forget_excess()
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[text_offsets].astype(np.int64))
-
-    def _forget_excess(self) -> None:
-        """Forget the newest pieces, as the frequent ones were met first."""
-        while self._pieces.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > MEMORY_BYTES:
-            kept = len(self._pieces) * 3 // 4
-            self._pieces = self._pieces[:kept]
-            self._ids = Ragged(self._ids.values[: self._ids.offsets[kept]], self._ids.offsets[: kept + 1])
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        answers = list(map(self._known.get, distinct))
+        new = [place for place, answer in enumerate(answers) if answer is None]
+        for place, ids in zip(new, self._encode_pieces([distinct[at].decode(errors="replace") for at in new])):
+            answers[place] = self._known[distinct[place]] = array("i", ids).tobytes()
+            self._weight += _ENTRY_BYTES + len(distinct[place]) + 4 * len(ids)
+        if self._weight > MEMORY_BYTES:
+            self._forget_newest()
+
+        packed = Ragged.of_texts(pa.array(answers, pa.binary()).take(numbered.indices))
+        return Ragged(packed.values.view(np.int32), packed.offsets[text_offsets] // 4)
+
+    def _forget_newest(self) -> None:
+        """Make room by forgetting the newest pieces, as the frequent ones were met first."""
+        while self._weight > MEMORY_BYTES * 3 // 4:
+            piece, answer = self._known.popitem()
+            self._weight -= _ENTRY_BYTES + len(piece) + len(answer)
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -77,11 +99,28 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def library_encoder(definition: str) -> PieceMemory:
     """Encodes texts with the `tokenizers` library, adding no special tokens."""
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
 
-    def encode_pieces(pieces: list[str]) -> list[list[int]]:
-        blocks = (pieces[start : start + 4096] for start in range(0, len(pieces), 4096))
-        return [one.ids for block in blocks for one in tokenizer.encode_batch_fast(block, add_special_tokens=False)]
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    line_break = encode("\n")
+
+    def encode_words(words: Iterable[str]) -> Iterator[list[int]]:
+        """A call costs more than a word does, so many words go as the lines of one text."""
+        for lines in batched(words, 256):
+            ids, start = encode("\n".join(lines)) + line_break, 0
+            for _ in lines:
+                stop = ids.index(line_break[0], start)
+                yield ids[start:stop]
+                start = stop + 1
+
+    def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
+        is_word = [len(line_break) == 1 and piece.removeprefix(" ").isalpha() for piece in pieces]
+        words = encode_words(compress(pieces, is_word))
+        return (next(words) if plain else encode(piece) for piece, plain in zip(pieces, is_word))
 
     return PieceMemory(encode_pieces)
 
@@ -100,5 +139,5 @@ def read_definition(path: str) -> str:
     probe = " a ".join([_PROBE, *added, _PROBE])
     in_pieces = library_encoder(definition).encode(pa.array([probe]))[0].tolist()
     if in_pieces != tokenizer.encode(probe, add_special_tokens=False).ids:
-        raise ValueError(f"{file} does not begin a new token at every blank after a word")
+        raise ValueError(f"{file} does not begin a new token at every blank and mark after a word")
     return definition

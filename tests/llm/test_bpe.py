@@ -13,7 +13,7 @@ from caretrail.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from caretrail.llm.pieces import library_encoder, read_definition
 from tests.llm.texts import ODD_TEXTS, prose, tokenizer_file
 
-TRICKY = [" ", " ", "  ", "\n", "\u00a0", "\u2003", "\u3000", "\u0085", "'s", "'", "<|endoftext|>", "é", "\u0301", "the", "7"]
+TRICKY = [*" \n\u00a0\u2003\u3000\u0085'é×\u0301.;7A", " ", "\n", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = strategies.lists(strategies.sampled_from(TRICKY) | strategies.text(max_size=4), max_size=20).map("".join)
 
 
