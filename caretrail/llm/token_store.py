@@ -21,7 +21,7 @@ from caretrail.llm.batches import broadcast, map_batches, slice_bounds, text_sli
 from caretrail.llm.pieces import SLICE_BYTES, PieceMemory, library_encoder, load_tokenizer, read_definition
 from caretrail.llm.ragged import Ragged, offsets_of
 from caretrail.llm.rans import CorruptBlock, FrequencyTable, checksum
-from caretrail.llm.tables import Scratch, id_and_text
+from caretrail.llm.tables import Scratch, id_and_text, row_key
 from caretrail.sources import filesystem
 
 FORMAT = "rans-blocks-1"
@@ -94,7 +94,7 @@ def write_token_store(
 
     No special tokens are added. A null or empty text is just its end id, and a text of more than
     `block_tokens` ids makes a longer block. Every row is stored: those without an id first, and those that
-    share one in the order of their texts. An empty corpus gives an empty store.
+    share one from the shortest text up. An empty corpus gives an empty store.
     """
     spark = docs.sparkSession
     if filesystem.children(spark, folder):
@@ -104,8 +104,9 @@ def write_token_store(
     tokenizing = broadcast(spark, _Tokenizing(definition, end_id, symbols, block_tokens))
 
     # The scan's partition is the last key, so that the copies of one row can fill several shards.
-    order = ["doc_id", "text", "source"]
-    ordered = id_and_text(docs, F.spark_partition_id().alias("source")).repartitionByRange(*order)
+    order = ["doc_id", "bytes", "row_key", "source"]
+    tie_breakers = [F.octet_length("text").alias("bytes"), row_key(), F.spark_partition_id().alias("source")]
+    ordered = id_and_text(docs, *tie_breakers).repartitionByRange(*order)
     sharded = ordered.sortWithinPartitions(*order).select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     with Scratch(spark) as scratch:
         plain = map_batches(sharded, lambda rows: tokenizing.value.plain_blocks(rows), f"{_BLOCK_INDEX}, ids binary")

@@ -60,7 +60,7 @@ def test_damage_and_a_wrong_table_are_noticed():
 def test_a_store_holds_every_row_in_id_order(spark, corpus, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     path, folder = tokenizer_file(BYTE_TOKENIZER), str(tmp_path / "store")
-    rows = [(None, "no id"), (-7, "a"), *[(-7, "b")] * 40, *enumerate([*ODD_TEXTS, prose(90_000, 1)])]
+    rows = [(None, "no id"), (-7, "a"), *[(-7, "bb")] * 40, *enumerate([*ODD_TEXTS, prose(90_000, 1)])]
     rows += [(2**60 + seed, prose(seed, seed)) for seed in range(90)]
     write_token_store(corpus(rows[::-1]), path, folder, block_tokens=700)
 
