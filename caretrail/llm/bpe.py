@@ -2,7 +2,7 @@
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. A word may be
 cut between them, and its fragments merged on their own: the concatenated result is that of the whole word.
-Fragments are shorter and repeat more often than words, so most are merged once and then remembered.
+Fragments are short and independent, so a task merges all those of one length at once, as a matrix.
 
 The tokenizer file's own normalizer and pre-tokenizer make the words, so Unicode is treated exactly as the
 `tokenizers` library treats it.
@@ -12,8 +12,8 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import cached_property
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.llm.batches import broadcast, map_batches, slice_bounds, text_slices
 from caretrail.llm.pieces import SLICE_BYTES, PieceMemory, load_tokenizer, read_definition
-from caretrail.llm.ragged import Ragged, offsets_of
+from caretrail.llm.ragged import Ragged, find, offsets_of, ranges
 from caretrail.llm.tables import id_and_text
 
-REMEMBERED_FRAGMENTS = 200_000
-LONGEST_REMEMBERED = 64
+# A matrix takes quadratic time in its width, so longer fragments are merged one by one.
+WIDEST_MATRIX = 48
 _DECODED_AT_ONCE = 1 << 19
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+# The characters that stand for bytes lie below this one. From here on, each stands for an added token.
+_FIRST_ADDED = 512
+
 
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write a visible Latin-1 byte as itself, and number the others from U+0100."""
@@ -51,26 +56,40 @@ class BytePairCodec:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
 
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._ids, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._decodes_bytes = decoder == "ByteLevel"
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._ids = ids | added
+        self._added = {content: chr(number) for number, content in enumerate(added, _FIRST_ADDED)}
+        longest_first = sorted(added, key=len, reverse=True)
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(self._ids[left], self._ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged = [self._ids[left + right] for left, right in merges]
-        self._inner_pairs = {pair for token in self._ids for pair in pairwise(token.removesuffix(self._suffix))}
-
-    def fragments(self, word: str) -> list[str]:
-        """Cut a word, written with one character per byte, at every forced boundary."""
-        cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._inner_pairs]
-        return [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
+        # The id of each character inside a word (row 0) and at its end (row 1).
+        self._first_ids = np.zeros((2, _FIRST_ADDED + len(added)), np.int64)
+        self._first_ids[:, _FIRST_ADDED:] = list(added.values())
+        for character in _byte_of_character():
+            self._first_ids[:, ord(character)] = ids[character], ids[character + suffix]
+        inner_pairs = {pair for token in ids for pair in pairwise(token.removesuffix(suffix))}
+        self._inner_pairs = np.sort([ord(left) << 32 | ord(right) for left, right in inner_pairs])
 
-    def _merge(self, fragment: str, suffix: str) -> tuple[int, ...]:
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._merged = np.array([ids[left + right] for left, right in merges])
+        by_pair = sorted((left << 32 | right, rank) for (left, right), rank in self._ranks.items())
+        self._pairs, self._pair_ranks = np.array(by_pair).T.copy()
+
+    def fragments(self, words: list[str]) -> Ragged:
+        """The ids of the words' single bytes, cut at the end of every word and at every forced boundary."""
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        is_cut = np.zeros(len(characters) + 1, bool)
+        is_cut[offsets_of(list(map(len, words)))] = True
+        ids = self._first_ids[is_cut[1:].astype(np.intp), characters]
+        is_cut[1:-1] |= ~find(self._inner_pairs, characters[:-1] << 32 | characters[1:])[1]
+        return Ragged(ids, np.flatnonzero(is_cut))
+
+    def _merge_one(self, fragment: list[int]) -> list[int]:
         """Apply the merges by rank, and from left to right, in time `n log n`."""
-        ids = [self._ids[character] for character in fragment[:-1]] + [self._ids[fragment[-1] + suffix], None]
-        rank_of = self._ranks.get
+        ids, rank_of = [*fragment, None], self._ranks.get
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
         queue = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None]
         heapq.heapify(queue)
@@ -79,38 +98,64 @@ class BytePairCodec:
             right = after[place]
             if rank_of((ids[place], ids[right])) != rank:
                 continue
-            ids[place], ids[right] = self._merged[rank], None
+            ids[place], ids[right] = int(self._merged[rank]), None
             after[place] = after[right]
             before[after[place]] = place
             for left in (before[place], place):
                 if left >= 0 and (rank := rank_of((ids[left], ids[after[left]]))) is not None:
                     heapq.heappush(queue, (rank, left))
-        return tuple([token for token in ids if token is not None])
-
-    def _words(self, text: str) -> list[str]:
+        return [token for token in ids if token is not None]
+
+    def _merge(self, fragments: Ragged) -> Ragged:
+        """Merge every fragment. One that merges its best pair becomes a row of the next narrower matrix."""
+        ids, starts, lengths = fragments.values.copy(), fragments.starts, fragments.lengths
+        for row in np.flatnonzero(lengths > WIDEST_MATRIX):
+            merged = self._merge_one(fragments[row].tolist())
+            ids[starts[row] : starts[row] + len(merged)], lengths[row] = merged, len(merged)
+        for width in range(min(lengths.max(initial=0), WIDEST_MATRIX), 1, -1):
+            rows = np.flatnonzero(lengths == width)
+            places = starts[rows, None] + np.arange(width - 1)
+            left, right = ids[places], ids[places + 1]
+            found, is_merge = find(self._pairs, left << 32 | right)
+            ranks = np.where(is_merge, self._pair_ranks.take(found, mode="clip"), len(self._merged))
+            best, merging = ranks.argmin(axis=1), is_merge.any(axis=1)
+            ids[places[merging]] = np.where(np.arange(width - 1) < best[:, None], left, right)[merging]
+            ids[(starts[rows] + best)[merging]] = self._merged[ranks.min(axis=1)[merging]]
+            lengths[rows[merging]] -= 1
+        return Ragged(ids[ranges(starts, lengths)], offsets_of(lengths))
+
+    def _library_words(self, text: str) -> list[str]:
         text = self._normalizer.normalize_str(text) if self._normalizer is not None else text
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        ids = []
-        for part in self._added_pattern.split(piece):
-            if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for word in self._words(part):
-                fragments = self.fragments(word)
-                for number, fragment in enumerate(fragments, 1):
-                    merge = self._remembering_merge if len(fragment) <= LONGEST_REMEMBERED else self._merge
-                    ids += merge(fragment, self._suffix if number == len(fragments) else "")
-        return ids
-
     @cached_property
-    def _remembering_merge(self):
-        return lru_cache(REMEMBERED_FRAGMENTS)(self._merge)
+    def _latin_spellings(self) -> dict[int, str] | None:
+        """What the library makes of each letter and of a blank before it, if it goes letter by letter."""
+        spellings = {ord(letter): "".join(self._library_words(letter)) for letter in _LATIN_LETTERS}
+        spellings[ord(" ")] = "".join(self._library_words(" a")).removesuffix(spellings[ord("a")])
+        probe = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
+        return spellings if self._library_words(probe) == [probe.translate(spellings)] else None
+
+    def _words(self, piece: str) -> list[str]:
+        if self._latin_spellings and _LATIN_WORD.fullmatch(piece):
+            return [piece.translate(self._latin_spellings)]
+        words = []
+        for part in self._added_pattern.split(piece):
+            words += [self._added[part]] if part in self._added else self._library_words(part)
+        return words
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
+        for block in batched(pieces, 20_000):
+            words = list(map(self._words, block))
+            fragments = self.fragments(list(chain.from_iterable(words)))
+            merged = self._merge(fragments)
+            firsts = np.searchsorted(fragments.offsets, offsets_of([len("".join(own)) for own in words]))
+            ids = merged.values.tolist()
+            yield from (ids[start:stop] for start, stop in pairwise(merged.offsets[firsts].tolist()))
 
     @cached_property
     def _memory(self) -> PieceMemory:
-        return PieceMemory(lambda pieces: [self._encode_piece(piece) for piece in pieces])
+        return PieceMemory(self._encode_pieces)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -121,7 +166,7 @@ class BytePairCodec:
             as_bytes = self._decodes_bytes and byte_of.keys() >= set(token)
             return bytes(map(byte_of.get, token)) if as_bytes else token.encode()
 
-        spellings = {number: spelling(token) for token, number in (self._ids | self._added).items()}
+        spellings = {number: spelling(token) for token, number in self._ids.items()}
         return pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:

@@ -35,15 +35,15 @@ def test_any_texts_are_coded_as_the_library_codes_them(coders, texts):
 
 def test_words_are_cut_only_where_no_token_spans_the_pair(coders):
     _, codec, _ = coders
-    assert codec.fragments("there") == ["there"]
+    assert codec.fragments(["there", "the"]).lengths.tolist() == [5, 3]
     # U+0101 is how the vocabulary writes the byte 1.
-    assert codec.fragments("the\u0101re") == ["the", "\u0101", "re"]
+    assert codec.fragments(["the\u0101re"]).lengths.tolist() == [3, 1, 2]
 
 
 def test_forgetting_pieces_changes_no_result(coders, monkeypatch):
     library, codec, _ = coders
     monkeypatch.setattr(pieces, "MEMORY_BYTES", 2_000)
-    for text in (prose(500, seed % 2) for seed in range(4)):
+    for text in [prose(500, seed % 2) for seed in range(4)] + [prose(90, 1).replace(" ", "")]:
         assert codec.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
