@@ -41,6 +41,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(hadoop_path))
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and modification time of a file, or of each file in a folder that Spark's readers would read."""
+    store, hadoop_path = resolve(spark, path)
+    return {
+        status.getPath().toString(): [status.getLen(), status.getModificationTime()]
+        for status in store.listStatus(hadoop_path)
+        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
+    }
+
+
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write a small document, such as fitted settings, as one file."""
     store, hadoop_path = resolve(spark, path)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.frames import local_frame
 from caretrail.sources import filesystem
 from caretrail.sources.workspace import fresh_folder
 
@@ -22,6 +23,9 @@ CSV_OPTIONS = {
 # Indicator matrices are mostly runs of zeros, which even the fastest level of gzip shrinks well.
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
+ROW_IN_PARTITION_MASK = (1 << 33) - 1
+
 _OWNER_MARK = "_caretrail.json"
 
 
@@ -108,3 +112,12 @@ class OutputFolder:
         options = _GZIP_OPTIONS if gzip else {}
         lines.write.mode("overwrite").options(maxRecordsPerFile=0, **options).text(path)
         return path
+
+    def write_headed_lines(self, header: str, lines: DataFrame, file_name: str, gzip: bool = False) -> str:
+        """Like `write_lines`, with `header` at the top of every file, and on its own if there is no line."""
+        opens_file = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK) == 0
+        headed = lines.toDF("line").select(F.concat(F.when(opens_file, header + "\n").otherwise(""), "line"))
+        path = self.write_lines(headed, file_name, gzip)
+        if self.spark.read.text(path).isEmpty():
+            self.write_lines(local_frame(self.spark, [(header,)], "line string"), file_name, gzip)
+        return path

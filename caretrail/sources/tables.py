@@ -1,42 +1,61 @@
 """Reading clinical tables, delivered files and side files from an input folder."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.frames import local_frame
-from caretrail.functions.parsing import parse_or_fail
+from caretrail.functions.parsing import field_text, parse_or_fail, split_record
 from caretrail.operators.joins import lookup
 from caretrail.operators.ordering import numbered
 from caretrail.schema import LOAD_SEQ, TABLES, Field, Table
 from caretrail.sources import filesystem
-from caretrail.sources.outputs import CSV_OPTIONS
+from caretrail.sources.csv_records import has_quoted_line_breaks, read_records
+from caretrail.sources.outputs import CSV_OPTIONS, ROW_IN_PARTITION_MASK
 
 DELIVERY_LINE_DDL = "file_id bigint, table_name string, line_no bigint, line string"
 SIDE_FILE_DDL = "file_name string, line_no bigint, line string"
 
-# `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
-ROW_IN_PARTITION_MASK = (1 << 33) - 1
-
 
 def read_parquet_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Parquet files in the declared schema. Columns bind by name, and absent ones are null."""
     return spark.read.schema(table.ddl).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
+def csv_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    return spark.read.options(**CSV_OPTIONS).csv(list(paths)).columns
+
+
+def _read_wrapped_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The text fields of files that have line breaks within quotes, and each record's `_line_no`."""
+    names = csv_header(spark, paths)
+    records = read_records(spark, paths).withColumn("fields", split_record(F.col("text")))
+    if records.where("is_header").select(F.replace("text", F.lit('"'))).distinct().count() > 1:
+        raise ValueError(f"the headers of {', '.join(paths)} differ")
+    failure = F.raise_error(F.format_string(f"line %d is no CSV record of {len(names)} fields", "line_no"))
+    whole = F.when(F.size("fields") == len(names), F.col("fields")).otherwise(failure)
+    checked = records.where("NOT is_header").withColumn("fields", whole)
+    fields = [field_text(f"fields[{place}]").alias(name) for place, name in enumerate(names)]
+    return checked.select(*fields, F.col("line_no").alias("_line_no"))
+
+
+def read_csv_table(spark: SparkSession, paths: Sequence[str], table: Table, multiline: bool = True) -> DataFrame:
     """Trusted, headed CSV files in the declared schema. Columns bind by name, and absent ones are null.
 
     All files must share one header, and a bad value stops the job; `sources.deliveries` reads files
     that promise neither. Files without `load_seq` get one that follows file name, then row order.
-    If no value holds a line break, pass `multiline=False`, which lets Spark split a large file.
+    A large file is read by many tasks. `multiline=False` promises that no value holds a line break,
+    which saves the pass that looks for one.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    texts = reader.csv(path)
+    if multiline and has_quoted_line_breaks(spark, paths):
+        texts = _read_wrapped_records(spark, paths)
+    else:
+        texts = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(list(paths))
     sent = set(texts.columns)
     if table.sequenced and LOAD_SEQ not in sent:
-        texts = _with_load_order(texts)
+        texts = texts.withColumnRenamed("_line_no", LOAD_SEQ) if "_line_no" in sent else _with_load_order(texts)
 
     def typed(field: Field) -> Column:
         if field.name in sent:
@@ -82,28 +101,42 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 class InputFolder(Mapping[str, DataFrame]):
     """The clinical tables of a folder by name, each stored as `<name>.parquet` or `<name>.csv`.
 
-    A table is opened on first use, so a job only needs the tables that it reads.
+    A table is opened on first use, so a job only needs the tables that it reads. With `people`, a
+    condition on `person_id`, the tables hold only those people's rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline_csv: bool | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, multiline_csv: bool | None = None, people: Column | None = None
+    ):
         self.spark = spark
         self.root = str(path)
         if multiline_csv is None:
             multiline_csv = spark.conf.get("spark.caretrail.csv.multiLine", "true").lower() == "true"
         self._multiline_csv = multiline_csv
+        self._people = people
         self._opened: dict[str, DataFrame] = {}
 
     def _find(self, name: str) -> str | None:
         path = filesystem.join(self.root, name)
         return path if filesystem.exists(self.spark, path) else None
 
-    def _open(self, table: Table) -> DataFrame:
-        if path := self._find(f"{table.name}.parquet"):
-            return read_parquet_table(self.spark, path, table)
-        if path := self._find(f"{table.name}.csv") or self._find(f"{table.name}.csv.gz"):
-            return read_csv_table(self.spark, path, table, self._multiline_csv)
+    def of_people(self, people: Column) -> Self:
+        return InputFolder(self.spark, self.root, self._multiline_csv, people)
+
+    def path_of(self, table: Table) -> str:
+        for suffix in ("parquet", "csv", "csv.gz"):
+            if path := self._find(f"{table.name}.{suffix}"):
+                return path
         raise FileNotFoundError(f"{self.root} holds neither {table.name}.parquet nor {table.name}.csv")
 
+    def _open(self, table: Table) -> DataFrame:
+        path = self.path_of(table)
+        if path.endswith(".parquet"):
+            rows = read_parquet_table(self.spark, path, table)
+        else:
+            rows = read_csv_table(self.spark, [path], table, self._multiline_csv)
+        return rows.where(self._people) if self._people is not None and "person_id" in table.columns else rows
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open(TABLES[name])

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(shared_root(spark), "caretrail", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def write_temporary(spark: SparkSession, purpose: str, write: Callable[[str], object]) -> str:
+    """Have `write` fill a fresh folder, which is removed when the application ends, and return its path."""
+    path = fresh_folder(spark, purpose)
+    write(path)
+    store, written = filesystem.resolve(spark, path)
+    store.deleteOnExit(written)
+    return path
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a new shared Parquet table, and read it from there.
 
@@ -36,10 +46,7 @@ def staged(frame: DataFrame) -> DataFrame:
     table is removed again when the application ends.
     """
     spark = frame.sparkSession
-    path = fresh_folder(spark, "staged")
-    frame.write.parquet(path, mode="errorifexists")
-    store, written = filesystem.resolve(spark, path)
-    store.deleteOnExit(written)
+    path = write_temporary(spark, "staged", frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(path)
 
 
