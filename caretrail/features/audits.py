@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.features.builder import LABEL, earliest_deaths
+from caretrail.features.builder import LABEL, earliest_deaths, visits_per_day
 from caretrail.features.scopes import Lookback, last_visits
 from caretrail.frames import Tables, union_all
 from caretrail.functions.dates import WindowGrid, outcome_label
@@ -44,29 +44,29 @@ def days_to_death(tables: Tables, cap: int) -> DataFrame:
 def sweep_lookbacks(tables: Tables, lengths: Sequence[int], horizon_days: int) -> DataFrame:
     """Visits, event rows and distinct codes per known person and lookback length.
 
-    The records are read and joined once, for the longest length; all lengths are counted side by
-    side and become rows only at the end.
+    The records are reduced to days and joined once, for the longest length; all lengths are counted
+    side by side and become rows only at the end.
     """
     lengths = sorted(set(lengths))
     keys = ("person_id", "anchor_date")
-    per_id = (
-        Lookback(last_visits(tables[VISIT.name]), lengths[-1])
-        .place(_all_records(tables))
-        .groupBy(*keys, "domain", "concept_id")
-        .agg(*[F.expr(f"count_if(datediff(anchor_date, day) < {days}) AS rows_{days}") for days in lengths])
-    )
+    visits = visits_per_day(tables[VISIT.name].selectExpr("person_id", VISIT.key, "visit_start_date AS day"))
+    events = all_events(tables).groupBy("person_id", "day", "domain")
+    events = events.agg(F.count("*").alias("rows"), F.collect_set("concept_id").alias("codes"))
+    per_day = Lookback(last_visits(tables[VISIT.name]), lengths[-1]).place(union_all([visits, events]))
 
     def figures(days: int) -> str:
-        rows = f"rows_{days}"
+        recent = f"datediff(anchor_date, day) < {days}"
+        of_domain = {domain.name: f"{recent} AND domain = '{domain.name}'" for domain in DOMAINS}
+        codes = [f"size(array_distinct(flatten(collect_list(IF({own}, codes, NULL)))))" for own in of_domain.values()]
         fields = [
             f"{days} AS lookback_days",
-            f"count_if(domain = 'visit' AND {rows} > 0) AS number_of_visits",
-            *[f"sum(IF(domain = '{domain.name}', {rows}, 0)) AS {domain.name}_rows" for domain in DOMAINS],
-            f"count(IF(domain <> 'visit' AND {rows} > 0, concept_id, NULL)) AS distinct_codes",
+            f"sum(IF({recent}, nvl(number_of_visits, 0), 0)) AS number_of_visits",
+            *[f"sum(IF({own}, rows, 0)) AS {name}_rows" for name, own in of_domain.items()],
+            f"bigint({' + '.join(codes)}) AS distinct_codes",
         ]
         return f"struct({', '.join(fields)})"
 
-    sweeps = per_id.groupBy(*keys).agg(F.expr(f"array({', '.join(map(figures, lengths))}) AS sweep"))
+    sweeps = per_day.groupBy(*keys).agg(F.expr(f"array({', '.join(map(figures, lengths))}) AS sweep"))
     label = outcome_label("anchor_date", "death_date", horizon_days).alias(LABEL)
     return (
         sweeps.join(tables[PERSON.name], "person_id", "left_semi")

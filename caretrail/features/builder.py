@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.features.scopes import Scope
-from caretrail.frames import Tables
+from caretrail.frames import Tables, union_all
 from caretrail.functions.dates import HORIZON_DAYS, calendar_age, visit_days, within_days
 from caretrail.functions.indicators import LIST_PREFIXES
 from caretrail.functions.numbers import flag
@@ -28,17 +28,26 @@ VISIT_COLUMNS = (VISIT.key, "person_id", "visit_concept_id", "visit_start_date",
 
 @dataclass(frozen=True)
 class Measure:
-    """A feature column `name`: the `aggregate` of a SQL `value` over a row's events of one domain."""
+    """A feature column `name`: the `aggregate` of a SQL `value` over a row's events of one domain.
+
+    If the aggregate gives the same over daily results, `per_day` computes those and saves lookbacks from
+    shuffling every event.
+    """
 
     name: str
     domain: Domain
     value: str
     aggregate: Callable[[str], Column]
+    per_day: Callable[[str], Column] | None = None
+
+
+def _sum_as_double(value: str) -> Column:
+    return F.sum(value).cast("double")
 
 
 STANDARD_MEASURES = (
-    Measure("condition_status_concept_id", CONDITIONS, "condition_status_concept_id", F.max),
-    Measure("total_quantity_of_drugs", DRUGS, "nvl(quantity, 0)", lambda value: F.sum(value).cast("double")),
+    Measure("condition_status_concept_id", CONDITIONS, "condition_status_concept_id", F.max, F.max),
+    Measure("total_quantity_of_drugs", DRUGS, "nvl(quantity, 0)", _sum_as_double, F.sum),
 )
 
 
@@ -70,17 +79,30 @@ def labels(tables: Tables, scope: Scope, horizon_days: int = HORIZON_DAYS) -> Da
     return _with_label(rows, tables[DEATH.name], horizon_days).withColumnRenamed(LABEL, "label")
 
 
-def _visit_summaries(visits: DataFrame, scope: Scope, horizon_days: int) -> DataFrame:
-    summaries = visits.groupBy(*scope.keys).agg(
-        F.count_distinct(VISIT.key).alias("number_of_visits"),
+def visits_per_day(visits: DataFrame, *figures: Column) -> DataFrame:
+    """The `figures` of each person and `day`, and in `number_of_visits` the ids that were last seen that day.
+
+    So the distinct visits from any day on are a plain sum. The figures must ignore rows that are all null.
+    """
+    last_seen = visits.groupBy("person_id", F.col(VISIT.key).alias("_last_seen")).agg(F.max("day").alias("day"))
+    days = union_all([visits, last_seen]).groupBy("person_id", "day")
+    return days.agg(F.count("_last_seen").alias("number_of_visits"), *figures)
+
+
+def _visit_summaries(tables: Tables, names: ConceptNames, scope: Scope, horizon_days: int) -> DataFrame:
+    visits = names.with_visit_name(tables[VISIT.name].select(*VISIT_COLUMNS, F.col(VISIT.date_column).alias("day")))
+    totals = [
         F.count("visit_concept_name").alias("named_visit_count"),
         F.sum(visit_days()).alias("visit_duration"),
         *visit_type_counts(),
-        *scope.visit_figures(),
-        scope.age_day().alias("_age_day"),
-        scope.label_days(horizon_days).alias("_label_days"),
-    )
-    return scope.choose(summaries)
+    ]
+    if scope.places_by_join:
+        visits = visits_per_day(visits, *totals)
+        totals = [F.sum(name).alias(name) for name in (*VISIT_TOTALS, *VISIT_TYPE_COUNTS)]
+    else:
+        totals.append(F.count_distinct(VISIT.key).alias("number_of_visits"))
+    outlook = [scope.age_day().alias("_age_day"), scope.label_days(horizon_days).alias("_label_days")]
+    return scope.choose(scope.place(visits).groupBy(*scope.keys).agg(*totals, *scope.visit_figures(), *outlook))
 
 
 def _event_summaries(tables: Tables, scope: Scope, domain: Domain, measures: Sequence[Measure]) -> DataFrame:
@@ -92,10 +114,15 @@ def _event_summaries(tables: Tables, scope: Scope, domain: Domain, measures: Seq
         domain.type,
         *[f"{measure.value} AS {measure.name}" for measure in own_measures],
     )
+    lists = {domain.code: domain.code_list, domain.type: domain.type_list}
+    members = "collect_set({})"
+    if scope.places_by_join and all(measure.per_day for measure in own_measures):
+        daily = [measure.per_day(measure.name).alias(measure.name) for measure in own_measures]
+        events = events.groupBy("person_id", "day").agg(*daily, *[F.collect_set(name).alias(name) for name in lists])
+        members = "array_distinct(flatten(collect_list({})))"
     figures = [
         *[measure.aggregate(measure.name).alias(measure.name) for measure in own_measures],
-        F.expr(f"sort_array(collect_set({domain.code})) AS {domain.code_list}"),
-        F.expr(f"sort_array(collect_set({domain.type})) AS {domain.type_list}"),
+        *[F.expr(f"sort_array({members.format(column)}) AS {name}") for column, name in lists.items()],
     ]
     if (recency := scope.recency("day")) is not None:
         figures.append(recency.alias(domain.recency_column))
@@ -138,7 +165,7 @@ def build_features(
     death table is never opened. Without `names`, they are read from the concept table.
     """
     names = names or ConceptNames(tables[CONCEPT.name])
-    visits = _visit_summaries(names.with_visit_name(visits_in(scope, tables)), scope, horizon_days)
+    visits = _visit_summaries(tables, names, scope, horizon_days)
     people = tables[PERSON.name].select("person_id", "year_of_birth", *DEMOGRAPHICS)
     rows = _of_known_people(visits, names.with_race_name(people, UNKNOWN_RACE), scope)
     rows = rows.withColumn("old", calendar_age("_age_day"))

@@ -10,7 +10,7 @@ from caretrail.features.builder import VISIT_COLUMNS, earliest_deaths
 from caretrail.frames import Tables, union_all
 from caretrail.functions.dates import HORIZON_DAYS, exact_age
 from caretrail.functions.numbers import flag
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import balanced_lookup
 from caretrail.operators.sampling import exact_sample, seeded_draw
 from caretrail.schema import DEATH, LOAD_SEQ, PERSON, VISIT
 from caretrail.sources.workspace import staged
@@ -29,7 +29,7 @@ def _near_death(days: int) -> Column:
 
 def visits_near_death(visits: DataFrame, death: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """The visit rows that start at most `days` before the person's earliest death, or after it."""
-    return lookup(visits, earliest_deaths(death), "person_id", "inner").where(_near_death(days))
+    return balanced_lookup(visits, earliest_deaths(death), "person_id", "inner").where(_near_death(days))
 
 
 def build_cohort(visits: DataFrame, death: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
@@ -39,7 +39,9 @@ def build_cohort(visits: DataFrame, death: DataFrame, days: int = HORIZON_DAYS)
     """
     first_near_death = F.min_by("visit_start_date", F.when(_near_death(days), F.col(LOAD_SEQ)))
     return (
-        lookup(visits, earliest_deaths(death), "person_id")
+        visits.groupBy("person_id", "visit_start_date")
+        .agg(F.min(LOAD_SEQ).alias(LOAD_SEQ))
+        .join(earliest_deaths(death), "person_id", "left")
         .groupBy("person_id")
         .agg(
             F.coalesce(first_near_death, F.max("visit_start_date")).alias("prediction_date"),
@@ -103,7 +105,7 @@ def downsample_controls(
     cases, controls = (people.where(side).drop("is_case") for side in ("is_case", "NOT is_case"))
 
     def visits_of(group: DataFrame) -> DataFrame:
-        return lookup(visits, group, "person_id", "left_semi")
+        return balanced_lookup(visits, group, "person_id", "left_semi")
 
     if unit == "person":
         sample = visits_of(exact_sample(controls, seeded_draw(seed, "person_id"), size, people.count()))

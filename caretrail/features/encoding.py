@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.features.layout import FeatureLayout
 from caretrail.functions.indicators import row_indicators
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import BROADCAST_MAX_ROWS, collect_if_small, lookup
 from caretrail.operators.ordering import numbered
 from caretrail.schema import STRING
 
@@ -20,8 +21,13 @@ def fit_vocabulary(rows: DataFrame) -> DataFrame:
 def multi_hot(rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """The `keys` of each feature row, and its lists as a sparse 0/1 vector: `vector_size` and `indices`.
 
-    Codes and types that the vocabulary lacks are dropped.
+    Codes and types that the vocabulary lacks are dropped. A vocabulary that proves small is sent to the
+    rows, which then need no shuffle; a larger one is joined.
     """
+    if (small := collect_if_small(vocabulary, BROADCAST_MAX_ROWS)) is not None:
+        layout = FeatureLayout([], {}, small.sort_by("index")["feature"].to_pylist())
+        size = F.lit(small.num_rows).alias("vector_size")
+        return layout.with_indicator_indices(rows, "indices").select(*keys, size, "indices")
     members = rows.select(*keys, F.explode_outer(row_indicators()).alias("feature"))
     size = F.lit(vocabulary.count()).alias("vector_size")
     indices = F.sort_array(F.collect_list("index")).alias("indices")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
@@ -30,61 +31,72 @@ def _collect_entries(entries: DataFrame) -> list[dict]:
     return found.to_pylist()
 
 
-def _fit_indicators(rows: DataFrame, min_rows: int) -> list[str]:
-    """The sorted names of the list members that at least `min_rows` rows have."""
-    lists = _list_columns(rows)
+def _fit_indicators(rows: DataFrame, lists: list[str], min_rows: int, first: Column) -> list[str]:
+    """The names of the list members that at least `min_rows` rows have, by the aggregate `first` and name."""
     if not lists:
         return []
-    members = rows.select(F.posexplode(F.array(*lists))).selectExpr("pos", "explode(col) AS member")
-    common = members.groupBy("pos", "member").count().where(f"count >= {min_rows}").drop("count")
-    prefixes = [LIST_PREFIXES[name] for name in lists]
-    return sorted(f"{prefixes[entry['pos']]}{entry['member']}" for entry in _collect_entries(common))
+    members = rows.select("*", F.posexplode(F.array(*lists))).withColumn("member", F.explode("col"))
+    counted = members.groupBy("pos", "member").agg(first.alias("first"), F.count("*").alias("rows"))
+    entries = _collect_entries(counted.where(f"rows >= {min_rows}").drop("rows"))
+    named = [(entry["first"], f"{LIST_PREFIXES[lists[entry['pos']]]}{entry['member']}") for entry in entries]
+    return [name for _, name in sorted(named)]
 
 
-def _fit_categories(rows: DataFrame) -> dict[str, list[str]]:
-    """The sorted values of each text column."""
-    texts = text_columns(rows)
+def _fit_categories(rows: DataFrame, texts: list[str], first: Column) -> dict[str, list[str]]:
+    """The values of each text column, by the aggregate `first` and value."""
     if not texts:
         return {}
-    entries = _collect_entries(rows.select(F.posexplode(F.array(*texts))).dropna().distinct())
-    return {
-        name: sorted(entry["col"] for entry in entries if entry["pos"] == position)
-        for position, name in enumerate(texts)
-    }
+    values = rows.select("*", F.posexplode(F.array(*texts))).where("col IS NOT NULL")
+    entries = _collect_entries(values.groupBy("pos", "col").agg(first.alias("first")))
+    entries.sort(key=lambda entry: (entry["first"], entry["col"]))
+    return {name: [one["col"] for one in entries if one["pos"] == place] for place, name in enumerate(texts)}
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
     """Numeric columns, coded text columns and 0/1 indicators, in that order.
 
-    It is fitted once and saved with the model. At scoring time a null or absent column is 0, an
-    unseen text gets the code after the last fitted one, and an unseen indicator is dropped.
+    It is fitted once and saved with the model. At scoring time a null or absent number is `missing`,
+    an unseen text gets the code after the last fitted one, and an unseen indicator is dropped.
     """
 
     numeric: list[str]
     categories: dict[str, list[str]]
     indicators: list[str]
+    missing: float = 0.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, exclude: Sequence[str] = (), min_rows: int = 1) -> Self:
+    def fit(
+        cls, rows: DataFrame, exclude: Sequence[str] = (), min_rows: int = 1, first_by: str | None = None
+    ) -> Self:
         """Take in the numeric, text and list columns of stored `rows`, but for those in `exclude`.
 
-        A list member gets an indicator if at least `min_rows` rows have it.
+        A list member gets an indicator if at least `min_rows` rows have it. Indicators and texts are sorted
+        or, with `first_by`, in the order in which they appear along that column, so later ones move nothing.
         """
-        rows = rows.drop(*exclude)
+        predictors, first = rows.drop(*exclude), F.min(first_by or F.lit(0))
         categories, indicators = run_concurrently(
-            rows.sparkSession, lambda: _fit_categories(rows), lambda: _fit_indicators(rows, min_rows)
+            rows.sparkSession,
+            lambda: _fit_categories(rows, text_columns(predictors), first),
+            lambda: _fit_indicators(rows, _list_columns(predictors), min_rows, first),
         )
-        return cls(numeric_columns(rows), categories, indicators)
+        return cls(numeric_columns(predictors), categories, indicators)
 
     @property
     def names(self) -> list[str]:
         return [*self.numeric, *self.categories, *self.indicators]
 
+    @property
+    def scalar_count(self) -> int:
+        return len(self.numeric) + len(self.categories)
+
+    @cached_property
+    def _encoder(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(self.indicators, "_names", "_indicators", binary=True)
+
     def _with_indicator_vector(self, rows: DataFrame) -> DataFrame:
-        encoder = CountVectorizerModel.from_vocabulary(self.indicators, "_names", "_indicators", binary=True)
         named = rows.withColumn("_names", row_indicators(_list_columns(rows)))
-        return encoder.transform(named).drop("_names")
+        return self._encoder.transform(named).drop("_names")
 
     def with_indicator_indices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the ascending positions in `indicators` of those that a row has."""
@@ -95,9 +107,9 @@ class FeatureLayout:
 
     def scalar_values(self, rows: DataFrame) -> list[Column]:
         """The numbers that the numeric and the coded columns contribute, in layout order."""
-        present = set(rows.columns)
-        numbers = [f"nanvl(nvl(double({name}), 0), 0)" if name in present else "0D" for name in self.numeric]
-        values = [F.expr(number) for number in numbers]
+        present, missing = set(rows.columns), f"{float(self.missing)}D"
+        numbers = [f"double({name})" if name in present else "NULL" for name in self.numeric]
+        values = [F.expr(f"nanvl(nvl({number}, {missing}), {missing})") for number in numbers]
         for name, texts in self.categories.items():
             text = F.col(name) if name in present else F.lit(None).cast("string")
             position = F.array_position(constant_array(texts, "string"), text)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from caretrail.frames import Tables
 from caretrail.functions.dates import WINDOW_DAYS, WindowGrid, within_days
-from caretrail.operators.joins import lookup
 from caretrail.schema import PERSON, VISIT
 
 _ORIGIN_CANDIDATES = 100
@@ -47,6 +46,8 @@ class Scope(ABC):
 
     keys: tuple[str, ...] = ("person_id",)
     keeps_people_without_visits = False
+    # Whether `place` is a join, which must be given one row per person and day in place of raw records.
+    places_by_join = False
 
     @abstractmethod
     def place(self, rows: DataFrame) -> DataFrame:
@@ -121,14 +122,15 @@ class Tumbling(Scope):
 
 @dataclass(frozen=True)
 class Lookback(Scope):
-    """A row per person, over the `days` days that end on their `anchor_date` in `anchors`."""
+    """A row per person, over the `days` days that end on their last visit, the `anchor_date` in `anchors`."""
 
     anchors: DataFrame
     days: int = WINDOW_DAYS
 
+    places_by_join = True
+
     def place(self, rows: DataFrame) -> DataFrame:
-        anchored = lookup(rows, self.anchors, "person_id", "inner")
-        return anchored.where(within_days("day", "anchor_date", self.days))
+        return rows.join(self.anchors, "person_id").where(within_days("day", "anchor_date", self.days))
 
     def age_day(self) -> Column:
         return F.max("anchor_date")

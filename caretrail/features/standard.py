@@ -5,6 +5,7 @@ hold all codes.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from caretrail.concurrency import run_concurrently
 from caretrail.features.allow_list import AllowList
 from caretrail.features.builder import build_features
 from caretrail.features.scopes import Lookback, Scope, Tumbling, WholeHistory, last_visits, visit_grid
-from caretrail.functions.dates import HORIZON_DAYS, WINDOW_DAYS
+from caretrail.functions.dates import HORIZON_DAYS, WINDOW_DAYS, WindowGrid
 from caretrail.operators.concepts import ConceptNames
 from caretrail.schema import CONCEPT, VISIT
 from caretrail.sources.side_files import ALLOW_LIST
@@ -40,11 +41,16 @@ def window_table(
     labelled: bool = True,
     window_days: int = WINDOW_DAYS,
     allow_list: str | None = ALLOW_LIST,
+    origin: date | None = None,
 ) -> DataFrame:
-    """All windows with their labels, for training, or each person's latest without one, for scoring."""
+    """All windows with their labels, for training, or each person's latest without one, for scoring.
+
+    Windows count from `origin` or, without one, from the earliest visit of a known person.
+    """
 
     def find_scope() -> Scope:
-        return Tumbling(visit_grid(tables, window_days), latest_only=not labelled)
+        grid = WindowGrid(origin, window_days) if origin else visit_grid(tables, window_days)
+        return Tumbling(grid, latest_only=not labelled)
 
     return _feature_table(tables, find_scope, labelled, allow_list)
 

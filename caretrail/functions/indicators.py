@@ -13,6 +13,7 @@ LIST_PREFIXES = {
     for domain in DOMAINS
     for column, kind in ((domain.code_list, "concept"), (domain.type_list, "type"))
 }
+CODE_PREFIXES = tuple(LIST_PREFIXES[domain.code_list] for domain in DOMAINS)
 
 _DOMAIN = "(?:" + "|".join(domain.name for domain in DOMAINS) + ")"
 CODE_TOKEN = rf"{_DOMAIN}_concept_[0-9]++"

@@ -16,7 +16,7 @@ from caretrail.functions.numbers import clip
 from caretrail.models.logistic import Logistic
 from caretrail.models.risk import ModelInput, RiskModel
 from caretrail.models.training import ClassCounts, TrainingSet
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import balanced_lookup
 from caretrail.operators.metrics import MIN_PROBABILITY, log_losses
 from caretrail.operators.sampling import with_folds
 from caretrail.schema import DEATH, PERSON, VISIT
@@ -39,7 +39,8 @@ def age_scores(tables: Tables) -> DataFrame:
     """Every dated visit of a person with a known birth, scored by age and labelled by death soon after it."""
     born = tables[PERSON.name].where("birth_datetime IS NOT NULL").select("person_id", "birth_datetime")
     lives = born.join(earliest_deaths(tables[DEATH.name]), "person_id", "left")
-    visits = lookup(tables[VISIT.name].where("visit_start_date IS NOT NULL"), lives, "person_id", "inner")
+    dated = tables[VISIT.name].where("visit_start_date IS NOT NULL")
+    visits = balanced_lookup(dated, lives, "person_id", "inner")
     seconds = F.expr("bigint(CAST(visit_start_datetime - birth_datetime AS INTERVAL SECOND))")
     return visits.select(
         "person_id",

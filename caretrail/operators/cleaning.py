@@ -68,9 +68,9 @@ def fill_missing(rows: DataFrame, number: int = 0, texts: Mapping[str, str] | No
     return filled.fillna(dict(texts)) if texts else filled
 
 
-def cast_day_counts(rows: DataFrame) -> DataFrame:
-    """Make `old` and every `days*` column a whole number, with 0 where it is missing."""
+def cast_day_counts(rows: DataFrame, missing: float = 0) -> DataFrame:
+    """Make `old` and every `days*` column a whole number, which is `missing` where there was none."""
     names = [name for name in rows.columns if name == "old" or name.startswith("days")]
     return rows.withColumns(
-        {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)).cast("int") for name in names}
+        {name: F.coalesce(F.col(name).cast("double"), F.lit(missing)).cast("int") for name in names}
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 50_000
@@ -47,30 +47,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK
-) -> DataFrame | None:
-    """The keys with more than `rows_per_chunk` rows, for `salted_left_join`; None if there are none."""
-    chunks = F.expr(f"int(least(ceil(count(*) / {rows_per_chunk}), {MAX_CHUNKS})) AS _chunks")
-    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(chunks)
-    heavy_keys = broadcast_if_small(sizes.where("_chunks > 1"))
-    return None if heavy_keys.isEmpty() else heavy_keys
+def balanced_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Like `lookup`, for `rows` straight from a scan, but with the hot keys split by their number of rows.
 
-
-def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy_keys: DataFrame, salt: Column
-) -> DataFrame:
-    """`left LEFT JOIN right`, where `right` may have any number of rows per key.
-
-    Spark cannot split the right side of a left join by itself. Here the rows of its `heavy_keys` are
-    dealt into chunks by `salt`, and a left row is repeated once per chunk of its key, so the rows
-    that a heavy key produces are spread over many tasks.
+    Adaptive execution judges by compressed bytes, and so overlooks a key that consists of copies. The heaviest
+    `BROADCAST_MAX_ROWS` keys are split, which leaves any other less than that fraction of the rows.
     """
-    own_chunk = F.expr("pmod(hash(_salt), nvl(_chunks, 1))")
+    chunks = F.expr(f"int(least(ceil(count(*) / {ROWS_PER_CHUNK}), {MAX_CHUNKS})) AS _chunks")
+    heavy = rows.groupBy(key).agg(chunks).where("_chunks > 1")
+    heaviest = heavy.orderBy(F.desc("_chunks"), key).limit(BROADCAST_MAX_ROWS).toArrow()
+    if not heaviest.num_rows:
+        return rows.join(table, key, how)
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(heaviest, heavy.schema))
+    # Copies of a row differ only by their place in the scan, which a retried task finds again.
+    own_chunk = F.expr("pmod(hash(monotonically_increasing_id()), nvl(_chunks, 1))")
     every_chunk = F.expr("explode(sequence(0, nvl(_chunks, 1) - 1))")
-    dealt = lookup(right.withColumn("_salt", salt), heavy_keys, keys)
-    dealt = dealt.withColumns({"_chunk": own_chunk, "_matched": F.lit(True)}).drop("_salt", "_chunks")
-    repeated = lookup(left, heavy_keys, keys).withColumn("_chunk", every_chunk)
-    joined = repeated.join(dealt, [*keys, "_chunk"], "left")
-    # A heavy key has matches, so a chunk that happens to be empty must not add a row of nulls.
-    return joined.where("_chunks IS NULL OR _matched").drop("_chunks", "_chunk", "_matched")
+    dealt = rows.join(heavy, key, "left").withColumn("_chunks", own_chunk)
+    repeated = table.join(heavy, key, "left").withColumn("_chunks", every_chunk)
+    return dealt.join(repeated, [key, "_chunks"], how).drop("_chunks")

@@ -1,4 +1,9 @@
-"""Chains of one-to-many left joins to cleaned tables, in which every join multiplies the rows."""
+"""One-to-many left joins to several cleaned tables at once, in which every table multiplies the rows.
+
+The rows of one key form a grid with an axis per table. Where that grid is too large for one task, each axis
+is cut into chunks, and a row is sent to every cell that its chunk runs through (Afrati and Ullman, 2010). So
+work is split by the size of the output, however small the inputs are.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import map_concurrently
-from caretrail.frames import Tables
+from caretrail.frames import Tables, union_all
 from caretrail.operators.cleaning import cleaned
-from caretrail.operators.joins import find_heavy_keys, lookup, salted_left_join
+from caretrail.operators.joins import BROADCAST_MAX_ROWS, MAX_CHUNKS, collect_if_small, lookup
 from caretrail.schema import PERSON, VISIT, Table
+from caretrail.sources.workspace import staged
 
 BY_PERSON = (PERSON.key,)
 BY_VISIT = (PERSON.key, VISIT.key)
 
+ROWS_PER_CELL = 20_000
+
 
 class Part(NamedTuple):
     """A table that is joined on `keys`, and adds its own key and its other `columns`."""
@@ -24,43 +32,85 @@ class Part(NamedTuple):
     columns: tuple[str, ...]
 
 
+def _grids(sizes: DataFrame) -> DataFrame | None:
+    """For the keys whose `sizes` multiply to too many rows: the `_chunks` of each axis. None without any."""
+    large = sizes.withColumn("rows", F.expr("aggregate(sizes, 1D, (so_far, size) -> so_far * size)"))
+    power = f"ln(least(rows / {ROWS_PER_CELL}, {MAX_CHUNKS})) / ln(rows)"
+    chunks = F.expr(f"transform(sizes, size -> int(round(pow(size, {power}))))")
+    grids = large.where(f"rows > {ROWS_PER_CELL}").withColumn("_chunks", chunks).drop("sizes", "rows")
+    few = collect_if_small(grids, BROADCAST_MAX_ROWS)
+    if few is None:
+        return staged(grids)
+    return F.broadcast(grids.sparkSession.createDataFrame(few, grids.schema)) if few.num_rows else None
+
+
+def _in_cells(rows: DataFrame, grids: DataFrame, keys: Sequence[str], axis: int, salt: str) -> DataFrame:
+    """Deal the rows into the chunks of their axis by `salt`, and repeat each for every `_cell` of its chunk."""
+
+    def cells_of(axes: str) -> str:
+        return f"aggregate({axes}, 1, (so_far, chunks) -> so_far * chunks)"
+
+    stride, chunks = cells_of(f"slice(_chunks, 1, {axis})"), f"_chunks[{axis}]"
+    cell = f"int(other % {stride} + {stride} * (pmod({salt}, {chunks}) + {chunks} * (other div {stride})))"
+    cells = f"transform(sequence(0, int({cells_of('_chunks')} div {chunks}) - 1), other -> {cell})"
+    return lookup(rows, grids, keys).withColumn("_cell", F.expr(f"explode(IF(_chunks IS NULL, array(0), {cells}))"))
+
+
 class RecordJoins:
-    """Joins to some parts, planned from a count of each one's heavy keys.
+    """Joins to some parts, each of which is cleaned and stored once.
 
     A part's columns travel as one struct, which later joins copy in one piece, until they are `unpacked`.
     """
 
     def __init__(self, tables: Tables, parts: Sequence[Part]):
-        def count(part: Part) -> tuple[Part, DataFrame | None]:
-            return part, find_heavy_keys(cleaned(tables, part.table, *part.keys), part.keys)
-
-        self._tables = tables
-        self._heavy_keys = dict(map_concurrently(tables[PERSON.name].sparkSession, count, parts))
-
-    def is_heavy(self, part: Part) -> bool:
-        return self._heavy_keys[part] is not None
-
-    def _attach_one(self, rows: DataFrame, part: Part, skewed: bool) -> DataFrame:
-        table, keys = part.table, list(part.keys)
-        ids = dict.fromkeys([*keys, table.key])
-        own_rows = cleaned(self._tables, table, *ids, *part.columns).dropna(subset=keys)
-        packed = own_rows.selectExpr(*ids, f"struct({', '.join(part.columns)}) AS {table.name}")
-        if not self.is_heavy(part):
-            return lookup(rows, packed, keys) if skewed else rows.join(packed, keys, "left")
-        # Copies of a row differ only by their place in the scan, which a retried task finds again.
-        salt = F.col(table.key) if table.deduplicated else F.monotonically_increasing_id()
-        return salted_left_join(rows, packed, keys, self._heavy_keys[part], salt)
-
-    def attach(self, rows: DataFrame, parts: Sequence[Part], skewed: bool = False) -> DataFrame:
-        """`rows LEFT JOIN` parts that have the same keys.
-
-        The light parts come first and share one shuffle, unless the keys of `rows` are `skewed`: then
-        each gets its own, which Spark can split. The heavy ones, which multiply most, are salted.
-        """
-        for part in sorted(parts, key=self.is_heavy):
-            rows = self._attach_one(rows, part, skewed)
-        return rows
+        def store(part: Part) -> DataFrame:
+            table, ids = part.table, dict.fromkeys([*part.keys, part.table.key])
+            rows = cleaned(tables, table, *ids, *part.columns).dropna(subset=list(part.keys))
+            # Once stored, the number tells even copies of a row apart, and a retried task finds it again.
+            stored = staged(rows.withColumn("_number", F.monotonically_increasing_id()))
+            return stored.selectExpr(*ids, f"struct({', '.join(part.columns)}) AS {table.name}", "_number")
+
+        self._spark = tables[PERSON.name].sparkSession
+        self._rows = dict(zip(parts, map_concurrently(self._spark, store, parts)))
+
+    def _sizes(self, parts: Sequence[Part], keys: Sequence[str]) -> DataFrame:
+        """Per key, the array of the `sizes` by which the parts multiply its rows."""
+        tagged = union_all(self._rows[part].selectExpr(*keys, f"{axis} AS axis") for axis, part in enumerate(parts))
+        sizes = ", ".join(f"double(greatest(count_if(axis = {axis}), 1))" for axis in range(len(parts)))
+        return tagged.groupBy(*keys).agg(F.expr(f"array({sizes}) AS sizes"))
+
+    def person_grids(self, parts: Sequence[Part]) -> DataFrame | None:
+        """How to split the joins of one row per person to `parts`."""
+        return _grids(self._sizes(parts, BY_PERSON).withColumn("sizes", F.array_prepend("sizes", 1.0)))
+
+    def visit_grids(self, of_person: Sequence[Part], visits: Part, parts: Sequence[Part]) -> DataFrame | None:
+        """How to split the joins to `parts` of visits that the parts `of_person` have already multiplied."""
+        repeats = F.expr("aggregate(sizes, 1D, (so_far, size) -> so_far * size) AS repeats")
+        people = self._sizes(of_person, BY_PERSON).select(*BY_PERSON, repeats).where("repeats > 1")
+        sizes = lookup(self._sizes([visits, *parts], BY_VISIT), people, BY_PERSON)
+        return _grids(sizes.selectExpr(*BY_VISIT, f"array(nvl(repeats, 1)) || slice(sizes, 2, {len(parts)}) AS sizes"))
+
+    def attach(self, rows: DataFrame, parts: Sequence[Part], grids: DataFrame | None) -> DataFrame:
+        """`rows LEFT JOIN` parts that have the same keys, in one shuffle, split as their `grids` say."""
+        keys, sides = list(parts[0].keys), [self._rows[part] for part in parts]
+        rows = rows if "_salt" in rows.columns else rows.withColumn("_salt", F.lit(0))
+        if grids is not None:
+            rows = _in_cells(rows, grids, keys, 0, "_salt")
+            sides = [
+                _in_cells(side, grids, keys, axis, "xxhash64(_number)").drop("_chunks")
+                for axis, side in enumerate(sides, 1)
+            ]
+            keys.append("_cell")
+        # A stated number of partitions keeps Spark from merging them because their input is small.
+        rows = rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        for axis, side in enumerate(sides, 1):
+            rows = rows.join(side, keys, "left")
+            if grids is not None:
+                # An axis that was cut has rows, so a chunk that happens to be empty must not add one of nulls.
+                rows = rows.where(f"_number IS NOT NULL OR nvl(_chunks[{axis}], 1) = 1")
+            rows = rows.withColumn("_salt", F.xxhash64("_salt", "_number")).drop("_number")
+        return rows.drop("_chunks", "_cell")
 
     def unpacked(self, rows: DataFrame) -> DataFrame:
-        packed = {part.table.name for part in self._heavy_keys}
-        return rows.selectExpr(*[f"{name}.*" if name in packed else name for name in rows.columns])
+        packed = {part.table.name for part in self._rows}
+        return rows.selectExpr(*[f"{name}.*" if name in packed else name for name in rows.drop("_salt").columns])

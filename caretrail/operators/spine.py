@@ -40,7 +40,8 @@ def build_spine(tables: Tables) -> DataFrame:
         lambda: ConceptNames(tables[CONCEPT.name]),
         lambda: RecordJoins(tables, [deaths, visits]),
     )
-    rows = joins.attach(names.with_race_name(people).select(*PERSON_COLUMNS), [deaths, visits])
+    named = names.with_race_name(people).select(*PERSON_COLUMNS)
+    rows = joins.attach(named, [deaths, visits], joins.person_grids([deaths, visits]))
     return names.with_visit_name(joins.unpacked(rows)).select(
         *PERSON_COLUMNS,
         VISIT.key,

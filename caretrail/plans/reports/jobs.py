@@ -15,7 +15,7 @@ from caretrail.operators.chains import follow_links
 from caretrail.operators.cleaning import cleaned
 from caretrail.operators.concepts import ConceptNames
 from caretrail.operators.histograms import bar_histogram
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import balanced_lookup
 from caretrail.operators.ordering import numbered, top_rows, with_position
 from caretrail.schema import CONCEPT, DEATH, PERSON, TABLES, VISIT
 from caretrail.sources.outputs import OutputFolder
@@ -179,7 +179,7 @@ def last_visit_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     visits = InputFolder(spark, input_dir)[VISIT.name]
     gap = F.datediff("last_visit_date", "visit_start_date").alias("days_before_last")
     return (
-        lookup(visits, last_visits(visits, "last_visit_date"), "person_id")
+        balanced_lookup(visits, last_visits(visits, "last_visit_date"), "person_id")
         .select(VISIT.key, "person_id", "visit_start_date", "last_visit_date", gap)
         .withColumns(calendar_parts("last_visit_date", "last"))
     )

@@ -66,7 +66,8 @@ def approx_code_prevalence(spark: SparkSession, input_dir: str) -> DataFrame:
 def feature_dictionary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain every indicator that known people's events give rise to, and list those without a concept."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "feature_dictionary")
-    events = lookup(all_events(tables), tables[PERSON.name].select("person_id"), "person_id", "left_semi")
+    holdings = all_events(tables).drop("day").distinct()
+    events = lookup(holdings, tables[PERSON.name].select("person_id"), "person_id", "left_semi")
     described = describe_concepts(people_per_indicator(events), tables[CONCEPT.name])
     entries = described.select("feature", "concept_id", "concept_name", "vocabulary_id", "people")
     dictionary = output.write_table(entries, "feature_dictionary")

@@ -13,7 +13,19 @@ from caretrail.operators.constraints import check_all, enforce
 from caretrail.operators.profiling import per_column
 from caretrail.operators.spine import build_spine, profile_people
 from caretrail.operators.wide_table import denormalize
-from caretrail.schema import CONCEPT, CONDITION, DRUG, LOAD_SEQ, TABLES, VISIT, Table
+from caretrail.schema import (
+    CONCEPT,
+    CONDITION,
+    DATE,
+    DECIMAL,
+    DRUG,
+    LOAD_SEQ,
+    STRING,
+    TABLES,
+    TIMESTAMP,
+    VISIT,
+    Table,
+)
 from caretrail.sources.deliveries import LINE_KEY, load_delivery
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.side_files import COLUMN_CATALOG, parse_column_catalog
@@ -21,6 +33,14 @@ from caretrail.sources.tables import InputFolder
 
 CHECKSUM_MODULUS = 9973
 
+# The whole number that stands for a value in a checksum, by its type. An integer stands for itself.
+_CHECKSUM_NUMBERS = {
+    DECIMAL: "CAST({} * 10000000000BD AS decimal(38, 0))",
+    DATE: "unix_date({})",
+    TIMESTAMP: "86400L * unix_date(date({0})) + 3600 * hour({0}) + 60 * minute({0}) + second({0})",
+    STRING: "bigint(conv(left(md5({}), 8), 16, 10))",
+}
+
 DRUG_FEATURE_COLUMNS = (
     "drug_exposure_id",
     "person_id",
@@ -103,6 +123,24 @@ def warehouse_build(
     return summary
 
 
+def column_checksums(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count and checksum every column of the ten tables, to show that two copies hold the same values.
+
+    The figures depend on neither row order nor file format, so an export can be held against its import.
+    """
+    tables = InputFolder(spark, input_dir)
+
+    def of(table: Table) -> DataFrame:
+        def figures(name: str, data_type: str) -> str:
+            number = _CHECKSUM_NUMBERS.get(data_type, "{}").format(name)
+            return f"count(*), count({name}), nvl(sum(bigint(pmod({number}, {CHECKSUM_MODULUS}))), 0)"
+
+        wanted = {field.name: figures(field.name, field.type) for field in table.fields}
+        return per_column(tables[table.name], wanted).toDF("column_name", "stored_rows", "filled_rows", "checksum")
+
+    return stack_reports({name: of(table) for name, table in TABLES.items()})
+
+
 def load_files(
     spark: SparkSession, input_dir: str, table_name: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -183,7 +221,8 @@ def denormalized_records(
     names several tables share.
     """
     wide = denormalize(InputFolder(spark, input_dir), drugs_by_visit)
-    stored = OutputFolder(spark, output_dir, "denormalized").write_view(wide, "denormalized_records")
+    name = "denormalized_by_visit" if drugs_by_visit else "denormalized_records"
+    stored = OutputFolder(spark, output_dir, "denormalized").write_view(wide, name)
     return stored.select(
         "person_id",
         "visit_occurrence_id",

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import math
+import tomllib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretrail.plans.catalog import sql_definition
 
@@ -19,6 +21,8 @@ AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 
 def run_sql(input_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -68,6 +72,7 @@ def assert_same_rows(actual, expected) -> None:
 def assert_as_defined(result: DataFrame, input_dir: str, name: str) -> None:
     expected = defined_result(input_dir, name)
     assert result.columns == expected.column_names
+    assert ", ".join(map(" ".join, result.dtypes)).split() == RESULT_COLUMNS[name].split()
     assert_same_rows(result, expected)
 
 
@@ -86,6 +91,11 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 

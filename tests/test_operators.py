@@ -11,19 +11,14 @@ from caretrail.operators import sampling
 from caretrail.operators.chains import follow_links
 from caretrail.operators.cleaning import cast_day_counts, fill_missing, first_per_key, last_per_key
 from caretrail.operators.histograms import value_histograms
-from caretrail.operators.joins import broadcast_if_small, find_heavy_keys, lookup, salted_left_join
+from caretrail.operators.joins import balanced_lookup, broadcast_if_small, lookup
 from caretrail.operators.ordering import numbered, running_totals
 from caretrail.operators.profiling import find_constants, find_narrow_types, find_redundant, with_narrow_types
-from tests.helpers import assert_same_rows, final_plan, rows_of
+from tests.helpers import assert_same_rows, final_plan, largest_task_share, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_a_lookup_splits_a_hot_key_even_next_to_aggregates(spark, settings):
     settings(
         {
@@ -50,21 +45,12 @@ def test_only_a_side_that_proves_small_is_broadcast(spark, size, join):
     assert joined.count() == size
 
 
-@pytest.mark.parametrize("salt", ["value", "0"], ids=["spread", "with empty chunks"])
-def test_a_salted_join_equals_the_plain_left_join(frame, salt):
-    left = frame("key int, name string", [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")])
-    right = frame("key int, value int", [*[(1, value % 30) for value in range(40)], (2, 0), *[(None, 0)] * 9])
-    heavy_keys = find_heavy_keys(right, ["key"], rows_per_chunk=4)
-    assert rows_of(heavy_keys) == [(1, 10)]
-    salted = salted_left_join(left, right, ["key"], heavy_keys, F.expr(salt))
-    assert_same_rows(salted, left.join(right, "key", "left"))
-
-
-def test_a_salted_join_spreads_even_exact_copies(spark):
-    left, copies = spark.range(1).toDF("key"), spark.range(20_000).selectExpr("id div 20000 AS key")
-    place = F.monotonically_increasing_id()
-    joined = salted_left_join(left, copies, ["key"], find_heavy_keys(copies, ["key"]), place)
-    assert joined.count() == 20_000
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_balanced_lookup_equals_the_plain_join_and_spreads_even_exact_copies(spark, frame, how):
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("IF(id % 10 < 8, 1L, nullif(id % 20, 9)) AS key")
+    table = frame("key bigint, name string", [(1, "a"), (1, "b"), (8, "c"), (3, "d"), (None, "e")])
+    joined = balanced_lookup(rows, table, "key", how)
+    assert_same_rows(*(result.groupBy(result.columns).count() for result in (joined, rows.join(table, "key", how))))
     assert largest_task_share(joined) < 0.3
 
 

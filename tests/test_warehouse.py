@@ -1,17 +1,29 @@
 """What the warehouse, quality and vocabulary jobs leave behind, besides the results that SQL defines."""
 
+from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from caretrail.operators import record_joins
 from caretrail.operators.constraints import FOREIGN_KEYS, ConstraintViolation
 from caretrail.plans.quality import jobs as quality
-from caretrail.plans.reports.jobs import cause_report_ranking, longest_care_spans
+from caretrail.plans.reports.jobs import cause_report_ranking, last_visit_calendar, longest_care_spans
 from caretrail.plans.vocabulary import jobs as vocabulary
 from caretrail.plans.warehouse import jobs
-from caretrail.schema import TABLES
-from tests.helpers import assert_same_rows, defined_result, read_csv_files, rows_of, run_sql
+from caretrail.schema import CONDITION, DRUG, MEASUREMENT, OBSERVATION, PROCEDURE, TABLES, VISIT
+from tests.helpers import (
+    assert_as_defined,
+    assert_same_rows,
+    defined_result,
+    largest_task_share,
+    read_csv_files,
+    rows_of,
+    run_sql,
+)
+from tests.records import write_records
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +82,34 @@ def test_the_stored_wide_table_has_every_source_column_once(spark, empty_dir, ou
     assert sorted(output.read_table("denormalized_records").columns) == sorted(expected)
 
 
+def test_one_stay_with_few_rows_per_table_is_split_by_the_size_of_their_product(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(record_joins, "ROWS_PER_CELL", 1000)
+    settings({"spark.sql.shuffle.partitions": 16})
+    sizes = {CONDITION: 12, OBSERVATION: 3, MEASUREMENT: 20, PROCEDURE: 8, DRUG: 9}
+    stay = {"person_id": 1, VISIT.key: 1}
+    events = {table.name: [stay | {table.key: key} for key in range(size)] for table, size in sizes.items()}
+    wide = jobs.denormalized_records(spark, write_records(tmp_path, person=[stay], visit_occurrence=[stay], **events))
+    assert rows_of(wide.select([table.key for table in sizes])) == list(product(*map(range, sizes.values())))
+    written = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in wide.inputFiles()]
+    assert max(written) <= sum(written) / 4
+
+
+def test_finely_split_wide_tables_keep_their_rows_and_their_own_names(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr(record_joins, "ROWS_PER_CELL", 8)
+    monkeypatch.setattr(record_joins, "BROADCAST_MAX_ROWS", 70)
+    both = (jobs.denormalized_records, jobs.denormalized_by_visit)
+    results = {job: job(spark, awkward_dir, output.root) for job in both}
+    for job, result in results.items():
+        assert_as_defined(spark.table(job.__name__).select(result.columns), awkward_dir, job.__name__)
+
+
+def test_copies_of_one_visit_are_spread_over_the_tasks_of_the_calendar(spark, tmp_path, settings, as_on_a_cluster):
+    settings({"spark.sql.shuffle.partitions": 32})
+    copy = {"person_id": 0, "visit_start_date": date(2020, 1, 1), "load_seq": 0}
+    visits = [copy | {"person_id": number if number % 3 else 0} for number in range(45_000)]
+    assert largest_task_share(last_visit_calendar(spark, write_records(tmp_path, visit_occurrence=visits))) < 0.15
+
+
 def test_a_scan_accounts_for_every_line(spark, awkward_dir, output):
     scanned = jobs.scan_drug_files(spark, awkward_dir, output.root, columns=["person_id", "refills"])
     assert scanned.columns == ["file_id", "line_no", "person_id", "refills"]
