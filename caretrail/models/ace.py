@@ -11,6 +11,7 @@ thousands. Instead one pass takes the conditional expectations of all cells, and
 combine these updates so that they reach the same fixed point.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,9 +26,12 @@ from caretrail.models.training import ClassCounts
 from caretrail.operators.ordering import with_position
 from caretrail.sources.workspace import staged
 
+logger = logging.getLogger(__name__)
+
 BINS = 16
-MAX_PASSES = 25
 TOLERANCE = 1e-4
+# A fit that has not reached the tolerance by then has gone wrong, and fails.
+MAX_PASSES = 1000
 
 # A cell's expectation is pulled toward 0 as if by this many neutral rows, so rare codes can't fit noise.
 PRIOR_ROWS = 30
@@ -90,9 +94,10 @@ def _backfit(table: _CellTable, target: np.ndarray) -> np.ndarray:
     effects, unexplained = np.zeros_like(target), target.copy()
     direction = unexplained / (table.sizes + PRIOR_ROWS)
     remaining = initial = unexplained @ direction
-    for _ in range(MAX_PASSES):
+    for passes in range(MAX_PASSES + 1):
         if remaining <= TOLERANCE * initial:
-            break
+            logger.info("converged after %d passes, from a residual of %g to %g", passes, initial, remaining)
+            return effects
         response = table.explained(direction) + PRIOR_ROWS * direction
         step = remaining / (direction @ response)
         effects += step * direction
@@ -100,7 +105,7 @@ def _backfit(table: _CellTable, target: np.ndarray) -> np.ndarray:
         expectation = unexplained / (table.sizes + PRIOR_ROWS)
         remaining, before = unexplained @ expectation, remaining
         direction = expectation + remaining / before * direction
-    return effects
+    raise ArithmeticError(f"no convergence in {MAX_PASSES} passes: {remaining / initial:g} of the residual is left")
 
 
 def _strengths(table: _CellTable, effects: np.ndarray) -> np.ndarray:

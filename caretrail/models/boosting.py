@@ -1,8 +1,7 @@
-"""Boosted trees, fitted at once or stopped early on a holdout."""
+"""The settings of boosted trees, and their fit in one go."""
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame
@@ -20,33 +19,36 @@ class Boosting:
     """The settings of a boosted-tree fit, which makes up to `rounds * max_depth` passes over its rows.
 
     Without a `positive_weight`, a positive weighs as much as there are training rows per positive.
-    A leaf holds at least `min_leaf_rows` rows and at least `min_leaf_share` of the training set. The
-    share keeps a deep tree, which travels to every task, from growing with the data.
+    A leaf holds at least `min_leaf_rows` rows, at any size of the data. `min_split_gain` is the summed
+    loss that a split of all rows must remove; a split of some of them must remove their share of it.
     """
 
-    rounds: int = 20
-    max_depth: int = 4
+    rounds: int = 150
+    max_depth: int = 3
     learning_rate: float = 0.05
     positive_weight: float | None = None
     row_share: float = 1.0
     column_share: float = 0.3
     max_bins: int = 64
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.0
+    min_split_gain: float = 0.01
     seed: int = SEED
 
-    def smallest_leaf(self, rows: int) -> int:
-        return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * rows))
+    def _weight_of_positives(self, counts: ClassCounts) -> float:
+        return float(self.positive_weight or counts.imbalance or 1)
 
     def row_weight(self, counts: ClassCounts) -> Column:
-        return F.expr(f"IF(label = 1, {float(self.positive_weight or counts.imbalance or 1)}D, 1D)")
+        return F.expr(f"IF(label = 1, {self._weight_of_positives(counts)}D, 1D)")
 
-    def tree_parameters(self, data: TrainingSet) -> dict:
+    def tree_parameters(self, counts: ClassCounts) -> dict:
         """The MLlib parameters that shape one tree."""
+        total_weight = counts.rows + (self._weight_of_positives(counts) - 1) * counts.positives
         return {
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
-            "minInstancesPerNode": self.smallest_leaf(data.source_rows),
+            "minInstancesPerNode": self.min_leaf_rows,
+            # MLlib's gain is a drop in the targets' variance, which is 8 times the drop in mean loss.
+            "minInfoGain": 8 * self.min_split_gain / total_weight,
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": repr(float(self.column_share)),
             "weightCol": "weight",
@@ -55,26 +57,20 @@ class Boosting:
     def prepare(
         self, examples: DataFrame, split: Callable[[DataFrame], DataFrame] = lambda examples: examples
     ) -> TrainingSet:
-        """The training set of stored examples, to which `split` may add folds or a holdout.
-
-        No tree can split on an indicator that has fewer rows than the smallest leaf. Such indicators
-        are left out, since MLlib would still visit them for every row in every pass. Fits on parts of
-        the set keep this leaf size.
-        """
-        counts = ClassCounts.of(examples)
-        assigned, layout = run_concurrently(
+        """The training set of stored examples, to which `split` may add folds or a holdout."""
+        assigned, layout, counts = run_concurrently(
             examples.sparkSession,
             lambda: split(examples),
-            lambda: fit_layout(examples, min_rows=self.smallest_leaf(counts.rows)),
+            lambda: fit_layout(examples),
+            lambda: ClassCounts.of(examples),
         )
         return TrainingSet.of(assigned, layout, counts)
 
     def fit(self, data: TrainingSet) -> BoostedTrees:
         if data.counts.rows == 0:
             return BoostedTrees()
-        trainer = GBTClassifier(
-            maxIter=self.rounds, stepSize=self.learning_rate, seed=self.seed, **self.tree_parameters(data)
-        )
+        shape = self.tree_parameters(data.counts)
+        trainer = GBTClassifier(maxIter=self.rounds, stepSize=self.learning_rate, seed=self.seed, **shape)
         return BoostedTrees(trainer.fit(data.vectors.withColumn("weight", self.row_weight(data.counts))))
 
 
@@ -82,34 +78,3 @@ def train_boosted(examples: DataFrame, settings: Boosting) -> RiskModel:
     """Fit the layout and the trees on stored, labelled feature rows."""
     data = settings.prepare(examples)
     return RiskModel(data.layout, settings.fit(data), ModelInput.of(examples))
-
-
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The round, from 1, with the lowest loss before `patience` rounds in a row bring no gain."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if index - best > patience:
-            break
-        if loss < losses[best]:
-            best = index
-    return best + 1
-
-
-def fit_with_early_stopping(
-    data: TrainingSet, settings: Boosting, valid: DataFrame, patience: int
-) -> BoostedTrees:
-    """Boost until `patience` rounds bring no gain on the `valid` examples, and keep the trees up to the best.
-
-    MLlib's own stopping has no patience. So the trees are fitted in runs of doubling length, up to
-    `settings.rounds`; each run repeats the trees of the one before and goes on from there.
-    """
-    if data.counts.rows == 0 or valid.isEmpty():
-        return settings.fit(data)
-    held_out = data.layout.vectorize(valid).withColumn("weight", F.lit(1.0))
-    rounds = max(patience, 1)
-    while True:
-        rounds = min(2 * rounds, settings.rounds)
-        trees = replace(settings, rounds=rounds).fit(data)
-        kept = best_round(trees.ensemble.evaluateEachIteration(held_out), patience)
-        if kept + patience <= rounds or rounds == settings.rounds:
-            return trees.first(kept)

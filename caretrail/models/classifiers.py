@@ -1,12 +1,12 @@
 """Fitted classifiers. Each turns a `features` vector into the log-odds of label 1."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.ml.wrapper import JavaWrapper
@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.numbers import constant_array
+from caretrail.operators.metrics import MIN_PROBABILITY
+from caretrail.sources import filesystem
+from caretrail.sources.workspace import write_temporary
 
 
 def probability(log_odds: str) -> Column:
@@ -21,6 +24,24 @@ def probability(log_odds: str) -> Column:
     return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
+def read_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The node table of a saved MLlib ensemble. Ids count a tree's nodes from the root, left branches first.
+
+    `cover` is the example weight that reaches a node. A leaf has negative `left` and `right` children.
+    """
+    return spark.read.parquet(filesystem.join(path, "data")).select("treeID", "nodeData.*").selectExpr(
+        "treeID AS tree",
+        "id",
+        "leftChild AS left",
+        "rightChild AS right",
+        "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "impurityStats[0] AS cover",
+        "gain",
+        "prediction",
+    )
+
+
 class Classifier(ABC):
     @abstractmethod
     def with_log_odds(self, vectors: DataFrame, name: str = "log_odds") -> DataFrame:
@@ -125,13 +146,21 @@ class BoostedTrees(Classifier):
 
         return F.aggregate(self._steps(), constant_array([0.0]), extended)
 
+    @cached_property
+    def nodes(self) -> list[list[dict]]:
+        """For each tree, the rows of `read_nodes` by id, with the `step` that a leaf adds to the log-odds."""
+        if self.ensemble is None:
+            return []
+        spark, weights = SparkSession.active(), self.ensemble.treeWeights
+        path = write_temporary(spark, "trees", lambda folder: self.save(spark, folder))
+        trees = [[] for _ in weights]
+        for node in read_nodes(spark, path).toArrow().sort_by("id").to_pylist():
+            trees[node["tree"]].append(node | {"step": 2 * weights[node["tree"]] * node["prediction"]})
+        return trees
+
     def _steps(self) -> Column:
-        """From `leaves`, what each tree adds to the log-odds. MLlib shows leaves only in a tree's listing."""
-        steps = []
-        if self.ensemble is not None:
-            listings = re.split(r"Tree \d+ \(weight", self.ensemble.toDebugString)[1:]
-            for listing, weight in zip(listings, self.ensemble.treeWeights, strict=True):
-                steps.append([2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)])
+        """From `leaves`, what each tree adds to the log-odds. MLlib numbers leaves from left to right."""
+        steps = [[node["step"] for node in tree if node["left"] < 0] for tree in self.nodes]
         return F.zip_with(constant_array(steps, "array<double>"), "leaves", lambda tree, leaf: tree[leaf])
 
     def save(self, spark: SparkSession, path: str) -> dict:
@@ -142,3 +171,32 @@ class BoostedTrees(Classifier):
     @classmethod
     def load(cls, spark: SparkSession, path: str, description: dict) -> Self:
         return cls(GBTClassificationModel.read().session(spark).load(path) if description["trees"] else None)
+
+
+@dataclass(frozen=True)
+class AveragedTrees(Classifier):
+    """An MLlib forest, whose score is the mean of its trees' class shares; 0.5 without one."""
+
+    forest: RandomForestClassificationModel | None = None
+
+    def with_score(self, vectors: DataFrame, name: str = "score") -> DataFrame:
+        if self.forest is None:
+            return vectors.withColumn(name, F.lit(0.5))
+        # A forest that has seen no positive knows only the first class.
+        score = 1 - vector_to_array(F.col("probability"))[0]
+        predicted = self.forest.transform(vectors).withColumn(name, score)
+        return predicted.drop("rawPrediction", "probability", "prediction")
+
+    def with_log_odds(self, vectors: DataFrame, name: str = "log_odds") -> DataFrame:
+        odds = f"greatest({name}, {MIN_PROBABILITY}) / greatest(1 - {name}, {MIN_PROBABILITY})"
+        return self.with_score(vectors, name).withColumn(name, F.expr(f"ln({odds})"))
+
+    def save(self, spark: SparkSession, path: str) -> dict:
+        if self.forest is not None:
+            self.forest.write().session(spark).save(path)
+        return {"trees": self.forest.getNumTrees if self.forest else 0}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, description: dict) -> Self:
+        reader = RandomForestClassificationModel.read().session(spark)
+        return cls(reader.load(path) if description["trees"] else None)

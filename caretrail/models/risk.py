@@ -8,10 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.features.layout import FeatureLayout
-from caretrail.models.classifiers import BoostedTrees, Classifier, LinearModel
+from caretrail.models.classifiers import AveragedTrees, BoostedTrees, Classifier, LinearModel
 from caretrail.sources import filesystem
 
-_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (BoostedTrees, LinearModel)}
+_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (AveragedTrees, BoostedTrees, LinearModel)}
 _DESCRIPTION = "model.json"
 
 

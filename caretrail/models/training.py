@@ -19,15 +19,18 @@ BOOKKEEPING = ("window_id", "person_id", "anchor_date", "label", "is_test", "spl
 _MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 500_000
 
+PARTITIONS_SETTING = "spark.caretrail.training.partitions"
+
 
 def task_count(rows: DataFrame, row_count: int, concurrent_fits: int = 1) -> int:
     """The number of partitions over which a trainer should make its many passes.
 
-    Every partition ships its own statistics in every pass, so there are just enough to keep the cores busy.
+    MLlib samples partition by partition. So the number follows from the rows and `PARTITIONS_SETTING`, and
+    never from the size of the cluster, on which a model must not depend.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks_of_all_fits = min(2 * cores, row_count / _MIN_ROWS_PER_TASK)
-    busy = min(cores, math.ceil(tasks_of_all_fits / concurrent_fits))
+    wanted = int(rows.sparkSession.conf.get(PARTITIONS_SETTING, "8"))
+    tasks_of_all_fits = min(2 * wanted, row_count / _MIN_ROWS_PER_TASK)
+    busy = min(wanted, math.ceil(tasks_of_all_fits / concurrent_fits))
     return max(1, busy, math.ceil(row_count / _MAX_ROWS_PER_TASK))
 
 
@@ -39,10 +42,13 @@ def in_fixed_order(rows: DataFrame, row_count: int, identity: Sequence[str]) ->
     return rows.repartition(task_count(rows, row_count), *identity).sortWithinPartitions(*identity)
 
 
-def fit_layout(examples: DataFrame, also_predictors: Sequence[str] = (), min_rows: int = 1) -> FeatureLayout:
-    """The layout of every column that is not bookkeeping, or is named in `also_predictors`."""
+def fit_layout(examples: DataFrame, also_predictors: Sequence[str] = ()) -> FeatureLayout:
+    """The layout of every column that is not bookkeeping, or is named in `also_predictors`.
+
+    Every indicator is in it, however rare. Those of windowed rows are in the order in which they appear.
+    """
     exclude = [name for name in BOOKKEEPING if name not in also_predictors]
-    return FeatureLayout.fit(examples, exclude, min_rows)
+    return FeatureLayout.fit(examples, exclude, first_by="window_id" if "window_id" in examples.columns else None)
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,7 @@ class TrainingSet:
         counts = counts or ClassCounts.of(examples)
         kept = [name for name in BOOKKEEPING if name in examples.columns]
         placed = in_fixed_order(examples, counts.rows, kept if "person_id" in kept else examples.columns)
-        vectors = layout.vectorize(placed).select(*kept, "features")
+        vectors = layout.vectorize(placed).select(*kept, "features").withMetadata("features", {})
         return cls(layout, checkpointed(vectors), counts, counts.rows)
 
     def where(self, condition: str) -> Self:

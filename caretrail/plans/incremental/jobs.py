@@ -6,23 +6,26 @@ without losing or doubling a row. To follow a feed continuously, call `start` on
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.concurrency import map_concurrently, run_concurrently
 from caretrail.features.allow_list import AllowList
-from caretrail.features.builder import VISIT_COLUMNS
-from caretrail.features.scopes import latest_windows
+from caretrail.features.builder import LABEL, VISIT_COLUMNS
+from caretrail.features.scopes import latest_windows, visit_grid
+from caretrail.features.standard import window_table
 from caretrail.frames import Tables
 from caretrail.models.boosting import Boosting
 from caretrail.models.risk import RiskModel
-from caretrail.plans.training.examples import CLASS_WEIGHTED_TREES, MODEL, train_window_model, window_examples
+from caretrail.plans.training.examples import CLASS_WEIGHTED_TREES, MODEL, as_examples, train_and_save
 from caretrail.schema import CONCEPT, DEATH, DOMAINS, DRUG, LOAD_SEQ, VISIT, Table
+from caretrail.sources import filesystem
 from caretrail.sources.deliveries import LINE_KEY, load_delivery
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder
 from caretrail.streaming import tables as maintained
-from caretrail.streaming.feeds import BACKFILL_BATCHES, replay_rows, table_feed
+from caretrail.streaming.feeds import BACKFILL_BATCHES, revision_feed, table_feed
 from caretrail.streaming.merges import DrugWindows, MergedTable
 
 
@@ -88,6 +91,15 @@ def stream_outcome_labels(
     return maintained.visit_labels(visits, deaths, output.path("outcome_labels")).catch_up()
 
 
+def _window_origin(tables: InputFolder, output: OutputFolder) -> date | None:
+    """The origin of the first run that had one, so that a window keeps its number when earlier visits arrive."""
+    if filesystem.exists(output.spark, output.path("window_origin.json")):
+        return date.fromisoformat(output.read_json("window_origin"))
+    if origin := visit_grid(tables).origin:
+        output.write_json(origin.isoformat(), "window_origin")
+    return origin
+
+
 def stream_risk_scores(
     spark: SparkSession,
     input_dir: str,
@@ -97,16 +109,16 @@ def stream_risk_scores(
 ) -> DataFrame:
     """Score feature rows with the saved model as they arrive, and keep each patient's latest risk.
 
-    The first run trains the model. `batch_score` is what batch scoring gives for the same row, to
-    show that both paths agree.
+    The first run trains the model. Every run rebuilds the features, and sends the new and changed rows
+    down the feed. `batch_score` is what batch scoring gives for the same row, to show that both paths agree.
     """
-    output = OutputFolder(spark, output_dir, "risk_scores")
+    tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir, "risk_scores")
+    windows = output.write_table(window_table(tables, origin=_window_origin(tables, output)), "windows")
     if not RiskModel.is_saved(spark, output.path(MODEL)):
-        train_window_model(input_dir, output, trees)
-    model = RiskModel.load(spark, output.path(MODEL))
-    features = window_examples(input_dir, output, resume=True).drop("label", "is_test")
-    feed = replay_rows(features, output, "feeds/windows", batches)
-    risks = maintained.latest_risks(feed, model, output.path("latest_risks")).catch_up()
+        train_and_save(as_examples(windows), output, trees)
+    model, features = RiskModel.load(spark, output.path(MODEL)), windows.drop(LABEL)
+    feed = revision_feed(features, ["person_id", "window_id"], output, "feeds/windows", batches)
+    risks = maintained.latest_risks(feed, model, output.path("latest_risks")).catch_up().drop("revision")
     in_batch = model.score(latest_windows(features), "batch_score").select("person_id", "batch_score")
     return risks.join(in_batch, "person_id", "left")
 

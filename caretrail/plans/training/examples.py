@@ -18,10 +18,6 @@ MODEL = "model"
 CLASS_WEIGHTED_TREES = Boosting()
 UNWEIGHTED_TREES = Boosting(positive_weight=1.0)
 
-# Trees that are fitted together differ only by their columns, so each gets a small share of them.
-TREES_PER_FIT = 8
-TREES_PER_WINDOW = Boosting(rounds=TREES_PER_FIT, column_share=0.15)
-
 
 def as_examples(features: DataFrame, label: str = LABEL) -> DataFrame:
     """Name the label `label`, and mark the people that nothing may be fitted on as `is_test`."""
@@ -37,10 +33,9 @@ def window_examples(
     return as_examples(output.write_or_resume(build, name, resume))
 
 
-def train_window_model(input_dir: str, output: OutputFolder, trees: Boosting = CLASS_WEIGHTED_TREES) -> str:
-    """Fit trees on all windows of the training people, and return the model's folder."""
-    training = window_examples(input_dir, output).where("NOT is_test")
-    train_boosted(training, trees).save(output.spark, output.path(MODEL))
+def train_and_save(examples: DataFrame, output: OutputFolder, trees: Boosting) -> str:
+    """Fit trees on all rows of the training people, and return the model's folder."""
+    train_boosted(examples.where("NOT is_test"), trees).save(output.spark, output.path(MODEL))
     return output.path(MODEL)
 
 

@@ -1,20 +1,16 @@
 """The Spark session that the command line and the tests run on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No row is ever too late for a stream, so its state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job plans much the same queries for every batch, fold and tree; the default of 100 forgets them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
@@ -26,3 +22,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Sizing, and the master unless one is given, come from the cluster."""
     builder = SparkSession.builder.appName("caretrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the caller's session for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,11 +1,12 @@
 """Upserts on plain Parquet, for the tables that streams and deliveries keep current."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import takewhile
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from caretrail.frames import local_frame, union_all
 from caretrail.operators.cleaning import last_per_key
 from caretrail.sources import filesystem
 
+BUCKETS_SETTING = "spark.caretrail.state.buckets"
+
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
@@ -25,6 +28,10 @@ class KeyedTable:
     version again replaces it, so a retried step neither loses nor doubles anything. After every
     `compact_every` versions the table is folded into a snapshot, which bounds what a read must merge;
     `retain` may then drop rows that are of no more use. Without `keys`, rows are only ever appended.
+
+    With `bucket_by`, rows are filed by the hash of that column. A read for some of its values then opens
+    only their buckets, and a snapshot rewrites only the buckets that have changed. `retain` must leave
+    each value a row. The number of buckets is `BUCKETS_SETTING` at the time the table is first used.
     """
 
     spark: SparkSession
@@ -32,12 +39,37 @@ class KeyedTable:
     ddl: str
     keys: Sequence[str] = ()
     retain: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: str | None = None
 
     compact_every: ClassVar[int] = 16
 
+    @cached_property
+    def _bucket_count(self) -> int:
+        record = filesystem.join(self.path, "buckets.json")
+        if not filesystem.exists(self.spark, record):
+            filesystem.write_json(self.spark, record, int(self.spark.conf.get(BUCKETS_SETTING, "8")))
+        return filesystem.read_json(self.spark, record)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self._bucket_count))
+
+    def _parts(self, rows: DataFrame | None = None) -> set[str]:
+        """The subfolders of a version that `rows` belong in, by default all. Without buckets, it has none."""
+        if not self.bucket_by:
+            return {""}
+        if rows is None:
+            return {f"bucket={bucket}" for bucket in range(self._bucket_count)}
+        return {f"bucket={bucket}" for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
     def _folder(self, kind: str, version: int) -> str:
         return filesystem.join(self.path, f"{kind}-{version:010d}")
 
+    def _written(self, kind: str, version: int, parts: Collection[str]) -> dict[str, str]:
+        """The paths of those `parts` that a version has."""
+        folder = self._folder(kind, version)
+        present = ["", *filesystem.children(self.spark, folder)] if self.bucket_by else [""]
+        return {part: filesystem.join(folder, part) for part in present if part in parts}
+
     def _finished(self, kind: str, as_of: int | None) -> Iterator[int]:
         """The finished versions of a kind, newest first. Older ones are only looked at on demand."""
         for name in reversed(filesystem.children(self.spark, self.path)):
@@ -46,19 +78,22 @@ class KeyedTable:
             if wanted and filesystem.exists(self.spark, filesystem.join(self.path, name, "_SUCCESS")):
                 yield int(number)
 
-    def _live(self, as_of: int | None) -> tuple[int | None, list[int]]:
-        """The newest snapshot, and the changes since."""
-        snapshot = next(self._finished(_SNAPSHOT, as_of), None)
-        changes = self._finished(_CHANGES, as_of)
-        return snapshot, sorted(takewhile(lambda version: snapshot is None or version > snapshot, changes))
+    def _changes_since_snapshot(self, as_of: int | None) -> list[int]:
+        snapshot = next(self._finished(_SNAPSHOT, as_of), -1)
+        return sorted(takewhile(lambda version: version > snapshot, self._finished(_CHANGES, as_of)))
 
-    def _load(self, kind: str, version: int) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(self._folder(kind, version))
+    def _load(self, paths: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self.ddl).parquet(*paths) if paths else local_frame(self.spark, [], self.ddl)
 
-    def _layers(self, snapshot: int | None, changes: Sequence[int]) -> list[DataFrame]:
-        layers = [self._load(_SNAPSHOT, snapshot)] if snapshot is not None else []
-        layers += [self._load(_CHANGES, version) for version in changes]
-        return layers or [local_frame(self.spark, [], self.ddl)]
+    def _layers(self, parts: set[str], as_of: int | None) -> list[DataFrame]:
+        """Each part as the newest snapshot that has it left it, and then the changes since, oldest first."""
+        base = {}
+        for version in self._finished(_SNAPSHOT, as_of):
+            base |= self._written(_SNAPSHOT, version, parts - base.keys())
+            if len(base) == len(parts):
+                break
+        changes = [self._written(_CHANGES, version, parts) for version in self._changes_since_snapshot(as_of)]
+        return [self._load(layer.values()) for layer in (base, *changes) if layer] or [self._load(())]
 
     def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         base, *newer = layers
@@ -69,27 +104,38 @@ class KeyedTable:
         untouched = base.join(recent.select(*self.keys), list(self.keys), "left_anti")
         return union_all([untouched, last_per_key(recent, self.keys, ["_layer"])]).selectExpr(*base.columns)
 
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        rows = rows.selectExpr(*StructType.fromDDL(self.ddl).names)
+        writer = rows.write
+        if self.bucket_by:
+            writer = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(kind, version), mode="overwrite")
+
     def latest_version(self) -> int | None:
         return next(self._finished(_CHANGES, None), None)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or the rows as version `as_of` left them."""
-        return self._merged(self._layers(*self._live(as_of)))
+    def read(self, as_of: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as version `as_of` left them; with `around`, only the buckets of its rows."""
+        return self._merged(self._layers(self._parts(around), as_of))
+
+    def read_changed(self, version: int) -> DataFrame:
+        """The buckets that a version changed, as it left them."""
+        return self._merged(self._layers(set(self._written(_CHANGES, version, self._parts())), version))
 
     def matching(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that agree with some row of `keys` in its columns; replaced ones may be among them.
 
         If Spark finds `keys` small enough to broadcast, the table is only scanned and never shuffled.
         """
-        return union_all(self._layers(*self._live(as_of))).join(keys.distinct(), keys.columns, "left_semi")
+        return union_all(self._layers(self._parts(keys), as_of)).join(keys.distinct(), keys.columns, "left_semi")
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store `changes`, which hold one row per key, as `version`; return them as stored."""
-        columns = StructType.fromDDL(self.ddl).names
-        changes.selectExpr(*columns).write.parquet(self._folder(_CHANGES, version), mode="overwrite")
-        snapshot, earlier = self._live(version - 1)
-        if len(earlier) + 1 >= self.compact_every:
-            rows = self._merged(self._layers(snapshot, [*earlier, version]))
-            rows = self.retain(rows) if self.retain else rows
-            rows.write.parquet(self._folder(_SNAPSHOT, version), mode="overwrite")
-        return self._load(_CHANGES, version)
+        self._write(changes, _CHANGES, version)
+        stored = self._load(self._written(_CHANGES, version, self._parts()).values())
+        pending = [*self._changes_since_snapshot(version - 1), version]
+        if len(pending) >= self.compact_every:
+            changed = {part for number in pending for part in self._written(_CHANGES, number, self._parts())}
+            rows = self._merged([*self._layers(changed, version - 1), stored])
+            self._write(self.retain(rows) if self.retain else rows, _SNAPSHOT, version)
+        return stored

@@ -1,15 +1,19 @@
-"""Folders of arriving Parquet files as streams, and backfilling a stream from stored rows."""
+"""Folders of arriving files as streams, and feeds that a job fills itself."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretrail.schema import Table
+from caretrail.operators.cleaning import last_per_key
+from caretrail.operators.ordering import numbered
+from caretrail.schema import LOAD_SEQ, Table
 from caretrail.sources import filesystem
 from caretrail.sources.outputs import OutputFolder
-from caretrail.sources.tables import InputFolder
+from caretrail.sources.tables import InputFolder, csv_header, read_csv_table, read_parquet_table
+from caretrail.sources.workspace import staged
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -28,18 +32,47 @@ def _in_batches(spark: SparkSession, path: str, schema: StructType, batches: int
     return read_feed(spark, path, schema, min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH))
 
 
-def replay_rows(
-    rows: DataFrame, output: OutputFolder, name: str, batches: int = BACKFILL_BATCHES
+class _OwnFeed:
+    """A feed in the output folder, which grows by one numbered instalment per run.
+
+    An instalment is logged after it is written and before any stream reads it. One that a stop leaves
+    unlogged has not been read, and the next run replaces it.
+    """
+
+    def __init__(self, output: OutputFolder, name: str, batches: int):
+        self._output, self._name, self._batches = output, name, batches
+        self._files = output.path(f"{name}/rows/*")
+        entries = filesystem.children(output.spark, output.path(f"{name}/log"))
+        self.log = [output.read_json(f"{name}/log/{entry.removesuffix('.json')}") for entry in entries]
+
+    def append(self, rows: DataFrame, sources: dict | None = None) -> None:
+        number, count = f"{len(self.log):010d}", rows.count()
+        writer = rows.write.option("maxRecordsPerFile", max(1, math.ceil(count / self._batches)))
+        writer.parquet(self._output.path(f"{self._name}/rows/{number}"), mode="overwrite")
+        self.log.append({"rows": count, "sources": sources or {}})
+        self._output.write_json(self.log[-1], f"{self._name}/log/{number}")
+
+    def logged_rows(self, schema: StructType) -> DataFrame:
+        folders = [self._output.path(f"{self._name}/rows/{number:010d}") for number in range(len(self.log))]
+        return self._output.spark.read.schema(schema).parquet(*folders)
+
+    def stream(self, schema: StructType) -> DataFrame:
+        return _in_batches(self._output.spark, self._files, schema, self._batches)
+
+
+def revision_feed(
+    rows: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stored rows as a stream of about `batches` batches, by way of a copy in enough files.
+    """A table that is rebuilt in every run, as a stream of its new and changed rows.
 
-    A finished copy is kept, so a resumed query finds the files that its checkpoint names.
+    A row's `revision` is the number of the run that sent it, so the highest of a key is the current one.
     """
-    path = output.path(f"{name}.parquet")
-    if not output.has_table(name):
-        rows_per_file = max(1, math.ceil(rows.count() / batches))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
-    return _in_batches(rows.sparkSession, path, rows.schema, batches)
+    feed = _OwnFeed(output, name, batches)
+    fingerprint = F.sha2(F.to_json(F.struct(*rows.columns)), 256)
+    current = rows.withColumns({"fingerprint": fingerprint, "revision": F.lit(len(feed.log))})
+    sent = last_per_key(feed.logged_rows(current.schema).select(*keys, "fingerprint", "revision"), keys, ["revision"])
+    feed.append(current.join(sent, [*keys, "fingerprint"], "left_anti"))
+    return feed.stream(current.drop("fingerprint").schema)
 
 
 def table_feed(
@@ -51,11 +84,25 @@ def table_feed(
 ) -> DataFrame:
     """The `columns` of an input table, by default all, as a stream in their declared types.
 
-    A folder of Parquet files is read in place, and a later run picks up the files added since. A
-    table in any other form cannot grow by files, and is replayed from a copy.
+    A folder of Parquet files is read in place. Of a table in any other form, each run copies the files that
+    it has not copied before, and refuses to go on if one that it has copied has changed. CSV rows without a
+    `load_seq` are numbered in the order of their arrival.
     """
-    rows = tables.scan(table.name, columns or table.columns)
-    path = filesystem.join(tables.root, f"{table.name}.parquet")
-    if filesystem.is_folder(tables.spark, path):
-        return _in_batches(tables.spark, path, rows.schema, batches)
-    return replay_rows(rows, output, f"feeds/{table.name}", batches)
+    spark, path, columns = tables.spark, tables.path_of(table), list(columns or table.columns)
+    schema, is_parquet = StructType.fromDDL(table.ddl), path.endswith(".parquet")
+    schema = StructType([schema[name] for name in columns])
+    if is_parquet and filesystem.is_folder(spark, path):
+        return _in_batches(spark, path, schema, batches)
+
+    feed, files = _OwnFeed(output, f"feeds/{table.name}", batches), filesystem.file_stamps(spark, path)
+    copied = {file: stamp for entry in feed.log for file, stamp in entry["sources"].items()}
+    if changed := [file for file, stamp in files.items() if copied.get(file, stamp) != stamp]:
+        raise ValueError(f"{changed[0]} has changed since it was read; new rows must come in new files")
+    if new := {file: stamp for file, stamp in files.items() if file not in copied}:
+        rows = read_parquet_table(spark, path, table) if is_parquet else read_csv_table(spark, list(new), table)
+        rows = rows.select(*columns)
+        if LOAD_SEQ in columns and not is_parquet and LOAD_SEQ not in csv_header(spark, list(new)):
+            arrival = F.col("position") + sum(entry["rows"] for entry in feed.log)
+            rows = numbered(staged(rows), [LOAD_SEQ]).withColumn(LOAD_SEQ, arrival).select(*columns)
+        feed.append(rows, new)
+    return feed.stream(schema)

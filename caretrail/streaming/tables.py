@@ -3,13 +3,12 @@
 No row is ever too late, so nothing here has a watermark, and every result is the same for any
 arrival order, batch split or restart. Where a small value per key is enough, it lives in Spark's
 state store and the query emits changed keys. Where the state is whole rows, or one person's would be
-unbounded, it lives in a stored table, which a batch reads with ordinary, splittable joins.
+unbounded, it lives in a stored table, of which a batch reads the buckets that it touches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,12 +31,21 @@ from caretrail.functions.numbers import total
 from caretrail.models.risk import RiskModel
 from caretrail.operators.cleaning import clean_table, last_per_key
 from caretrail.operators.codes import all_events
-from caretrail.operators.concepts import ConceptNames, visit_type_counts
+from caretrail.operators.concepts import VISIT_TYPE_COUNTS, ConceptNames, visit_type_counts
 from caretrail.operators.joins import lookup
 from caretrail.schema import LOAD_SEQ, Table
+from caretrail.session import session_settings
 from caretrail.sources import filesystem
 from caretrail.sources.keyed_table import KeyedTable
 
+# No row is ever too late, so a stream's state only grows and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
@@ -54,13 +62,9 @@ class MaintainedTable:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Keep running at an interval such as `5 minutes` or, without one, until the feed is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
-            .option("checkpointLocation", filesystem.join(self.table.path, "checkpoint"))
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply_batch).trigger(**trigger)
+        with session_settings(self.stream.sparkSession, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=filesystem.join(self.table.path, "checkpoint"))
 
     def catch_up(self) -> DataFrame:
         """Apply all that has arrived since the last run, and return the table."""
@@ -74,40 +78,41 @@ def _upserted(changes: DataFrame, keys: Sequence[str], path: str) -> MaintainedT
     return MaintainedTable(changes, table, table.upsert)
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
-
-    On a stream `dropDuplicates` shuffles all copies of a row to one task, so each task drops its own first.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()
-
-
 def window_visits(
     visits: DataFrame, concept: DataFrame, path: str, grid: WindowGrid = FIXED_GRID
 ) -> MaintainedTable:
-    """Visit counts, stay days and recency per person and window."""
-    keys, start = ["person_id", "window_id"], F.col("visit_start_date")
-    dated = visits.where(start.isNotNull()).withColumn("window_id", grid.window_of(start))
-    # A stream has no exact distinct count, so each id's first sighting is sent along as a row of its own.
-    sightings = _first_sightings(dated.select(*keys, F.col("visit_occurrence_id").alias("new_visit_id")))
-    counts = (
-        union_all([ConceptNames(concept).with_visit_name(dated), sightings])
-        .groupBy(*keys)
-        .agg(
-            F.count(start).alias("visit_rows"),
-            F.count("new_visit_id").alias("number_of_visits"),
+    """Visit counts, stay days and recency per person and window.
+
+    Exact distinct counts need every visit id, so a ledger keeps the figures per id and window.
+    """
+    spark, keys, recency = visits.sparkSession, ["person_id", "window_id"], "days_since_latest_visit"
+    entry_key, summed = [*keys, "visit_occurrence_id"], [*VISIT_TYPE_COUNTS, "visit_duration"]
+    figures = f"{', '.join(f'{name} long' for name in summed)}, {recency} int"
+    totals = [*[F.sum(name).alias(name) for name in ("visit_rows", *summed)], F.min(recency).alias(recency)]
+    ledger = KeyedTable(
+        spark,
+        filesystem.join(path, "ledger"),
+        f"person_id long, window_id int, visit_occurrence_id long, visit_rows long, {figures}",
+        retain=lambda entries: entries.groupBy(*entry_key).agg(*totals),
+        bucket_by="person_id",
+    )
+    ddl = f"person_id long, window_id int, visit_rows long, number_of_visits long, {figures}"
+    table = KeyedTable(spark, path, ddl, keys)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.groupBy(*entry_key).agg(
+            F.count("*").alias("visit_rows"),
             *visit_type_counts(),
             total(visit_days()).alias("visit_duration"),
-            grid.days_left(F.max(start)).alias("days_since_latest_visit"),
+            grid.days_left(F.max("visit_start_date")).alias(recency),
         )
-    )
-    return _upserted(counts, keys, path)
+        changed = ledger.upsert(entries, batch_id).select(*keys).distinct()
+        windows = lookup(ledger.read_changed(batch_id), changed, keys, "left_semi").groupBy(*keys)
+        visit_count = F.count_distinct("visit_occurrence_id").alias("number_of_visits")
+        table.upsert(windows.agg(visit_count, *totals), batch_id)
+
+    dated = visits.where("visit_start_date IS NOT NULL").withColumn("window_id", grid.window_of("visit_start_date"))
+    return MaintainedTable(ConceptNames(concept).with_visit_name(dated), table, apply_batch)
 
 
 def window_codes(
@@ -140,7 +145,7 @@ def cleaned_rows(feed: DataFrame, table: Table, path: str) -> MaintainedTable:
     The stored table is its own state. A batch reads only its keys and their `load_seq`.
     """
     key = table.key
-    kept = KeyedTable(feed.sparkSession, path, table.ddl, [key] if table.deduplicated else [])
+    kept = KeyedTable(feed.sparkSession, path, table.ddl, [key] if table.deduplicated else [], bucket_by=key)
     quarantine = keyless_rows(feed.sparkSession, table, path)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -155,9 +160,9 @@ def cleaned_rows(feed: DataFrame, table: Table, path: str) -> MaintainedTable:
 
 
 def latest_risks(features: DataFrame, model: RiskModel, path: str) -> MaintainedTable:
-    """Each person's score for their highest window, from a feed of feature rows."""
-    scores = model.score(features).select("person_id", "window_id", "score")
-    return _upserted(last_per_key(scores, ["person_id"], ["window_id"]), ["person_id"], path)
+    """Each person's score for the newest `revision` of their highest window, from a feed of feature rows."""
+    scores = model.score(features).select("person_id", "window_id", "revision", "score")
+    return _upserted(last_per_key(scores, ["person_id"], ["window_id", "revision"]), ["person_id"], path)
 
 
 def lookback_visits(visits: DataFrame, path: str, days: int = WINDOW_DAYS) -> MaintainedTable:
@@ -173,6 +178,7 @@ def lookback_visits(visits: DataFrame, path: str, days: int = WINDOW_DAYS) -> Ma
         filesystem.join(path, "ledger"),
         "person_id long, visit_start_date date, visit_occurrence_id long, visit_rows long, days long",
         retain=lambda entries: inside(entries).drop("anchor_date"),
+        bucket_by="person_id",
     )
     table = KeyedTable(
         visits.sparkSession,
@@ -186,7 +192,7 @@ def lookback_visits(visits: DataFrame, path: str, days: int = WINDOW_DAYS) -> Ma
         entries = batch.groupBy(*entry_key).agg(F.count("*").alias("visit_rows"), F.sum("days").alias("days"))
         changed_people = ledger.upsert(entries, batch_id).select("person_id").distinct()
         summaries = (
-            inside(lookup(ledger.read(batch_id), changed_people, "person_id", "left_semi"))
+            inside(lookup(ledger.read_changed(batch_id), changed_people, "person_id", "left_semi"))
             .groupBy("person_id", "anchor_date")
             .agg(
                 F.sum("visit_rows").alias("visit_rows"),
@@ -206,21 +212,21 @@ def visit_labels(
     """The outcome label of every person and visit day, revised when a death is reported or corrected."""
     spark = visits.sparkSession
     keys = ["person_id", "visit_start_date"]
-    reports = KeyedTable(
-        spark, filesystem.join(path, "ledger"), "person_id long, death_date date", retain=earliest_deaths
-    )
-    table = KeyedTable(spark, path, "person_id long, visit_start_date date, death_date date, label int", keys)
+    ledger, ddl = filesystem.join(path, "ledger"), "person_id long, visit_start_date date, death_date date, label int"
+    reports = KeyedTable(spark, ledger, "person_id long, death_date date", (), earliest_deaths, "person_id")
+    table = KeyedTable(spark, path, ddl, keys, bucket_by="person_id")
     label = outcome_label("visit_start_date", "death_date", horizon_days)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         reported = reports.upsert(earliest_deaths(batch.where("death_date IS NOT NULL")), batch_id)
         outdated = (
-            table.read(batch_id - 1)
+            table.read(batch_id - 1, around=reported)
             .join(reported.withColumnRenamed("death_date", "reported_date"), "person_id")
             .where("death_date IS NULL OR reported_date < death_date")
         )
         days = batch.where("visit_start_date IS NOT NULL").select(*keys).union(outdated.select(*keys))
-        dated = days.distinct().join(earliest_deaths(reports.read(batch_id)), "person_id", "left")
+        known_deaths = earliest_deaths(reports.read(batch_id, around=batch))
+        dated = days.distinct().join(known_deaths, "person_id", "left")
         table.upsert(dated.withColumn("label", label), batch_id)
 
     both = union_all([visits.select(*keys), deaths.select("person_id", "death_date")])

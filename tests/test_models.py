@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -9,12 +10,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from caretrail.frames import local_frame
+from caretrail.models import ace
 from caretrail.models.ace import PRIOR_ROWS, rank_by_ace
-from caretrail.models.boosting import Boosting, best_round, fit_with_early_stopping
-from caretrail.models.incremental import grow_by_window
+from caretrail.models.boosting import Boosting
+from caretrail.models.explanations import explain
+from caretrail.models.incremental import Round, best_round, fit_with_early_stopping, grow_by_window
 from caretrail.models.logistic import Logistic
 from caretrail.models.risk import RiskModel
 from caretrail.models.search import Choice, Range, sample_grid, search_ranges
+from caretrail.models.selection import Forest
 from caretrail.models.training import ClassCounts, TrainingSet, fit_layout
 from caretrail.models.validation import out_of_fold_scores
 from caretrail.operators.sampling import with_folds
@@ -59,10 +63,17 @@ def test_without_a_weight_positives_weigh_the_imbalance_of_the_training_rows(dat
     assert automatic == own != overall
 
 
-def test_leaving_out_indicators_too_rare_for_a_leaf_changes_no_score(examples, data):
-    whole = TrainingSet.of(examples, fit_layout(examples))
-    assert set(whole.layout.names) - set(data.layout.names) == {"drug_concept_99"}
-    assert_same_rows(scores_of(TREES.fit(data), data.vectors), scores_of(TREES.fit(whole), whole.vectors))
+def test_a_code_in_a_thousandth_of_many_rows_is_used(spark):
+    codes = "IF(id % 1000 = 0, array(1L, 2), array(IF(id = 1, 3L, 1))) AS drug_concept_id_list"
+    rows = spark.range(45_000).selectExpr("id AS person_id", "int(id % 1000 = 0 OR id % 17 = 0) AS label", codes)
+    settings = Boosting(rounds=1, column_share=1.0)
+    data = settings.prepare(rows)
+    assert data.layout.names == ["drug_concept_1", "drug_concept_2", "drug_concept_3"]
+    assert settings.fit(data).nodes[0][0]["feature"] == 1
+
+
+def test_a_split_must_remove_the_minimum_loss(data):
+    assert [len(tree) for tree in replace(TREES, min_split_gain=1000.0).fit(data).nodes] == [1, 1, 1]
 
 
 def test_a_fit_does_not_depend_on_how_the_input_is_split(examples):
@@ -72,8 +83,7 @@ def test_a_fit_does_not_depend_on_how_the_input_is_split(examples):
 
 
 @pytest.mark.parametrize("fits", [1, 3, 5, 30])
-def test_fits_side_by_side_get_even_partitions(spark, data, monkeypatch, fits):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+def test_fits_side_by_side_get_even_partitions(spark, data, fits):
     rows = 240_000
     shared = TrainingSet(data.layout, spark.range(0, rows, 1, 8), ClassCounts(rows, 1), rows).shared_by(fits)
     assert len({size for _, size in shared.vectors.groupBy(F.spark_partition_id()).count().collect()}) == 1
@@ -95,7 +105,7 @@ def test_traced_log_odds_are_those_of_the_first_trees(data):
 
 
 @pytest.mark.parametrize("rows", ["true", "label = 1", "false"], ids=["mixed", "one class", "no rows"])
-@pytest.mark.parametrize("trainer", [TREES, Logistic(0.01)], ids=["trees", "logistic"])
+@pytest.mark.parametrize("trainer", [TREES, Logistic(0.01), Forest(3, 2)], ids=["trees", "logistic", "forest"])
 def test_a_saved_model_scores_the_same(spark, examples, data, tmp_path, trainer, rows):
     model = RiskModel(data.layout, trainer.fit(data.where(rows)))
     assert not RiskModel.is_saved(spark, str(tmp_path))
@@ -115,15 +125,64 @@ def test_the_logistic_fit_is_a_minimum_of_its_objective(data):
     assert np.abs(gradient).max() < 1e-4
 
 
-@pytest.mark.parametrize(("patience", "expected"), [(1, 2), (2, 2), (3, 5)])
-def test_the_best_round_is_the_best_before_patience_runs_out(patience, expected):
-    assert best_round([5, 3, 3, 4, 1], patience) == expected
+def test_the_best_round_is_the_earliest_of_the_highest_or_else_the_last():
+    for aucs, best in (([0.6, 0.8, 0.8, 0.7], 2), ([None] * 3, 3), ([], 0)):
+        assert best_round([Round(number, None, auc) for number, auc in enumerate(aucs, 1)]) == best
+
+
+def test_early_stopping_ends_by_patience_and_reports_the_aucs_of_the_first_trees(data):
+    trees, rounds = fit_with_early_stopping(data, "fold = 0", replace(TREES, rounds=500, learning_rate=0.5), 3)
+    assert trees.size == len(rounds) == best_round(rounds) + 3
+    rows = trees.with_leaves(data.vectors).withColumn("by_size", trees.log_odds_by_size()).toPandas()
+    for one in rounds:
+        sides = [rows[rows.fold != 0], rows[rows.fold == 0]]
+        aucs = [pairwise_auc(side.label, side.by_size.str[one.round_no]) for side in sides]
+        assert [one.train_auc, one.valid_auc] == pytest.approx(aucs)
+
+
+def test_without_a_held_out_auc_all_rounds_are_kept(data):
+    trees, rounds = fit_with_early_stopping(data, "window_id = 1", TREES, patience=1)
+    assert trees.size == best_round(rounds) == TREES.rounds
+
+
+def test_every_tree_takes_a_shrunken_newton_step_from_the_trees_before_it(data):
+    trees = grow_by_window(data.where("window_id = 0"), "false", replace(TREES, positive_weight=7.0)).classifier()
+    traced = trees.with_leaves(data.vectors.where("window_id = 0"))
+    rows = traced.withColumn("by_size", trees.log_odds_by_size()).toPandas()
+    for number in range(TREES.rounds):
+        for _, leaf in rows.groupby(rows.leaves.str[number]):
+            before, after, weight = leaf.by_size.str[number], leaf.by_size.str[number + 1], 1 + 6 * leaf.label
+            score = 1 / (1 + np.exp(-before))
+            newton_step = (weight * (leaf.label - score)).sum() / (weight * score * (1 - score)).sum()
+            assert (after - before).tolist() == pytest.approx([0.05 * newton_step] * len(leaf))
 
 
-def test_early_stopping_keeps_trees_only_while_they_help(examples, data):
-    contrary = examples.withColumn("label", 1 - F.col("label"))
-    assert fit_with_early_stopping(data, replace(TREES, rounds=500), contrary, patience=1).size == 1
-    assert fit_with_early_stopping(data, replace(TREES, rounds=5), examples, patience=1).size == 5
+def test_contributions_are_the_shapley_values_over_all_orders_of_the_predictors(examples):
+    few = examples.withColumn("drug_concept_id_list", F.expr("filter(drug_concept_id_list, code -> code < 4)"))
+    data = TREES.prepare(few.withColumn("old", F.expr("person_id % 7 + label")))
+    model = RiskModel(data.layout, replace(TREES, max_depth=5).fit(data))
+
+    def expectation(tree: list[dict], node: dict, known: dict) -> float:
+        if node["left"] < 0:
+            return node["step"]
+        sides = tree[node["left"]], tree[node["right"]]
+        if node["feature"] in known:
+            return expectation(tree, sides[int(known[node["feature"]] > node["threshold"])], known)
+        return sum(side["cover"] / node["cover"] * expectation(tree, side, known) for side in sides)
+
+    def log_odds(values: np.ndarray, known: tuple) -> float:
+        return sum(expectation(tree, tree[0], {at: values[at] for at in known}) for tree in model.classifier.nodes)
+
+    orders = list(permutations(range(len(data.layout.names))))
+    for row in explain(model, few.where("person_id < 6").withColumn("old", F.col("person_id"))).collect():
+        codes = [f"drug_concept_{code}" for code in row.drug_concept_id_list]
+        values, shapley = [row.old, *(name in codes for name in data.layout.indicators)], np.zeros(4)
+        for order in orders:
+            shapley[list(order)] += np.diff([log_odds(values, order[:count]) for count in range(5)]) / len(orders)
+        found = dict(zip(row.features, row.contributions))
+        assert [found.get(name, 0) for name in data.layout.names] == pytest.approx(shapley)
+        assert row.contributions == sorted(row.contributions, key=abs, reverse=True)
+        assert 1 / (1 + np.exp(-row.base_log_odds - shapley.sum())) == pytest.approx(row.score)
 
 
 def test_a_growing_model_keeps_what_it_learned_and_skips_one_class_windows(data):
@@ -142,17 +201,6 @@ def test_each_added_tree_corrects_the_ones_before(data):
     assert mean_score == pytest.approx(mean_label, abs=0.01)
 
 
-@pytest.mark.parametrize(("trees_per_fit", "fits"), [(2, 4), (8, 2)])
-def test_trees_fitted_together_share_a_step_that_never_overshoots(data, trees_per_fit, fits):
-    """With all columns such trees are equal, and so stand for one tree at the sum of their rates."""
-    first_window = replace(data, vectors=data.vectors.where("window_id = 0"))
-    slow, fast = (replace(TREES, rounds=size, max_depth=1, learning_rate=2 / size) for size in (8, fits))
-    together = grow_by_window(first_window, "false", slow, trees_per_fit=trees_per_fit).classifier()
-    singly = grow_by_window(first_window, "false", fast).classifier()
-    assert together.size == 8
-    assert_same_rows(scores_of(together, data.vectors), scores_of(singly, data.vectors))
-
-
 def test_a_stage_is_judged_without_later_windows(data):
     early = replace(data, vectors=data.vectors.where("window_id = 0"))
     one_tree = replace(TREES, rounds=1)
@@ -192,6 +240,12 @@ def test_a_search_stops_at_its_target(data):
     assert len(trials) == 1
 
 
+def test_ace_fails_if_it_does_not_converge(examples, monkeypatch):
+    monkeypatch.setattr(ace, "MAX_PASSES", 0)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        rank_by_ace(examples, fit_layout(examples))
+
+
 def test_ace_reaches_the_additive_fit_that_linear_algebra_gives(examples):
     rows = examples.drop("old")
     layout, table = fit_layout(rows), rows.toPandas()

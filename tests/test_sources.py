@@ -1,6 +1,8 @@
 """Reading and writing. The records and broken lines here are made up for the tests."""
 
+import csv
 import gzip
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,11 +14,11 @@ from pyspark.errors import PySparkException
 
 from caretrail.schema import DEATH, DRUG
 from caretrail.sources.deliveries import load_delivery
-from caretrail.sources.keyed_table import KeyedTable
+from caretrail.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder, read_lines
 from caretrail.sources.workspace import checkpointed, shared_root, staged
-from tests.helpers import assert_same_rows, final_plan, rows_of
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, final_plan, largest_task_share, rows_of
 
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
@@ -40,6 +42,32 @@ def test_load_order_follows_file_names_and_then_lines(spark, tmp_path, settings,
     assert [person_id for _, person_id in rows_of(drugs.select("load_seq", "person_id"))] == list(range(1200))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_csv_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": 2000, **AS_ON_A_CLUSTER})
+    pieces = ["\n", "\r\n", "\r", '"', ",", "\\", " ", "null", "é", "7,8", "person_id,sig"]
+    generator = random.Random(1)
+    sigs = ["".join(generator.choices(pieces, k=generator.randrange(12))) for _ in range(900)]
+    sigs[400] = "longer than several splits\n\n" * 300
+    with open(tmp_path / "drug_exposure.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("person_id", "sig"), *enumerate(sigs)])
+    drugs = InputFolder(spark, tmp_path)[DRUG.name]
+    in_load_order = [row[1:] for row in rows_of(drugs.select("load_seq", "person_id", "sig"))]
+    assert in_load_order == [(number, sig or None) for number, sig in enumerate(sigs)]
+    assert largest_task_share(drugs) < 0.5
+
+
+def test_a_stray_quote_or_a_second_header_stops_the_job(spark, tmp_path):
+    folder = tmp_path / "drug_exposure.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text('person_id,sig\n1,fine\n2,5" tall\n3,lost\n')
+    with pytest.raises(PySparkException, match="line 3 is no CSV record"):
+        InputFolder(spark, tmp_path)[DRUG.name].collect()
+    (folder / "2.csv").write_text("sig,person_id\n1,2\n")
+    with pytest.raises(ValueError, match="headers"):
+        InputFolder(spark, tmp_path)[DRUG.name]
+
+
 def test_a_bad_value_in_a_trusted_csv_stops_only_jobs_that_read_it(spark, tmp_path):
     (tmp_path / "death.csv").write_text("person_id,death_date\n1,yesterday\n2,2020-01-01\n")
     tables = InputFolder(spark, tmp_path)
@@ -138,10 +166,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_the_newest_row_of_a_key_counts_across_retries_and_snapshots(spark, frame, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_the_newest_row_counts_across_retries_and_snapshots(spark, frame, tmp_path, monkeypatch, bucket_by):
     monkeypatch.setattr(KeyedTable, "compact_every", 3)
     ddl = "key int, value string"
-    table = KeyedTable(spark, str(tmp_path), ddl, ["key"])
+    table = KeyedTable(spark, str(tmp_path), ddl, ["key"], bucket_by=bucket_by)
     assert table.read().isEmpty()
     current, states = {}, []
     for version in range(5):
@@ -157,6 +186,16 @@ def test_the_newest_row_of_a_key_counts_across_retries_and_snapshots(spark, fram
     assert not any("changes-0000000001" in path for path in table.read().inputFiles())
 
 
+def test_a_snapshot_rewrites_only_the_buckets_that_changed(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(KeyedTable, "compact_every", 1)
+    for version, (rows, buckets) in enumerate([(100, 4), (1, 64)]):
+        settings({BUCKETS_SETTING: buckets})
+        table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], bucket_by="id")
+        table.upsert(spark.range(rows).selectExpr("id", f"{version} AS version"), version)
+    assert [len(list(folder.glob("bucket=*"))) for folder in sorted(tmp_path.glob("snapshot-*"))] == [4, 1]
+    assert rows_of(table.read()) == [(key, int(key == 0)) for key in range(100)]
+
+
 def test_looking_up_a_few_keys_does_not_shuffle_the_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.upsert(spark.range(1000), 0)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,7 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretrail.plans.catalog import all_jobs
-from caretrail.plans.incremental.jobs import merge_visit_delivery, refresh_window_drugs
+from caretrail.plans.incremental.jobs import (
+    merge_visit_delivery,
+    refresh_window_drugs,
+    stream_clean_drugs,
+    stream_window_codes,
+)
 from caretrail.schema import DEATH, DOMAINS, DRUG, VISIT
 from caretrail.sources.keyed_table import KeyedTable
 from caretrail.sources.tables import InputFolder
@@ -28,30 +34,64 @@ class Stopped(Exception):
     """A made-up failure, raised where a job could be killed."""
 
 
-def deliver(source_dir: str, input_dir: Path, parts: range) -> None:
+def deliver(source_dir: str, input_dir: Path, parts: range, form: str = "parquet") -> None:
     """Let some of the four shuffled parts of every feed table arrive as files."""
     for name in FEEDS:
         rows = pq.read_table(Path(source_dir, f"{name}.parquet"))
         order = np.random.default_rng(1).permutation(rows.num_rows)
-        folder = input_dir / f"{name}.parquet"
+        folder = input_dir / f"{name}.{form}"
         folder.mkdir(exist_ok=True)
         for part in parts:
-            pq.write_table(rows.take(order[part::4]), folder / f"{part}.parquet")
+            arrived, file = rows.take(order[part::4]), folder / f"{part}.{form}"
+            if form == "csv":
+                duckdb.from_arrow(arrived).write_csv(str(file))
+            else:
+                pq.write_table(arrived, file)
 
 
 @pytest.mark.parametrize(
     "name", ["window_visits", "window_codes", "clean_drugs", "lookback_state", "outcome_labels"]
 )
-def test_a_later_run_takes_in_only_the_new_files(spark, awkward_dir, output, tmp_path, name):
+@pytest.mark.parametrize("form", ["parquet", "csv"])
+def test_a_later_run_takes_in_only_the_new_files(spark, awkward_dir, output, tmp_path, name, form):
     feeds = shutil.ignore_patterns(*[f"{table}.parquet" for table in FEEDS])
     input_dir = shutil.copytree(awkward_dir, tmp_path / "input", ignore=feeds)
     job = all_jobs()[f"stream_{name}"]
     for parts, batches in ((range(2), 1), (range(2, 4), 2), (range(0), 1)):
-        deliver(awkward_dir, input_dir, parts)
+        deliver(awkward_dir, input_dir, parts, form)
         result = job(spark, str(input_dir), output.root, batches)
     assert_as_defined(result, awkward_dir, f"stream_{name}")
 
 
+def test_csv_rows_are_ordered_by_arrival_and_a_changed_file_is_refused(spark, output, tmp_path):
+    def arrive(name: str, *lines: str) -> list[tuple]:
+        (tmp_path / "drug_exposure.csv" / name).write_text("\n".join(["drug_exposure_id,person_id", *lines]))
+        return rows_of(stream_clean_drugs(spark, str(tmp_path), output.root, 1).select(DRUG.key, "person_id"))
+
+    (tmp_path / "drug_exposure.csv").mkdir()
+    assert arrive("b.csv", "1,10", "2,20", "1,11") == [(1, 10), (2, 20)]
+    assert arrive("a.csv", "2,21", "3,30") == [(1, 10), (2, 20), (3, 30)]
+    with pytest.raises(ValueError, match="has changed"):
+        arrive("a.csv", "4,40")
+
+
+def test_a_batch_of_one_person_reads_one_bucket_of_the_state(spark, awkward_dir, maintained_table, monkeypatch):
+    visits, opened, load = InputFolder(spark, awkward_dir)[VISIT.name], set(), KeyedTable._load
+    entries, table = visits.selectExpr("*", "0 AS days"), maintained_table("lookback_state")
+    table.apply_batch(entries, 0)
+    monkeypatch.setattr(KeyedTable, "_load", lambda self, paths: opened.update(paths) or load(self, paths))
+    table.apply_batch(entries.where("person_id = 7"), 1)
+    assert len(list(Path(table.table.path, "ledger", "changes-0000000000").glob("bucket=*"))) > 4
+    assert len({Path(path).name for path in opened if "ledger" in path}) == 1
+
+
+def test_state_is_kept_on_disk_whatever_the_session_says(spark, awkward_dir, output):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    stream_window_codes(spark, awkward_dir, output.root, batches=1)
+    assert "RocksDB" in Path(output.path("window_codes/checkpoint/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get(provider)
+
+
 @pytest.fixture
 def maintained_table(spark, awkward_dir, output):
     tables, path = InputFolder(spark, awkward_dir), output.path("table")
@@ -93,11 +133,8 @@ def test_copies_of_a_visit_collapse_before_they_reach_the_state(spark, tmp_path,
     tables = InputFolder(spark, write_records(tmp_path / "input", visit_occurrence=visits))
     feed = table_feed(tables, VISIT, output, batches=1)
     counts = maintained.window_visits(feed, tables["concept"], output.path("table"))
-    query = counts.start()
-    query.awaitTermination()
-    assert rows_of(counts.table.read().select("visit_rows", "number_of_visits")) == [(3000, 2)]
-    (sightings,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
-    assert sightings.customMetrics["numDroppedDuplicateRows"] == 0
+    assert rows_of(counts.catch_up().select("visit_rows", "number_of_visits")) == [(3000, 2)]
+    assert pq.read_table(output.path("table/ledger/changes-0000000000")).num_rows == 2
 
 
 def test_a_large_backlog_is_taken_in_more_batches(spark, awkward_dir, tmp_path, output, monkeypatch):
