@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from caretrail.plans.catalog import all_jobs
@@ -40,10 +40,10 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="caretrail", description="Spark jobs on health records.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="caretrail", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_option(command, "output_dir", str, None)
@@ -65,12 +65,14 @@ def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, objec
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of `jobs`, by default those on health records."""
+    jobs = jobs or all_jobs()
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    spark, job = build_session(), all_jobs()[options.job]
+    spark, job = build_session(), jobs[options.job]
     result = job(spark, **job_arguments(job, options))
     if options.output_dir:
         result = OutputFolder(spark, options.output_dir).write_table(result, f"results/{options.job}")
