@@ -133,10 +133,11 @@ def nearest_neighbours(
     """
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = (max(ceil(rows.count() / settings.shard_rows), 1) for rows in (vectors, queries))
-    indexed = vectors.distinct().withColumns({"is_query": F.lit(False), "shard": _one_of(shards), "block": _all_of(blocks)})
-    asking = queries.distinct().withColumns({"is_query": F.lit(True), "shard": _all_of(shards), "block": _one_of(blocks)})
+    indexed = vectors.distinct().withColumns({"shard": _one_of(shards), "block": _all_of(blocks)})
+    asking = queries.distinct().withColumns({"shard": _all_of(shards), "block": _one_of(blocks)})
+    both = indexed.withColumn("is_query", F.lit(False)).union(asking.withColumn("is_query", F.lit(True)))
     cell = F.xxhash64("shard", "block", F.size("embedding")).alias("cell")
-    rows = indexed.union(asking).select(cell, "vec_id", "embedding", "is_query")
+    rows = both.select(cell, "vec_id", "embedding", "is_query")
     found = map_groups(rows, "cell", partial(_search, count, settings), "query_id long, vec_id long, score double")
 
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

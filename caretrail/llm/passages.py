@@ -71,9 +71,10 @@ def _repeated_chunks(docs: DataFrame, chunker: Chunker, scratch: Scratch) -> Dat
     shared = scratch.table(owners.where("owner_id < last_id").drop("last_id"))
     repeats = chunks.drop("around").join(shared, "digest").where("row_key != owner_key OR recurs")
     start, end = F.shiftright("around", 32), F.col("around").bitwiseAND(0xFFFFFFFF)
-    stretches = repeats.groupBy("doc_id", "row_key", "owner_id", "owner_key", F.floor(start / EXCERPT_BYTES).alias("at"))
+    stretch = F.floor(start / EXCERPT_BYTES).alias("stretch")
+    stretches = repeats.groupBy("doc_id", "row_key", "owner_id", "owner_key", stretch)
     bounds = [F.min(start).cast("int").alias("start"), F.max(end).cast("int").alias("end")]
-    return stretches.agg(*bounds, F.collect_set("digest").alias("digests")).drop("at")
+    return stretches.agg(*bounds, F.collect_set("digest").alias("digests")).drop("stretch")
 
 
 def _with_evidence(docs: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -1,40 +1,29 @@
 """Intermediate tables in the shared folder, and joins of findings back onto a corpus."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.session import session_settings
 from caretrail.sources import filesystem
 from caretrail.sources.workspace import fresh_folder, staged
 
 # Up to this many fixed-width keys are sent to every task, which spares the corpus a shuffle.
 BROADCAST_MAX_KEYS = 500_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark free the shuffle files of a write as soon as it ends, and not at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.join(input_dir, f"{name}.parquet"))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write as soon as it ends, and not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a shared table that lasts as long as the application."""
-    with _releasing_shuffles(frame.sparkSession):
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
         return staged(frame)
 
 
@@ -56,7 +45,7 @@ class Scratch:
 
     def table(self, frame: DataFrame, **options: str) -> DataFrame:
         path = filesystem.join(self._folder, str(next(self._numbers)))
-        with _releasing_shuffles(self._spark):
+        with session_settings(self._spark, _RELEASE_SHUFFLES):
             frame.write.options(**options).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 

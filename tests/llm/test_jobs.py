@@ -10,7 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from caretrail.cli import main
 from caretrail.llm import jobs
+from caretrail.plans.catalog import jobs_in
 from tests.llm.texts import CLASHING, edited, prose, tokenizer_file
 
 LEADING_COLUMNS = {
@@ -72,6 +74,14 @@ def test_round_trip_digests_are_those_of_the_library(spark, sample_dir):
     assert sorted(jobs.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)
 
 
+def test_the_command_line_takes_a_file_of_url_rules(spark, sample_dir, tmp_path, output):
+    (tmp_path / "rules.csv").write_text("host,path,action\ncom,,block\n")
+    options = ["--rules", str(tmp_path / "rules.csv"), "--output-dir", output.root]
+    main(["url_verdicts", sample_dir, *options], jobs_in(jobs))
+    verdicts = output.read_table("results/url_verdicts").collect()
+    assert {(row.host.endswith(".com"), row.verdict) for row in verdicts} == {(True, "block"), (False, "allow")}
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     original, passage, item, long = prose(200, 1), prose(60, 2), prose(25, 3), prose(50_000, 9)
     rows = [
@@ -89,7 +99,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
     kept = {1: original, 4: f"{prose(90, 4)} {passage}", 5: f"{prose(90, 5)} end", 10: long, None: "kalo"}
     extras = dict.fromkeys(CLASHING, "extra")
-    documents = [{"doc_id": n, "text": text, "lang": None if n == 4 else "ka", "n_chars": n, **extras} for n, text in rows]
+    documents = [
+        {"doc_id": n, "text": text, "lang": None if n == 4 else "ka", "n_chars": n, **extras} for n, text in rows
+    ]
     pq.write_table(pa.Table.from_pylist(documents), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1, None], "text": [item, None]}), tmp_path / "benchmark.parquet")
 

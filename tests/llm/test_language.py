@@ -50,7 +50,8 @@ def test_a_pruned_tree_keeps_its_bound_and_remains_a_distribution(corpus):
     model = train_language_model(corpus(EXAMPLES, LABELLED), max_nodes=160)
     assert all(20 < len(tree.grams) <= 80 for tree in model.trees)
     for context in (b"", b"kat", b"q k", "lü".encode()):
-        bits = model.code_lengths(Ragged.of_texts(pa.array([context, *(context + bytes([byte]) for byte in range(256))])))
+        texts = [context, *(context + bytes([byte]) for byte in range(256))]
+        bits = model.code_lengths(Ragged.of_texts(pa.array(texts)))
         np.testing.assert_allclose(np.exp2(bits[0] - bits[1:]).sum(axis=0), 1)
 
 
@@ -58,7 +59,8 @@ def test_whole_texts_are_identified_and_letterless_ones_rejected(corpus):
     model = train_language_model(corpus(EXAMPLES, LABELLED))
     late_majority = prose(200_000, 1, SYLLABLES["ka"]) + prose(600_000, 1, SYLLABLES["lu"])
     rows = [(1, None), (2, ""), (3, "12 ² !?"), (4, late_majority), *[(None, "kati moru")] * 2]
-    found = Counter((row.doc_id, row.lang_pred, round(row.score)) for row in identify_languages(corpus(rows), model).collect())
+    predictions = identify_languages(corpus(rows), model).collect()
+    found = Counter((row.doc_id, row.lang_pred, round(row.score)) for row in predictions)
     assert found == {(1, "und", 0): 1, (2, "und", 0): 1, (3, "und", 0): 1, (4, "lu", 1): 1, (None, "ka", 1): 2}
     kept = keep_languages(corpus(rows), model, wanted=["ka"])
     assert kept.dtypes == corpus(rows).dtypes and [row.text for row in kept.collect()] == ["kati moru"] * 2

@@ -10,7 +10,9 @@ MIT = """// Copyright (c) 2020 Made Up
 // The above copyright notice and this permission notice shall be
 // included in all copies or substantial portions of the Software.
 """
-AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
 GRANT = """All rights reserved.
 Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -40,7 +42,7 @@ CASES = [
     ("It is subject to the terms of the Mozilla Public\n * License, v. 2.0. If not", ["MPL-2.0"], "copyleft"),
     ("menu | home\nLICENCED UNDER THE APACHE LICENCE, VERSION 2.0", ["Apache-2.0"], "permissive"),
     ("Released under the MIT License.\nLicensed under CC BY-NC 4.0.\n" * 2, ["MIT", "CC-BY-NC"], "non_commercial"),
-    ("Available under a Creative Commons Attribution-NonCommercial-ShareAlike licence", ["CC-BY-NC-SA"], "non_commercial"),
+    ("Available under Creative Commons Attribution-NonCommercial-ShareAlike", ["CC-BY-NC-SA"], "non_commercial"),
     ("License: CC-BY-4.0", ["CC-BY"], "permissive"),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
     ("It is not licensed under the MIT License. The Apache License 2.0 is long.", [], "none"),

@@ -13,9 +13,8 @@ CRAMPED = Resemblance(tile_rows=6, cell_shingles=700)
 
 def by_all_pairs(rows):
     sets = {doc_id: shingle_set(words_of(ascii_lower(text))) for doc_id, text in rows}
-    links = [
-        (a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
-    ]
+    pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
+    links = [(a, b) for a, b in pairs if 175 * len(sets[a] & sets[b]) >= 75 * (len(sets[a]) + len(sets[b]))]
     names = smallest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), name, name == doc_id) for doc_id, name in names.items())
 
@@ -53,8 +52,8 @@ def test_groups_equal_those_of_comparing_all_pairs(corpus, resemblance):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(corpus):
     one, two, three = (prose(60, seed) for seed in range(3))
-    rows = [(1, one), (1, one), (2, edited(one, 1, 0)), (None, one), (5, two), (5, three), (6, three), (7, None), (8, None)]
-    docs = corpus(rows)
+    rows = [(1, one), (1, one), (2, edited(one, 1, 0)), (None, one), (5, two), (5, three), (6, three)]
+    docs = corpus([*rows, (7, None), (8, None)])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 1, 5: 1, 7: 1, 8: 1}

@@ -17,7 +17,7 @@ def test_recall_against_brute_force_on_vectors_without_structure(corpus, search)
     exact = {(query, near) for query in queries for near in np.argsort(-units @ units[query])[1:6]}
     assert [row[:2] for row in found] == [(query, rank) for query in queries for rank in range(1, 6)]
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score))
-    assert [row.score for row in found] == pytest.approx([units[row.query_id] @ units[row.vec_id] for row in found], abs=1e-12)
+    assert all(abs(row.score - units[row.query_id] @ units[row.vec_id]) < 1e-12 for row in found)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(exact)
 
 

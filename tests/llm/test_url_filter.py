@@ -61,7 +61,7 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(corpus, frame):
 
 
 def test_references_resolve_as_in_the_standard_library(frame):
-    references = ["g", "./g/", "/g", "//g/h", "?y", "#s", "g?y/../x#s", ".", "..", "../g", "../../../g", "/./g", "ftp://x/y"]
+    references = "g ./g/ /g //g/h ?y #s g?y/../x#s . .. ../g ../../../g /./g ftp://x/y".split()
     pairs = [(base, reference) for base in ("http://a/b/c/d?q#f", "https://a") for reference in references]
     found = frame("base string, ref string", pairs).select(resolve_url(F.col("base"), F.col("ref"))).collect()
     assert [url for (url,) in found] == [urljoin(*pair) for pair in pairs]
