@@ -4,7 +4,7 @@ Each tree labels a vector with a string of sign bits of random projections, and
 those strings. A query descends every tree to its longest matching prefix. Then it ascends in all trees in
 step until it has met enough candidates, whose exact cosines decide.
 
-Every vector is indexed in one shard of bounded size, chosen by its id, so that a dense cluster or a crowd
+Every vector is indexed in one shard of bounded size, chosen by a hash of its row, so that a dense cluster or a crowd
 of copies is spread over all tasks. Queries visit the shards in blocks of bounded size.
 """
 
@@ -112,7 +112,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
 
 
 def _all_of(parts: int) -> Column:

@@ -73,7 +73,7 @@ class _Tokenizing:
 
 
 def _frequency_table(blocks: DataFrame, tokenizing: Broadcast) -> FrequencyTable:
-    """Count every id of the corpus. The driver gets one row per symbol of the vocabulary at most."""
+    """Count every id of the corpus. What is collected is one row per symbol of the vocabulary at most."""
     symbols = tokenizing.value.symbols
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -11,9 +11,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from caretrail.cli import main
-from caretrail.llm import jobs
+from caretrail.llm import definitions, jobs
 from caretrail.plans.catalog import jobs_in
-from tests.llm.texts import CLASHING, edited, prose, tokenizer_file
+from tests.helpers import assert_same_rows, run_sql
+from tests.llm.test_passages import words_left_by_all_windows
+from tests.llm.texts import CLASHING, edited, prose, tokenizer_file, words_of
 
 LEADING_COLUMNS = {
     jobs.license_scan: "doc_id bigint, licenses array<string>, category string",
@@ -50,6 +52,20 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus_dir
     assert result.collect() == []
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(jobs.near_duplicates, definitions.NEAR_DUPLICATES), (jobs.benchmark_leaks, definitions.BENCHMARK_LEAKS)],
+    ids=["near_duplicates", "benchmark_leaks"],
+)
+def test_the_job_returns_what_its_sql_defines(spark, sample_dir, job, sql):
+    assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, sql))
+
+
+def test_the_sample_loses_exactly_its_repeated_passages(spark, sample_dir):
+    expected = words_left_by_all_windows(column(sample_dir, "documents", "text").items())
+    assert {row.doc_id: words_of(row.text) for row in jobs.repeated_passages(spark, sample_dir).collect()} == expected
+
+
 def test_languages_of_held_out_documents_are_right(spark, sample_dir):
     truth, found = column(sample_dir, "documents", "lang"), jobs.language_id(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth}
