@@ -154,8 +154,10 @@ def train_quality_model(
             return FactorizationMachine(parameters)
 
         parameters[:-1, 1:] = np.random.default_rng(settings.seed).normal(0, 0.02, (FEATURES, settings.rank))
-        shard = F.pmod(F.xxhash64("doc_id"), F.lit(ceil(count / settings.shard_examples))).cast("int")
-        shards = examples.withColumn("shard", shard)
+        tasks = ceil(count / settings.shard_examples)
+        shard = F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int")
+        # Hashing the few shards would give some tasks several.
+        shards = examples.withColumn("shard", shard).repartitionById(tasks, "shard")
         for number in range(1, settings.rounds + 1):
             this_round = replace(settings, seed=settings.seed + number, learning_rate=settings.learning_rate / number)
             parameters = _mixed(shards, FactorizationMachine(parameters), count, this_round)
