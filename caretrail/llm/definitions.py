@@ -4,8 +4,9 @@ from string import ascii_lowercase, ascii_uppercase
 
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _SHINGLES = """
-    list_distinct(list_transform(range(greatest(len(words) - width + 1, sign(len(words)))),
-                                 lambda place: array_to_string(words[place + 1 : place + width], ' ')))"""
+    list_distinct(list_transform(
+        list_zip(words, words[2:], words[3:], words[4:], words[5:])[1 : greatest(len(words) - width + 1, 1)],
+        lambda run: array_to_string([run[1], run[2], run[3], run[4], run[5]][1 : width], ' ')))"""
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
