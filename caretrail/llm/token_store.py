@@ -12,7 +12,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ FORMAT = "rans-blocks-1"
 BLOCK_TOKENS = 1 << 21
 
 _BLOCK_INDEX = "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>"
+_PLAIN_BLOCK = f"{_BLOCK_INDEX}, ids binary, symbols array<long>, counts array<long>"
 # Readers hold a row group in memory, and rows are large, so row groups must be cut after few of them.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": str(16 << 20),
@@ -55,7 +55,7 @@ class _Tokenizing:
         return np.min_scalar_type(self.symbols - 1)
 
     def plain_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """Tokenize the sorted documents of one shard into blocks of ids that are not yet compressed."""
+        """Tokenize the sorted documents of one shard into blocks of plain ids, with the counts of their symbols."""
         offset = 0
         for part in (part for batch in batches for part in text_slices(batch, SLICE_BYTES)):
             ids = self._encoder.encode(part["text"])
@@ -65,24 +65,17 @@ class _Tokenizing:
             for start, stop in slice_bounds(lengths, self.block_tokens):
                 block = stream[places[start] : places[stop]]
                 index = [part["shard"][0], offset, len(block), part["doc_id"][start:stop].tolist(), lengths[start:stop]]
-                yield [[value] for value in (*index, block.tobytes())]
+                counts = np.bincount(block)
+                yield [[value] for value in (*index, block.tobytes(), np.flatnonzero(counts), counts[counts > 0])]
                 offset += len(block)
 
     def ids_of(self, block: pa.BinaryScalar) -> np.ndarray:
         return np.frombuffer(block.as_buffer(), self.id_type)
 
 
-def _frequency_table(blocks: DataFrame, tokenizing: Broadcast) -> FrequencyTable:
-    """Count every id of the corpus. What is collected is one row per symbol of the vocabulary at most."""
-    symbols = tokenizing.value.symbols
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        counts = np.zeros(symbols, np.int64)
-        for block in (block for batch in batches for block in batch["ids"]):
-            counts += np.bincount(tokenizing.value.ids_of(block), minlength=symbols)
-        yield [np.flatnonzero(counts), counts[counts > 0]]
-
-    totals = map_batches(blocks.select("ids"), count, "symbol long, count long").groupBy("symbol").sum("count")
+def _frequency_table(blocks: DataFrame, symbols: int) -> FrequencyTable:
+    """Add up the counts of all blocks. What is collected is one row per symbol of the vocabulary at most."""
+    totals = blocks.selectExpr("inline(arrays_zip(symbols, counts))").groupBy("symbols").sum("counts")
     seen, seen_counts = (column.to_numpy() for column in totals.toArrow().columns)
     return FrequencyTable.of_counts(np.bincount(seen, seen_counts, symbols))
 
@@ -109,17 +102,17 @@ def write_token_store(
     ordered = id_and_text(docs, *tie_breakers).repartitionByRange(*order)
     sharded = ordered.sortWithinPartitions(*order).select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     with Scratch(spark) as scratch:
-        plain = map_batches(sharded, lambda rows: tokenizing.value.plain_blocks(rows), f"{_BLOCK_INDEX}, ids binary")
+        plain = map_batches(sharded, lambda rows: tokenizing.value.plain_blocks(rows), _PLAIN_BLOCK)
         plain = scratch.table(plain, compression="zstd", **_SMALL_ROW_GROUPS)
-        table = broadcast(spark, _frequency_table(plain, tokenizing))
+        table = broadcast(spark, _frequency_table(plain, symbols))
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
                 yield [*row.columns[:-1], [table.value.encode(tokenizing.value.ids_of(row["ids"][0]))]]
 
-        blocks = map_batches(plain, compress, f"{_BLOCK_INDEX}, block binary").sortWithinPartitions("shard", "offset")
-        writer = blocks.write.options(compression="none", **_SMALL_ROW_GROUPS).partitionBy("shard")
-        writer.parquet(filesystem.join(folder, "blocks"))
+        blocks = map_batches(plain.drop("symbols", "counts"), compress, f"{_BLOCK_INDEX}, block binary")
+        writer = blocks.sortWithinPartitions("shard", "offset").write.options(compression="none", **_SMALL_ROW_GROUPS)
+        writer.partitionBy("shard").parquet(filesystem.join(folder, "blocks"))
         sizes = sorted(map(tuple, plain.groupBy("shard").sum("n_tokens").collect()))
 
     starts = offsets_of([size for _, size in sizes]).tolist()
