@@ -18,6 +18,8 @@ from caretrail.llm.ragged import offsets_of
 # Small enough for the arrays derived from it to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithItsCode:
     """Unpickles as the wrapped object. Broadcasts use plain pickle, which would only name the object's class."""
@@ -34,6 +36,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send tasks 4 MB at a time, unless the session has a size of its own.
+
+    A batch is held several times over outside the JVM's heap, and at Spark's default that crowds an executor.
+    The setting has to stay, as it is read only when the caller runs the query.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Cut rows into runs `(start, stop)` that weigh at most `limit` without their last row."""
     _, starts = np.unique(offsets_of(sizes)[:-1] // limit, return_index=True)
@@ -50,6 +62,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], ddl: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain lists of columns, in the order of `ddl`."""
+    _use_small_batches(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +84,7 @@ def text_column(
     compute: Callable[[pa.RecordBatch], Sequence], ddl: str, limit: int = SLICE_BYTES, **inputs: Column
 ) -> Column:
     """A struct column with the fields `ddl`, computed row for row from `inputs`, of which one is `text`."""
+    _use_small_batches(SparkSession.active())
     struct = StructType.fromDDL(ddl)
     schema, names = to_arrow_schema(struct), list(inputs)
 
