@@ -12,14 +12,14 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from caretrail.llm.batches import broadcast, map_batches, slice_bounds, text_slices
 from caretrail.llm.pieces import SLICE_BYTES, PieceMemory, load_tokenizer, read_definition
@@ -28,6 +28,8 @@ from caretrail.llm.tables import id_and_text
 
 # A matrix takes quadratic time in its width, so longer fragments are merged one by one.
 WIDEST_MATRIX = 48
+# Merging is cheap, so only the more frequent pieces are worth remembering.
+MEMORY_BYTES = 48 << 20
 _DECODED_AT_ONCE = 1 << 19
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -155,7 +157,7 @@ class BytePairCodec:
 
     @cached_property
     def _memory(self) -> PieceMemory:
-        return PieceMemory(self._encode_pieces)
+        return PieceMemory(self._encode_pieces, MEMORY_BYTES)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -184,9 +186,15 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()])
 
 
-def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """A Python worker unpacks a broadcast once, so what its codec remembers serves all of its tasks."""
-    return broadcast(spark, BytePairCodec(read_definition(tokenizer_file)))
+@dataclass(frozen=True)
+class _SharedCodec:
+    """Broadcast as its definition. Each Python worker builds the codec once, and keeps it for all of its tasks."""
+
+    definition: str
+
+    @cached_property
+    def codec(self) -> BytePairCodec:
+        return BytePairCodec(self.definition)
 
 
 def _decoded_slices(codec: BytePairCodec, doc_ids: pa.Array, ids: pa.Array) -> Iterator[list]:
@@ -201,12 +209,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_decoded: bool =
     special token that is spelled out in a text gets its id. Null and empty texts have no ids. Ids of
     documents are only handed on, null or repeated as they may be, and an empty corpus gives no rows.
     """
-    codec = _shared_codec(docs.sparkSession, tokenizer_file)
+    shared = broadcast(docs.sparkSession, _SharedCodec(read_definition(tokenizer_file)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in (part for batch in batches for part in text_slices(batch, SLICE_BYTES)):
-            columns = [part["doc_id"], codec.value.encode(part["text"]).as_lists()]
-            yield from _decoded_slices(codec.value, *columns) if with_decoded else [columns]
+            columns = [part["doc_id"], shared.value.codec.encode(part["text"]).as_lists()]
+            yield from _decoded_slices(shared.value.codec, *columns) if with_decoded else [columns]
 
     ddl = "doc_id long, token_ids array<int>" + (", decoded string" if with_decoded else "")
     return map_batches(id_and_text(docs), encode, ddl)
@@ -217,11 +225,11 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A null list is empty, and null or unknown ids are skipped. Bytes that are not UTF-8 become U+FFFD.
     """
-    codec = _shared_codec(encoded.sparkSession, tokenizer_file)
+    shared = broadcast(encoded.sparkSession, _SharedCodec(read_definition(tokenizer_file)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            yield from ([doc_ids, texts] for doc_ids, _, texts in _decoded_slices(codec.value, *batch.columns))
+            yield from ([doc_ids, texts] for doc_ids, _, texts in _decoded_slices(shared.value.codec, *batch.columns))
 
     rows = encoded.selectExpr("bigint(doc_id)", "cast(token_ids AS array<int>)")
     return map_batches(rows, decode, "doc_id long, text string")

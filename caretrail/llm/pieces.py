@@ -59,10 +59,10 @@ def split_pieces(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceMemory:
-    """Encodes texts with a function for pieces, and remembers up to `MEMORY_BYTES` of its answers."""
+    """Encodes texts with a function for pieces, and remembers up to `max_bytes` of its answers."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]):
-        self._encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]], max_bytes: int):
+        self._encode_pieces, self.max_bytes = encode_pieces, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._weight = 0
 
@@ -76,7 +76,7 @@ class PieceMemory:
         for place, ids in zip(new, self._encode_pieces([distinct[at].decode(errors="replace") for at in new])):
             answers[place] = self._known[distinct[place]] = array("i", ids).tobytes()
             self._weight += _ENTRY_BYTES + len(distinct[place]) + 4 * len(ids)
-        if self._weight > MEMORY_BYTES:
+        if self._weight > self.max_bytes:
             self._forget_newest()
 
         packed = Ragged.of_texts(pa.array(answers, pa.binary()).take(numbered.indices))
@@ -84,7 +84,7 @@ class PieceMemory:
 
     def _forget_newest(self) -> None:
         """Make room by forgetting the newest pieces, as the frequent ones were met first."""
-        while self._weight > MEMORY_BYTES * 3 // 4:
+        while self._weight > self.max_bytes * 3 // 4:
             piece, answer = self._known.popitem()
             self._weight -= _ENTRY_BYTES + len(piece) + len(answer)
 
@@ -122,7 +122,7 @@ def library_encoder(definition: str) -> PieceMemory:
         words = encode_words(compress(pieces, is_word))
         return (next(words) if plain else encode(piece) for piece, plain in zip(pieces, is_word))
 
-    return PieceMemory(encode_pieces)
+    return PieceMemory(encode_pieces, MEMORY_BYTES)
 
 
 def read_definition(path: str) -> str:

@@ -7,7 +7,6 @@ from hypothesis import HealthCheck, given, strategies
 from hypothesis import settings as hypothesis_settings
 from tokenizers import Tokenizer
 
-from caretrail.llm import pieces
 from caretrail.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from caretrail.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from caretrail.llm.pieces import library_encoder, read_definition
@@ -42,7 +41,7 @@ def test_words_are_cut_only_where_no_token_spans_the_pair(coders):
 
 def test_forgetting_pieces_changes_no_result(coders, monkeypatch):
     library, codec, _ = coders
-    monkeypatch.setattr(pieces, "MEMORY_BYTES", 2_000)
+    monkeypatch.setattr(codec._memory, "max_bytes", 2_000)
     for text in [prose(500, seed % 2) for seed in range(4)] + [prose(90, 1).replace(" ", "")]:
         assert codec.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
