@@ -16,7 +16,6 @@ from caretrail.functions.dates import visit_days
 from caretrail.functions.indicators import codes_from_text, codes_to_text, days_from_text, days_to_text
 from caretrail.operators import sampling
 from caretrail.operators.concepts import UNKNOWN_RACE, ConceptNames
-from caretrail.operators.joins import lookup
 from caretrail.schema import CONCEPT, CONDITION, CONDITIONS, PERSON, VISIT
 from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.tables import InputFolder
