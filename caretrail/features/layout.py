@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import run_concurrently
@@ -19,6 +19,8 @@ from caretrail.operators.profiling import numeric_columns, text_columns
 # A layout travels to every task, so its size is checked. Beyond this, `multi_hot` still works.
 MAX_LAYOUT_ENTRIES = 1_000_000
 
+_ENCODER_CLASS = "org.apache.spark.ml.feature.CountVectorizerModel"
+
 
 def _list_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in LIST_PREFIXES]
@@ -92,7 +94,10 @@ class FeatureLayout:
 
     @cached_property
     def _encoder(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(self.indicators, "_names", "_indicators", binary=True)
+        """As `from_vocabulary` builds it, which would send thousands of names to the JVM one by one."""
+        names = SparkSession.active()._jvm.java.util.regex.Pattern.compile(",").split(",".join(self.indicators))
+        encoder = CountVectorizerModel._create_from_java_class(_ENCODER_CLASS, names)
+        return encoder.setInputCol("_names").setOutputCol("_indicators").setBinary(True)
 
     def _with_indicator_vector(self, rows: DataFrame) -> DataFrame:
         named = rows.withColumn("_names", row_indicators(_list_columns(rows)))
