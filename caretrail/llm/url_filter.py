@@ -16,15 +16,28 @@ ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "host string, path string, action string"
 
 
+def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each `host` and `path` with the `domain`, `prefix` and `action` of every rule that fits it.
+
+    A path is cut to each length that its domain's rules have, and looked up by equality. So a site with many
+    pages and many rules never pairs the ones with the others.
+    """
+    deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)]))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    ruled = lookup(places.withColumn("domain", F.explode(domains)), lengths, "domain", "inner")
+    cut = ruled.selectExpr("host", "path", "domain", "explode(lengths) AS length")
+    prefixes = cut.selectExpr("host", "path", "domain", "left(path, length) AS prefix")
+    actions = rules.groupBy("domain", "prefix").agg(F.min("action").alias("action"))
+    return lookup(prefixes, actions, ["domain", "prefix"], "inner")
+
+
 def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the longest `rule` that fits each row's `host` and `path`, and its `action`; null if none fits."""
     usable = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         url_host(F.concat(F.lit("://"), "host")).alias("domain"), F.expr("coalesce(path, '') AS prefix"), "action"
     )
-    deepest = usable.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)]))
-    places = rows.select("host", "path").withColumn("domain", F.explode(domains))
-    fitting = places.join(usable, "domain").where(F.startswith("path", "prefix"))
+    fitting = _fitting_rules(rows.select("host", "path"), usable)
     rule = F.concat("domain", "prefix")
     winner = F.min(F.struct(-F.length(rule), "action", rule.alias("rule"))).alias("winner")
     winners = fitting.groupBy("host", "path").agg(winner).select("host", "path", "winner.rule", "winner.action")

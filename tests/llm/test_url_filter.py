@@ -1,5 +1,7 @@
 """All hosts and pages here are made up."""
 
+import random
+import re
 from collections import Counter
 from urllib.parse import urljoin
 
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from caretrail.llm.jobs import URL_RULES
 from caretrail.llm.url_filter import RULE_COLUMNS, judge_pages
 from caretrail.llm.urls import resolve_url
+from tests.llm.texts import ascii_lower
 
 PAGES = "page_id long, url string, html string"
 
@@ -16,6 +19,36 @@ def canonical(target):
     return f'<head><link rel="stylesheet" href="/s.css"><LINK href="{target}"\nREL=canonical></head>'
 
 
+def by_trying_every_rule(url, rules):
+    """The host and path of a URL, and the name and action of the rule that wins, if any fits."""
+    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (ascii_lower(parts[1]), parts[2]) if parts else ("", "")
+    fitting = [
+        (-len(domain + prefix), action, domain + prefix)
+        for domain, prefix, action in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    _, action, rule = min(fitting, default=(0, None, None))
+    return host, path, rule, action
+
+
+def ruling_of(row):
+    return row.host, row.path, row.rule, row.rule and row.verdict
+
+
+def test_a_site_with_thousands_of_rules_is_judged_as_by_trying_each(frame, as_on_a_cluster):
+    draw, hosts = random.Random(1), ["test", "big.test", "a.big.test"]
+
+    def path(shortest, longest):
+        return "/" + "".join(draw.choices("abé😀/", k=draw.randint(shortest, longest)))
+
+    rules = [(draw.choice(hosts), path(3, 7), draw.choice(["allow", "block"])) for _ in range(3000)]
+    urls = [f"http://{draw.choice([*hosts, 'notbig.test', 'other'])}{path(0, 9)}" for _ in range(1000)]
+    pages = frame(PAGES, [(number, url, None) for number, url in enumerate(urls)])
+    found = sorted(judge_pages(pages, frame(RULE_COLUMNS, rules), common_redirects=False).collect())
+    assert list(map(ruling_of, found)) == [by_trying_every_rule(url, rules) for url in urls]
+
+
 def test_the_longest_fitting_rule_decides(corpus, frame):
     cases = {
         "http://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
