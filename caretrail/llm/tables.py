@@ -1,5 +1,7 @@
 """Intermediate tables in the shared folder, and joins of findings back onto a corpus."""
 
+import uuid
+from collections.abc import Callable
 from itertools import count
 from typing import Self
 
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caretrail.session import session_settings
 from caretrail.sources import filesystem
+from caretrail.sources.outputs import OutputFolder
 from caretrail.sources.workspace import fresh_folder, staged
 
 # Up to this many fixed-width keys are sent to every task, which spares the corpus a shuffle.
@@ -27,6 +30,29 @@ def stored(frame: DataFrame) -> DataFrame:
         return staged(frame)
 
 
+def _written(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def built_once(output: OutputFolder, name: str, input_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A lasting table that is built from `input_dir` unless an earlier run has finished it.
+
+    Every attempt writes a new subfolder, and only then `<name>.json`, which names the `table` and its `rows`.
+    So nothing is ever replaced, and what a broken attempt leaves is never read.
+    """
+    spark, source = output.spark, filesystem.qualified(output.spark, input_dir)
+    if not filesystem.exists(spark, output.path(f"{name}.json")):
+        table = f"{name}-{uuid.uuid4().hex}.parquet"
+        rows = _written(build(), output.path(table)).count()
+        output.report({"input": source, "table": table, "rows": rows}, name)
+    record = output.read_json(name)
+    if record["input"] != source:
+        raise ValueError(f"{output.root} holds the results for {record['input']}")
+    return spark.read.parquet(output.path(record["table"]))
+
+
 class Scratch:
     """A new shared folder for tables that are needed only inside a `with` block.
 
@@ -44,10 +70,7 @@ class Scratch:
         store.delete(folder, True)
 
     def table(self, frame: DataFrame, **options: str) -> DataFrame:
-        path = filesystem.join(self._folder, str(next(self._numbers)))
-        with session_settings(self._spark, _RELEASE_SHUFFLES):
-            frame.write.options(**options).parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        return _written(frame, filesystem.join(self._folder, str(next(self._numbers))), **options)
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:

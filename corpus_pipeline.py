@@ -4,6 +4,8 @@ A stage takes the session, the documents that its predecessor kept, and the inpu
 return their input's columns, whatever their names, and all give an empty result for an empty corpus.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from caretrail.llm.jobs import WORD_TOKENIZER
 from caretrail.llm.language import keep_languages, train_language_model
 from caretrail.llm.near_duplicates import drop_near_duplicates
 from caretrail.llm.passages import remove_repeated_passages
-from caretrail.llm.tables import read_table, stored
+from caretrail.llm.tables import built_once, read_table, stored
+from caretrail.sources.outputs import OutputFolder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +64,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet for the next to read.
+
+    These tables go when the application ends, unless they are kept in an `output_dir`. A later run with the
+    same one goes on after the last finished stage, so take a new one when the input has changed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    output = OutputFolder(spark, output_dir, "corpus_pipeline") if output_dir else None
+    for name, stage in STAGES:
+        build = partial(stage, spark, docs, sf_dir)
+        docs = built_once(output, name, sf_dir, build) if output else stored(build())
     return docs

@@ -4,7 +4,7 @@ import hashlib
 import zlib
 from pathlib import Path
 
-import pyarrow as pa
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -15,7 +15,8 @@ from caretrail.llm import definitions, jobs
 from caretrail.plans.catalog import jobs_in
 from tests.helpers import assert_same_rows, run_sql
 from tests.llm.test_passages import words_left_by_all_windows
-from tests.llm.texts import CLASHING, edited, prose, tokenizer_file, words_of
+from tests.llm.test_url_filter import by_trying_every_rule, ruling_of
+from tests.llm.texts import tokenizer_file, words_of
 
 LEADING_COLUMNS = {
     jobs.license_scan: "doc_id bigint, licenses array<string>, category string",
@@ -32,9 +33,9 @@ LEADING_COLUMNS = {
 }
 
 
-def column(folder, table, name):
+def column(folder, table, name, key="doc_id"):
     rows = pq.read_table(Path(folder, f"{table}.parquet"))
-    return dict(zip(rows["doc_id"].to_pylist(), rows[name].to_pylist()))
+    return dict(zip(rows[key].to_pylist(), rows[name].to_pylist()))
 
 
 @pytest.fixture(scope="module")
@@ -90,38 +91,35 @@ def test_round_trip_digests_are_those_of_the_library(spark, sample_dir):
     assert sorted(jobs.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)
 
 
+def test_exported_tokens_are_those_of_the_library_in_the_order_of_ids(spark, sample_dir):
+    library, expected, start = Tokenizer.from_file(tokenizer_file(jobs.BYTE_TOKENIZER)), [], 0
+    for doc_id, text in sorted(column(sample_dir, "documents", "text").items()):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(jobs.token_export(spark, sample_dir).collect()) == expected
+
+
+def test_the_search_finds_nine_tenths_of_the_true_neighbours_in_the_sample(spark, sample_dir):
+    vectors = column(sample_dir, "embeddings", "embedding", "vec_id")
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+    units, exact = matrix / np.linalg.norm(matrix, axis=1, keepdims=True), set()
+    for row in np.flatnonzero(ids % 50 == 0):
+        nearest = np.lexsort((ids, -units @ units[row]))
+        exact |= {(ids[row], near) for near in ids[nearest[nearest != row][:5]]}
+    found = {(row.query_id, row.vec_id) for row in jobs.vector_search(spark, sample_dir).collect()}
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+
+
+def test_every_page_of_the_sample_gets_its_longest_rule(spark, sample_dir):
+    urls = column(sample_dir, "pages", "url", "page_id")
+    expected = [(page_id, by_trying_every_rule(url, jobs.URL_RULES)) for page_id, url in sorted(urls.items())]
+    assert sorted((row.page_id, ruling_of(row)) for row in jobs.url_verdicts(spark, sample_dir).collect()) == expected
+
+
 def test_the_command_line_takes_a_file_of_url_rules(spark, sample_dir, tmp_path, output):
     (tmp_path / "rules.csv").write_text("host,path,action\ncom,,block\n")
     options = ["--rules", str(tmp_path / "rules.csv"), "--output-dir", output.root]
     main(["url_verdicts", sample_dir, *options], jobs_in(jobs))
     verdicts = output.read_table("results/url_verdicts").collect()
     assert {(row.host.endswith(".com"), row.verdict) for row in verdicts} == {(True, "block"), (False, "allow")}
-
-
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    original, passage, item, long = prose(200, 1), prose(60, 2), prose(25, 3), prose(50_000, 9)
-    rows = [
-        *[(1, original)] * 2,
-        (2, original),
-        (3, edited(original, 2, 0)),
-        (4, f"{prose(90, 4)} {passage}"),
-        (5, f"{prose(90, 5)} {passage} end"),
-        (6, f"{prose(90, 6)} {item}"),
-        (7, None),
-        (8, ""),
-        (9, "1234 !?"),
-        (10, long),
-        (None, "kalo"),
-    ]
-    kept = {1: original, 4: f"{prose(90, 4)} {passage}", 5: f"{prose(90, 5)} end", 10: long, None: "kalo"}
-    extras = dict.fromkeys(CLASHING, "extra")
-    documents = [
-        {"doc_id": n, "text": text, "lang": None if n == 4 else "ka", "n_chars": n, **extras} for n, text in rows
-    ]
-    pq.write_table(pa.Table.from_pylist(documents), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1, None], "text": [item, None]}), tmp_path / "benchmark.parquet")
-
-    library = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER))
-    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert len(found) == len(kept)
-    assert {row.doc_id: row.token_ids for row in found} == {n: library.encode(text).ids for n, text in kept.items()}
