@@ -2,7 +2,8 @@
 
 The rows of one key form a grid with an axis per table. Where that grid is too large for one task, each axis
 is cut into chunks, and a row is sent to every cell that its chunk runs through (Afrati and Ullman, 2010). So
-work is split by the size of the output, however small the inputs are.
+work is split by the size of the output, however small the inputs are. Only those inputs are shuffled: the
+rows multiply in the task that writes them.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ BY_VISIT = (PERSON.key, VISIT.key)
 
 ROWS_PER_CELL = 20_000
 
+_PRODUCT = "aggregate(sizes, 1D, (so_far, size) -> so_far * size)"
+
 
 class Part(NamedTuple):
     """A table that is joined on `keys`, and adds its own key and its other `columns`."""
@@ -34,7 +37,7 @@ class Part(NamedTuple):
 
 def _grids(sizes: DataFrame) -> DataFrame | None:
     """For the keys whose `sizes` multiply to too many rows: the `_chunks` of each axis. None without any."""
-    large = sizes.withColumn("rows", F.expr("aggregate(sizes, 1D, (so_far, size) -> so_far * size)"))
+    large = sizes.withColumn("rows", F.expr(_PRODUCT))
     power = f"ln(least(rows / {ROWS_PER_CELL}, {MAX_CHUNKS})) / ln(rows)"
     chunks = F.expr(f"transform(sizes, size -> int(round(pow(size, {power}))))")
     grids = large.where(f"rows > {ROWS_PER_CELL}").withColumn("_chunks", chunks).drop("sizes", "rows")
@@ -44,8 +47,10 @@ def _grids(sizes: DataFrame) -> DataFrame | None:
     return F.broadcast(grids.sparkSession.createDataFrame(few, grids.schema)) if few.num_rows else None
 
 
-def _in_cells(rows: DataFrame, grids: DataFrame, keys: Sequence[str], axis: int, salt: str) -> DataFrame:
+def _in_cells(rows: DataFrame, grids: DataFrame | None, keys: Sequence[str], axis: int, salt: str) -> DataFrame:
     """Deal the rows into the chunks of their axis by `salt`, and repeat each for every `_cell` of its chunk."""
+    if grids is None:
+        return rows
 
     def cells_of(axes: str) -> str:
         return f"aggregate({axes}, 1, (so_far, chunks) -> so_far * chunks)"
@@ -77,40 +82,73 @@ class RecordJoins:
         """Per key, the array of the `sizes` by which the parts multiply its rows."""
         tagged = union_all(self._rows[part].selectExpr(*keys, f"{axis} AS axis") for axis, part in enumerate(parts))
         sizes = ", ".join(f"double(greatest(count_if(axis = {axis}), 1))" for axis in range(len(parts)))
-        return tagged.groupBy(*keys).agg(F.expr(f"array({sizes}) AS sizes"))
-
-    def person_grids(self, parts: Sequence[Part]) -> DataFrame | None:
-        """How to split the joins of one row per person to `parts`."""
-        return _grids(self._sizes(parts, BY_PERSON).withColumn("sizes", F.array_prepend("sizes", 1.0)))
-
-    def visit_grids(self, of_person: Sequence[Part], visits: Part, parts: Sequence[Part]) -> DataFrame | None:
-        """How to split the joins to `parts` of visits that the parts `of_person` have already multiplied."""
-        repeats = F.expr("aggregate(sizes, 1D, (so_far, size) -> so_far * size) AS repeats")
-        people = self._sizes(of_person, BY_PERSON).select(*BY_PERSON, repeats).where("repeats > 1")
-        sizes = lookup(self._sizes([visits, *parts], BY_VISIT), people, BY_PERSON)
-        return _grids(sizes.selectExpr(*BY_VISIT, f"array(nvl(repeats, 1)) || slice(sizes, 2, {len(parts)}) AS sizes"))
-
-    def attach(self, rows: DataFrame, parts: Sequence[Part], grids: DataFrame | None) -> DataFrame:
-        """`rows LEFT JOIN` parts that have the same keys, in one shuffle, split as their `grids` say."""
-        keys, sides = list(parts[0].keys), [self._rows[part] for part in parts]
-        rows = rows if "_salt" in rows.columns else rows.withColumn("_salt", F.lit(0))
-        if grids is not None:
-            rows = _in_cells(rows, grids, keys, 0, "_salt")
-            sides = [
-                _in_cells(side, grids, keys, axis, "xxhash64(_number)").drop("_chunks")
-                for axis, side in enumerate(sides, 1)
-            ]
-            keys.append("_cell")
+        return tagged.groupBy(*keys).agg(F.expr(f"array({sizes}) AS sizes"), F.min("axis").alias("first_axis"))
+
+    def _split(self, of_person: Sequence[Part], of_visit: Sequence[Part]) -> list[DataFrame | None]:
+        """The grids of people, whose last axis is all that their visits multiply to, and the grids of visits."""
+        counted = [self._sizes(of_person, BY_PERSON), self._sizes(of_visit, BY_VISIT).where("first_axis = 0")]
+        people, visits = map_concurrently(self._spark, staged, counted)
+        visit_rows = visits.groupBy(*BY_PERSON).agg(F.expr(f"sum({_PRODUCT}) AS visit_rows"))
+        person_axes = f"array(1D) || nvl(sizes, array_repeat(1D, {len(of_person)})) || array(nvl(visit_rows, 1D))"
+        repeats = people.selectExpr(*BY_PERSON, f"{_PRODUCT} AS repeats").where("repeats > 1")
+        visit_axes = f"array(nvl(repeats, 1)) || slice(sizes, 2, {len(of_visit)})"
+        sizes = [
+            people.join(visit_rows, list(BY_PERSON), "full").selectExpr(*BY_PERSON, f"{person_axes} AS sizes"),
+            lookup(visits, repeats, BY_PERSON).selectExpr(*BY_VISIT, f"{visit_axes} AS sizes"),
+        ]
+        person_grids, visit_grids = map_concurrently(self._spark, _grids, sizes)
+        if visit_grids is not None:
+            # A visit's repeats make its cells smaller, but it is the person's grid that cuts them.
+            visit_grids = visit_grids.withColumn("_chunks", F.expr(f"array(1) || slice(_chunks, 2, {len(of_visit)})"))
+        return [person_grids, visit_grids]
+
+    def _placed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # A stated number of partitions keeps Spark from merging them because their input is small.
-        rows = rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        return rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+    def _visit_records(self, parts: Sequence[Part], grids: DataFrame | None) -> DataFrame:
+        """The rows of all parts in one table, each in the column of its part and in every `_visit_cell` of its own."""
+
+        def records(axis: int, part: Part) -> DataFrame:
+            name, own_key = part.table.name, [part.table.key] if axis else []
+            rows = _in_cells(self._rows[part], grids, BY_VISIT, axis, "xxhash64(_number)")
+            return rows.withColumn(f"_{name}", F.struct(*own_key, name)).drop(*own_key, name, "_number")
+
+        stacked = union_all(records(axis, part) for axis, part in enumerate(parts))
+        return stacked.withColumnsRenamed({"_cell": "_visit_cell", "_chunks": "_visit_chunks"})
+
+    def attach(self, people: DataFrame, of_person: Sequence[Part], visits: Part, of_visit: Sequence[Part]) -> DataFrame:
+        """`people LEFT JOIN` the parts `of_person` and their `visits`, `LEFT JOIN` the parts `of_visit`."""
+        person_grids, visit_grids = self._split(of_person, [visits, *of_visit])
+        keys = [*BY_PERSON] if person_grids is None else [*BY_PERSON, "_cell"]
+        visit_keys = [VISIT.key] if visit_grids is None else [VISIT.key, "_visit_cell", "_visit_chunks"]
+        lists = [f"_{part.table.name}" for part in (visits, *of_visit)]
+
+        # Each cell of a visit becomes one row, with a list per part, where its person's other records are.
+        records = self._visit_records([visits, *of_visit], visit_grids)
+        records = _in_cells(records, person_grids, BY_PERSON, len(of_person) + 1, f"xxhash64({', '.join(visit_keys)})")
+        cells = self._placed(records.drop("_chunks"), keys).groupBy(*keys, *visit_keys)
+        bundles = cells.agg(*[F.collect_list(name).alias(name) for name in lists]).where(f"size({lists[0]}) > 0")
+        # An axis that was cut has rows, so a chunk that happens to be empty must not add one of nulls.
+        if visit_grids is not None:
+            for axis, name in enumerate(lists):
+                bundles = bundles.where(f"size({name}) > 0 OR nvl(_visit_chunks[{axis}], 1) = 1")
+
+        sides = [
+            _in_cells(self._rows[part], person_grids, BY_PERSON, axis, "xxhash64(_number)").drop("_chunks")
+            for axis, part in enumerate(of_person, 1)
+        ]
+        sides.append(bundles.selectExpr(*keys, VISIT.key, *lists, "0 AS _number").hint("merge"))
+        rows = self._placed(_in_cells(people, person_grids, BY_PERSON, 0, "0"), keys)
         for axis, side in enumerate(sides, 1):
             rows = rows.join(side, keys, "left")
-            if grids is not None:
-                # An axis that was cut has rows, so a chunk that happens to be empty must not add one of nulls.
+            if person_grids is not None:
                 rows = rows.where(f"_number IS NOT NULL OR nvl(_chunks[{axis}], 1) = 1")
-            rows = rows.withColumn("_salt", F.xxhash64("_salt", "_number")).drop("_number")
+            rows = rows.drop("_number")
+        for name in lists:
+            rows = rows.select("*", F.inline_outer(name)).drop(name)
         return rows.drop("_chunks", "_cell")
 
     def unpacked(self, rows: DataFrame) -> DataFrame:
         packed = {part.table.name for part in self._rows}
-        return rows.selectExpr(*[f"{name}.*" if name in packed else name for name in rows.drop("_salt").columns])
+        return rows.selectExpr(*[f"{name}.*" if name in packed else name for name in rows.columns])

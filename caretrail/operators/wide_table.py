@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from caretrail.concurrency import run_concurrently
 from caretrail.frames import Tables
 from caretrail.operators.cleaning import cleaned
 from caretrail.operators.record_joins import BY_PERSON, BY_VISIT, Part, RecordJoins
@@ -61,12 +60,5 @@ def denormalize(tables: Tables, drugs_by_visit: bool = False) -> DataFrame:
         of_person.append(_part(DRUG, BY_PERSON))
 
     joins = RecordJoins(tables, [*of_person, visits, *of_visit])
-    people = cleaned(tables, PERSON)
-    person_grids, visit_grids = run_concurrently(
-        people.sparkSession,
-        lambda: joins.person_grids([*of_person, visits]),
-        lambda: joins.visit_grids(of_person, visits, of_visit),
-    )
-    # The joins by visit come last, so that the largest product is written without being shuffled.
-    rows = joins.attach(joins.attach(people, [*of_person, visits], person_grids), of_visit, visit_grids)
+    rows = joins.attach(cleaned(tables, PERSON), of_person, visits, of_visit)
     return joins.unpacked(rows).selectExpr(*_column_sources())

@@ -27,7 +27,7 @@ from caretrail.schema import (
     Table,
 )
 from caretrail.sources.deliveries import LINE_KEY, load_delivery
-from caretrail.sources.outputs import OutputFolder
+from caretrail.sources.outputs import COMPACT, OutputFolder
 from caretrail.sources.side_files import COLUMN_CATALOG, parse_column_catalog
 from caretrail.sources.tables import InputFolder
 
@@ -222,7 +222,7 @@ def denormalized_records(
     """
     wide = denormalize(InputFolder(spark, input_dir), drugs_by_visit)
     name = "denormalized_by_visit" if drugs_by_visit else "denormalized_records"
-    stored = OutputFolder(spark, output_dir, "denormalized").write_view(wide, name)
+    stored = OutputFolder(spark, output_dir, "denormalized").write_view(wide, name, COMPACT)
     return stored.select(
         "person_id",
         "visit_occurrence_id",

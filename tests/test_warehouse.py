@@ -1,7 +1,7 @@
 """What the warehouse, quality and vocabulary jobs leave behind, besides the results that SQL defines."""
 
 from datetime import date
-from itertools import product
+from itertools import product, takewhile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +9,13 @@ import pytest
 
 from caretrail.operators import record_joins
 from caretrail.operators.constraints import FOREIGN_KEYS, ConstraintViolation
+from caretrail.operators.wide_table import denormalize
 from caretrail.plans.quality import jobs as quality
 from caretrail.plans.reports.jobs import cause_report_ranking, last_visit_calendar, longest_care_spans
 from caretrail.plans.vocabulary import jobs as vocabulary
 from caretrail.plans.warehouse import jobs
 from caretrail.schema import CONDITION, DRUG, MEASUREMENT, OBSERVATION, PROCEDURE, TABLES, VISIT
+from caretrail.sources.tables import InputFolder
 from tests.helpers import (
     assert_as_defined,
     assert_same_rows,
@@ -94,6 +96,17 @@ def test_one_stay_with_few_rows_per_table_is_split_by_the_size_of_their_product(
     assert max(written) <= sum(written) / 4
 
 
+def test_the_wide_table_shuffles_no_joined_rows(spark, awkward_dir, as_on_a_cluster, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    denormalize(InputFolder(spark, awkward_dir)).explain()
+    steps = [(len(line) - len(line.lstrip(" :+-")), line) for line in capsys.readouterr().out.splitlines()]
+    assert any("SortMergeJoin" in line for _, line in steps)
+    for number, (depth, line) in enumerate(steps):
+        if "Exchange hashpartitioning" in line:
+            below = takewhile(lambda step, top=depth: step[0] > top, steps[number + 1 :])
+            assert not any("SortMergeJoin" in inner for _, inner in below)
+
+
 def test_finely_split_wide_tables_keep_their_rows_and_their_own_names(spark, awkward_dir, output, monkeypatch):
     monkeypatch.setattr(record_joins, "ROWS_PER_CELL", 8)
     monkeypatch.setattr(record_joins, "BROADCAST_MAX_ROWS", 70)
