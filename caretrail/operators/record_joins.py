@@ -84,6 +84,31 @@ class RecordJoins:
         sizes = ", ".join(f"double(greatest(count_if(axis = {axis}), 1))" for axis in range(len(parts)))
         return tagged.groupBy(*keys).agg(F.expr(f"array({sizes}) AS sizes"), F.min("axis").alias("first_axis"))
 
+    def person_grids(self, parts: Sequence[Part]) -> DataFrame | None:
+        """How to split the joins of one row per person to `parts`."""
+        return _grids(self._sizes(parts, BY_PERSON).selectExpr(*BY_PERSON, "array_prepend(sizes, 1D) AS sizes"))
+
+    def attach(self, rows: DataFrame, parts: Sequence[Part], grids: DataFrame | None) -> DataFrame:
+        """`rows LEFT JOIN` parts that have the same keys, in one shuffle, split as their `grids` say."""
+        keys, sides = list(parts[0].keys), [self._rows[part] for part in parts]
+        rows = rows if "_salt" in rows.columns else rows.withColumn("_salt", F.lit(0))
+        if grids is not None:
+            rows = _in_cells(rows, grids, keys, 0, "_salt")
+            sides = [
+                _in_cells(side, grids, keys, axis, "xxhash64(_number)").drop("_chunks")
+                for axis, side in enumerate(sides, 1)
+            ]
+            keys.append("_cell")
+        # A stated number of partitions keeps Spark from merging them because their input is small.
+        rows = rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        for axis, side in enumerate(sides, 1):
+            rows = rows.join(side, keys, "left")
+            if grids is not None:
+                # An axis that was cut has rows, so a chunk that happens to be empty must not add one of nulls.
+                rows = rows.where(f"_number IS NOT NULL OR nvl(_chunks[{axis}], 1) = 1")
+            rows = rows.withColumn("_salt", F.xxhash64("_salt", "_number")).drop("_number")
+        return rows.drop("_chunks", "_cell")
+
     def _split(self, of_person: Sequence[Part], of_visit: Sequence[Part]) -> list[DataFrame | None]:
         """The grids of people, whose last axis is all that their visits multiply to, and the grids of visits."""
         counted = [self._sizes(of_person, BY_PERSON), self._sizes(of_visit, BY_VISIT).where("first_axis = 0")]
@@ -117,7 +142,9 @@ class RecordJoins:
         stacked = union_all(records(axis, part) for axis, part in enumerate(parts))
         return stacked.withColumnsRenamed({"_cell": "_visit_cell", "_chunks": "_visit_chunks"})
 
-    def attach(self, people: DataFrame, of_person: Sequence[Part], visits: Part, of_visit: Sequence[Part]) -> DataFrame:
+    def attach_with_visits(
+        self, people: DataFrame, of_person: Sequence[Part], visits: Part, of_visit: Sequence[Part]
+    ) -> DataFrame:
         """`people LEFT JOIN` the parts `of_person` and their `visits`, `LEFT JOIN` the parts `of_visit`."""
         person_grids, visit_grids = self._split(of_person, [visits, *of_visit])
         keys = [*BY_PERSON] if person_grids is None else [*BY_PERSON, "_cell"]
@@ -151,4 +178,4 @@ class RecordJoins:
 
     def unpacked(self, rows: DataFrame) -> DataFrame:
         packed = {part.table.name for part in self._rows}
-        return rows.selectExpr(*[f"{name}.*" if name in packed else name for name in rows.columns])
+        return rows.selectExpr(*[f"{name}.*" if name in packed else name for name in rows.drop("_salt").columns])

@@ -60,5 +60,5 @@ def denormalize(tables: Tables, drugs_by_visit: bool = False) -> DataFrame:
         of_person.append(_part(DRUG, BY_PERSON))
 
     joins = RecordJoins(tables, [*of_person, visits, *of_visit])
-    rows = joins.attach(cleaned(tables, PERSON), of_person, visits, of_visit)
+    rows = joins.attach_with_visits(cleaned(tables, PERSON), of_person, visits, of_visit)
     return joins.unpacked(rows).selectExpr(*_column_sources())
