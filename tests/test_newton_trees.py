@@ -1,5 +1,7 @@
 """Trees that grow on cached blocks: those of MLlib, without its passes over the input."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -67,3 +69,22 @@ def test_a_share_of_the_rows_is_drawn_repeatably(data):
     settings = Boosting(rounds=1, row_share=0.5, positive_weight=1.0)
     first, second = (fit_with_early_stopping(data, "false", settings, 5)[0].nodes for _ in range(2))
     assert first == second and np.isclose(first[0][0]["cover"], data.counts.rows / 8, rtol=0.1)
+
+
+def test_a_node_is_summed_in_its_own_columns_only(data, monkeypatch):
+    monkeypatch.setattr(binned, "ROWS_PER_BLOCK", 300)
+    rows = data.vectors.selectExpr("features", "label", "1D AS weight", "0D AS log_odds", "false AS held_out")
+    bins = binned.Bins(len(data.layout.names), [0, 1, 2], [44.5, 1.5, 0.5])
+    tree = [{"left": 1, "right": 2, "feature": 0, "threshold": 44.5}, {"left": -1}, {"left": -1}]
+    sums = newton._bin_sums(binned.binned_blocks(rows, bins), bins, tree, {1: [1], 2: [2]}, 1.0, 1)
+
+    old, visits, days = np.array([row.features.toArray()[:3] for row in rows.collect()]).T
+    expected = [[sum((old < 45) & (visits > 1)), 0], [0, sum((old >= 45) & (days > 0))]]
+    assert sums[:, 0, bins.find([1, 2], np.inf)].tolist() == expected
+
+
+def test_rows_find_their_leaf_among_more_than_a_byte_can_number():
+    block, route = SimpleNamespace(size=300, rows=np.arange(300, dtype=np.uint16), offsets=np.arange(301)), -1.0
+    for number in range(300):
+        route = (number, number + 1, float(number), route)
+    assert binned.leaf_values(block, route).tolist() == list(range(300))
