@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from caretrail.models import binned, newton
 from caretrail.models.boosting import Boosting
 from caretrail.models.classifiers import BoostedTrees
-from caretrail.models.incremental import fit_with_early_stopping
+from caretrail.models.incremental import GrowingModel, Stage, fit_with_early_stopping
 from caretrail.models.training import TrainingSet
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,22 @@ def test_rows_find_their_leaf_among_more_than_a_byte_can_number():
     for number in range(300):
         route = (number, number + 1, float(number), route)
     assert binned.leaf_values(block, route).tolist() == list(range(300))
+
+
+def test_stages_are_scored_without_listing_a_leaf_per_row_and_tree(data, monkeypatch):
+    trees, _ = fit_with_early_stopping(data, "false", Boosting(rounds=3), 5)
+    rows = data.vectors.withColumn("window_id", F.expr("int(person_id % 4)"))
+    log_odds = trees.log_odds_of_first(F.col("window_id"))
+    expected = trees.with_leaves(rows).select("person_id", 1 / (1 + F.exp(-log_odds))).collect()
+
+    monkeypatch.setattr(BoostedTrees, "with_leaves", None)
+    grown = GrowingModel(0.05, trees.ensemble.trees, [Stage(size, 500, 1, size, False) for size in range(4)])
+    assert_same_rows(grown.score_by_stage(rows).select("person_id", "score"), list(map(tuple, expected)))
+
+
+def test_rounds_that_are_not_judged_leave_the_held_out_vectors_unread(data):
+    def fit(rows: TrainingSet) -> None:
+        marked = rows.vectors.withColumn("held_out", F.expr("person_id >= 500"))
+        GrowingModel(0.05).grow(marked, len(rows.layout.names), Boosting(rounds=1), rows.counts, None)
+
+    assert reads_of(data, fit) <= 2 * 500
