@@ -46,6 +46,27 @@ def test_a_tree_is_the_one_that_mllib_fits_to_the_newton_step(data, monkeypatch,
     assert found == [pytest.approx(node) for node in expected] and len(found) > 7
 
 
+@pytest.mark.parametrize("row_share", [1.0, 0.6])
+def test_one_partition_gets_the_same_trees_from_a_single_pass(spark, data, row_share):
+    settings, passes = Boosting(row_share=row_share), spark.sparkContext.accumulator(0)
+    rows = data.vectors.selectExpr("features", "label", "1D AS weight", "0D AS log_odds", "false AS held_out")
+    bins = newton.fit_bins(rows, data.counts.rows, len(data.layout.names), settings)
+    blocks = binned.binned_blocks(rows, bins)
+
+    trees = newton.fit_trees(blocks.map(lambda block: passes.add(1) or block), bins, settings, 0.0, range(3))
+    assert passes.value == 1 and len(trees) == 3
+    for seed, tree in enumerate(trees):
+        corrected = newton.after_trees(blocks, list(map(bins.route, trees[:seed])))
+        np.testing.assert_equal(tree, newton.fit_tree(corrected, bins, settings, 0.0, seed))
+
+
+def test_an_ensemble_does_not_wrap_its_trees_again(data):
+    trees = Boosting(rounds=2).fit(data).ensemble.trees
+    model = BoostedTrees.of(trees, [1.0, 1.0])
+    model.with_log_odds(data.vectors)
+    assert list(map(id, model.ensemble.trees)) == list(map(id, trees))
+
+
 def reads_of(data: TrainingSet, fit) -> int:
     """How many vectors `fit` takes from its training set."""
     reads = data.vectors.sparkSession.sparkContext.accumulator(0)
